@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,11 +37,8 @@ def with_position(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    ranges = numbered.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
-    shifts, start = [], 1
-    for number, first_serial, n_rows in sorted(ranges):
-        shifts.append((number, start - first_serial))
-        start += n_rows
-    shift_table = rows.sparkSession.createDataFrame(shifts, "_range int, _shift bigint")
-    position = (F.col("_serial") + F.col("_shift")).alias("position")
-    return numbered.join(F.broadcast(shift_table), "_range").select(position, *rows.columns)
+    ranges = numbered.groupBy("_range").agg(F.min("_serial"), F.count("*")).toArrow().sort_by("_range")
+    number, first_serial, n_rows = (column.to_numpy() for column in ranges.columns)
+    shifts = pa.table({"_range": number, "_shift": n_rows.cumsum() - n_rows + 1 - first_serial})
+    shifted = numbered.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_range")
+    return shifted.select((F.col("_serial") + F.col("_shift")).alias("position"), *rows.columns)

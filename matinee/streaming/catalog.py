@@ -16,6 +16,8 @@ from matinee.sources.warehouse import Warehouse
 from matinee.streaming.batches import apply_stream
 
 LIVE_PROFILE_TABLE = "silver.live_tag_profiles"
+LIVE_PAGE_TABLE = "silver.live_pages"
+LIVE_FILM_TABLE = "silver.live_movies_info"
 LIVE_FEED_QUARANTINE = "quarantine.live_page_feed"
 
 
@@ -45,12 +47,17 @@ def update_tag_profiles(
 
 
 def start_film_table(warehouse: Warehouse, sources: CatalogSources) -> None:
-    """Store the film table and the three tables that `update_film_table` rebuilds its rows from."""
+    """Store the film table and the three tables that `update_film_table` rebuilds its rows from.
+
+    Once the film table exists it is left alone, so this can precede every update.
+    """
+    if warehouse.exists(LIVE_FILM_TABLE):
+        return
     profiles = tags.build_tag_profiles(sources.scores, sources.tags)
     warehouse.overwrite(tags.PROFILE_TABLE, profiles, keep_schema=True)
     warehouse.overwrite(films.CATALOG_TABLE, films.build_catalog(sources.movies, sources.links))
-    warehouse.overwrite(pages.CURRENT_PAGE_TABLE, pages.initial_pages(sources.pages))
-    films.merge_tables(warehouse, page_table=pages.CURRENT_PAGE_TABLE)
+    warehouse.overwrite(LIVE_PAGE_TABLE, pages.initial_pages(sources.pages))
+    films.merge_tables(warehouse, page_table=LIVE_PAGE_TABLE, table=LIVE_FILM_TABLE)
 
 
 def update_film_table(warehouse: Warehouse, inbox: str) -> DataFrame:
@@ -60,7 +67,7 @@ def update_film_table(warehouse: Warehouse, inbox: str) -> DataFrame:
     """
 
     def merge(parsed: DataFrame, batch: int) -> None:
-        stored = warehouse.read(pages.CURRENT_PAGE_TABLE)
+        stored = warehouse.read(LIVE_PAGE_TABLE)
         changes = materialize(pages.page_changes(stored, pages.accepted_crawls(parsed)))
         replaced, kept = (stored.join(changes, "page_id", how) for how in ("left_semi", "left_anti"))
         number = strict_page_id("url").alias("imdb_id")
@@ -70,9 +77,9 @@ def update_film_table(warehouse: Warehouse, inbox: str) -> DataFrame:
         merged = films.merge_films(catalog, current, warehouse.read(tags.PROFILE_TABLE))
 
         warehouse.append(LIVE_FEED_QUARANTINE, pages.rejected_lines(parsed), batch=batch)
-        warehouse.upsert(films.FILM_TABLE, merged, ["imdb_id"], batch=batch)
-        warehouse.upsert(pages.CURRENT_PAGE_TABLE, changes, ["page_id"], batch=batch)
+        warehouse.upsert(LIVE_FILM_TABLE, merged, ["imdb_id"], batch=batch)
+        warehouse.upsert(LIVE_PAGE_TABLE, changes, ["page_id"], batch=batch)
 
     feed = stream_parquet(warehouse.spark, inbox, "page_feed")
-    apply_stream(pages.parse_feed(feed), warehouse, pages.CURRENT_PAGE_TABLE, merge)
-    return warehouse.read(films.FILM_TABLE)
+    apply_stream(pages.parse_feed(feed), warehouse, LIVE_PAGE_TABLE, merge)
+    return warehouse.read(LIVE_FILM_TABLE)
