@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def epoch_millis(moment: ColumnOrName) -> Column:
     """Whole milliseconds since 1970."""
     seconds = (as_column(moment) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(18, 6)")
     return F.floor(seconds * 1000).cast("bigint")
+
+
+def as_interval(duration: timedelta) -> str:
+    """A duration in the form that time windows and watermarks take."""
+    return f"{duration // timedelta(microseconds=1)} microseconds"

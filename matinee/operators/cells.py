@@ -31,9 +31,9 @@ class Cells:
     n_blocks: np.ndarray
 
     @classmethod
-    def single(cls, dimension: int) -> Cells:
-        """One cell that covers the whole sphere, for an index that fits one block."""
-        return cls.pack(np.eye(1, dimension), np.ones(1, dtype=np.int64), np.full(1, math.pi), 1)
+    def single(cls, dimension: int, size: int) -> Cells:
+        """One cell that covers the whole sphere, for an index too small to be worth clustering."""
+        return cls.pack(np.eye(1, dimension), np.full(1, size), np.full(1, math.pi), max(size, 1))
 
     @classmethod
     def pack(cls, centre: np.ndarray, size: np.ndarray, radius: np.ndarray, block_rows: int) -> Cells:
@@ -67,9 +67,11 @@ class Cells:
     def total_blocks(self) -> int:
         return int((self.first_block + self.n_blocks).max())
 
-    def ceilings(self, closeness: np.ndarray, cells: np.ndarray | slice = slice(None)) -> np.ndarray:
+    def ceilings(self, closeness: np.ndarray, cells: int | slice = slice(None)) -> np.ndarray:
         """The best cosine that each query can have in each cell, given its cosines to the centres."""
-        return np.cos(np.maximum(np.arccos(np.clip(closeness, -1, 1)) - self.radius[cells], 0)) + SLACK
+        cos_radius, sin_radius = np.cos(self.radius[cells]), np.sin(self.radius[cells])
+        at_rim = closeness * cos_radius + np.sqrt(np.maximum(1 - closeness**2, 0)) * sin_radius
+        return np.where(closeness < cos_radius, at_rim, 1.0) + SLACK
 
     def efforts(self, closeness: np.ndarray) -> np.ndarray:
         """The effort at which each query gets to each cell: the share of all vectors that lie nearer."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 100_000
@@ -24,6 +24,11 @@ def lookup(facts: DataFrame, details: DataFrame, keys: str | Sequence[str], how:
     return joined.drop("_hash")
 
 
+def same_key(left: str, right: str) -> list[Column]:
+    """The conditions by which `lookup` joins, for joins that have further ones."""
+    return [F.col(left) == F.col(right), F.xxhash64(left) == F.xxhash64(right)]
+
+
 def flag_matches(facts: DataFrame, known: DataFrame, keys: str | Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column `flag`: whether some row of `known` has the same keys."""
     keys = [keys] if isinstance(keys, str) else list(keys)

@@ -9,38 +9,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.operators.matrices import sum_rows_by, to_matrix, unit_rows
+from matinee.operators.matrices import sum_rows_by, to_lists, to_matrix, unit_rows
+from matinee.operators.sampling import draw_sample
 
 MAX_SEED_VALUES = 1 << 24
-SCORES_PER_STEP = 1 << 20
+SEED_PASSES = 8
+SCORES_PER_STEP = 1 << 18
 # Partial sums are whole multiples of 1 / FIXED_POINT, so the order in which they are added cannot matter.
 FIXED_POINT = 1 << 20
 
 
-def draw_sample(rows: DataFrame, key: str, n_rows: int, size: int, seed: int = 0) -> DataFrame:
-    """Up to `size` of the `n_rows` rows, chosen by the hash of their key and so the same in every run."""
-    draw = F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5
-    return rows.where(draw <= 1.2 * size / max(n_rows, 1)).orderBy(draw, *rows.columns).limit(size)
-
-
 def seed_centres(
     rows: DataFrame, key: str, n_rows: int, dimension: int, k: int, per_centre: int, even: bool, seed: int = 0
 ) -> np.ndarray:
     """Up to `k` starting centres, fitted to a sample of at most `MAX_SEED_VALUES` numbers.
 
-    `even` centres follow the density of the rows and give cells of like size. Otherwise they are spread
+    `even` centres follow the density of the distinct vectors and give cells of like size. Otherwise they are spread
     out, which gives each distinct cluster a cell however small it is.
     """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [to_matrix(batch["embedding"], dimension) for batch in batches]
+        points = unit_rows(np.concatenate(parts or [np.eye(1, dimension)]))
+        if even:
+            points = points[np.sort(np.unique(points.round(5), axis=0, return_index=True)[1])]
+        centres = points[:k] if even else _spread_out(points, k, np.random.default_rng(seed))
+        for _ in range(SEED_PASSES):
+            cells, _ = nearest_centre(points, centres)
+            centres = _means(sum_rows_by(cells, points, len(centres)), np.bincount(cells, minlength=len(centres)))
+        yield pa.record_batch({"centre": to_lists(centres)})
+
     size = min(k * per_centre, MAX_SEED_VALUES // dimension)
-    sample = draw_sample(rows.select(key, "embedding"), key, n_rows, size, seed).toArrow()
-    points = unit_rows(to_matrix(sample["embedding"], dimension))
-    if not len(points):
-        return np.eye(1, dimension)
-    centres = points[:k] if even else _spread_out(points, k, np.random.default_rng(seed))
-    for _ in range(min(per_centre // 3, 40)):
-        cells, _ = nearest_centre(points, centres)
-        centres = _means(sum_rows_by(cells, points, len(centres)), np.bincount(cells, minlength=len(centres)))
-    return centres
+    sample = draw_sample(rows.select(key, "embedding"), key, n_rows, size, seed)
+    return to_matrix(sample.coalesce(1).mapInArrow(fit, "centre array<double>").toArrow()["centre"], dimension)
 
 
 def refine_centres(rows: DataFrame, centres: np.ndarray, max_passes: int = 30, tolerance: float = 1e-3) -> np.ndarray:
@@ -70,12 +71,19 @@ def assign_cells(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     return rows.withColumn("_place", place("embedding")).select(*rows.columns, "_place.*")
 
 
+def rows_per_step(n_centres: int) -> int:
+    """How many vectors to compare with all centres at once, for the scores to stay in the processor's cache."""
+    return max(64, SCORES_PER_STEP // n_centres)
+
+
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     half_norms = np.square(centres).sum(axis=1) / 2
     cells = np.empty(len(points), dtype=np.int32)
-    step = max(1, SCORES_PER_STEP // len(centres))
+    step = rows_per_step(len(centres))
     for start in range(0, len(points), step):
-        cells[start : start + step] = (points[start : start + step] @ centres.T - half_norms).argmax(axis=1)
+        scores = points[start : start + step] @ centres.T
+        scores -= half_norms
+        cells[start : start + step] = scores.argmax(axis=1)
     return cells, np.square(points - centres[cells]).sum(axis=1)
 
 

@@ -8,6 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from matinee.functions.times import as_interval
 from matinee.operators.joins import lookup
 from matinee.sources.scratch import materialize
 
@@ -47,7 +48,7 @@ def event_spans(events: DataFrame, key: str, moment: str, event_id: str, gap: ti
     A slot is as wide as the gap, so its events always share a session. However many events a key has,
     it is left with one row per slot.
     """
-    slot = F.window(moment, f"{gap // timedelta(microseconds=1)} microseconds")
+    slot = F.window(moment, as_interval(gap))
     spans = events.groupBy(key, slot.alias("slot")).agg(
         F.min(moment).alias("started_at"),
         F.max(moment).alias("ended_at"),

@@ -24,16 +24,20 @@ from pyspark.sql.types import StructType
 from matinee.operators.blocks import search_blocks
 from matinee.operators.cells import MAX_CELLS, Cells
 from matinee.operators.joins import lookup
-from matinee.operators.kmeans import SCORES_PER_STEP, assign_cells, draw_sample, seed_centres
+from matinee.operators.kmeans import assign_cells, rows_per_step, seed_centres
 from matinee.operators.matrices import to_matrix, unit_rows
-from matinee.operators.ranking import top_k
+from matinee.operators.ranking import top_k, without_self
+from matinee.operators.sampling import TUNING_QUERIES, draw_sample
 from matinee.operators.vector_scoring import score_block
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
-BLOCK_ROWS = 32_768
-QUERY_VALUES_PER_TASK = 1 << 18
-TUNING_QUERIES = 1_000
+# A block holds about this many numbers: 32 MB as stored.
+BLOCK_VALUES = 1 << 23
+MAX_UNCLUSTERED_ROWS = 32_768
+# Each lane has its own copy of a block, so it takes enough queries to make that copy worthwhile.
+MIN_QUERIES_PER_TASK = 2_048
+ITEMS_COPIED_PER_QUERY = 8
 MIN_TUNING_HITS = 100
 NO_FLOOR = -2.0
 EXACT = 1.0
@@ -53,25 +57,24 @@ class VectorIndex:
         items: DataFrame,
         dimension: int,
         max_k: int | None = None,
-        block_rows: int = BLOCK_ROWS,
+        block_rows: int | None = None,
         always_cluster: bool = False,
     ) -> VectorIndex:
-        """Index `items`. If every space fits one block, clustering is skipped and all searches are exact.
+        """Index `items`. If every space is small, clustering is skipped and all searches are exact.
 
         Of items with the very same vector only the first `max_k` ids can ever be returned, so only those
         are filed. That keeps a large group of copies from being scored over and over.
         """
         sizes = items.groupBy("space").count().agg(F.sum("count"), F.max("count")).fillna(0)
         n_items, largest_space = sizes.first()
-        if largest_space <= block_rows and not always_cluster:
+        block_rows = block_rows or BLOCK_VALUES // dimension
+        if largest_space <= min(block_rows, MAX_UNCLUSTERED_ROWS) and not always_cluster:
             entries = items.withColumns({"cell": F.lit(0), "block": F.lit(0).cast("bigint")})
-            return cls(entries, Cells.single(dimension))
+            return cls(entries, Cells.single(dimension, largest_space))
 
-        if max_k:
-            items = top_k(items, ["space", "embedding"], ["item_id"], max_k).drop("rank")
         n_cells = min(MAX_CELLS, max(1, round(2 * math.sqrt(n_items))))
         centres = unit_rows(seed_centres(items, "item_id", n_items, dimension, n_cells, per_centre=20, even=True))
-        filed = materialize(assign_cells(items, centres))
+        filed = materialize(assign_cells(_first_copies(items, max_k) if max_k else items, centres))
         extents = filed.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow()
         cell, n_rows, squared_chord = (column.to_numpy() for column in extents.columns)
         size, radius = np.zeros(len(centres), dtype=np.int64), np.zeros(len(centres))
@@ -90,6 +93,11 @@ class VectorIndex:
         cells = Cells.from_table(warehouse.read(f"{name}_cells", manifest.properties["cells_version"]))
         return cls(entries, cells, manifest.properties["max_k"])
 
+    @property
+    def is_small(self) -> bool:
+        """Whether an exact search costs less than finding out how much of it can be saved."""
+        return self.cells.total_blocks == 1 and self.cells.size.sum() <= MAX_UNCLUSTERED_ROWS
+
     def save(self, warehouse: Warehouse, name: str) -> None:
         """Store the index. The entries name the version of their cells, so the two never get out of step."""
         warehouse.overwrite(f"{name}_cells", self.cells.to_table(warehouse.spark).coalesce(1))
@@ -144,7 +152,7 @@ class VectorIndex:
             ["space", "block"],
             partial(score_block, cells=self.cells, k=k, cap=cap),
             schema,
-            max(1, QUERY_VALUES_PER_TASK // self.cells.dimension),
+            max(MIN_QUERIES_PER_TASK, int(self.cells.size.sum()) // self.cells.total_blocks // ITEMS_COPIED_PER_QUERY),
         )
         ranked = top_k(hits, ["query_id"], [F.desc("score"), "item_id"], k)
         return ranked.select("query_id", "rank", "item_id", "score", "cell")
@@ -156,7 +164,7 @@ class VectorIndex:
 
         It is measured by an exact search for a fixed number of them, so it follows the data as it grows.
         """
-        if self.cells.total_blocks == 1 or recall >= 1:
+        if self.is_small or recall >= 1:
             return EXACT
         sample = materialize(draw_sample(queries, "query_id", queries.count(), TUNING_QUERIES))
         truth = self.probe(sample, k, EXACT, cap)
@@ -166,7 +174,7 @@ class VectorIndex:
         if found.num_rows < MIN_TUNING_HITS:
             return EXACT
         needed = []
-        for batch in found.to_batches(max(1, SCORES_PER_STEP // len(self.cells.size))):
+        for batch in found.to_batches(rows_per_step(len(self.cells.size))):
             efforts = self.cells.efforts(_closeness(batch, self.cells))
             needed.extend(efforts[np.arange(batch.num_rows), batch["cell"].to_numpy()])
         return float(np.quantile(needed, recall, method="higher"))
@@ -183,7 +191,7 @@ class VectorIndex:
 
 
 def nearest(
-    queries: DataFrame, items: DataFrame, k: int, dimension: int, recall: float = 1.0, block_rows: int = BLOCK_ROWS
+    queries: DataFrame, items: DataFrame, k: int, dimension: int, recall: float = 1.0, block_rows: int | None = None
 ) -> DataFrame:
     """Index `items` and search them once: exactly, or with the effort that reaches `recall`."""
     index = VectorIndex.build(items, dimension, max_k=k, block_rows=block_rows)
@@ -191,7 +199,7 @@ def nearest(
 
 
 def nearest_others(
-    queries: DataFrame, items: DataFrame, k: int, dimension: int, recall: float = 1.0, block_rows: int = BLOCK_ROWS
+    queries: DataFrame, items: DataFrame, k: int, dimension: int, recall: float = 1.0, block_rows: int | None = None
 ) -> DataFrame:
     """Like `nearest`, for queries that are items themselves and must not find their own id."""
     index = VectorIndex.build(items, dimension, max_k=k + 1, block_rows=block_rows)
@@ -199,9 +207,10 @@ def nearest_others(
     return without_self(hits, k)
 
 
-def without_self(hits: DataFrame, k: int) -> DataFrame:
-    """Cut lists of `k + 1` hits down to `k` items other than the query."""
-    return top_k(hits.where(F.col("query_id") != F.col("item_id")), ["query_id"], ["rank"], k)
+def _first_copies(items: DataFrame, k: int) -> DataFrame:
+    """The first `k` items of each distinct vector. Sorting by 96 bits of hash is far cheaper than by an array."""
+    hashed = items.withColumns({"_long_hash": F.xxhash64("embedding"), "_short_hash": F.hash("embedding")})
+    return top_k(hashed, ["_long_hash", "_short_hash", "space"], ["item_id"], k).select(*items.columns)
 
 
 def _closeness(batch: pa.RecordBatch, cells: Cells) -> np.ndarray:
@@ -210,7 +219,7 @@ def _closeness(batch: pa.RecordBatch, cells: Cells) -> np.ndarray:
 
 def _route_batches(batches: Iterator[pa.RecordBatch], cells: Cells) -> Iterator[pa.RecordBatch]:
     """Repeat each query for every block that it needs. `horizon` is its cosine to the farthest such cell."""
-    step = max(1, SCORES_PER_STEP // len(cells.size))
+    step = rows_per_step(len(cells.size))
     for batch in batches:
         for start in range(0, batch.num_rows, step):
             queries = batch.slice(start, step)

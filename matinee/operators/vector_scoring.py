@@ -10,33 +10,51 @@ from matinee.functions.vectors import SCORE_DECIMALS
 from matinee.operators.cells import SLACK, Cells
 from matinee.operators.matrices import to_matrix, unit_rows
 
-STEP = 512
+# Scores are computed in tiles that stay in the processor's cache.
+TILE_ITEMS = 256
+TILE_QUERIES = 512
 SCALE = 10**SCORE_DECIMALS
 
 
 class _Leaders:
-    """The `k` best items of each query so far.
+    """The `k` best items of each query so far, and the score that it takes to join them.
 
     An entry packs the score's decimals and the item's place in id order into one exact number, so that
     the greatest entries are the best scores with ties going to the smallest id.
     """
 
-    def __init__(self, floors: np.ndarray, n_items: int, k: int, cap: float):
-        self.floors, self.n_items, self.k, self.cap = floors - SLACK, n_items, k, cap
-        self.entries = np.full((len(floors), k), -np.inf)
-
-    def offer(self, queries: np.ndarray, items: np.ndarray, scores: np.ndarray) -> None:
-        promising = scores.max(axis=1) >= self.floors[queries]
-        queries = queries[promising]
-        offered = np.rint(np.minimum(scores[promising], self.cap) * SCALE) * self.n_items - items
-        best = np.partition(np.hstack([self.entries[queries], offered]), -self.k, axis=1)[:, -self.k :]
-        self.entries[queries] = best
-        self.floors[queries] = np.maximum(self.floors[queries], np.ceil(best[:, 0] / self.n_items) / SCALE - SLACK)
+    def __init__(self, queries: np.ndarray, vectors: np.ndarray, floors: np.ndarray, k: int, cap: float):
+        self.queries, self.vectors, self.floors, self.k, self.cap = queries, vectors, floors - SLACK, k, cap
+        self.entries = np.full((len(queries), k), -np.inf)
+        self._rough_queries = queries.astype(np.float32)
+        self._rough_error = (queries.shape[1] + 2) * np.finfo(np.float32).eps
+
+    def offer(self, rows: np.ndarray, items: np.ndarray, barred: np.ndarray) -> None:
+        """Score a tile in single precision, and again in double for the queries that may gain from it."""
+        vectors = self.vectors[items]
+        rough = vectors.astype(np.float32) @ self._rough_queries[rows].T
+        rows = rows[rough.max(axis=0) + self._rough_error >= self.floors[rows]]
+        if not len(rows):
+            return
+        scores = np.minimum(self.queries[rows] @ vectors.T, self.cap)
+        if barred.size:
+            row, item = barred[:, np.isin(barred[0], rows)]
+            scores[np.searchsorted(rows, row), np.searchsorted(items, item)] = -np.inf
+        scores *= SCALE
+        np.rint(scores, out=scores)
+        scores *= len(self.vectors)
+        scores -= items
+        merged = np.hstack([self.entries[rows], scores])
+        merged.partition(-self.k, axis=1)
+        self.entries[rows] = merged[:, -self.k :]
+        last = np.ceil(merged[:, -self.k] / len(self.vectors)) / SCALE
+        self.floors[rows] = np.maximum(self.floors[rows], last - SLACK)
 
     def result(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        steps = np.ceil(self.entries / self.n_items)
+        """The query, item and score of every entry."""
+        steps = np.ceil(self.entries / len(self.vectors))
         found = steps / SCALE > self.floors[:, None] + SLACK / 2
-        items = (steps[found] * self.n_items - self.entries[found]).astype(np.int64)
+        items = (steps[found] * len(self.vectors) - self.entries[found]).astype(np.int64)
         return np.nonzero(found)[0], items, steps[found] / SCALE + 0.0
 
 
@@ -47,34 +65,30 @@ def score_block(routes: pa.Table, block: pa.Table, cells: Cells, k: int, cap: fl
     first, and any cell that can no longer reach its k-th score or its `floor` is passed over.
     """
     block = block.combine_chunks().sort_by("item_id")
-    vectors = unit_rows(to_matrix(block["embedding"], cells.dimension))
-    queries = unit_rows(to_matrix(routes["embedding"], cells.dimension))
-    present, member_of = np.unique(block["cell"].to_numpy(), return_inverse=True)
-    closeness = queries @ cells.centre[present].T
-    in_reach = closeness >= routes["horizon"].to_numpy()[:, None] - SLACK
-    ceilings = np.where(in_reach, cells.ceilings(closeness, present), -np.inf).T.copy()
-    nearest = closeness.argmax(axis=1)
+    queries, vectors = (unit_rows(to_matrix(side["embedding"], cells.dimension)) for side in (routes, block))
+    leaders = _Leaders(queries, vectors, routes["floor"].to_numpy(), k, cap)
+    cell_of, horizon = block["cell"].to_numpy(), routes["horizon"].to_numpy() - SLACK
+    present, sizes = np.unique(cell_of, return_counts=True)
+    members = np.split(np.argsort(cell_of, kind="stable"), sizes.cumsum()[:-1])
+    home = np.concatenate([(tile @ cells.centre[present].T).argmax(axis=1) for tile in _tiles(queries, TILE_QUERIES)])
     barred = _barred_pairs(routes, block)
-    leaders = _Leaders(routes["floor"].to_numpy(), block.num_rows, k, cap)
 
     for at_home in (True, False):
-        for cell in range(len(present)):
-            for items in _steps(np.flatnonzero(member_of == cell)):
-                visitors = ((nearest == cell) == at_home) & (ceilings[cell] >= leaders.floors)
-                barred_here = barred[:, np.isin(barred[1], items)]
-                for rows in _steps(np.flatnonzero(visitors)):
-                    scores = queries[rows] @ vectors[items].T
-                    if barred_here.size:
-                        row, item = barred_here[:, np.isin(barred_here[0], rows)]
-                        scores[np.searchsorted(rows, row), np.searchsorted(items, item)] = -np.inf
-                    leaders.offer(rows, items, scores)
+        for number, cell in enumerate(present):
+            rows = np.flatnonzero((home == number) == at_home)
+            closeness = queries[rows] @ cells.centre[cell] if at_home else (queries @ cells.centre[cell])[rows]
+            rows = rows[(closeness >= horizon[rows]) & (cells.ceilings(closeness, cell) >= leaders.floors[rows])]
+            for items in _tiles(members[number], TILE_ITEMS):
+                barred_here = barred[:, np.isin(barred[1], items)] if barred.size else barred
+                for tile in _tiles(rows, TILE_QUERIES):
+                    leaders.offer(tile, items, barred_here)
 
     query, item, score = leaders.result()
     return [routes["query_id"].take(query), block["item_id"].take(item), pa.array(score), block["cell"].take(item)]
 
 
-def _steps(positions: np.ndarray) -> list[np.ndarray]:
-    return [positions[start : start + STEP] for start in range(0, len(positions), STEP)]
+def _tiles(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
 def _barred_pairs(routes: pa.Table, block: pa.Table) -> np.ndarray:

@@ -11,9 +11,8 @@ from matinee.functions.text import is_blank
 from matinee.models.chat import ChatModel, ask_model
 from matinee.models.offline import explain_from_record
 from matinee.operators.joins import lookup
-from matinee.plans.retrieval.approximate import TARGET_RECALL
 from matinee.plans.retrieval.documents import film_documents
-from matinee.plans.retrieval.vectors import FILMS_PER_QUESTION, nearest_films
+from matinee.plans.retrieval.vectors import FILMS_PER_QUESTION, TARGET_RECALL, nearest_films
 from matinee.plans.rules.screening import score_sentiment
 from matinee.sources.dataset import Dataset
 from matinee.sources.warehouse import Warehouse

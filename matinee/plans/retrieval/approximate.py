@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import SERVICE_DIMENSION, cosine
 from matinee.operators.joins import lookup
-from matinee.operators.vector_index import BLOCK_ROWS, EXACT, VectorIndex, nearest_others
-from matinee.plans.retrieval.vectors import FILMS_PER_QUESTION, POOL_SIZE, as_film_hits, as_items, as_queries
+from matinee.operators.vector_index import EXACT, VectorIndex, nearest_others
+from matinee.plans.retrieval.vectors import (
+    FILMS_PER_QUESTION,
+    POOL_SIZE,
+    TARGET_RECALL,
+    as_film_hits,
+    as_items,
+    as_queries,
+)
 from matinee.sources.dataset import Dataset
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
-TARGET_RECALL = 0.97
 EFFORT_PERCENTAGES = (1, 2, 5, 10, 25, 100)
 REUSE_THRESHOLD = 0.95
 SEARCH_INDEX = "vector_store.search_index"
@@ -65,7 +71,7 @@ def find_neighbours(vectors: DataFrame, k: int = 10, recall: float = TARGET_RECA
 
 
 def find_earlier_twins(
-    questions: DataFrame, threshold: float = REUSE_THRESHOLD, recall: float = TARGET_RECALL, block_rows: int = BLOCK_ROWS
+    questions: DataFrame, threshold: float = REUSE_THRESHOLD, recall: float = TARGET_RECALL, block_rows: int | None = None
 ) -> DataFrame:
     """For each question an earlier one whose cosine to it reaches `threshold`, if one is found.
 
@@ -82,7 +88,7 @@ def find_earlier_twins(
         return hits.where(F.col("item_id") < F.col("query_id")).select("query_id", "item_id")
 
     asking = timed.withColumn("floor", F.lit(threshold))
-    if index.cells.total_blocks == 1:
+    if index.is_small:
         sources = sources_of(asking, EXACT)
     else:
         nearby = materialize(sources_of(asking, 0.0))

@@ -21,6 +21,8 @@ from matinee.sources.scratch import materialize
 
 FILMS_PER_QUESTION = 4
 POOL_SIZE = 20
+# Where a search may be approximate, it is tuned to find this share of the true neighbours.
+TARGET_RECALL = 0.97
 
 
 def as_items(vectors: DataFrame, dimension: int = SERVICE_DIMENSION) -> DataFrame:
@@ -75,7 +77,7 @@ def nearest_to_quoted_title(
     )
     quoted = questions.select("query_id", title_key(quoted_title("query")).alias("key")).where(F.col("key") != "")
     seeded = materialize(lookup(quoted, seeds, "key").drop("key"))
-    queries = items.join(seeded, items["item_id"] == seeded["seed_id"], "left_semi")
+    queries = items.join(seeded.select(F.col("seed_id").alias("item_id")).distinct(), "item_id", "left_semi")
     hits = nearest_others(queries.withColumnRenamed("item_id", "query_id"), items, k, SERVICE_DIMENSION)
     similar = as_film_hits(hits).withColumnRenamed("query_id", "seed_id")
     return lookup(seeded, similar, "seed_id").select("query_id", "rank", "seed_id", "movie_id", "score")

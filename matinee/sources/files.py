@@ -1,4 +1,4 @@
-"""Readers for raw CSV, JSON and Parquet files, as batches and as streams."""
+"""Reading and writing CSV, JSON and Parquet files, as batches and as streams."""
 
 from __future__ import annotations
 
@@ -40,6 +40,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").options(**CSV_OPTIONS, **keep_spaces).csv(path)
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Write `rows` to a new folder.
+
+    Tables with vectors are written without dictionaries, which Parquet is very slow to build for floats.
+    """
+    has_vectors = "array<float>" in rows.schema.simpleString()
+    rows.write.option("parquet.enable.dictionary", not has_vectors).partitionBy(*partition_by).parquet(folder)
+
+
 def read_pages(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """Read crawled pages from `parquet`, `jsonl` (an object per line) or `json` (an array per file)."""
     if file_format == "parquet":

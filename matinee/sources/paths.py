@@ -46,3 +46,7 @@ class SharedPath:
 
     def delete_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+    def delete(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

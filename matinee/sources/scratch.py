@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.sources.files import write_parquet
 from matinee.sources.paths import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[SharedPath]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
@@ -37,6 +43,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
-    SharedPath(spark, folder).delete_on_exit()
+    write_parquet(rows, folder)
+    made = SharedPath(spark, folder)
+    made.delete_on_exit()
+    _made_in_scope.get([]).append(made)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the folders that `materialize` makes within this block when it ends, for long-lived applications."""
+    made: list[SharedPath] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.delete()

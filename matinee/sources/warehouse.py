@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matinee.sources.files import write_parquet
 from matinee.sources.paths import SharedPath
 from matinee.sources.scratch import new_folder
 
@@ -134,7 +135,7 @@ class Warehouse:
         write = f"{version:010d}-{uuid.uuid4().hex[:8]}"
         # Rebalancing merges the small pieces of a partition into one file and splits a busy one into several.
         arranged = rows.hint("rebalance", *base.partition_by) if base.partition_by else rows
-        arranged.write.partitionBy(*base.partition_by).parquet(self._write_folder(name, write))
+        write_parquet(arranged, self._write_folder(name, write), base.partition_by)
         manifest = replace(base, version=version, schema=rows.schema.jsonValue(), writes=[*base.writes, write])
         self._manifest_path(name, version).create_text(json.dumps(asdict(manifest)))
 

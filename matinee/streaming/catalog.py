@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.catalog import array_or_empty, strict_page_id, tags_from_json, tags_to_json
-from matinee.operators.joins import lookup
 from matinee.plans.catalog import films, pages, tags
 from matinee.sources.dataset import CatalogSources
 from matinee.sources.files import stream_csv, stream_parquet
 from matinee.sources.schemas import PAGE_COLUMNS
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming.batches import apply_stream
+from matinee.streaming.batches import Batch, apply_stream
 
 LIVE_PROFILE_TABLE = "silver.live_tag_profiles"
 LIVE_PAGE_TABLE = "silver.live_pages"
@@ -31,15 +30,15 @@ def update_tag_profiles(
 ) -> DataFrame:
     """Add the CSV scores that have arrived in `inbox` to their films' profiles, and return all profiles."""
 
-    def merge(scores: DataFrame, batch: int) -> None:
-        touched = tags.gather_tags(tags.relevant_tags(scores, tag_names, threshold))
+    def merge(batch: Batch) -> None:
+        touched = tags.gather_tags(tags.relevant_tags(batch.rows, tag_names, threshold))
         if warehouse.exists(table):
             stored = warehouse.read(table).select(F.col("movie_id").alias("stored_id"), "genome_tags")
             both = F.sort_array(F.concat("tags", array_or_empty(tags_from_json("genome_tags"))))
             touched = touched.join(stored, F.col("movie_id").eqNullSafe(F.col("stored_id")), "left").withColumn("tags", both)
         n_tags = F.size("tags").cast("bigint").alias("n_tags")
         profiles = touched.select("movie_id", tags_to_json("tags").alias("genome_tags"), n_tags)
-        warehouse.upsert(table, profiles, ["movie_id"], batch=batch)
+        warehouse.upsert(table, profiles, ["movie_id"], batch=batch.number)
 
     arriving = stream_csv(warehouse.spark, inbox, "genome_scores", multi_line)
     apply_stream(arriving.where(tags.is_relevant(threshold)), warehouse, table, merge)
@@ -66,9 +65,9 @@ def update_film_table(warehouse: Warehouse, inbox: str) -> DataFrame:
     Only the films whose page number belongs to a replaced or a new page are merged and written again.
     """
 
-    def merge(parsed: DataFrame, batch: int) -> None:
+    def merge(batch: Batch) -> None:
         stored = warehouse.read(LIVE_PAGE_TABLE)
-        changes = materialize(pages.page_changes(stored, pages.accepted_crawls(parsed)))
+        changes = materialize(pages.page_changes(stored, pages.accepted_crawls(batch.rows)))
         replaced, kept = (stored.join(changes, "page_id", how) for how in ("left_semi", "left_anti"))
         number = strict_page_id("url").alias("imdb_id")
         touched = materialize(replaced.unionByName(changes).select(number).distinct())
@@ -76,9 +75,9 @@ def update_film_table(warehouse: Warehouse, inbox: str) -> DataFrame:
         catalog = warehouse.read(films.CATALOG_TABLE).join(touched, "imdb_id", "left_semi")
         merged = films.merge_films(catalog, current, warehouse.read(tags.PROFILE_TABLE))
 
-        warehouse.append(LIVE_FEED_QUARANTINE, pages.rejected_lines(parsed), batch=batch)
-        warehouse.upsert(LIVE_FILM_TABLE, merged, ["imdb_id"], batch=batch)
-        warehouse.upsert(LIVE_PAGE_TABLE, changes, ["page_id"], batch=batch)
+        warehouse.append(LIVE_FEED_QUARANTINE, pages.rejected_lines(batch.rows), batch=batch.number)
+        warehouse.upsert(LIVE_FILM_TABLE, merged, ["imdb_id"], batch=batch.number)
+        warehouse.upsert(LIVE_PAGE_TABLE, changes, ["page_id"], batch=batch.number)
 
     feed = stream_parquet(warehouse.spark, inbox, "page_feed")
     apply_stream(pages.parse_feed(feed), warehouse, LIVE_PAGE_TABLE, merge)

@@ -1,38 +1,48 @@
-"""Following the live serving log: its questions and answers, its hourly figures, and the votes on it."""
+"""Following the live serving log: its questions and answers, its hourly figures, and the votes on it.
+
+Unpacking and vote matching keep the ids they have seen in Spark's state store. By default they keep them for
+good, so that a row counts however late it comes. Given a `max_delay`, they forget older ids, and rows that are
+later than that are dropped.
+"""
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matinee.functions.times import as_interval, epoch_millis
 from matinee.plans.monitoring.health import is_http_error
 from matinee.plans.monitoring.log import unpack_exchanges
 from matinee.plans.monitoring.outcomes import place_in_context
 from matinee.sources.files import stream_parquet
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming.batches import append_stream, apply_stream
+from matinee.streaming.batches import Batch, append_stream, apply_stream
 
 UNPACKED_TABLE = "silver.unpacked_exchanges"
 TRAFFIC_TABLE = "gold.hourly_traffic"
 VOTED_TABLE = "silver.voted_exchanges"
 VOTING_PERIOD = timedelta(hours=1)
+REQUEST_COLUMNS = ["request_id", "request_ts", "model_name", "model_version"]
 
 
-def unpack_new_exchanges(warehouse: Warehouse, inbox: str, table: str = UNPACKED_TABLE) -> tuple[DataFrame, DataFrame]:
+def unpack_new_exchanges(
+    warehouse: Warehouse, inbox: str, max_delay: timedelta | None = None, table: str = UNPACKED_TABLE
+) -> tuple[DataFrame, DataFrame]:
     """Unpack the exchanges that have arrived in `inbox`. Return the flat table and the quarantine.
 
     The two are partitions of one sink, so a request lands in exactly one of them, in a single commit.
     """
-    about = ["request_id", "row_index", "request_ts", "model_name", "model_version"]
+    exchanges = _once_each(stream_parquet(warehouse.spark, inbox, "payload_log"), "request_id", "request_ts", max_delay)
+    flat = ["request_id", "row_index", "request_ts", "model_name", "model_version", "query", "answer"]
     unreadable = F.isnull("row_index")
-    rows = unpack_exchanges(_exchanges(warehouse.spark, inbox), keep_unreadable=True).select(
-        *about, "query", "answer", F.when(unreadable, F.col("request")).alias("request"), unreadable.alias("quarantined")
+    rows = unpack_exchanges(exchanges, keep_unreadable=True).select(
+        *flat, F.when(unreadable, F.col("request")).alias("request"), unreadable.alias("quarantined")
     )
     stored = append_stream(rows, warehouse.folder(table), ["quarantined"])
-    quarantine = stored.where("quarantined").select(*about, "request").drop("row_index")
-    return stored.where(~F.col("quarantined")).select(*about, "query", "answer"), quarantine
+    quarantine = stored.where("quarantined").select(*REQUEST_COLUMNS, "request")
+    return stored.where(~F.col("quarantined")).select(*flat), quarantine
 
 
 def update_traffic(warehouse: Warehouse, inbox: str, table: str = TRAFFIC_TABLE) -> DataFrame:
@@ -42,22 +52,15 @@ def update_traffic(warehouse: Warehouse, inbox: str, table: str = TRAFFIC_TABLE)
     """
     keys, sums = ["window_start", "model_name"], ["n_requests", "n_errors", "n_timed", "total_ms"]
 
-    def merge(requests: DataFrame, batch: int) -> None:
+    def merge(batch: Batch) -> None:
+        figures = _count_by_hour(batch.first_arrivals("request_id", "request_ts"))
         if warehouse.exists(table):
-            touched = warehouse.read(table).join(requests.select(*keys).distinct(), keys, "left_semi")
-            requests = requests.unionByName(touched)
-        totals = requests.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
-        warehouse.upsert(table, totals, keys, batch=batch)
-
-    counted = _exchanges(warehouse.spark, inbox, "request_ts", "model_name", "status_code", "execution_ms").select(
-        F.window("request_ts", "1 hour")["start"].alias("window_start"),
-        "model_name",
-        F.lit(1).alias("n_requests"),
-        is_http_error().cast("int").alias("n_errors"),
-        F.isnotnull("execution_ms").cast("int").alias("n_timed"),
-        F.col("execution_ms").cast("double").alias("total_ms"),
-    )
-    apply_stream(counted, warehouse, table, merge)
+            stored = warehouse.read(table).join(_count_by_hour(batch.rows), keys, "left_semi")
+            figures = figures.unionByName(stored).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
+        warehouse.upsert(table, figures, keys, batch=batch.number)
+
+    arriving = stream_parquet(warehouse.spark, inbox, "payload_log")
+    apply_stream(arriving.select(*REQUEST_COLUMNS, "status_code", "execution_ms"), warehouse, table, merge)
     mean = F.try_divide("total_ms", "n_timed").alias("mean_ms")
     return warehouse.read(table).select(*keys, "n_requests", "n_errors", mean)
 
@@ -67,6 +70,7 @@ def attach_new_votes(
     log_inbox: str,
     vote_inbox: str,
     period: timedelta = VOTING_PERIOD,
+    max_delay: timedelta | None = None,
     n_salts: int = 4,
     table: str = VOTED_TABLE,
 ) -> DataFrame:
@@ -75,23 +79,39 @@ def attach_new_votes(
     Either side may come first. The votes on one request are dealt out over `n_salts` keys, each with a copy
     of the request, so that a much-voted request is not one task's burden. Keep that number between runs.
     """
-    spark = warehouse.spark
-    requests = _exchanges(spark, log_inbox, "request_ts", "model_name", "model_version", "context_ids")
+    requests = stream_parquet(warehouse.spark, log_inbox, "payload_log").select(*REQUEST_COLUMNS, "context_ids")
+    requests = _once_each(requests, "request_id", "request_ts", max_delay)
     requests = requests.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    votes = (
-        stream_parquet(spark, vote_inbox, "feedback")
-        .where(F.isnotnull("request_id"))
-        .drop("user_id")
-        .dropDuplicates(["feedback_id"])
-        .withColumn("salt", F.pmod(F.hash("feedback_id"), F.lit(n_salts)))
-    )
-    in_time = F.col("voted_at").between(F.col("request_ts"), F.col("request_ts") + F.lit(period))
-    matched = votes.join(requests, ["request_id", "salt"]).where(in_time).withColumn("place", place_in_context())
+    votes = stream_parquet(warehouse.spark, vote_inbox, "feedback").where(F.isnotnull("request_id")).drop("user_id")
+    votes = _once_each(votes, "feedback_id", "voted_at", max_delay).withColumnRenamed("request_id", "voted_on")
+    votes = votes.withColumn("vote_salt", F.pmod(F.hash("feedback_id"), F.lit(n_salts)))
+
+    belongs = [
+        F.col("voted_on") == F.col("request_id"),
+        F.col("vote_salt") == F.col("salt"),
+        F.col("voted_at").between(F.col("request_ts"), F.col("request_ts") + F.lit(period)),
+    ]
+    if max_delay:
+        # The same bounds on the watermarked columns tell Spark when a row can no longer find a partner.
+        belongs.append(F.col("voted_at_utc").between(F.col("request_ts_utc"), F.col("request_ts_utc") + F.lit(period)))
+    matched = votes.join(requests, belongs).withColumn("place", place_in_context())
     columns = ["feedback_id", "request_id", "movie_id", "liked", "model_name", "model_version", "place"]
     return append_stream(matched.select(*columns), warehouse.folder(table))
 
 
-def _exchanges(spark: SparkSession, inbox: str, *columns: str) -> DataFrame:
-    """The arriving exchanges, each once. Naming `columns` keeps the others out of the shuffle."""
-    arriving = stream_parquet(spark, inbox, "payload_log")
-    return (arriving.select("request_id", *columns) if columns else arriving).dropDuplicates(["request_id"])
+def _count_by_hour(exchanges: DataFrame) -> DataFrame:
+    hour = F.window("request_ts", "1 hour")["start"]
+    return exchanges.groupBy(hour.alias("window_start"), "model_name").agg(
+        F.count("*").alias("n_requests"),
+        F.count_if(is_http_error()).alias("n_errors"),
+        F.count("execution_ms").alias("n_timed"),
+        F.sum(F.col("execution_ms").cast("double")).alias("total_ms"),
+    )
+
+
+def _once_each(stream: DataFrame, key: str, moment: str, max_delay: timedelta | None) -> DataFrame:
+    if not max_delay:
+        return stream.dropDuplicates([key])
+    instant = f"{moment}_utc"
+    timed = stream.withColumn(instant, F.timestamp_millis(epoch_millis(moment)))
+    return timed.withWatermark(instant, as_interval(max_delay)).dropDuplicates([key, instant])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from matinee.operators.timelines import event_spans, merge_spans
 from matinee.sources.files import stream_parquet
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming.batches import apply_stream
+from matinee.streaming.batches import Batch, apply_stream
 
 SESSION_TABLE = "gold.question_sessions"
 SESSION_GAP = timedelta(minutes=30)
@@ -22,13 +22,13 @@ def update_sessions(warehouse: Warehouse, inbox: str, gap: timedelta = SESSION_G
     user in a batch are merged anew, so a late question can join two of them.
     """
 
-    def merge(questions: DataFrame, batch: int) -> None:
-        spans = event_spans(questions, "user_id", "asked_at", "query_id", gap)
+    def merge(batch: Batch) -> None:
+        spans = event_spans(batch.first_arrivals("query_id", "asked_at"), "user_id", "asked_at", "query_id", gap)
         if warehouse.exists(table):
-            users = questions.select("user_id").distinct()
+            users = batch.rows.select("user_id").distinct()
             spans = spans.unionByName(warehouse.read(table).join(users, "user_id", "left_semi"))
-        warehouse.upsert(table, merge_spans(spans, "user_id", gap), ["user_id"], batch=batch)
+        warehouse.upsert(table, merge_spans(spans, "user_id", gap), ["user_id"], batch=batch.number)
 
     arriving = stream_parquet(warehouse.spark, inbox, "questions").select("query_id", "user_id", "asked_at")
-    apply_stream(arriving.dropna().dropDuplicates(["query_id"]), warehouse, table, merge)
+    apply_stream(arriving.dropna(), warehouse, table, merge)
     return warehouse.read(table).withColumnsRenamed({"n_events": "n_questions", "first_id": "first_query_id"})

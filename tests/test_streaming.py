@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.csv
@@ -78,6 +79,13 @@ def test_votes_meet_their_exchanges(data, sql, warehouse, tmp_path):
     assert_same_rows(matches, sql, "FROM ${voted_exchanges}")
 
 
+def test_a_bounded_delay_loses_no_vote_that_is_within_it(awkward, warehouse, tmp_path):
+    logs, votes = deliveries(awkward, "payload_log", tmp_path / "log"), deliveries(awkward, "feedback", tmp_path / "votes")
+    for inboxes in zip(logs, votes):
+        matches = serving.attach_new_votes(warehouse, *inboxes, max_delay=timedelta(days=40))
+    assert_same_rows(matches, open_duckdb(awkward.folder), "FROM ${voted_exchanges}")
+
+
 def test_sessions(data, sql, warehouse, tmp_path):
     for inbox in deliveries(data, "questions", tmp_path / "in"):
         found = sessions.update_sessions(warehouse, inbox)

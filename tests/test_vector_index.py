@@ -58,7 +58,8 @@ def test_exact_search_equals_brute_force(queries, items, block_rows):
 
 
 def test_a_busy_block_is_shared_between_lanes(queries, items, monkeypatch):
-    monkeypatch.setattr(vector_index, "QUERY_VALUES_PER_TASK", 10 * DIMENSION)
+    monkeypatch.setattr(vector_index, "MIN_QUERIES_PER_TASK", 10)
+    monkeypatch.setattr(vector_index, "ITEMS_COPIED_PER_QUERY", len(ITEMS))
     assert bag(nearest(queries, items, 4, DIMENSION)) == bag(brute_force(QUERIES, ITEMS, 4))
 
 
