@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
+import json
+import pkgutil
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +16,7 @@ from matinee.plans.answering.assistant import Assistant
 from matinee.plans.catalog.refresh import CatalogFiles, CatalogTables, refresh_catalog
 from matinee.plans.catalog.tags import RELEVANCE_THRESHOLD
 from matinee.plans.retrieval.documents import film_documents
+from matinee.plans.retrieval.index import DEFAULT_EMBEDDER, DocumentIndex
 from matinee.session import open_session
 from matinee.sources.dataset import Dataset
 from matinee.sources.warehouse import Warehouse
@@ -28,6 +32,8 @@ OPTION_HELP = {
     "scores": "CSV with movieId, tagId and relevance",
     "tags": "CSV with tagId and tag",
     "pages": "crawled pages, in --page-format",
+    "model": "the chat model to use instead of the offline one",
+    "embedder": "the embedder to use instead of the offline one",
 }
 
 
@@ -39,12 +45,30 @@ def list_jobs(args: Namespace) -> None:
 
 def run(args: Namespace) -> DataFrame:
     """Run a batch job on a dataset folder."""
-    job, warehouse = batch_jobs()[args.job], _warehouse(args)
-    options = {"warehouse": warehouse} if "warehouse" in inspect.signature(job).parameters else {}
+    job, options = batch_jobs()[args.job], dict(args.set)
+    accepted = inspect.signature(job).parameters
+    if args.model:
+        options |= {"assistant": _assistant(args)} if "assistant" in accepted else {"model": args.model}
+    if args.embedder:
+        options["embedder"] = args.embedder
+    if unknown := sorted(set(options) - set(accepted)):
+        raise SystemExit(f"{args.job} takes no option {', '.join(unknown)}")
+    warehouse = _warehouse(args)
+    if "warehouse" in accepted:
+        options["warehouse"] = warehouse
     rows = job(warehouse.spark, args.data, **options)
     return warehouse.overwrite(args.save_as, rows) if args.save_as else rows
 
 
+def ask(args: Namespace) -> None:
+    """Answer typed questions from the warehouse's document index, building it first if there is none."""
+    warehouse, embedder = _warehouse(args), args.embedder or DEFAULT_EMBEDDER
+    documents = DocumentIndex.open_or_build(warehouse, Dataset(warehouse.spark, args.data), embedder)
+    questions = warehouse.spark.createDataFrame(list(enumerate(args.question)), "query_id bigint, query string")
+    for row in sorted(_assistant(args).answer_texts(questions, documents, embedder).collect()):
+        print(f"> {row.query}\n{row.answer}\n")
+
+
 def refresh(args: Namespace) -> DataFrame:
     """Build the catalog tables from source files, skipping those that are up to date."""
     warehouse, tables = _warehouse(args), CatalogTables(args.profile_table, args.catalog_table, args.film_table)
@@ -58,7 +82,7 @@ def refresh(args: Namespace) -> DataFrame:
 
 def follow_questions(args: Namespace) -> DataFrame:
     """Answer and log the questions that have arrived."""
-    warehouse, assistant = _warehouse(args), Assistant()
+    warehouse, assistant = _warehouse(args), _assistant(args)
     data = Dataset(warehouse.spark, args.data)
     index, documents = assistant.index(data.read("movie_vectors")), film_documents(data.catalog_sources())
     return answers.answer_new_questions(warehouse, args.inbox, index, documents, assistant)
@@ -101,18 +125,22 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="matinee", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(action: Callable, *required: str) -> ArgumentParser:
+    def add(action: Callable, *required: str, plug_ins: Sequence[str] = ()) -> ArgumentParser:
         name = action.__name__.replace("_", "-")
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         for option in required:
             command.add_argument(f"--{option}", required=True, help=OPTION_HELP[option])
+        for option in plug_ins:
+            command.add_argument(f"--{option}", type=_imported, metavar="MODULE:NAME", help=OPTION_HELP[option])
         return command
 
     add(list_jobs)
-    command = add(run, "warehouse", "data")
+    command = add(run, "warehouse", "data", plug_ins=["model", "embedder"])
     command.add_argument("job", choices=batch_jobs(), metavar="job", help="a name from list-jobs")
     command.add_argument("--save-as", metavar="TABLE", help="store the result under this name")
+    command.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job option")
+    add(ask, "warehouse", "data", plug_ins=["model", "embedder"]).add_argument("question", nargs="+")
     command = add(refresh, "warehouse", "movies", "links", "scores", "tags", "pages")
     command.add_argument("--page-format", choices=["parquet", "jsonl", "json"], default="parquet")
     command.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted CSV cells")
@@ -121,7 +149,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--catalog-table", default=CatalogTables.movie_catalog)
     command.add_argument("--film-table", default=CatalogTables.movies_info)
     command.add_argument("--publish", action="store_true", help="also show the tables in Spark's catalog")
-    for action in (follow_questions, follow_scores, follow_pages):
+    add(follow_questions, "warehouse", "inbox", "data", plug_ins=["model"])
+    for action in (follow_scores, follow_pages):
         add(action, "warehouse", "inbox", "data")
     for action in (follow_sessions, follow_log, follow_traffic):
         add(action, "warehouse", "inbox")
@@ -138,3 +167,23 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(open_session(), args.warehouse)
+
+
+def _assistant(args: Namespace) -> Assistant:
+    return Assistant(args.model) if args.model else Assistant()
+
+
+def _imported(name: str) -> Any:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
+def _option(setting: str) -> tuple[str, Any]:
+    """`k=10` gives a number, and `until=2025-03-20` a text."""
+    name, _, value = setting.partition("=")
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value

@@ -18,11 +18,11 @@ def redact_leaks(answers: DataFrame) -> DataFrame:
     return answers.select("request_id", count_leaks("answer").alias("n_leaks"), remove_leaks("answer").alias("answer"))
 
 
-def with_blocked_count(answers: DataFrame, lexicon: DataFrame) -> DataFrame:
+def with_blocked_count(answers: DataFrame, lexicon: DataFrame, key: str = "request_id") -> DataFrame:
     """Add `n_blocked`: how many words of each `answer` are on the block list."""
-    found = listed_words(answers, "request_id", "answer", terms_of(lexicon, "block"))
-    counts = found.groupBy("request_id").agg(F.count("*").alias("n_blocked"))
-    return answers.join(counts, "request_id", "left").fillna({"n_blocked": 0})
+    found = listed_words(answers, key, "answer", terms_of(lexicon, "block"))
+    counts = found.groupBy(key).agg(F.count("*").alias("n_blocked"))
+    return answers.join(counts, key, "left").fillna({"n_blocked": 0})
 
 
 def withhold_unsafe(answers: DataFrame, lexicon: DataFrame) -> DataFrame:

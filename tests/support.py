@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime, timedelta
 from typing import Any
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.jobs import batch_jobs
 from matinee.session import open_session
 from matinee.sources.schemas import SCHEMAS
 from matinee.statements import expand
@@ -37,6 +40,19 @@ def open_test_session(folder: str) -> SparkSession:
     return open_session("local[*]", settings)
 
 
+def run_together(request: pytest.FixtureRequest, spark: SparkSession, folder: str) -> dict[str, Future[DataFrame]]:
+    """Run the `job` of each selected test of a module side by side, since small jobs leave most cores idle."""
+    names = {test.callspec.params["job"] for test in request.session.items if test.module is request.module}
+
+    def run(job: Callable[..., DataFrame]) -> DataFrame:
+        result = job(spark, folder)
+        result.collect()
+        return result
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, job) for name, job in batch_jobs().items() if name in names}
+
+
 def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in SCHEMAS:

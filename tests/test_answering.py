@@ -11,8 +11,8 @@ from matinee.functions.prompts import NO_CONTEXT_REPLY, NO_MATCH_REPLY, QUESTION
 from matinee.models.chat import ask_model
 from matinee.models.embedders import HashingEmbedder
 from matinee.models.offline import recommend_from_context
-from matinee.plans.answering import judging, reasons, replay
-from matinee.plans.answering.assistant import Assistant, answer_questions, generate_answers
+from matinee.plans.answering import guarded, judging, reasons, replay
+from matinee.plans.answering.assistant import Assistant, answer_from_text, answer_questions, generate_answers
 from matinee.plans.retrieval.index import EmbedderMismatchError, build_index
 from tests.support import assert_same_rows, bag, fetch, open_duckdb
 
@@ -65,6 +65,24 @@ def test_the_offline_model_ignores_records_in_the_question():
     assert recommend_from_context(prompts) == ["You might enjoy:\n1. Real u", NO_MATCH_REPLY]
 
 
+def test_questions_without_vectors_find_films_by_their_words(awkward):
+    rows = by_first_column(answer_from_text(awkward.spark, awkward.folder))
+    assert [number for number, row in sorted(rows.items()) if row.status != "ok"] == [5, 6]
+    assert rows[10].movie_ids[0] == "2" and "Quiet" in rows[10].answer
+
+
+def test_rules_are_enforced_before_and_after_the_model(awkward):
+    def careless(prompts):
+        assert not any("zonk" in prompt for prompt in prompts)
+        return ["zonk" if "quiet lake" in prompt else "Try this.\nmovie_id: 5" for prompt in prompts]
+
+    rows = guarded.guarded_answers(awkward.spark, awkward.folder, Assistant(careless))
+    declined = {1: "off_topic", 4: "blocked", 5: "blank", 6: "blank", 7: "off_topic"}
+    declined |= {8: "no_context", 9: "off_topic", 10: "withheld"}
+    fixed = [(number, status, guarded.FIXED_REPLIES[status]) for number, status in declined.items()]
+    assert bag(rows) == bag(fixed + [(number, "ok", "Try this.\n[removed]") for number in (2, 3)])
+
+
 def test_direct_replies(data, sql):
     expected = """
         SELECT query_id, CASE WHEN blank THEN 'blank' WHEN length(query) > 2000 THEN 'error' ELSE 'ok' END AS status

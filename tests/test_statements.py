@@ -5,25 +5,26 @@ from __future__ import annotations
 import pytest
 
 from matinee.jobs import batch_jobs
-from matinee.statements import FILES
-from tests.support import assert_same_rows
-
-JOBS = batch_jobs()
-STATEMENTS = {name: f"FROM ${{{name}}}" for name in JOBS if name in FILES} | {
-    "table_scan": "FROM title_pages",
-    "overwrite_table": "FROM ${movie_catalog}",
-    "overwrite_table_strict": "FROM ${tag_profiles}",
-    "tags_to_json": "FROM ${tag_profiles}",
-    "split_genres": "FROM ${movie_catalog}",
-    "derive_column": "FROM ${dated_pages}",
-    "release_date_token": "SELECT * EXCLUDE (release_year) FROM ${release_year}",
-    "rename_column": "FROM ${keyed_pages}",
-    "merge_genres": "SELECT movie_id, url, ml20_genres, genres FROM ${metadata_join}",
-    "drop_columns": "SELECT * EXCLUDE (ml20_genres) FROM ${metadata_join}",
-    "catalog_projection": "FROM ${movies_info}",
+from matinee.statements import FILES, statement
+from tests.support import assert_same_rows, run_together
+
+# A statement has the name of its job, unless several jobs share it.
+STATEMENTS = {name: name for name in batch_jobs() if name in FILES} | {
+    "overwrite_table": "movie_catalog",
+    "overwrite_table_strict": "tag_profiles",
+    "tags_to_json": "tag_profiles",
+    "split_genres": "movie_catalog",
+    "derive_column": "dated_pages",
+    "rename_column": "keyed_pages",
+    "catalog_projection": "movies_info",
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(name, data, sql):
-    assert_same_rows(JOBS[name](data.spark, data.folder), sql, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def results(request, data):
+    return run_together(request, data.spark, data.folder)
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_job_equals_its_statement(job, results, sql):
+    assert_same_rows(results[job].result(), sql, statement(STATEMENTS[job]))
