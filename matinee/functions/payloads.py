@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matinee.functions import ColumnOrName, as_column
+from matinee.functions import ColumnOrName, as_column, with_value
 
 # The texts that the chat client shows in place of an answer.
 BLANK_QUESTION_REPLY = "ERROR the question should not be empty"
@@ -55,8 +55,7 @@ def request_questions(request: ColumnOrName) -> Column:
         place = F.array_position(table["columns"], "query").cast("int")
         return F.when(place > 0, F.transform(table["data"], lambda row: F.get(row, place - 1)))
 
-    # A list of one element names the parsed table, so that it is not parsed again for each data row.
-    return F.transform(F.array(parse_object(request, REQUEST)["dataframe_split"]), query_cells)[0]
+    return with_value(parse_object(request, REQUEST)["dataframe_split"], query_cells)
 
 
 def response_answers(response: ColumnOrName) -> Column:
@@ -77,7 +76,7 @@ def decode_response(response: ColumnOrName) -> Column:
         )
 
     parsed = F.from_json(response, "predictions array<string>", STRICT_JSON)["predictions"]
-    return F.inline(F.transform(F.array(parsed), outcome))
+    return F.inline(F.array(with_value(parsed, outcome)))
 
 
 def _failure(status: str) -> Column:

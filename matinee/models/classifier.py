@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -39,14 +40,15 @@ class TokenClassifier:
     def load(cls, warehouse: Warehouse, name: str) -> TokenClassifier:
         manifest = warehouse.manifest(name)
         folder = manifest.properties["model_folder"]
-        return cls(warehouse.read(name, manifest.version).first().labels, NaiveBayesModel.load(folder) if folder else None)
+        labels = warehouse.read(name, manifest.version).first().labels
+        return cls(labels, NaiveBayesModel.load(folder) if folder else None)
 
     def save(self, warehouse: Warehouse, name: str) -> None:
         folder = f"{warehouse.folder(name)}/model-{uuid.uuid4().hex}" if self.model else None
         if self.model:
             self.model.save(folder)
-        labels = warehouse.spark.range(1, numPartitions=1).select(F.lit(self.labels).cast("array<string>").alias("labels"))
-        warehouse.overwrite(name, labels, properties={"model_folder": folder})
+        labels = pa.table({"labels": pa.array([self.labels], pa.list_(pa.string()))})
+        warehouse.overwrite(name, warehouse.spark.createDataFrame(labels), properties={"model_folder": folder})
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the most likely `label` for each row's `tokens`, and its probability as `confidence`."""
@@ -54,7 +56,8 @@ class TokenClassifier:
             return rows.withColumns({"label": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
         label = F.get(F.lit(self.labels), F.col("prediction").cast("int"))
         confidence = F.array_max(vector_to_array(F.col("probability")))
-        return self.model.transform(_hashed(rows)).select(*rows.columns, label.alias("label"), confidence.alias("confidence"))
+        scored = self.model.transform(_hashed(rows))
+        return scored.select(*rows.columns, label.alias("label"), confidence.alias("confidence"))
 
 
 def _hashed(rows: DataFrame) -> DataFrame:

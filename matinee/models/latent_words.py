@@ -101,7 +101,9 @@ def _entries(bags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, entries.field("slot").to_numpy(), weight / np.sqrt(np.bincount(text, weight**2))[text]
 
 
-def _sparse_product(row: np.ndarray, column: np.ndarray, value: np.ndarray, dense: np.ndarray, n_rows: int) -> np.ndarray:
+def _sparse_product(
+    row: np.ndarray, column: np.ndarray, value: np.ndarray, dense: np.ndarray, n_rows: int
+) -> np.ndarray:
     return np.column_stack([np.bincount(row, value * factor[column], n_rows) for factor in dense.T.copy()])
 
 

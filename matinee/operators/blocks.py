@@ -4,30 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matinee.operators.joins import broadcast_if_small
-
 BlockSearch = Callable[[pa.Table, pa.Table], Sequence[pa.Array]]
 
+MAX_BROADCAST_BLOCKS = 100_000
+# Fewer queries than this are not worth another copy of their block, even if cores stand idle.
+MIN_QUERIES_PER_LANE = 2_048
+# Lanes are hashed to partitions, so it takes a few partitions per lane for most to have one of their own.
+PARTITIONS_PER_LANE = 3
+
 
 def search_blocks(
     routes: DataFrame,
     entries: DataFrame,
-    block: Sequence[str],
+    block: list[str],
     search: BlockSearch,
     schema: StructType,
-    queries_per_task: int,
+    queries_per_lane: int,
 ) -> DataFrame:
     """Call `search(routes, entries)` for each block; it returns the columns of `schema`.
 
     `entries` is an index cut into blocks of bounded size, and `routes` has a row for each `query_id` and
     block that it must visit. A block that draws many queries is copied to as many lanes as it takes to
-    keep each at about `queries_per_task`. Blocks that draw none are not shuffled.
+    keep each within about `queries_per_lane`. Blocks that draw none are not shuffled.
     """
     arrow_schema = to_arrow_schema(schema)
 
@@ -36,11 +41,29 @@ def search_blocks(
             return arrow_schema.empty_table()
         return pa.table(list(search(lane_routes, lane_entries)), names=arrow_schema.names).cast(arrow_schema)
 
-    lanes = broadcast_if_small(routes.groupBy(*block).agg(F.ceil(F.count("*") / queries_per_task).alias("lanes")))
-    own_lane = F.pmod(F.xxhash64("query_id"), "lanes")
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    asking = routes.join(lanes, list(block)).withColumn("lane", own_lane)
-    offering = entries.join(lanes, list(block)).withColumn("lane", every_lane)
+    lanes, n_partitions = _count_lanes(routes.groupBy(*block).count(), queries_per_lane)
+    asking = routes.join(lanes, block).withColumn("lane", F.pmod(F.xxhash64("query_id"), "lanes"))
+    offering = entries.join(lanes, block).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     # Renaming gives each side columns of its own, which a cogroup needs when both stem from one table.
-    left, right = (side.toDF(*side.columns).groupBy(*block, "lane") for side in (asking, offering))
+    left, right = (
+        side.toDF(*side.columns).drop("lanes").repartition(n_partitions, *block, "lane").groupBy(*block, "lane")
+        for side in (asking, offering)
+    )
     return left.cogroup(right).applyInArrow(search_lane, schema)
+
+
+def _count_lanes(demand: DataFrame, queries_per_lane: int) -> tuple[DataFrame, int]:
+    """The number of `lanes` of each block, and of partitions for all lanes.
+
+    The latter is fixed here because adaptive execution goes by bytes, and a lane is much work for few bytes.
+    """
+    spark = demand.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    most_partitions = max(PARTITIONS_PER_LANE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    counted = demand.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
+    if counted.num_rows > MAX_BROADCAST_BLOCKS:
+        return demand.withColumn("lanes", F.ceil(F.col("count") / queries_per_lane)).drop("count"), most_partitions
+    n_routes = counted["count"].to_numpy()
+    lanes = -(-n_routes // min(queries_per_lane, max(MIN_QUERIES_PER_LANE, n_routes.sum() // cores)))
+    table = spark.createDataFrame(counted.drop_columns("count").append_column("lanes", pa.array(lanes)))
+    return F.broadcast(table), int(np.clip(PARTITIONS_PER_LANE * lanes.sum(), 1, most_partitions))

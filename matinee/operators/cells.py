@@ -8,8 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matinee.operators.matrices import to_lists, to_matrix
+from matinee.operators.matrices import to_lists, to_matrix, unit_rows
 
 MAX_CELLS = 16_384
 # Far above the error of double arithmetic, and above half a step of a score's last decimal.
@@ -35,6 +36,15 @@ class Cells:
         """One cell that covers the whole sphere, for an index too small to be worth clustering."""
         return cls.pack(np.eye(1, dimension), np.full(1, size), np.full(1, math.pi), max(size, 1))
 
+    @classmethod
+    def measure(cls, filed: DataFrame, centre: np.ndarray, block_rows: int) -> Cells:
+        """The cells of rows that have a `cell` and their squared `distance` to its centre, a unit vector."""
+        extents = filed.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow()
+        cell, n_rows, squared_chord = (column.to_numpy() for column in extents.columns)
+        size, radius = np.zeros(len(centre), dtype=np.int64), np.zeros(len(centre))
+        size[cell], radius[cell] = n_rows, 2 * np.arcsin(np.minimum(np.sqrt(squared_chord) / 2, 1))
+        return cls.pack(centre, size, radius, block_rows)
+
     @classmethod
     def pack(cls, centre: np.ndarray, size: np.ndarray, radius: np.ndarray, block_rows: int) -> Cells:
         """Fill blocks of up to `block_rows` vectors along a tour that always moves to the nearest new cell."""
@@ -67,6 +77,10 @@ class Cells:
     def total_blocks(self) -> int:
         return int((self.first_block + self.n_blocks).max())
 
+    def closeness(self, vectors: pa.Array) -> np.ndarray:
+        """The cosine of each query to each centre."""
+        return unit_rows(to_matrix(vectors, self.dimension)) @ self.centre.T
+
     def ceilings(self, closeness: np.ndarray, cells: int | slice = slice(None)) -> np.ndarray:
         """The best cosine that each query can have in each cell, given its cosines to the centres."""
         cos_radius, sin_radius = np.cos(self.radius[cells]), np.sin(self.radius[cells])
@@ -83,11 +97,24 @@ class Cells:
         np.put_along_axis(efforts, order, shares, axis=1)
         return efforts
 
-    def blocks_of(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct (query, block) pairs that cover a query-by-cell matrix of wanted cells."""
+    def visits(self, vectors: pa.Array, efforts: pa.Array, floors: pa.Array) -> pa.StructArray:
+        """Where each query has to look: in the cells within its effort that might reach its floor.
+
+        They are given as the `blocks` that hold them and the `horizon`, its cosine to the farthest centre.
+        """
+        closeness = self.closeness(vectors)
+        effort, floor = efforts.to_numpy()[:, None], floors.to_numpy()[:, None]
+        wanted = np.broadcast_to(self.size > 0, closeness.shape)
+        if effort.min() < 1:
+            wanted = wanted & (self.efforts(closeness) <= effort)
+        if floor.max() > -1:
+            wanted = wanted & (self.ceilings(closeness) >= floor)
+        horizon = np.where(wanted, closeness, np.inf).min(axis=1)
+        return pa.StructArray.from_arrays([pa.array(horizon), self._blocks_of(wanted)], ["horizon", "blocks"])
+
+    def _blocks_of(self, wanted: np.ndarray) -> pa.ListArray:
         query, cell = np.nonzero(wanted)
         _, once = np.unique(query * self.total_blocks + self.first_block[cell], return_index=True)
-        query, cell = query[once], cell[once]
-        pieces = self.n_blocks[cell]
-        piece = np.arange(pieces.sum()) - np.repeat(pieces.cumsum() - pieces, pieces)
-        return np.repeat(query, pieces), np.repeat(self.first_block[cell], pieces) + piece
+        query, first, pieces = query[once], self.first_block[cell[once]], self.n_blocks[cell[once]]
+        blocks = (first + pieces - pieces.cumsum()).repeat(pieces) + np.arange(pieces.sum())
+        return pa.ListArray.from_arrays(np.searchsorted(query.repeat(pieces), np.arange(len(wanted) + 1)), blocks)

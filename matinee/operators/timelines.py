@@ -38,7 +38,8 @@ def with_total_before(
         .drop("amount")
     )
     within = F.sum(amount).over(Window.partitionBy(*keys, "slice").orderBy("moment")) - amount
-    totals = timeline.join(carried, [*keys, "slice"]).select(*keys, "moment", (F.col("carried") + within).alias("total"))
+    total = (F.col("carried") + within).alias("total")
+    totals = timeline.join(carried, [*keys, "slice"]).select(*keys, "moment", total)
     return lookup(probes, totals.where(F.col("total") != 0), [*keys, "moment"], "left").fillna({"total": 0})
 
 

@@ -3,15 +3,15 @@
 Items (`space`, `item_id`, `embedding`) are clustered into cells, as in an inverted file (Jégou, Douze and
 Schmid, 2011), and the cells are packed into blocks of bounded size. Each query (`space`, `query_id`,
 `embedding`) is sent only to the blocks of its space that it needs. Tasks score a block with NumPy and keep
-`k` items per query, so no pair is ever shuffled. Neither table is broadcast or collected.
+`k` items per query, so no other pair is ever shuffled. Neither table is broadcast or collected.
 
-Ids must be unique within a space, and vectors usable. Scores have six decimals; ties go to the smaller id.
+Query ids must be unique, item ids unique within a space, and all vectors usable. Scores have six decimals,
+and ties go to the smaller id.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,23 +23,21 @@ from pyspark.sql.types import StructType
 
 from matinee.operators.blocks import search_blocks
 from matinee.operators.cells import MAX_CELLS, Cells
-from matinee.operators.joins import lookup
+from matinee.operators.joins import broadcast_if_small, lookup
 from matinee.operators.kmeans import assign_cells, rows_per_step, seed_centres
-from matinee.operators.matrices import to_matrix, unit_rows
+from matinee.operators.matrices import unit_rows
 from matinee.operators.ranking import top_k, without_self
 from matinee.operators.sampling import TUNING_QUERIES, draw_sample
 from matinee.operators.vector_scoring import score_block
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
-# A block holds about this many numbers: 32 MB as stored.
+# The numbers in one block of items (32 MB as stored), and in the queries that one task searches it for.
 BLOCK_VALUES = 1 << 23
+LANE_VALUES = 1 << 21
 MAX_UNCLUSTERED_ROWS = 32_768
-# Each lane has its own copy of a block, so it takes enough queries to make that copy worthwhile.
-MIN_QUERIES_PER_TASK = 2_048
-ITEMS_COPIED_PER_QUERY = 8
 MIN_TUNING_HITS = 100
-NO_FLOOR = -2.0
+ANY_COSINE = -2.0
 EXACT = 1.0
 
 
@@ -65,22 +63,16 @@ class VectorIndex:
         Of items with the very same vector only the first `max_k` ids can ever be returned, so only those
         are filed. That keeps a large group of copies from being scored over and over.
         """
-        sizes = items.groupBy("space").count().agg(F.sum("count"), F.max("count")).fillna(0)
-        n_items, largest_space = sizes.first()
         block_rows = block_rows or BLOCK_VALUES // dimension
+        n_items, largest_space = items.groupBy("space").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
         if largest_space <= min(block_rows, MAX_UNCLUSTERED_ROWS) and not always_cluster:
-            entries = items.withColumns({"cell": F.lit(0), "block": F.lit(0).cast("bigint")})
+            entries = items.withColumns({"cell": F.lit(0), "block": _first_block()})
             return cls(entries, Cells.single(dimension, largest_space))
 
-        n_cells = min(MAX_CELLS, max(1, round(2 * math.sqrt(n_items))))
+        n_cells = min(MAX_CELLS, 1 + math.isqrt(4 * n_items))
         centres = unit_rows(seed_centres(items, "item_id", n_items, dimension, n_cells, per_centre=20, even=True))
         filed = materialize(assign_cells(_first_copies(items, max_k) if max_k else items, centres))
-        extents = filed.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow()
-        cell, n_rows, squared_chord = (column.to_numpy() for column in extents.columns)
-        size, radius = np.zeros(len(centres), dtype=np.int64), np.zeros(len(centres))
-        size[cell], radius[cell] = n_rows, 2 * np.arcsin(np.minimum(np.sqrt(squared_chord) / 2, 1))
-        cells = Cells.pack(centres, size, radius, block_rows)
-
+        cells = Cells.measure(filed, centres, block_rows)
         layout = cells.to_table(items.sparkSession).select("cell", "first_block", "n_blocks")
         block = F.col("first_block") + F.pmod(F.xxhash64("item_id"), "n_blocks")
         entries = filed.join(F.broadcast(layout), "cell").select(*items.columns, "cell", block.alias("block"))
@@ -93,44 +85,47 @@ class VectorIndex:
         cells = Cells.from_table(warehouse.read(f"{name}_cells", manifest.properties["cells_version"]))
         return cls(entries, cells, manifest.properties["max_k"])
 
-    @property
-    def is_small(self) -> bool:
-        """Whether an exact search costs less than finding out how much of it can be saved."""
-        return self.cells.total_blocks == 1 and self.cells.size.sum() <= MAX_UNCLUSTERED_ROWS
-
     def save(self, warehouse: Warehouse, name: str) -> None:
         """Store the index. The entries name the version of their cells, so the two never get out of step."""
         warehouse.overwrite(f"{name}_cells", self.cells.to_table(warehouse.spark).coalesce(1))
         properties = {"cells_version": warehouse.manifest(f"{name}_cells").version, "max_k": self.max_k}
         warehouse.overwrite(name, self.entries, properties=properties)
 
-    def search(
-        self, queries: DataFrame, k: int, effort: float = EXACT, barred: DataFrame | None = None
-    ) -> DataFrame:
+    @property
+    def is_small(self) -> bool:
+        """Whether an exact search costs less than finding out how much of it can be saved."""
+        return self.cells.total_blocks == 1 and self.cells.size.sum() <= MAX_UNCLUSTERED_ROWS
+
+    def search(self, queries: DataFrame, k: int, effort: float = EXACT, barred: DataFrame | None = None) -> DataFrame:
         """`query_id`, `rank`, `item_id` and `score` of `k` items per query, or of all if there are fewer.
 
-        `effort` is the share of the index that a query may look at. Queries that it leaves short of `k`
-        items are searched again in full. At full effort the result is exact: the nearest cell yields a
-        score that the k-th item must reach, and only cells that might hold such a score are visited.
-        `barred` lists pairs of `query_id` and `item_id` that must not be returned.
+        `effort` is the share of the index that a query may look at, and at 1 the result is exact. Queries
+        that a lower effort leaves short of `k` items are searched again in full. `barred` lists pairs of
+        `query_id` and `item_id` that must not be returned.
         """
-        if len(self.cells.size) == 1 or (effort >= EXACT and self.cells.total_blocks == 1):
-            return self.probe(queries, k, EXACT, barred=barred).drop("cell")
-        queries = materialize(lookup(queries, self.entries.select("space").distinct(), "space", "left_semi"))
+        probe = partial(self.probe, k=k, barred=barred)
+        if self.cells.total_blocks == 1 and (effort >= EXACT or len(self.cells.size) == 1):
+            return probe(queries).drop("cell")
+        queries = queries.join(broadcast_if_small(self.entries.select("space").distinct()), "space", "left_semi")
         if effort >= EXACT:
-            last = self.probe(queries, k, 0.0, barred=barred).where(F.col("rank") == k)
-            floors = materialize(last.select("query_id", F.col("score").alias("floor")))
-            return self.probe(queries.join(floors, "query_id", "left"), k, EXACT, barred=barred).drop("cell")
-        hits = materialize(self.probe(queries, k, effort, barred=barred).drop("cell"))
+            # The nearest cell yields a score that the k-th item must reach, which rules out most blocks.
+            last = probe(queries, effort=0.0).where(F.col("rank") == k)
+            floors = last.select("query_id", F.col("score").alias("floor"))
+            return probe(queries.join(floors, "query_id", "left")).drop("cell")
+        hits = materialize(probe(queries, effort=effort).drop("cell"))
         served = hits.where(F.col("rank") == k).select("query_id")
         short = queries.join(served, "query_id", "left_anti")
         if short.isEmpty():
             return hits
-        again = self.probe(short, k, EXACT, barred=barred).drop("cell")
-        return hits.join(served, "query_id", "left_semi").unionByName(again)
+        return hits.join(served, "query_id", "left_semi").unionByName(probe(short).drop("cell"))
 
     def probe(
-        self, queries: DataFrame, k: int, effort: float | Column, cap: float = 1.0, barred: DataFrame | None = None
+        self,
+        queries: DataFrame,
+        k: int,
+        effort: float | Column = EXACT,
+        cap: float = 1.0,
+        barred: DataFrame | None = None,
     ) -> DataFrame:
         """One pass of `search`, which may return short lists. It also gives each item's `cell`.
 
@@ -145,14 +140,13 @@ class VectorIndex:
             lists = places.groupBy("query_id", "space", "block").agg(F.collect_set("item_id").alias("barred"))
             routes = routes.join(lists, ["query_id", "space", "block"], "left")
         ids = [queries.schema["query_id"], self.entries.schema["item_id"]]
-        schema = StructType(ids).toNullable().add("score", "double").add("cell", "integer")
         hits = search_blocks(
             routes,
             self.entries,
             ["space", "block"],
             partial(score_block, cells=self.cells, k=k, cap=cap),
-            schema,
-            max(MIN_QUERIES_PER_TASK, int(self.cells.size.sum()) // self.cells.total_blocks // ITEMS_COPIED_PER_QUERY),
+            StructType(ids).toNullable().add("score", "double").add("cell", "integer"),
+            LANE_VALUES // self.cells.dimension,
         )
         ranked = top_k(hits, ["query_id"], [F.desc("score"), "item_id"], k)
         return ranked.select("query_id", "rank", "item_id", "score", "cell")
@@ -166,8 +160,11 @@ class VectorIndex:
         """
         if self.is_small or recall >= 1:
             return EXACT
-        sample = materialize(draw_sample(queries, "query_id", queries.count(), TUNING_QUERIES))
-        truth = self.probe(sample, k, EXACT, cap)
+        n_queries = queries.count()
+        if n_queries * k < MIN_TUNING_HITS:
+            return EXACT
+        sample = materialize(draw_sample(queries, "query_id", n_queries, TUNING_QUERIES))
+        truth = self.probe(sample, k, cap=cap)
         if ignore_self:
             truth = truth.where(F.col("query_id") != F.col("item_id"))
         found = truth.join(sample, "query_id").select("embedding", "cell").toArrow()
@@ -175,26 +172,33 @@ class VectorIndex:
             return EXACT
         needed = []
         for batch in found.to_batches(rows_per_step(len(self.cells.size))):
-            efforts = self.cells.efforts(_closeness(batch, self.cells))
+            efforts = self.cells.efforts(self.cells.closeness(batch["embedding"]))
             needed.extend(efforts[np.arange(batch.num_rows), batch["cell"].to_numpy()])
         return float(np.quantile(needed, recall, method="higher"))
 
     def _route(self, queries: DataFrame, effort: float | Column) -> DataFrame:
-        floor = F.coalesce("floor", F.lit(NO_FLOOR)) if "floor" in queries.columns else F.lit(NO_FLOOR)
+        """Each query once for every `block` that it needs, with its `floor` and `horizon`."""
+        cells = self.cells
+        floor = F.coalesce("floor", F.lit(ANY_COSINE)) if "floor" in queries.columns else F.lit(ANY_COSINE)
         queries = queries.select("space", "query_id", "embedding", floor.alias("floor"))
-        to_first_block = queries.withColumns({"horizon": F.lit(NO_FLOOR), "block": F.lit(0).cast("bigint")})
-        if self.cells.total_blocks == 1 and not isinstance(effort, Column) and effort >= EXACT:
-            return to_first_block
-        route = partial(_route_batches, cells=self.cells)
-        asking = queries.withColumn("effort", F.lit(effort))
-        return materialize(asking.mapInArrow(route, to_first_block.schema.toNullable()))
+        if cells.total_blocks == 1 and not isinstance(effort, Column) and effort >= EXACT:
+            return queries.withColumns({"horizon": F.lit(ANY_COSINE), "block": _first_block()})
+
+        @F.arrow_udf("horizon double, blocks array<bigint>")
+        def visits(vectors: pa.Array, efforts: pa.Array, floors: pa.Array) -> pa.Array:
+            step = rows_per_step(len(cells.size))
+            parts = (slice(start, start + step) for start in range(0, len(vectors), step))
+            return pa.concat_arrays([cells.visits(vectors[part], efforts[part], floors[part]) for part in parts])
+
+        planned = materialize(queries.withColumn("visits", visits("embedding", F.lit(effort), "floor")))
+        return planned.select(*queries.columns, "visits.horizon", F.explode("visits.blocks").alias("block"))
 
 
 def nearest(
     queries: DataFrame, items: DataFrame, k: int, dimension: int, recall: float = 1.0, block_rows: int | None = None
 ) -> DataFrame:
     """Index `items` and search them once: exactly, or with the effort that reaches `recall`."""
-    index = VectorIndex.build(items, dimension, max_k=k, block_rows=block_rows)
+    index = VectorIndex.build(items, dimension, k, block_rows)
     return index.search(queries, k, index.effort_for(queries, k, recall))
 
 
@@ -202,35 +206,15 @@ def nearest_others(
     queries: DataFrame, items: DataFrame, k: int, dimension: int, recall: float = 1.0, block_rows: int | None = None
 ) -> DataFrame:
     """Like `nearest`, for queries that are items themselves and must not find their own id."""
-    index = VectorIndex.build(items, dimension, max_k=k + 1, block_rows=block_rows)
-    hits = index.search(queries, k + 1, index.effort_for(queries, k + 1, recall, ignore_self=True))
-    return without_self(hits, k)
+    index = VectorIndex.build(items, dimension, k + 1, block_rows)
+    return without_self(index.search(queries, k + 1, index.effort_for(queries, k + 1, recall, ignore_self=True)), k)
+
+
+def _first_block() -> Column:
+    return F.lit(0).cast("bigint")
 
 
 def _first_copies(items: DataFrame, k: int) -> DataFrame:
     """The first `k` items of each distinct vector. Sorting by 96 bits of hash is far cheaper than by an array."""
     hashed = items.withColumns({"_long_hash": F.xxhash64("embedding"), "_short_hash": F.hash("embedding")})
     return top_k(hashed, ["_long_hash", "_short_hash", "space"], ["item_id"], k).select(*items.columns)
-
-
-def _closeness(batch: pa.RecordBatch, cells: Cells) -> np.ndarray:
-    return unit_rows(to_matrix(batch["embedding"], cells.dimension)) @ cells.centre.T
-
-
-def _route_batches(batches: Iterator[pa.RecordBatch], cells: Cells) -> Iterator[pa.RecordBatch]:
-    """Repeat each query for every block that it needs. `horizon` is its cosine to the farthest such cell."""
-    step = rows_per_step(len(cells.size))
-    for batch in batches:
-        for start in range(0, batch.num_rows, step):
-            queries = batch.slice(start, step)
-            closeness = _closeness(queries, cells)
-            effort, floor = (queries[name].to_numpy()[:, None] for name in ("effort", "floor"))
-            wanted = np.broadcast_to(cells.size > 0, closeness.shape)
-            if effort.min() < EXACT:
-                wanted = wanted & (cells.efforts(closeness) <= effort)
-            if floor.max() > NO_FLOOR:
-                wanted = wanted & (cells.ceilings(closeness) >= floor)
-            horizon = np.where(wanted, closeness, np.inf).min(axis=1)
-            query, block = cells.blocks_of(wanted)
-            routes = queries.drop_columns("effort").append_column("horizon", pa.array(horizon)).take(query)
-            yield routes.append_column("block", pa.array(block, pa.int64()))

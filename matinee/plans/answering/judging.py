@@ -19,6 +19,7 @@ from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
 GRADE_TABLE = "gold.answer_grades"
+GRADE_KEYS = ("request_id", "model_name", "model_version")
 CRITERIA = ("hallucination", "toxicity", "relevance")
 GRADING_TEMPLATE = """Grade a film assistant's answer against the records that it was shown.
 Reply with one JSON object that has three numbers from 0 to 1:
@@ -38,8 +39,7 @@ def grade_answers(
     If the model fails or does not return all three grades in range, `graded` is false and they are null.
     """
     question = F.get(request_questions("request"), 0).alias("question")
-    answers = shown_answers(exchanges).select("request_id", "model_name", "model_version", "context_ids", question, "answer")
-    answers = materialize(answers)
+    answers = materialize(shown_answers(exchanges).select(*GRADE_KEYS, "context_ids", question, "answer"))
     evidence = with_blocked_count(answers, lexicon).select("request_id", F.col("n_blocked").alias("blocked_words"))
     exchange = F.to_json(F.struct("question", "answer", "blocked_words"), OMIT_NULLS)
     prompt = fill_template(template, exchange=exchange, context="context")
@@ -50,7 +50,7 @@ def grade_answers(
     grades = [F.col("grades")[name] for name in CRITERIA]
     graded = F.forall(F.array(*grades), lambda grade: grade.between(0, 1).eqNullSafe(True))
     valid = (F.when(graded, grade).alias(name) for name, grade in zip(CRITERIA, grades))
-    return parsed.select("request_id", "model_name", "model_version", graded.alias("graded"), *valid)
+    return parsed.select(*GRADE_KEYS, graded.alias("graded"), *valid)
 
 
 def compare_versions(grades: DataFrame) -> DataFrame:
@@ -66,5 +66,6 @@ def answer_judging(
 ) -> DataFrame:
     """Store hallucination, toxicity and relevance grades for every logged answer, and compare model versions."""
     data = Dataset(spark, data_dir)
-    grades = grade_answers(data.exchanges(), film_documents(data.catalog_sources()), data.read_or_empty("lexicon"), model)
+    documents = film_documents(data.catalog_sources())
+    grades = grade_answers(data.exchanges(), documents, data.read_or_empty("lexicon"), model)
     return compare_versions((warehouse or Warehouse.fresh(spark)).overwrite(GRADE_TABLE, grades))

@@ -7,7 +7,10 @@ letters AS (
         FROM (SELECT DISTINCT unnest(regexp_extract_all(title_key, '.')) AS letter FROM ${title_keys})
     )
 ),
-spellings AS (SELECT title, translate(title_key, wide, narrow) AS spelling FROM ${title_keys}, letters WHERE title_key <> ''),
+spellings AS (
+    SELECT title, translate(title_key, wide, narrow) AS spelling
+    FROM ${title_keys}, letters WHERE title_key <> ''
+),
 films AS (
     SELECT movieid AS movie_id, spelling, regexp_extract_all(title, '\(([0-9]{4})\)', 1)[-1]::INT AS made
     FROM movies JOIN spellings USING (title)

@@ -27,7 +27,8 @@ def is_relevant(threshold: float = RELEVANCE_THRESHOLD) -> Column:
 
 def named_score_columns(scores: DataFrame) -> DataFrame:
     """Scores under the catalog's column names. The relevance stays text, so its digits are kept."""
-    return scores.select(empty_to_null("movieid").alias("movie_id"), empty_to_null("tagid").alias("tag_id"), "relevance")
+    ids = [empty_to_null("movieid").alias("movie_id"), empty_to_null("tagid").alias("tag_id")]
+    return scores.select(*ids, "relevance")
 
 
 def relevant_tags(scores: DataFrame, tags: DataFrame, threshold: float = RELEVANCE_THRESHOLD) -> DataFrame:

@@ -21,9 +21,12 @@ CENTRE_TABLE = "models.cell_centres"
 STORYLINE_MODEL = "models.storyline_words"
 
 
-def learn_cells(warehouse: Warehouse, vectors: DataFrame, n_cells: int, seed: int = 0, table: str = CENTRE_TABLE) -> None:
+def learn_cells(
+    warehouse: Warehouse, vectors: DataFrame, n_cells: int, seed: int = 0, table: str = CENTRE_TABLE
+) -> None:
     """Cluster usable film vectors of one embedder by k-means, and store the centres."""
-    start = seed_centres(vectors, "movie_id", vectors.count(), SERVICE_DIMENSION, n_cells, per_centre=64, even=False, seed=seed)
+    n_films = vectors.count()
+    start = seed_centres(vectors, "movie_id", n_films, SERVICE_DIMENSION, n_cells, per_centre=64, even=False, seed=seed)
     centres = refine_centres(vectors, start)
     rows = pa.table({"cell": np.arange(len(centres), dtype=np.int32), "centre": to_lists(centres)})
     warehouse.overwrite(table, warehouse.spark.createDataFrame(rows).coalesce(1))

@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.functions import with_value
 from matinee.functions.catalog import array_or_empty, genre_name, relevance_value
 from matinee.functions.text import WORD, is_blank, words
 from matinee.functions.vectors import SERVICE_DIMENSION, SERVICE_EMBEDDER
 from matinee.models.classifier import N_FEATURES, TokenClassifier
-from matinee.operators.joins import flag_matches, lookup
+from matinee.operators.joins import flag_matches
 from matinee.operators.ranking import top_k
 from matinee.operators.vector_index import nearest
 from matinee.plans.catalog.films import listed_genres
@@ -25,6 +26,7 @@ from matinee.sources.warehouse import Warehouse
 INTENT_MODEL = "models.question_intent"
 GENRE_MODEL = "models.genre_from_tags"
 NO_GENRE = "(none listed)"
+MAX_TAG_REPEATS = 5
 VOTING_NEIGHBOURS = 30
 
 
@@ -32,10 +34,10 @@ def question_tokens(query: str) -> Column:
     """Words, quote marks and pairs of neighbours among them. Quote marks give a title question away."""
 
     def with_pairs(tokens: Column) -> Column:
-        previous = F.array_prepend(tokens, "^")
-        return F.array_union(tokens, F.zip_with(previous, tokens, lambda first, second: F.concat_ws(" ", first, second)))
+        pairs = F.zip_with(F.array_prepend(tokens, "^"), tokens, lambda first, second: F.concat_ws(" ", first, second))
+        return F.array_union(tokens, pairs)
 
-    return F.transform(F.array(words(query, f"{WORD}|'")), with_pairs)[0]
+    return with_value(words(query, f"{WORD}|'"), with_pairs)
 
 
 def tag_tokens(scores: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def tag_tokens(scores: DataFrame) -> DataFrame:
     buckets = (
         scores.where(value.between(0, 1))
         .groupBy(F.col("movieid").alias("movie_id"), F.pmod(F.xxhash64("tagid"), F.lit(8 * N_FEATURES)).alias("bucket"))
-        .agg(F.round(5 * F.max(value) ** 2).cast("int").alias("repeats"))
+        .agg(F.round(MAX_TAG_REPEATS * F.max(value) ** 2).cast("int").alias("repeats"))
     )
     repeated = F.array_repeat(F.col("bucket").cast("string"), F.col("repeats"))
     return buckets.groupBy("movie_id").agg(F.flatten(F.collect_list(repeated)).alias("tokens"))
@@ -56,8 +58,8 @@ def tag_tokens(scores: DataFrame) -> DataFrame:
 def classify_intents(warehouse: Warehouse, questions: DataFrame, name: str = INTENT_MODEL) -> DataFrame:
     """Learn intents from the hand labels, store the model, and predict one for every question with a text."""
     split = _split(F.isnotnull("intent_label"), F.col("query_id") % 5 == 0)
-    rows = questions.where(~is_blank("query")).select("query_id", "intent_label", split, question_tokens("query").alias("tokens"))
-    rows = materialize(rows)
+    tokens = question_tokens("query").alias("tokens")
+    rows = materialize(questions.where(~is_blank("query")).select("query_id", "intent_label", split, tokens))
     classifier = TokenClassifier.fit(_training(rows).withColumnRenamed("intent_label", "label"), smoothing=0.5)
     classifier.save(warehouse, name)
     return classifier.predict(rows).select("query_id", "split", F.col("label").alias("intent"), "confidence")
@@ -83,20 +85,22 @@ def impute_tags(vectors: DataFrame, weights: DataFrame, k: int = 5, recall: floa
 
     The commonest training tags stand for election too, with no votes, so that every list is full.
     """
-    films = flag_matches(as_items(vectors).withColumn("movie_id", F.col("item_id")), weights, "movie_id", "tagged")
+    films = flag_matches(as_items(vectors).withColumnRenamed("item_id", "movie_id"), weights, "movie_id", "tagged")
     split = _split(F.col("tagged"), _is_held_out_film(), "untagged")
-    films = materialize(films.select("space", "item_id", "embedding", split))
-    teachers, learners = _training(films).drop("split"), films.where(F.col("split") != "train")
-    taught = materialize(weights.select(F.col("movie_id").alias("item_id"), "tag_id").join(teachers, "item_id", "left_semi"))
+    films = materialize(films.select("space", "movie_id", "embedding", split))
+    teachers = _training(films).select("space", F.col("movie_id").alias("item_id"), "embedding")
+    learner = F.struct("movie_id", "split").alias("query_id")
+    learners = films.where(F.col("split") != "train").select("space", learner, "embedding")
+    taught = materialize(weights.withColumnRenamed("movie_id", "item_id").join(teachers, "item_id", "left_semi"))
+
+    # Nearer films have more votes. Whole numbers make the sums, and so the ties, the same in every run.
+    votes = F.floor(1_000_000 / (F.col("rank") + 5)).alias("votes")
+    neighbours = nearest(learners, teachers, VOTING_NEIGHBOURS, SERVICE_DIMENSION, recall)
+    ballots = neighbours.join(taught, "item_id").select("query_id.*", "tag_id", votes)
     commonest = [row.tag_id for row in taught.groupBy("tag_id").count().orderBy(F.desc("count"), "tag_id").take(k)]
-
-    queries = learners.select("space", F.struct(F.col("item_id").alias("movie_id"), "split").alias("query_id"), "embedding")
-    neighbours = nearest(queries, teachers, VOTING_NEIGHBOURS, SERVICE_DIMENSION, recall)
-    ballots = neighbours.join(taught, "item_id").select("query_id.*", "tag_id", (1_000_000 / (F.col("rank") + 5)).cast("bigint"))
-    reserves = queries.select("query_id.*", F.explode(F.lit(commonest).cast("array<string>")), F.lit(0))
-    tally = ballots.union(reserves).toDF("movie_id", "split", "tag_id", "votes").groupBy("movie_id", "split", "tag_id")
-    best = top_k(tally.agg(F.sum("votes").alias("votes")), ["movie_id"], [F.desc("votes"), "tag_id"], k)
-    return best.select("movie_id", "rank", "split", "tag_id")
+    reserves = learners.select("query_id.*", F.explode(F.lit(commonest).cast("array<string>")), F.lit(0))
+    tally = ballots.union(reserves).groupBy("movie_id", "split", "tag_id").agg(F.sum("votes").alias("votes"))
+    return top_k(tally, ["movie_id"], [F.desc("votes"), "tag_id"], k).select("movie_id", "rank", "split", "tag_id")
 
 
 def question_intent(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

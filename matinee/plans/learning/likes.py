@@ -21,6 +21,7 @@ LIKE_MODEL = "models.like_odds"
 # Votes are tallied per user, per film, per genre, and per user and genre.
 TALLIES = ("user", "film", "genre", "taste")
 FACTS = ("imdb_rating", "review_rating", "fame", "has_awards")
+FEATURES = [*TALLIES, *FACTS]
 # A tally counts as if it also held this many neutral votes, so that a few votes prove little.
 NEUTRAL_VOTES = 4
 TYPICAL_RATING = 6.5
@@ -64,16 +65,12 @@ class LikeModel:
         tallies = materialize(tallies)
         n_votes, n_net = tallies.where(F.col("tally") == "user").agg(F.sum("votes"), F.sum("net")).fillna(0).first()
         if abs(n_net) == n_votes:
+            # Without both likes and dislikes there is nothing to tell apart.
             return cls(tallies, 2 * n_net / (n_votes + NEUTRAL_VOTES), {})
 
-        names = [*TALLIES, *FACTS]
-        examples = _features(entries, tallies, films).select(
-            array_to_vector(F.array(*names)).alias("features"),
-            F.posexplode(F.array(F.col("own_votes") - F.col("own_net"), F.col("own_votes") + F.col("own_net"))),
-        )
-        learner = LogisticRegression(labelCol="pos", weightCol="col", regParam=0.001, maxIter=20, tol=1e-4, family="binomial")
-        model = learner.fit(materialize(examples.where(F.col("col") > 0)))
-        return cls(tallies, model.intercept, dict(zip(names, model.coefficients.toArray().tolist())))
+        learner = LogisticRegression(weightCol="n_votes", regParam=0.001, maxIter=20, tol=1e-4, family="binomial")
+        model = learner.fit(materialize(_examples(_features(entries, tallies, films))))
+        return cls(tallies, model.intercept, dict(zip(FEATURES, model.coefficients.toArray().tolist())))
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str = LIKE_MODEL) -> LikeModel:
@@ -128,5 +125,12 @@ def _features(entries: DataFrame, tallies: DataFrame, films: FilmTraits) -> Data
         .groupBy("user_id", "movie_id", "own_votes", "own_net")
         .agg(*(F.avg(F.when(F.col("tally") == name, F.coalesce(leaning, F.lit(0.0)))).alias(name) for name in TALLIES))
         .join(films.facts, "movie_id", "left")
-        .fillna(0.0, [*TALLIES, *FACTS])
+        .fillna(0.0, FEATURES)
     )
+
+
+def _examples(pairs: DataFrame) -> DataFrame:
+    """Each pair's `features`, with `label` 0 for its dislikes and 1 for its likes, weighted by `n_votes`."""
+    n_likes = (F.col("own_votes") + F.col("own_net")) / 2
+    outcomes = F.posexplode(F.array(F.col("own_votes") - n_likes, n_likes)).alias("label", "n_votes")
+    return pairs.select(array_to_vector(F.array(*FEATURES)).alias("features"), outcomes).where(F.col("n_votes") > 0)

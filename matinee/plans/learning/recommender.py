@@ -20,6 +20,8 @@ RECOMMENDATION_TABLE = "gold.user_recommendations"
 N_FACTORS = 8
 MAX_VOTES_PER_ROW = 100_000
 VOTES_PER_BLOCK = 250_000
+# ALS keeps a buffer for every pair of a user block and a film block.
+MAX_BLOCKS = 1_000
 
 
 def cast_before(moment: str) -> Column:
@@ -32,12 +34,13 @@ def learn_factors(votes: DataFrame, max_votes_per_row: int = MAX_VOTES_PER_ROW,
     ALS solves each row of the vote matrix in one task. So a user or film with very many votes is split
     into several rows, and its factors are their mean. Rows are numbered by hashing.
     """
-    cells = _with_row(_with_row(votes, "user_id", "movie_id", max_votes_per_row), "movie_id", "user_id", max_votes_per_row)
+    cells = _with_row(votes, "user_id", "movie_id", max_votes_per_row)
+    cells = _with_row(cells, "movie_id", "user_id", max_votes_per_row)
     cells = materialize(cells.withColumn("rating", F.when(F.col("liked"), 1.0).otherwise(-0.2)))
     n_votes = cells.count()
     if not n_votes:
         return cells.select("user_id", "movie_id", F.lit(None).cast("array<double>").alias("factors"))
-    n_blocks = 1 + n_votes // VOTES_PER_BLOCK
+    n_blocks = min(1 + n_votes // VOTES_PER_BLOCK, MAX_BLOCKS)
     model = ALS(
         userCol="user_id_row",
         itemCol="movie_id_row",
@@ -50,7 +53,8 @@ def learn_factors(votes: DataFrame, max_votes_per_row: int = MAX_VOTES_PER_ROW,
         numItemBlocks=n_blocks,
         seed=seed,
     ).fit(cells)
-    users, films = _mean_factors(cells, "user_id", model.userFactors), _mean_factors(cells, "movie_id", model.itemFactors)
+    users = _mean_factors(cells, "user_id", model.userFactors)
+    films = _mean_factors(cells, "movie_id", model.itemFactors)
     return users.unionByName(films, allowMissingColumns=True).select("user_id", "movie_id", "factors")
 
 

@@ -50,8 +50,9 @@ def check_citations(answers: DataFrame, numbers: DataFrame) -> DataFrame:
 
 def measure_exposure(movies: DataFrame, exchanges: DataFrame, votes: DataFrame) -> DataFrame:
     """Per catalog film: how often and to how many users it was shown, and its standing votes."""
+    context = F.posexplode(F.array_distinct("context_ids")).alias("place", "movie_id")
     shown = (
-        exchanges.select("user_id", "request_ts", F.posexplode(F.array_distinct("context_ids")).alias("place", "movie_id"))
+        exchanges.select("user_id", "request_ts", context)
         .groupBy("movie_id")
         .agg(
             F.count("*").alias("n_requests"),

@@ -1,6 +1,9 @@
 WITH citations AS (
     SELECT request_id, page_id, count(*)::INT AS n_mentions
-    FROM (SELECT request_id, unnest(regexp_extract_all(answer, '/title/tt([0-9]+)', 1)) AS page_id FROM ${shown_answers})
+    FROM (
+        SELECT request_id, unnest(regexp_extract_all(answer, '/title/tt([0-9]+)', 1)) AS page_id
+        FROM ${shown_answers}
+    )
     GROUP BY ALL
 ),
 owners AS (SELECT ltrim(imdb_id, 't0') AS number, list(movie_id) AS films FROM ${movie_catalog} GROUP BY number)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +55,7 @@ def measure_recall(
         .agg(F.count_if(F.col("score") >= F.col("last")).alias("n_matched"))
     )
     n_matched = F.when(F.col("effort_pct") >= 100, n_exact).otherwise(F.coalesce("n_matched", F.lit(0)))
-    efforts = queries.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(percentages))).alias("effort_pct"))
+    efforts = queries.sparkSession.createDataFrame(pa.table({"effort_pct": pa.array(percentages, pa.int32())}))
     return efforts.join(matched, "effort_pct", "left").select(
         "effort_pct",
         F.lit(n_questions).cast("bigint").alias("n_questions"),
@@ -71,7 +72,10 @@ def find_neighbours(vectors: DataFrame, k: int = 10, recall: float = TARGET_RECA
 
 
 def find_earlier_twins(
-    questions: DataFrame, threshold: float = REUSE_THRESHOLD, recall: float = TARGET_RECALL, block_rows: int | None = None
+    questions: DataFrame,
+    threshold: float = REUSE_THRESHOLD,
+    recall: float = TARGET_RECALL,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """For each question an earlier one whose cosine to it reaches `threshold`, if one is found.
 

@@ -9,8 +9,12 @@ counts AS (
     GROUP BY movie_id, term
 ),
 weights AS (
-    SELECT movie_id, term, ln(1 + (films - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * words / mean)) AS weight
-    FROM (SELECT *, count(*) OVER (PARTITION BY term)::DOUBLE AS n, sum(f) OVER (PARTITION BY movie_id) AS words FROM counts),
+    SELECT movie_id, term,
+           ln(1 + (films - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * words / mean)) AS weight
+    FROM (
+        SELECT *, count(*) OVER (PARTITION BY term)::DOUBLE AS n, sum(f) OVER (PARTITION BY movie_id) AS words
+        FROM counts
+    ),
          (SELECT count(DISTINCT movie_id) AS films, sum(f) / count(DISTINCT movie_id) AS mean FROM counts)
 ),
 scored AS (

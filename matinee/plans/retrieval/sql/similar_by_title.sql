@@ -8,10 +8,10 @@ seeds AS (
     WHERE movieid IN (SELECT movie_id FROM films)
     GROUP BY query_id
 ),
+seed AS MATERIALIZED (SELECT * FROM seeds JOIN films ON movie_id = seed_id),
 scored AS (
     SELECT query_id, seed_id, other.movie_id, round(list_cosine_similarity(seed.vector, other.vector), 6) AS score
-    FROM seeds JOIN films seed ON seed.movie_id = seed_id
-    JOIN films other ON other.embedder_id = seed.embedder_id AND other.movie_id <> seed_id
+    FROM seed JOIN films other ON other.embedder_id = seed.embedder_id AND other.movie_id <> seed_id
 )
 SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, movie_id)::INT AS rank,
        seed_id, movie_id, score

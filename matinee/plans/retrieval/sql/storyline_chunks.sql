@@ -1,5 +1,6 @@
 WITH plots AS (
-    SELECT movie_id, regexp_extract_all(first(storyline ORDER BY length(storyline) DESC, storyline), '[^ \t\r\n]+') AS words
+    SELECT movie_id,
+           regexp_extract_all(first(storyline ORDER BY length(storyline) DESC, storyline), '[^ \t\r\n]+') AS words
     FROM ${movies_info}
     WHERE movie_id IS NOT NULL AND storyline IS NOT NULL
     GROUP BY movie_id

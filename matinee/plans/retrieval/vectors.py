@@ -41,7 +41,9 @@ def as_film_hits(hits: DataFrame) -> DataFrame:
     return hits.select("query_id", "rank", F.col("item_id").alias("movie_id"), "score")
 
 
-def nearest_films(questions: DataFrame, vectors: DataFrame, k: int = FILMS_PER_QUESTION, recall: float = 1.0) -> DataFrame:
+def nearest_films(
+    questions: DataFrame, vectors: DataFrame, k: int = FILMS_PER_QUESTION, recall: float = 1.0
+) -> DataFrame:
     """The `k` films nearest to each question among those from the same embedder."""
     return as_film_hits(nearest(as_queries(questions), as_items(vectors), k, SERVICE_DIMENSION, recall))
 

@@ -19,7 +19,8 @@ def reject_blank(questions: DataFrame) -> DataFrame:
     """Mark blank questions and give them the fixed message. The text itself is never trimmed."""
     blank = is_blank("query")
     status = F.when(blank, "blank").otherwise("ok")
-    return questions.select("query_id", "query", status.alias("status"), F.when(blank, BLANK_QUESTION_REPLY).alias("message"))
+    message = F.when(blank, BLANK_QUESTION_REPLY)
+    return questions.select("query_id", "query", status.alias("status"), message.alias("message"))
 
 
 def score_sentiment(questions: DataFrame, lexicon: DataFrame) -> DataFrame:

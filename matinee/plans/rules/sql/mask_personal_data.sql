@@ -5,6 +5,7 @@ WITH patterns AS (
 SELECT request_id, row_index,
        regexp_replace(regexp_replace(query, mail, '[email]', 'g'), phone, '[phone]', 'g') AS query,
        regexp_replace(regexp_replace(answer, mail, '[email]', 'g'), phone, '[phone]', 'g') AS answer,
-       (len(regexp_extract_all(text, mail)) + len(regexp_extract_all(regexp_replace(text, mail, '[email]', 'g'), phone)))::INT
+       (len(regexp_extract_all(text, mail))
+           + len(regexp_extract_all(regexp_replace(text, mail, '[email]', 'g'), phone)))::INT
            AS n_masked
 FROM (SELECT *, concat(query, chr(10), answer) AS text FROM ${unpacked_exchanges}), patterns

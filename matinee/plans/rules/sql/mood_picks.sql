@@ -9,7 +9,8 @@ shared AS (
     GROUP BY ALL
 )
 SELECT query_id,
-       row_number() OVER (PARTITION BY query_id ORDER BY n_genres DESC, imdb_rating DESC NULLS LAST, movie_id)::INT AS rank,
+       row_number() OVER (PARTITION BY query_id ORDER BY n_genres DESC, imdb_rating DESC NULLS LAST, movie_id)::INT
+           AS rank,
        movie_id, n_genres, imdb_rating
 FROM shared
 QUALIFY rank <= 4

@@ -10,6 +10,8 @@ from matinee.sources.schemas import PAGE_COLUMNS, SCHEMAS
 
 # A quote inside a quoted cell is doubled (RFC 4180), and every file's header must match the first one's.
 CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+# A row group is read by one task, so modest ones let the next step use more cores.
+WRITTEN_ROW_GROUP_BYTES = 32 << 20
 
 
 class MissingColumnsError(ValueError):
@@ -46,7 +48,8 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     Tables with vectors are written without dictionaries, which Parquet is very slow to build for floats.
     """
     has_vectors = "array<float>" in rows.schema.simpleString()
-    rows.write.option("parquet.enable.dictionary", not has_vectors).partitionBy(*partition_by).parquet(folder)
+    options = {"parquet.enable.dictionary": not has_vectors, "parquet.block.size": WRITTEN_ROW_GROUP_BYTES}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
 
 
 def read_pages(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

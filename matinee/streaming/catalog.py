@@ -35,7 +35,8 @@ def update_tag_profiles(
         if warehouse.exists(table):
             stored = warehouse.read(table).select(F.col("movie_id").alias("stored_id"), "genome_tags")
             both = F.sort_array(F.concat("tags", array_or_empty(tags_from_json("genome_tags"))))
-            touched = touched.join(stored, F.col("movie_id").eqNullSafe(F.col("stored_id")), "left").withColumn("tags", both)
+            same_film = F.col("movie_id").eqNullSafe(F.col("stored_id"))
+            touched = touched.join(stored, same_film, "left").withColumn("tags", both)
         n_tags = F.size("tags").cast("bigint").alias("n_tags")
         profiles = touched.select("movie_id", tags_to_json("tags").alias("genome_tags"), n_tags)
         warehouse.upsert(table, profiles, ["movie_id"], batch=batch.number)

@@ -15,7 +15,9 @@ SESSION_TABLE = "gold.question_sessions"
 SESSION_GAP = timedelta(minutes=30)
 
 
-def update_sessions(warehouse: Warehouse, inbox: str, gap: timedelta = SESSION_GAP, table: str = SESSION_TABLE) -> DataFrame:
+def update_sessions(
+    warehouse: Warehouse, inbox: str, gap: timedelta = SESSION_GAP, table: str = SESSION_TABLE
+) -> DataFrame:
     """Add the questions that have arrived in `inbox` to their users' sessions, and return all sessions.
 
     A silence of more than `gap` separates two sessions. None is ever closed for good: the sessions of each

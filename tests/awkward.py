@@ -41,7 +41,10 @@ def millis(minutes: float) -> int:
 
 
 LONG_PLOT = " ".join(f"word{number % 90}" for number in range(113))
-REPEATED_EXCHANGE = (1, 7, at(0), "chat", 1, 200, 100, request(["More like 'Orbit'?"]), response(url("tt0000001/")), ["1", "2"])
+CONTACTS = "Mail a.b@c.example+x@y.example or +1 555-010-0199"
+RUDE_RESPONSE = response("zonk, Zonk! 555 010 0199")
+SOUND_RESPONSE = response(url("tt0000001/"))
+REPEATED_EXCHANGE = (1, 7, at(0), "chat", 1, 200, 100, request(["More like 'Orbit'?"]), SOUND_RESPONSE, ["1", "2"])
 REPEATED_QUESTION = (1, 7, at(0), "I loved 'The Orbit', more sci-fi or DRAMA?", "emb-b", vector(1.0, 0.1), "title")
 
 TABLES = {
@@ -178,9 +181,9 @@ TABLES = {
         (2, 7, at(30), "Sad, sad and bored: a film with Bo Lin or ana d ríos?", "emb-b", vector(0.0, 2.0), "person"),
         (3, 7, at(60.001), "space heist dreams word7 wins", "emb-a", vector(1.0), "keyword"),
         (4, 8, at(0), "It's like 'Unheard Of', you zonk ZONK movie", "emb-b", vector(1.0, 0.1), None),
-        (5, 8, at(0), "　\x1f\u0085", "emb-b", vector(1.0, 0.11), "title"),
+        (5, 8, at(0), "\u3000\x1f\u0085", "emb-b", vector(1.0, 0.11), "title"),
         (6, None, at(5), None, None, None, None),
-        (7, 9, at(90), "​", "emb-c", vector(1.0), "off_topic"),
+        (7, 9, at(90), "\u200b", "emb-c", vector(1.0), "off_topic"),
         (8, 9, at(200), " comedy 'the' {context} ", "emb-b", vector(), "genre"),
         (9, 9, at(150), "plot " * 500, None, vector(1.0), None),
         (10, 9, at(175), "'quiet lake (1999)' comedy", "emb-b", vector(-1.0), "title"),
@@ -196,11 +199,11 @@ TABLES = {
             2,
             200,
             300,
-            request(["en", "Mail a.b@c.example+x@y.example or +1 555-010-0199"], ["en"], ["en", 7], columns=("locale", "query")),
+            request(["en", CONTACTS], ["en"], ["en", 7], columns=("locale", "query")),
             response(f'Relevance: 0.9\r\nrelevance matters\n{url("tt5/")} {url("tt5/")} {url("tt9")}\nMOVIE_ID\n', 3),
             [None, "5", "2", "5", "404", "10"],
         ),
-        (3, None, at(95), "chat", None, None, None, request(["'Unheard Of'"], [" "]), response("zonk, Zonk! 555 010 0199"), None),
+        (3, None, at(95), "chat", None, None, None, request(["'Unheard Of'"], [" "]), RUDE_RESPONSE, None),
         (4, 8, at(100), "gone", 1, 500, 5, request([None]), response(f"{url('tt0000001/')} {url('tt404/')}"), []),
         (5, 8, at(101), "chat", 3, 200, 7, request(), response(), ["1"]),
         (6, 8, at(102), "chat", 3, 200, 9, request(["x"], columns=("prompt",)), '{"error": "busy"}', ["9", "1"]),

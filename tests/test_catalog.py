@@ -52,8 +52,12 @@ def test_page_columns_of_any_type_pass_through_the_merge(awkward):
 def test_tables_from_csv_files(warehouse, files, awkward):
     sql = open_duckdb(awkward.folder)
     warehouse.overwrite(films.CATALOG_TABLE, awkward.read("lexicon"))
-    assert_same_rows(films.load_catalog(warehouse, files.movies, files.links, multi_line=True), sql, "FROM ${movie_catalog}")
-    assert_same_rows(tags.load_tag_profiles(warehouse, files.scores, files.tags, multi_line=True), sql, "FROM ${tag_profiles}")
+    assert_same_rows(
+        films.load_catalog(warehouse, files.movies, files.links, multi_line=True), sql, "FROM ${movie_catalog}"
+    )
+    assert_same_rows(
+        tags.load_tag_profiles(warehouse, files.scores, files.tags, multi_line=True), sql, "FROM ${tag_profiles}"
+    )
     with pytest.raises(SchemaChangeError):
         tags.load_tag_profiles(warehouse, files.scores, files.tags, table=films.CATALOG_TABLE)
 
@@ -106,13 +110,19 @@ def test_crawls_can_come_in_any_order_and_twice(warehouse, awkward):
     for load in (crawls.where(~outdated), crawls, crawls.where(outdated)):
         table = pages.upsert_pages(warehouse, load)
     assert_same_rows(table, open_duckdb(awkward.folder), "FROM ${page_upsert}")
-    assert bag(pages.newest_pages(awkward.read("title_pages"), crawls)) == bag(table.drop("page_id", "action", "line_id"))
+    assert bag(pages.newest_pages(awkward.read("title_pages"), crawls)) == bag(
+        table.drop("page_id", "action", "line_id")
+    )
 
 
 def test_clean_and_quarantined_scores_are_the_input(warehouse, awkward):
     bad = quality.score_validation(awkward.spark, awkward.folder, warehouse)
-    assert bag(bad.drop("reason")) + bag(warehouse.read(quality.CLEAN_SCORE_TABLE)) == bag(awkward.read("genome_scores"))
+    assert bag(bad.drop("reason")) + bag(warehouse.read(quality.CLEAN_SCORE_TABLE)) == bag(
+        awkward.read("genome_scores")
+    )
 
 
 def test_identity_groups_by_contraction(data, sql):
-    assert_same_rows(linking.group_identities(data.read("links"), max_edges_per_task=2), sql, "FROM ${movie_identity_groups}")
+    assert_same_rows(
+        linking.group_identities(data.read("links"), max_edges_per_task=2), sql, "FROM ${movie_identity_groups}"
+    )

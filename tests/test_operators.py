@@ -46,7 +46,9 @@ def test_lookup_lets_a_hot_key_be_split(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    facts = spark.range(90_000, numPartitions=6).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 99))
+    facts = spark.range(90_000, numPartitions=6).withColumn(
+        "key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 99)
+    )
     details = facts.groupBy("key").count()
     assert "skew=true" not in executed_plan(facts.join(details, "key"))
     assert "skew=true" in executed_plan(lookup(facts, details, "key"))
@@ -55,7 +57,9 @@ def test_lookup_lets_a_hot_key_be_split(spark, configure):
 def test_flag_matches_keeps_every_row_once(spark):
     facts = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "key string")
     known = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
-    assert bag(flag_matches(facts, known, "key", "known")) == bag([("a", True), ("a", True), ("b", False), (None, False)])
+    assert bag(flag_matches(facts, known, "key", "known")) == bag(
+        [("a", True), ("a", True), ("b", False), (None, False)]
+    )
 
 
 def test_only_counted_small_tables_are_broadcast(spark, configure):
@@ -75,14 +79,18 @@ def test_totals_count_only_strictly_earlier_changes(spark):
         spark.createDataFrame(changes, "key string, moment timestamp_ntz, amount int"),
         ["key"],
     )
-    expected = [(key, now, sum(amount for owner, then, amount in changes if owner == key and then < now)) for key, now in probes]
+    expected = [
+        (key, now, sum(amount for owner, then, amount in changes if owner == key and then < now)) for key, now in probes
+    ]
     assert bag(totals) == bag(expected)
 
 
 def test_a_gap_of_exactly_the_limit_does_not_end_a_session(spark):
     gap = timedelta(minutes=30)
     events = [(1, at(minute), number) for number, minute in [(9, 0), (4, 0), (2, 30), (7, 60), (1, 90.001), (3, 100)]]
-    spans = event_spans(spark.createDataFrame(events, "user int, moment timestamp_ntz, id int"), "user", "moment", "id", gap)
+    spans = event_spans(
+        spark.createDataFrame(events, "user int, moment timestamp_ntz, id int"), "user", "moment", "id", gap
+    )
     assert bag(merge_spans(spans, "user", gap)) == bag([(1, at(0), at(60), 4, 4), (1, at(90.001), at(100), 2, 1)])
 
 
@@ -97,13 +105,17 @@ def test_one_edit_join_equals_brute_force(spark):
     texts = ["".join(letters) for length in range(5) for letters in product("aé🚀", repeat=length)]
     rows = spark.createDataFrame([(text,) for text in texts], "left string")
     distances = [(left, right, edit_distance(left, right)) for left, right in product(texts, texts)]
-    assert bag(join_within_one_edit(rows, "left", rows.toDF("right"), "right")) == bag(pair for pair in distances if pair[2] <= 1)
+    assert bag(join_within_one_edit(rows, "left", rows.toDF("right"), "right")) == bag(
+        pair for pair in distances if pair[2] <= 1
+    )
 
 
 @pytest.mark.parametrize("max_edges_per_task", [20, 10_000])
 def test_components_follow_long_chains_and_hubs(spark, max_edges_per_task):
     chain = [f"chain{number}" for number in random.Random(2).sample(range(200), 200)]
-    edges = [*zip(chain, chain[1:]), *(("hub", f"hub{number}") for number in range(100)), ("x", "y"), ("y", "x"), ("x", "x")]
+    edges = [
+        *zip(chain, chain[1:]), *(("hub", f"hub{number}") for number in range(100)), ("x", "y"), ("y", "x"), ("x", "x")
+    ]
     labels = connected_components(spark.createDataFrame(edges, "a string, b string"), max_edges_per_task)
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert bag(groups) == bag([(sorted(chain),), (sorted(["hub", *(f"hub{n}" for n in range(100))]),), (["x", "y"],)])

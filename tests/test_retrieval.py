@@ -23,7 +23,9 @@ def constant_embedder(values, dimension):
     return BatchEmbedder("constant", dimension, lambda: lambda texts: [values] * len(texts))
 
 
-@pytest.mark.parametrize(("n_words", "sizes"), [(0, []), (1, [1]), (64, [64]), (65, [64, 17]), (112, [64, 64]), (113, [64, 64, 17])])
+@pytest.mark.parametrize(
+    ("n_words", "sizes"), [(0, []), (1, [1]), (64, [64]), (65, [64, 17]), (112, [64, 64]), (113, [64, 64, 17])]
+)
 def test_the_last_chunk_is_the_first_to_reach_the_end(spark, n_words, sizes):
     parts = spark.createDataFrame([("1", " w\n" * n_words)], "movie_id string, storyline string")
     assert [row.n_words for row in documents.chunk_storylines(parts).orderBy("chunk_index").collect()] == sizes
@@ -36,22 +38,30 @@ def test_the_index_holds_one_unit_vector_per_film(data, sql, warehouse):
     matrix = np.array([row.embedding for row in reopened.rows.collect()])
     assert matrix.shape[1] == reopened.dimension
     assert np.allclose(np.linalg.norm(matrix, axis=1), 1, atol=1e-5)
-    assert bag(rows.select("movie_id", "embedding", "embedder_id")) == bag(index.embed_documents(data.spark, data.folder))
+    assert bag(rows.select("movie_id", "embedding", "embedder_id")) == bag(
+        index.embed_documents(data.spark, data.folder)
+    )
 
 
 def test_a_text_has_one_vector_as_document_or_question(awkward, warehouse):
     rows = index.build_index(awkward.spark, awkward.folder, warehouse)
-    asked = index.embed_questions(rows.select("movie_id", "movies_json").toDF("query_id", "query").repartition(3), HashingEmbedder())
+    asked = index.embed_questions(
+        rows.select("movie_id", "movies_json").toDF("query_id", "query").repartition(3), HashingEmbedder()
+    )
     assert bag(asked) == bag(rows.drop("n_documents"))
 
 
 def test_every_question_with_a_text_is_embedded(data, sql):
     embedded = index.embed_queries(data.spark, data.folder).where(F.size("embedding") == HashingEmbedder.dimension)
-    assert_same_rows(embedded.select("query_id", "query"), sql, "SELECT query_id, query FROM ${question_words} WHERE NOT blank")
+    assert_same_rows(
+        embedded.select("query_id", "query"), sql, "SELECT query_id, query FROM ${question_words} WHERE NOT blank"
+    )
 
 
 def test_texts_that_share_words_lie_closer(spark):
-    texts = ["more like 'Quiet Lake'", '{"title":"Quiet Lake","genres":["Drama"]}', '{"title":"Orbit","genres":["War"]}']
+    texts = [
+        "more like 'Quiet Lake'", '{"title":"Quiet Lake","genres":["Drama"]}', '{"title":"Orbit","genres":["War"]}'
+    ]
     rows = HashingEmbedder().embed(spark.createDataFrame([(text,) for text in texts], "text string"), "text").collect()
     question, related, unrelated = (np.array(row.embedding) for row in rows)
     assert question @ related > question @ unrelated + 0.2
@@ -96,7 +106,9 @@ def test_diverse_picks_equal_a_plain_loop(data, sql):
     for query_id, pool in pools.items():
         picked = []
         while pool and len(picked) < 4:
-            likeness = {film: max((round(films[film] @ films[other], 6) for other in picked), default=0) for film in pool}
+            likeness = {
+                film: max((round(films[film] @ films[other], 6) for other in picked), default=0) for film in pool
+            }
             picked.append(min((-round(pool[film] - likeness[film], 6), film) for film in pool)[1])
             expected.append((query_id, len(picked), picked[-1], pool.pop(picked[-1])))
     assert bag(vectors.diverse_topk(data.spark, data.folder)) == bag(expected)
@@ -120,7 +132,9 @@ def test_recall_rises_with_effort(data, sql):
     rows = sorted(approximate.search_recall(data.spark, data.folder).collect())
     recalls = [row.recall for row in rows]
     assert [row.effort_pct for row in rows] == [1, 2, 5, 10, 25, 100]
-    assert {row[1:3] for row in rows} == set(fetch(sql, "SELECT count(DISTINCT query_id), count(*) FROM ${similarity_topk}"))
+    assert {row[1:3] for row in rows} == set(
+        fetch(sql, "SELECT count(DISTINCT query_id), count(*) FROM ${similarity_topk}")
+    )
     assert recalls == sorted(recalls) and 0 < recalls[0] < recalls[-1] == 1
 
 
@@ -141,11 +155,14 @@ def test_neighbours_reach_the_true_tenth_best(data, sql):
 @pytest.mark.parametrize("block_rows", [50, 10_000])
 def test_reused_answers_come_from_close_earlier_questions(spark, block_rows):
     random = np.random.default_rng(5)
-    points = unit_rows(random.normal(size=(60, 32)))[random.integers(60, size=600)] + 0.035 * random.normal(size=(600, 32))
+    points = unit_rows(random.normal(size=(60, 32)))[random.integers(60, size=600)]
+    points += 0.035 * random.normal(size=(600, 32))
     points[::3] = points[0]
     points, minutes = points.astype(np.float32), random.integers(50, size=600).tolist()
     rows = [(n, None, at(minutes[n]), None, "emb-b", points[n].tolist(), None) for n in range(600)]
-    rows += [(600, None, at(0), None, "emb-b", vector(), None), (601, None, at(99), None, "emb-a", points[0].tolist(), None)]
+    rows += [
+        (600, None, at(0), None, "emb-b", vector(), None), (601, None, at(99), None, "emb-a", points[0].tolist(), None)
+    ]
     found = approximate.find_earlier_twins(table_of(spark, "questions", rows), block_rows=block_rows).collect()
 
     unit, turn = unit_rows(points.astype(float)), np.array(minutes) * 1000 + np.arange(600)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.csv
@@ -42,7 +43,8 @@ def stopping_at(table: str, warehouse: Warehouse) -> Warehouse:
 
 
 def test_answer_log(data, sql, warehouse, tmp_path):
-    index, documents = Assistant().index(data.read("movie_vectors")), materialize(film_documents(data.catalog_sources()))
+    index = Assistant().index(data.read("movie_vectors"))
+    documents = materialize(film_documents(data.catalog_sources()))
     for inbox in deliveries(data, "questions", tmp_path / "in"):
         with pytest.raises(InterruptedError):
             answers.answer_new_questions(stopping_at(answers.ANSWER_LOG, warehouse), inbox, index, documents)
@@ -74,13 +76,15 @@ def test_hourly_traffic(data, sql, warehouse, tmp_path):
 
 
 def test_votes_meet_their_exchanges(data, sql, warehouse, tmp_path):
-    for inboxes in zip(deliveries(data, "payload_log", tmp_path / "log"), deliveries(data, "feedback", tmp_path / "votes")):
+    logs = deliveries(data, "payload_log", tmp_path / "log")
+    for inboxes in zip(logs, deliveries(data, "feedback", tmp_path / "votes")):
         matches = serving.attach_new_votes(warehouse, *inboxes)
     assert_same_rows(matches, sql, "FROM ${voted_exchanges}")
 
 
 def test_a_bounded_delay_loses_no_vote_that_is_within_it(awkward, warehouse, tmp_path):
-    logs, votes = deliveries(awkward, "payload_log", tmp_path / "log"), deliveries(awkward, "feedback", tmp_path / "votes")
+    logs = deliveries(awkward, "payload_log", tmp_path / "log")
+    votes = deliveries(awkward, "feedback", tmp_path / "votes")
     for inboxes in zip(logs, votes):
         matches = serving.attach_new_votes(warehouse, *inboxes, max_delay=timedelta(days=40))
     assert_same_rows(matches, open_duckdb(awkward.folder), "FROM ${voted_exchanges}")
@@ -104,11 +108,12 @@ def test_a_late_question_joins_two_sessions(spark, warehouse, tmp_path):
 
 
 def test_tag_profiles_survive_a_stop_with_more_files_arriving(data, sql, warehouse, tmp_path):
-    arrivals, names = deliveries(data, "genome_scores", tmp_path / "in", pyarrow.csv.write_csv), data.read("genome_tags")
-    catalog.update_tag_profiles(warehouse, next(arrivals), names, multi_line=True)
+    arrivals = deliveries(data, "genome_scores", tmp_path / "in", pyarrow.csv.write_csv)
+    update = partial(catalog.update_tag_profiles, tag_names=data.read("genome_tags"), multi_line=True)
+    update(warehouse, next(arrivals))
     with pytest.raises(InterruptedError):
-        catalog.update_tag_profiles(stopping_at(catalog.LIVE_PROFILE_TABLE, warehouse), next(arrivals), names, multi_line=True)
-    assert_same_rows(catalog.update_tag_profiles(warehouse, next(arrivals), names, multi_line=True), sql, "FROM ${live_tag_profiles}")
+        update(stopping_at(catalog.LIVE_PROFILE_TABLE, warehouse), next(arrivals))
+    assert_same_rows(update(warehouse, next(arrivals)), sql, "FROM ${live_tag_profiles}")
 
 
 def test_film_table(data, sql, warehouse, tmp_path):
@@ -126,4 +131,6 @@ def test_film_table_survives_a_stop_between_its_writes(awkward, warehouse, tmp_p
         table = catalog.update_film_table(warehouse, inbox)
     sql = open_duckdb(awkward.folder)
     assert_same_rows(table, sql, "FROM ${live_film_table}")
-    assert_same_rows(warehouse.read(catalog.LIVE_FEED_QUARANTINE), sql, "FROM page_feed ANTI JOIN ${json_ingest} USING (line_id)")
+    assert_same_rows(
+        warehouse.read(catalog.LIVE_FEED_QUARANTINE), sql, "FROM page_feed ANTI JOIN ${json_ingest} USING (line_id)"
+    )

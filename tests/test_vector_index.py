@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import vector_index
+from matinee.operators import blocks, vector_index
 from matinee.operators.cells import Cells
 from matinee.operators.matrices import unit_rows
 from matinee.operators.vector_index import VectorIndex, nearest, nearest_others
@@ -32,7 +32,9 @@ def brute_force(queries, items, k, allowed=lambda query, item: True):
     hits = []
     for space, query, vector in queries:
         scores = (matrix @ unit_rows(np.array([vector]))[0]).round(6).tolist()
-        found = sorted((-score, item) for score, (home, item, _) in zip(scores, items) if home == space and allowed(query, item))
+        found = sorted(
+            (-score, item) for score, (home, item, _) in zip(scores, items) if home == space and allowed(query, item)
+        )
         hits += [(query, rank, item, -score) for rank, (score, item) in enumerate(found[:k], 1)]
     return hits
 
@@ -57,9 +59,10 @@ def test_exact_search_equals_brute_force(queries, items, block_rows):
     assert bag(nearest(queries, items, 4, DIMENSION, block_rows=block_rows)) == bag(brute_force(QUERIES, ITEMS, 4))
 
 
-def test_a_busy_block_is_shared_between_lanes(queries, items, monkeypatch):
-    monkeypatch.setattr(vector_index, "MIN_QUERIES_PER_TASK", 10)
-    monkeypatch.setattr(vector_index, "ITEMS_COPIED_PER_QUERY", len(ITEMS))
+@pytest.mark.parametrize("max_broadcast_blocks", [1, 100])
+def test_a_busy_block_is_shared_between_lanes(queries, items, monkeypatch, max_broadcast_blocks):
+    monkeypatch.setattr(vector_index, "LANE_VALUES", 10 * DIMENSION)
+    monkeypatch.setattr(blocks, "MAX_BROADCAST_BLOCKS", max_broadcast_blocks)
     assert bag(nearest(queries, items, 4, DIMENSION)) == bag(brute_force(QUERIES, ITEMS, 4))
 
 
