@@ -51,7 +51,7 @@ def url_segment(url: ColumnOrName) -> Column:
 
 
 def strip_id_prefix(segment: ColumnOrName) -> Column:
-    return F.ltrim(segment, F.lit("t"))
+    return F.regexp_replace(segment, "^t+", "")
 
 
 def strict_page_id(url: ColumnOrName) -> Column:
@@ -66,7 +66,7 @@ def loose_page_id(url: ColumnOrName) -> Column:
 
 def bare_number(page_id: ColumnOrName) -> Column:
     """A page number without prefix or padding, so that `tt007` equals `7`."""
-    return F.ltrim(page_id, F.lit("t0"))
+    return F.regexp_replace(page_id, "^[t0]+", "")
 
 
 def release_date_token(release: ColumnOrName) -> Column:

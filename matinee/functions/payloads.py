@@ -53,7 +53,8 @@ def request_questions(request: ColumnOrName) -> Column:
 
     def query_cells(table: Column) -> Column:
         place = F.array_position(table["columns"], "query").cast("int")
-        return F.when(place > 0, F.transform(table["data"], lambda row: F.get(row, place - 1)))
+        readable = (place > 0) & F.forall(table["data"], lambda row: row.isNotNull())
+        return F.when(readable, F.transform(table["data"], lambda row: F.get(row, place - 1)))
 
     return with_value(parse_object(request, REQUEST)["dataframe_split"], query_cells)
 

@@ -55,8 +55,7 @@ class LatentWordEmbedder:
         bags = materialize(_bags(counts, key, vocabulary))
         basis = np.random.default_rng(seed).standard_normal((vocabulary.num_rows, dimension))
         for _ in range(PASSES):
-            directions = np.linalg.qr(_multiply_by_corpus(bags, basis))[0]
-            basis = np.pad(directions, ((0, 0), (0, dimension - directions.shape[1])))
+            basis = _orthonormal(_multiply_by_corpus(bags, basis))
         return cls(vocabulary, basis.astype(np.float32))
 
     @classmethod
@@ -107,6 +106,13 @@ def _sparse_product(
     return np.column_stack([np.bincount(row, value * factor[column], n_rows) for factor in dense.T.copy()])
 
 
+def _orthonormal(columns: np.ndarray) -> np.ndarray:
+    """Columns of length 1 at right angles that span the same space. Those that it cannot fill are zero."""
+    squares, turn = np.linalg.eigh(columns.T @ columns)
+    lengths = np.sqrt(np.where(squares > 1e-12 * squares.max(), squares, np.inf))
+    return columns @ (turn / lengths)
+
+
 def _multiply_by_corpus(bags: DataFrame, basis: np.ndarray) -> np.ndarray:
     """The word-by-word co-occurrence matrix times `basis`, without forming that matrix."""
 
@@ -119,9 +125,9 @@ def _multiply_by_corpus(bags: DataFrame, basis: np.ndarray) -> np.ndarray:
         slots = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch({"slot": slots, "part": to_lists(total[slots])})
 
-    sums = F.array(*(F.sum(F.col("part")[place]) for place in range(basis.shape[1])))
+    sums = ", ".join(f"sum(part[{place}])" for place in range(basis.shape[1]))
     parts = bags.select("bag").mapInArrow(add_up, "slot bigint, part array<double>")
-    merged = parts.groupBy("slot").agg(sums.alias("total")).toArrow()
+    merged = parts.groupBy("slot").agg(F.expr(f"array({sums})").alias("total")).toArrow()
     product = np.zeros(basis.shape)
     product[merged["slot"].to_numpy()] = to_matrix(merged["total"], basis.shape[1])
     return product

@@ -66,7 +66,7 @@ class VectorIndex:
         block_rows = block_rows or BLOCK_VALUES // dimension
         n_items, largest_space = items.groupBy("space").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
         if largest_space <= min(block_rows, MAX_UNCLUSTERED_ROWS) and not always_cluster:
-            entries = items.withColumns({"cell": F.lit(0), "block": _first_block()})
+            entries = items.withColumns({"cell": F.lit(0), "block": F.lit(0).cast("bigint")})
             return cls(entries, Cells.single(dimension, largest_space))
 
         n_cells = min(MAX_CELLS, 1 + math.isqrt(4 * n_items))
@@ -182,7 +182,8 @@ class VectorIndex:
         floor = F.coalesce("floor", F.lit(ANY_COSINE)) if "floor" in queries.columns else F.lit(ANY_COSINE)
         queries = queries.select("space", "query_id", "embedding", floor.alias("floor"))
         if cells.total_blocks == 1 and not isinstance(effort, Column) and effort >= EXACT:
-            return queries.withColumns({"horizon": F.lit(ANY_COSINE), "block": _first_block()})
+            only_block = F.explode(F.array(F.lit(0).cast("bigint")))
+            return queries.select("*", F.lit(ANY_COSINE).alias("horizon"), only_block.alias("block"))
 
         @F.arrow_udf("horizon double, blocks array<bigint>")
         def visits(vectors: pa.Array, efforts: pa.Array, floors: pa.Array) -> pa.Array:
@@ -210,10 +211,6 @@ def nearest_others(
     return without_self(index.search(queries, k + 1, index.effort_for(queries, k + 1, recall, ignore_self=True)), k)
 
 
-def _first_block() -> Column:
-    return F.lit(0).cast("bigint")
-
-
 def _first_copies(items: DataFrame, k: int) -> DataFrame:
     """The first `k` items of each distinct vector. Sorting by 96 bits of hash is far cheaper than by an array."""
     hashed = items.withColumns({"_long_hash": F.xxhash64("embedding"), "_short_hash": F.hash("embedding")})

@@ -12,7 +12,6 @@ from matinee.plans.catalog.pages import PAGE_TABLE
 from matinee.plans.catalog.tags import PROFILE_TABLE, build_tag_profiles
 from matinee.sources.dataset import CatalogSources, Dataset
 from matinee.sources.files import read_csv
-from matinee.sources.schemas import PAGE_COLUMNS
 from matinee.sources.warehouse import Warehouse
 
 MOVIE_COLUMNS = ("movieid", "title", "genres")
@@ -20,9 +19,41 @@ LINK_COLUMNS = ("movieid", "imdbid")
 CATALOG_TABLE = "bronze.movies"
 FILM_TABLE = "silver.movies_info"
 
-# The film table starts with these columns. The other page columns follow in alphabetical order.
-LEADING_COLUMNS = ["movie_id", "title", "imdb_id", "imdb_title", "awards", "genome_tags"]
-FILM_COLUMNS = LEADING_COLUMNS + sorted(set(PAGE_COLUMNS) - set(LEADING_COLUMNS))
+# The columns of the film table, in the order that its readers expect.
+FILM_COLUMNS = [
+    "movie_id",
+    "title",
+    "imdb_id",
+    "imdb_title",
+    "awards",
+    "genome_tags",
+    "boxoffice_budget",
+    "credit",
+    "critics_review_count",
+    "details_also_known_as",
+    "details_countries_of_origin",
+    "details_filming_locations",
+    "details_language",
+    "details_official_site",
+    "details_production_companies",
+    "details_release_date",
+    "episode_count",
+    "featured_review",
+    "genres",
+    "imdb_rating",
+    "imdb_rating_count",
+    "media_type",
+    "popularity",
+    "presentation",
+    "review_count",
+    "review_rating",
+    "specs_aspect_ratio",
+    "specs_color",
+    "specs_sound_mix",
+    "storyline",
+    "top_cast",
+    "url",
+]
 
 
 def attach_links(movies: DataFrame, links: DataFrame) -> DataFrame:

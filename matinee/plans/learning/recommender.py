@@ -73,7 +73,7 @@ def recommend(factors: DataFrame, votes: DataFrame, k: int = 10, recall: float =
     users = factors.join(votes.where("liked").select("user_id").distinct(), "user_id", "left_semi")
     queries = users.select(F.lit("").alias("space"), F.col("user_id").alias("query_id"), taste.alias("embedding"))
 
-    index = VectorIndex.build(items, N_FACTORS + 2)
+    index = VectorIndex.build(materialize(items), N_FACTORS + 2)
     voted = votes.select("user_id", "movie_id").toDF("query_id", "item_id")
     hits = index.search(queries, k, index.effort_for(queries, k, recall), barred=voted)
     return hits.toDF("user_id", "rank", "movie_id", "score")

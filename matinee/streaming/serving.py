@@ -1,12 +1,8 @@
-"""Following the live serving log: its questions and answers, its hourly figures, and the votes on it.
-
-Unpacking and vote matching keep the ids they have seen in Spark's state store. By default they keep them for
-good, so that a row counts however late it comes. Given a `max_delay`, they forget older ids, and rows that are
-later than that are dropped.
-"""
+"""Following the live serving log: its questions and answers, its hourly figures, and the votes on it."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,6 +12,7 @@ from matinee.functions.times import as_interval, epoch_millis
 from matinee.plans.monitoring.health import is_http_error
 from matinee.plans.monitoring.log import unpack_exchanges
 from matinee.plans.monitoring.outcomes import place_in_context
+from matinee.session import stateful_session
 from matinee.sources.files import stream_parquet
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming.batches import Batch, append_stream, apply_stream
@@ -27,20 +24,41 @@ VOTING_PERIOD = timedelta(hours=1)
 REQUEST_COLUMNS = ["request_id", "request_ts", "model_name", "model_version"]
 
 
+@dataclass(frozen=True)
+class Memory:
+    """What a stream keeps in Spark's state store, and in how many `partitions` (by default one per core).
+
+    Without a `max_delay` it keeps every id for good, so that a row counts however late it comes. With one it
+    forgets older ids, and drops the rows that are later than that.
+    """
+
+    max_delay: timedelta | None = None
+    partitions: int | None = None
+
+    def once_each(self, stream: DataFrame, key: str, moment: str) -> DataFrame:
+        """The first row with each `key`. With a `max_delay` it gains the watermarked column `<moment>_utc`."""
+        if not self.max_delay:
+            return stream.dropDuplicates([key])
+        instant = f"{moment}_utc"
+        timed = stream.withColumn(instant, F.timestamp_millis(epoch_millis(moment)))
+        return timed.withWatermark(instant, as_interval(self.max_delay)).dropDuplicates([key, instant])
+
+
 def unpack_new_exchanges(
-    warehouse: Warehouse, inbox: str, max_delay: timedelta | None = None, table: str = UNPACKED_TABLE
+    warehouse: Warehouse, inbox: str, memory: Memory = Memory(), table: str = UNPACKED_TABLE
 ) -> tuple[DataFrame, DataFrame]:
     """Unpack the exchanges that have arrived in `inbox`. Return the flat table and the quarantine.
 
     The two are partitions of one sink, so a request lands in exactly one of them, in a single commit.
     """
-    exchanges = _once_each(stream_parquet(warehouse.spark, inbox, "payload_log"), "request_id", "request_ts", max_delay)
+    arriving = stream_parquet(stateful_session(warehouse.spark, memory.partitions), inbox, "payload_log")
+    exchanges = memory.once_each(arriving, "request_id", "request_ts")
     flat = ["request_id", "row_index", "request_ts", "model_name", "model_version", "query", "answer"]
     unreadable = F.isnull("row_index")
     rows = unpack_exchanges(exchanges, keep_unreadable=True).select(
         *flat, F.when(unreadable, F.col("request")).alias("request"), unreadable.alias("quarantined")
     )
-    stored = append_stream(rows, warehouse.folder(table), ["quarantined"])
+    stored = append_stream(rows, warehouse, table, ["quarantined"])
     quarantine = stored.where("quarantined").select(*REQUEST_COLUMNS, "request")
     return stored.where(~F.col("quarantined")).select(*flat), quarantine
 
@@ -70,7 +88,7 @@ def attach_new_votes(
     log_inbox: str,
     vote_inbox: str,
     period: timedelta = VOTING_PERIOD,
-    max_delay: timedelta | None = None,
+    memory: Memory = Memory(),
     n_salts: int = 4,
     table: str = VOTED_TABLE,
 ) -> DataFrame:
@@ -79,11 +97,12 @@ def attach_new_votes(
     Either side may come first. The votes on one request are dealt out over `n_salts` keys, each with a copy
     of the request, so that a much-voted request is not one task's burden. Keep that number between runs.
     """
-    requests = stream_parquet(warehouse.spark, log_inbox, "payload_log").select(*REQUEST_COLUMNS, "context_ids")
-    requests = _once_each(requests, "request_id", "request_ts", max_delay)
+    spark = stateful_session(warehouse.spark, memory.partitions)
+    requests = stream_parquet(spark, log_inbox, "payload_log").select(*REQUEST_COLUMNS, "context_ids")
+    requests = memory.once_each(requests, "request_id", "request_ts")
     requests = requests.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    votes = stream_parquet(warehouse.spark, vote_inbox, "feedback").where(F.isnotnull("request_id")).drop("user_id")
-    votes = _once_each(votes, "feedback_id", "voted_at", max_delay).withColumnRenamed("request_id", "voted_on")
+    votes = stream_parquet(spark, vote_inbox, "feedback").where(F.isnotnull("request_id")).drop("user_id")
+    votes = memory.once_each(votes, "feedback_id", "voted_at").withColumnRenamed("request_id", "voted_on")
     votes = votes.withColumn("vote_salt", F.pmod(F.hash("feedback_id"), F.lit(n_salts)))
 
     belongs = [
@@ -91,12 +110,12 @@ def attach_new_votes(
         F.col("vote_salt") == F.col("salt"),
         F.col("voted_at").between(F.col("request_ts"), F.col("request_ts") + F.lit(period)),
     ]
-    if max_delay:
+    if memory.max_delay:
         # The same bounds on the watermarked columns tell Spark when a row can no longer find a partner.
         belongs.append(F.col("voted_at_utc").between(F.col("request_ts_utc"), F.col("request_ts_utc") + F.lit(period)))
     matched = votes.join(requests, belongs).withColumn("place", place_in_context())
     columns = ["feedback_id", "request_id", "movie_id", "liked", "model_name", "model_version", "place"]
-    return append_stream(matched.select(*columns), warehouse.folder(table))
+    return append_stream(matched.select(*columns), warehouse, table)
 
 
 def _count_by_hour(exchanges: DataFrame) -> DataFrame:
@@ -107,11 +126,3 @@ def _count_by_hour(exchanges: DataFrame) -> DataFrame:
         F.count("execution_ms").alias("n_timed"),
         F.sum(F.col("execution_ms").cast("double")).alias("total_ms"),
     )
-
-
-def _once_each(stream: DataFrame, key: str, moment: str, max_delay: timedelta | None) -> DataFrame:
-    if not max_delay:
-        return stream.dropDuplicates([key])
-    instant = f"{moment}_utc"
-    timed = stream.withColumn(instant, F.timestamp_millis(epoch_millis(moment)))
-    return timed.withWatermark(instant, as_interval(max_delay)).dropDuplicates([key, instant])

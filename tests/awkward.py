@@ -94,6 +94,7 @@ TABLES = {
         ("5", "Twice Again (Другой) (2012)", "Drama"),
         ("6", "Café Été (1987)", "(none listed)"),
         ("7", "", ""),
+        ("8", "Carriage\rReturn\r\nInside", "#Drama"),
         ("9", "Orbit (1970)", "Drama"),
         ("10", "Line\nBreak \\ (2000)", "Comedy|Drama"),
         ("10", "Line\nBreak \\ (2000)", "Comedy|Drama"),
@@ -212,6 +213,7 @@ TABLES = {
         (9, 9, at(2000), "chat", 3, 200, 9, request(["{context} $1 \\"]), response(None, "second"), ["1", "7"]),
         (10, 9, at(2001), "chat", 3, 200, 9, request(["x"], "no list"), response({"a": [1]}), ["1"]),
         (11, 9, at(2002), "chat", 3, 200, 9, None, "", None),
+        (13, 9, at(2002), "chat", 3, 200, 9, request(["x"], None), None, None),
         (12, 9, at(2003), "chat", 3, 200, 9, "[]", '{"predictions": "text"}', None),
         REPEATED_EXCHANGE,
     ],

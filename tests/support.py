@@ -80,6 +80,13 @@ def assert_same_rows(actual: DataFrame, connection: duckdb.DuckDBPyConnection, s
     assert not surplus and not missing, f"{len(surplus)} surplus {surplus[:2]}, {len(missing)} missing {missing[:2]}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as adaptive execution finally ran it."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd()
+    return execution.executedPlan().toString()
+
+
 def table_of(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
     """A source table from tuples, or from dicts that leave the other columns null."""
     return spark.createDataFrame(list(rows), SCHEMAS[name])

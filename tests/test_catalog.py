@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matinee.plans.catalog import films, linking, pages, quality, tags
 from matinee.plans.catalog.refresh import CatalogFiles, CatalogTables, refresh_catalog
-from matinee.sources.files import MissingColumnsError, write_csv
+from matinee.sources.files import MissingColumnsError, read_csv, write_csv
 from matinee.sources.warehouse import SchemaChangeError, Warehouse
 from tests.support import assert_same_rows, bag, open_duckdb, table_of
 
@@ -62,6 +62,11 @@ def test_tables_from_csv_files(warehouse, files, awkward):
         tags.load_tag_profiles(warehouse, files.scores, files.tags, table=films.CATALOG_TABLE)
 
 
+def test_csv_scores_are_the_cells_of_the_table(spark, files, awkward):
+    scores = read_csv(spark, files.scores, tags.SCORE_COLUMNS)
+    assert_same_rows(scores, open_duckdb(awkward.folder), "FROM ${scores_as_csv_cells}")
+
+
 def test_refresh_resumes_after_a_stop(warehouse, files, awkward):
     class StoppingWarehouse(Warehouse):
         def overwrite(self, name, rows, **options):

@@ -14,12 +14,7 @@ from matinee.operators.joins import broadcast_if_small, flag_matches, lookup
 from matinee.operators.kmeans import assign_cells, refine_centres, seed_centres
 from matinee.operators.ranking import top_k, with_position
 from matinee.operators.timelines import event_spans, merge_spans, with_total_before
-from tests.support import at, bag
-
-
-def executed_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import at, bag, executed_plan
 
 
 def test_top_k_is_limited_before_the_shuffle(spark):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from matinee.jobs import batch_jobs
 from matinee.statements import FILES, statement
-from tests.support import assert_same_rows, run_together
+from tests.support import assert_same_rows, executed_plan, run_together
 
 # A statement has the name of its job, unless several jobs share it.
 STATEMENTS = {name: name for name in batch_jobs() if name in FILES} | {
@@ -28,3 +30,8 @@ def results(request, data):
 @pytest.mark.parametrize("job", STATEMENTS)
 def test_job_equals_its_statement(job, results, sql):
     assert_same_rows(results[job].result(), sql, statement(STATEMENTS[job]))
+
+
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_plan_has_no_cross_join_and_no_row_by_row_python(job, results):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", executed_plan(results[job].result()))

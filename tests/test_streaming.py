@@ -86,7 +86,7 @@ def test_a_bounded_delay_loses_no_vote_that_is_within_it(awkward, warehouse, tmp
     logs = deliveries(awkward, "payload_log", tmp_path / "log")
     votes = deliveries(awkward, "feedback", tmp_path / "votes")
     for inboxes in zip(logs, votes):
-        matches = serving.attach_new_votes(warehouse, *inboxes, max_delay=timedelta(days=40))
+        matches = serving.attach_new_votes(warehouse, *inboxes, memory=serving.Memory(timedelta(days=40), partitions=2))
     assert_same_rows(matches, open_duckdb(awkward.folder), "FROM ${voted_exchanges}")
 
 
