@@ -9,6 +9,7 @@ from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from matinee.jobs import batch_jobs
@@ -16,12 +17,15 @@ from matinee.plans.answering.assistant import Assistant
 from matinee.plans.catalog.refresh import CatalogFiles, CatalogTables, refresh_catalog
 from matinee.plans.catalog.tags import RELEVANCE_THRESHOLD
 from matinee.plans.retrieval.documents import film_documents
-from matinee.plans.retrieval.index import DEFAULT_EMBEDDER, DocumentIndex
+from matinee.plans.retrieval.index import DEFAULT_EMBEDDER, DocumentIndex, EmbedderMismatchError
 from matinee.session import open_session
 from matinee.sources.dataset import Dataset
-from matinee.sources.warehouse import Warehouse
+from matinee.sources.files import MissingColumnsError
+from matinee.sources.warehouse import SchemaChangeError, Warehouse
 from matinee.streaming import answers, catalog, serving, sessions
 
+# Errors that point at the input or the options, and need no traceback.
+INPUT_ERRORS = (AnalysisException, MissingColumnsError, SchemaChangeError, EmbedderMismatchError)
 OPTION_HELP = {
     "warehouse": "folder that holds the stored tables",
     "data": "folder that holds each source table as <name>.parquet",
@@ -160,7 +164,10 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    rows = args.action(args)
+    try:
+        rows = args.action(args)
+    except INPUT_ERRORS as error:
+        raise SystemExit(f"matinee: {error}") from error
     if rows is not None:
         rows.show()
 

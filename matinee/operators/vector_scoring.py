@@ -68,20 +68,25 @@ def score_block(routes: pa.Table, block: pa.Table, cells: Cells, k: int, cap: fl
     queries, vectors = (unit_rows(to_matrix(side["embedding"], cells.dimension)) for side in (routes, block))
     leaders = _Leaders(queries, vectors, routes["floor"].to_numpy(), k, cap)
     cell_of, horizon = block["cell"].to_numpy(), routes["horizon"].to_numpy() - SLACK
-    present, sizes = np.unique(cell_of, return_counts=True)
-    members = np.split(np.argsort(cell_of, kind="stable"), sizes.cumsum()[:-1])
-    home = np.concatenate([(tile @ cells.centre[present].T).argmax(axis=1) for tile in _tiles(queries, TILE_QUERIES)])
-    barred = _barred_pairs(routes, block)
-
-    for at_home in (True, False):
-        for number, cell in enumerate(present):
-            rows = np.flatnonzero((home == number) == at_home)
-            closeness = queries[rows] @ cells.centre[cell] if at_home else (queries @ cells.centre[cell])[rows]
-            rows = rows[(closeness >= horizon[rows]) & (cells.ceilings(closeness, cell) >= leaders.floors[rows])]
-            for items in _tiles(members[number], TILE_ITEMS):
-                barred_here = barred[:, np.isin(barred[1], items)] if barred.size else barred
-                for tile in _tiles(rows, TILE_QUERIES):
-                    leaders.offer(tile, items, barred_here)
+    present, barred = np.unique(cell_of), _barred_pairs(routes, block)
+    members, barred_in = _positions_of(present, cell_of), _positions_of(present, cell_of[barred[1]])
+    centres = cells.centre[present]
+    home = np.concatenate([present[(tile @ centres.T).argmax(axis=1)] for tile in _tiles(queries, TILE_QUERIES)])
+
+    def visit(cell: int, rows: np.ndarray, closeness: np.ndarray) -> None:
+        rows = rows[cells.ceilings(closeness, cell) >= leaders.floors[rows]]
+        barred_here = barred[:, barred_in[cell]]
+        for items in _tiles(members[cell], TILE_ITEMS):
+            pairs = barred_here[:, (barred_here[1] >= items[0]) & (barred_here[1] <= items[-1])]
+            for tile in _tiles(rows, TILE_QUERIES):
+                leaders.offer(tile, items, pairs)
+
+    for cell, rows in _positions_of(present, home).items():
+        visit(cell, rows, queries[rows] @ cells.centre[cell])
+    for cell in present:
+        closeness = queries @ cells.centre[cell]
+        rows = np.flatnonzero((closeness >= horizon) & (home != cell))
+        visit(cell, rows, closeness[rows])
 
     query, item, score = leaders.result()
     return [routes["query_id"].take(query), block["item_id"].take(item), pa.array(score), block["cell"].take(item)]
@@ -91,6 +96,12 @@ def _tiles(rows: np.ndarray, size: int) -> list[np.ndarray]:
     return [rows[start : start + size] for start in range(0, len(rows), size)]
 
 
+def _positions_of(wanted: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
+    """Where each of the sorted `wanted` values stands in `values`, in ascending order."""
+    order = np.argsort(values, kind="stable")
+    return dict(zip(wanted, np.split(order, np.searchsorted(values[order], wanted[1:]))))
+
+
 def _barred_pairs(routes: pa.Table, block: pa.Table) -> np.ndarray:
     """The positions of the routes (first row) and of the items that they must not return (second row)."""
     if "barred" not in routes.column_names:

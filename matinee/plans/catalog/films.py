@@ -102,6 +102,12 @@ def merge_sources(sources: CatalogSources) -> DataFrame:
     return merge_films(catalog, sources.pages, build_tag_profiles(sources.scores, sources.tags))
 
 
+def store_bronze_tables(warehouse: Warehouse, sources: CatalogSources) -> None:
+    """Store the tag profiles and the catalog under their usual names."""
+    warehouse.overwrite(PROFILE_TABLE, build_tag_profiles(sources.scores, sources.tags), keep_schema=True)
+    warehouse.overwrite(CATALOG_TABLE, build_catalog(sources.movies, sources.links))
+
+
 def merge_tables(
     warehouse: Warehouse,
     catalog_table: str = CATALOG_TABLE,
@@ -154,12 +160,10 @@ def listed_genres(movies: DataFrame) -> DataFrame:
 
 
 def movies_info(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the catalog, pages and tag profiles as bronze tables, and merge them into the film table."""
-    warehouse = warehouse or Warehouse.fresh(spark)
-    sources = Dataset(spark, data_dir).catalog_sources()
-    warehouse.overwrite(PROFILE_TABLE, build_tag_profiles(sources.scores, sources.tags), keep_schema=True)
-    warehouse.overwrite(CATALOG_TABLE, build_catalog(sources.movies, sources.links))
-    warehouse.overwrite(PAGE_TABLE, sources.pages)
+    """Make bronze tables of the catalog, tag profiles and pages, and merge them into the film table."""
+    warehouse, data = warehouse or Warehouse.fresh(spark), Dataset(spark, data_dir)
+    store_bronze_tables(warehouse, data.catalog_sources())
+    warehouse.attach(PAGE_TABLE, data.path("title_pages"))
     return merge_tables(warehouse)
 
 

@@ -118,8 +118,8 @@ def overwrite_table_strict(spark: SparkSession, data_dir: str, warehouse: Wareho
 def table_scan(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, view: str = "matinee.title_pages"
 ) -> DataFrame:
-    """Store the pages, publish them in Spark's catalog and read them from there by name."""
+    """Publish the pages in Spark's catalog and read them from there by name."""
     warehouse = warehouse or Warehouse.fresh(spark)
-    warehouse.overwrite(pages.PAGE_TABLE, Dataset(spark, data_dir).read("title_pages"))
+    warehouse.attach(pages.PAGE_TABLE, Dataset(spark, data_dir).path("title_pages"))
     warehouse.publish(pages.PAGE_TABLE, view)
     return spark.read.table(view)

@@ -39,6 +39,7 @@ class Manifest:
     version: int = 0
     schema: dict[str, Any] = field(default_factory=dict)
     writes: list[str] = field(default_factory=list)
+    attached: str | None = None
     partition_by: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     batch: int = 0
@@ -73,6 +74,8 @@ class Warehouse:
         if not manifest.version:
             raise UnknownTableError(f"{self.root} holds no table {name}")
         schema = StructType.fromJson(manifest.schema)
+        if manifest.attached:
+            return self.spark.read.schema(schema).parquet(manifest.attached)
         columns = schema.fieldNames()
         reader = self.spark.read.schema(schema.add(WRITE_COLUMN, "string")).option("basePath", self.folder(name))
         rows = reader.parquet(*(self._write_folder(name, write) for write in manifest.writes))
@@ -80,6 +83,11 @@ class Warehouse:
             rows = _without_superseded(rows, manifest)
         return rows.select(*columns)
 
+    def attach(self, name: str, path: str) -> None:
+        """Make existing Parquet files a table without copying them. Later writes leave those files alone."""
+        schema = self.spark.read.parquet(path).schema.jsonValue()
+        self._record(name, Manifest(self.manifest(name).version + 1, schema, attached=SharedPath(self.spark, path).uri))
+
     def overwrite(
         self,
         name: str,
@@ -108,16 +116,17 @@ class Warehouse:
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small writes as one folder."""
         current = self.manifest(name)
-        self._commit(name, self.read(name, current.version), replace(current, writes=[]))
+        self._commit(name, self.read(name, current.version), replace(current, writes=[], attached=None))
 
     def publish(self, name: str, view: str | None = None) -> None:
         """Show the newest version in Spark's catalog, for `spark.read.table` and SQL."""
-        if len(self.manifest(name).writes) != 1:
+        if len(self.manifest(name).writes) > 1:
             self.compact(name)
-        view = view or name
-        folder = self._write_folder(name, self.manifest(name).writes[0])
+        view, current = view or name, self.manifest(name)
+        folder = current.attached or SharedPath(self.spark, self._write_folder(name, current.writes[0])).uri
         if database := view.rpartition(".")[0]:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.folder(database)}'")
+            location = SharedPath(self.spark, self.folder(database)).uri
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
 
     def _extend(self, name: str, rows: DataFrame, batch: int | None, **layout: list[str]) -> None:
@@ -125,6 +134,9 @@ class Warehouse:
         if batch is not None and batch <= current.batch:
             return
         _check_schema(name, current, rows)
+        if current.attached:
+            self.compact(name)
+            current = self.manifest(name)
         extended = replace(current, batch=batch or current.batch, **layout)
         if current.version and extended.partition_by != current.partition_by:
             raise SchemaChangeError(f"{name} is laid out by {current.partition_by}")
@@ -137,7 +149,10 @@ class Warehouse:
         arranged = rows.hint("rebalance", *base.partition_by) if base.partition_by else rows
         write_parquet(arranged, self._write_folder(name, write), base.partition_by)
         manifest = replace(base, version=version, schema=rows.schema.jsonValue(), writes=[*base.writes, write])
-        self._manifest_path(name, version).create_text(json.dumps(asdict(manifest)))
+        self._record(name, manifest)
+
+    def _record(self, name: str, manifest: Manifest) -> None:
+        self._manifest_path(name, manifest.version).create_text(json.dumps(asdict(manifest)))
 
     def _manifest_path(self, name: str, version: int | str) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder(name)}/_versions/{version}.json")

@@ -53,9 +53,7 @@ def start_film_table(warehouse: Warehouse, sources: CatalogSources) -> None:
     """
     if warehouse.exists(LIVE_FILM_TABLE):
         return
-    profiles = tags.build_tag_profiles(sources.scores, sources.tags)
-    warehouse.overwrite(tags.PROFILE_TABLE, profiles, keep_schema=True)
-    warehouse.overwrite(films.CATALOG_TABLE, films.build_catalog(sources.movies, sources.links))
+    films.store_bronze_tables(warehouse, sources)
     warehouse.overwrite(LIVE_PAGE_TABLE, pages.initial_pages(sources.pages))
     films.merge_tables(warehouse, page_table=LIVE_PAGE_TABLE, table=LIVE_FILM_TABLE)
 
