@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+from matinee.sources.scratch import materialize
+
+MAX_BROADCAST_ROWS = 500_000
 
 
 def lookup(facts: DataFrame, details: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,9 +38,17 @@ def flag_matches(facts: DataFrame, known: DataFrame, keys: str | Sequence[str],
     return lookup(facts, marks, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
+def having_keys(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows that equal some row of `wanted` in all of its columns. Null equals null.
+
+    If the keys are few they are broadcast, so a small batch picks its rows from a huge table without a shuffle.
+    """
+    keys = broadcast_if_small(wanted.distinct().toDF(*(f"_wanted_{name}" for name in wanted.columns)))
+    same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in wanted.columns]
+    return lambda rows: rows.join(keys, same, "left_semi")
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Compute narrow `rows` now and mark them for broadcast, unless there are more than `max_rows`."""
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -21,7 +21,11 @@ from matinee.sources.files import write_parquet
 from matinee.sources.paths import SharedPath
 from matinee.sources.scratch import new_folder
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 WRITE_COLUMN = "_write"
+# Every upsert adds to the work of reading a table, so it is compacted after this many.
+MAX_UPSERTS = 32
 
 
 class SchemaChangeError(ValueError):
@@ -68,20 +72,21 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self._manifest_path(name, 1).exists()
 
-    def read(self, name: str, version: int | None = None) -> DataFrame:
-        """The rows of a table, by default of its newest version. Later writes do not change the result."""
+    def read(self, name: str, version: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
+        """The rows of a table, by default of its newest version. Later writes do not change the result.
+
+        The filter `only` is applied at the scan, before upserted rows take the place of older ones.
+        """
         manifest = self.manifest(name, version)
         if not manifest.version:
             raise UnknownTableError(f"{self.root} holds no table {name}")
         schema = StructType.fromJson(manifest.schema)
         if manifest.attached:
-            return self.spark.read.schema(schema).parquet(manifest.attached)
-        columns = schema.fieldNames()
-        reader = self.spark.read.schema(schema.add(WRITE_COLUMN, "string")).option("basePath", self.folder(name))
-        rows = reader.parquet(*(self._write_folder(name, write) for write in manifest.writes))
+            return only(self.spark.read.schema(schema).parquet(manifest.attached))
+        rows = only(self._scan(name, schema, manifest.writes))
         if manifest.keys and len(manifest.writes) > 1:
-            rows = _without_superseded(rows, manifest)
-        return rows.select(*columns)
+            rows = _without_superseded(rows, self._scan(name, schema, manifest.writes[1:]), manifest.keys)
+        return rows.select(*schema.fieldNames())
 
     def attach(self, name: str, path: str) -> None:
         """Make existing Parquet files a table without copying them. Later writes leave those files alone."""
@@ -112,6 +117,8 @@ class Warehouse:
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], *, batch: int | None = None) -> None:
         """Let `rows` take the place of all stored rows with the same keys. Only `rows` are written."""
         self._extend(name, rows, batch, keys=list(keys))
+        if len(self.manifest(name).writes) > MAX_UPSERTS:
+            self.compact(name)
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has grown by many small writes as one folder."""
@@ -129,6 +136,11 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
 
+    def _scan(self, name: str, schema: StructType, writes: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType(list(schema)).add(WRITE_COLUMN, "string"))
+        folders = (self._write_folder(name, write) for write in writes)
+        return reader.option("basePath", self.folder(name)).parquet(*folders)
+
     def _extend(self, name: str, rows: DataFrame, batch: int | None, **layout: list[str]) -> None:
         current = self.manifest(name)
         if batch is not None and batch <= current.batch:
@@ -169,12 +181,9 @@ def _check_schema(name: str, current: Manifest, rows: DataFrame) -> None:
         raise SchemaChangeError(f"{name} holds {stored} and cannot take {offered}")
 
 
-def _without_superseded(rows: DataFrame, manifest: Manifest) -> DataFrame:
-    """Drop rows whose key was written again later. The first write, usually the bulk, is not aggregated."""
-    rewritten = (
-        rows.where(F.col(WRITE_COLUMN) > manifest.writes[0])
-        .groupBy(*(F.col(key).alias(f"_new_{key}") for key in manifest.keys))
-        .agg(F.max(WRITE_COLUMN).alias("_last_write"))
-    )
-    same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in manifest.keys]
-    return rows.join(rewritten, [*same_key, F.col(WRITE_COLUMN) < F.col("_last_write")], "left_anti")
+def _without_superseded(rows: DataFrame, upserted: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the rows whose key was written again later."""
+    renamed = (F.col(key).alias(f"_new_{key}") for key in keys)
+    last_writes = upserted.groupBy(*renamed).agg(F.max(WRITE_COLUMN).alias("_last_write"))
+    same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
+    return rows.join(last_writes, [*same_key, F.col(WRITE_COLUMN) < F.col("_last_write")], "left_anti")

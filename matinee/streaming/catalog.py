@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.catalog import array_or_empty, strict_page_id, tags_from_json, tags_to_json
+from matinee.operators.joins import having_keys
 from matinee.plans.catalog import films, pages, tags
 from matinee.sources.dataset import CatalogSources
 from matinee.sources.files import stream_csv, stream_parquet
-from matinee.sources.schemas import PAGE_COLUMNS
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming.batches import Batch, apply_stream
@@ -33,7 +33,8 @@ def update_tag_profiles(
     def merge(batch: Batch) -> None:
         touched = tags.gather_tags(tags.relevant_tags(batch.rows, tag_names, threshold))
         if warehouse.exists(table):
-            stored = warehouse.read(table).select(F.col("movie_id").alias("stored_id"), "genome_tags")
+            scored = having_keys(tags.named_score_columns(batch.rows).select("movie_id"))
+            stored = warehouse.read(table, only=scored).select(F.col("movie_id").alias("stored_id"), "genome_tags")
             both = F.sort_array(F.concat("tags", array_or_empty(tags_from_json("genome_tags"))))
             same_film = F.col("movie_id").eqNullSafe(F.col("stored_id"))
             touched = touched.join(stored, same_film, "left").withColumn("tags", both)
@@ -59,25 +60,29 @@ def start_film_table(warehouse: Warehouse, sources: CatalogSources) -> None:
 
 
 def update_film_table(warehouse: Warehouse, inbox: str) -> DataFrame:
-    """Apply the feed lines that have arrived in `inbox`, and return the film table.
-
-    Only the films whose page number belongs to a replaced or a new page are merged and written again.
-    """
+    """Apply the feed lines that have arrived in `inbox`, and return the film table."""
 
     def merge(batch: Batch) -> None:
-        stored = warehouse.read(LIVE_PAGE_TABLE)
-        changes = materialize(pages.page_changes(stored, pages.accepted_crawls(batch.rows)))
-        replaced, kept = (stored.join(changes, "page_id", how) for how in ("left_semi", "left_anti"))
-        number = strict_page_id("url").alias("imdb_id")
-        touched = materialize(replaced.unionByName(changes).select(number).distinct())
-        current = kept.unionByName(changes).select(*PAGE_COLUMNS, number).join(touched, "imdb_id", "left_semi")
-        catalog = warehouse.read(films.CATALOG_TABLE).join(touched, "imdb_id", "left_semi")
-        merged = films.merge_films(catalog, current, warehouse.read(tags.PROFILE_TABLE))
-
+        changes = materialize(pages.page_changes(warehouse, pages.accepted_crawls(batch.rows), LIVE_PAGE_TABLE))
         warehouse.append(LIVE_FEED_QUARANTINE, pages.rejected_lines(batch.rows), batch=batch.number)
-        warehouse.upsert(LIVE_FILM_TABLE, merged, ["imdb_id"], batch=batch.number)
+        warehouse.upsert(LIVE_FILM_TABLE, _changed_films(warehouse, changes), ["imdb_id"], batch=batch.number)
         warehouse.upsert(LIVE_PAGE_TABLE, changes, ["page_id"], batch=batch.number)
 
     feed = stream_parquet(warehouse.spark, inbox, "page_feed")
     apply_stream(pages.parse_feed(feed), warehouse, LIVE_PAGE_TABLE, merge)
     return warehouse.read(LIVE_FILM_TABLE)
+
+
+def _changed_films(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """The new rows of the films whose `imdb_id` is that of a changed page, before or after its change."""
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("imdb_id", strict_page_id("url"))
+
+    replaced = warehouse.read(LIVE_PAGE_TABLE, only=having_keys(changes.select("page_id")))
+    touched = having_keys(numbered(replaced.unionByName(changes)).select("imdb_id").dropna())
+    stored = warehouse.read(LIVE_PAGE_TABLE, only=lambda rows: touched(numbered(rows)))
+    current = stored.join(changes, "page_id", "left_anti").unionByName(changes)
+    catalog = warehouse.read(films.CATALOG_TABLE, only=touched)
+    profiles = warehouse.read(tags.PROFILE_TABLE, only=having_keys(catalog.select("movie_id")))
+    return films.merge_films(catalog, current, profiles)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.functions.times import as_interval, epoch_millis
+from matinee.operators.joins import having_keys
 from matinee.plans.monitoring.health import is_http_error
 from matinee.plans.monitoring.log import unpack_exchanges
 from matinee.plans.monitoring.outcomes import place_in_context
@@ -73,7 +74,7 @@ def update_traffic(warehouse: Warehouse, inbox: str, table: str = TRAFFIC_TABLE)
     def merge(batch: Batch) -> None:
         figures = _count_by_hour(batch.first_arrivals("request_id", "request_ts"))
         if warehouse.exists(table):
-            stored = warehouse.read(table).join(_count_by_hour(batch.rows), keys, "left_semi")
+            stored = warehouse.read(table, only=having_keys(_count_by_hour(batch.rows).select(*keys)))
             figures = figures.unionByName(stored).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
         warehouse.upsert(table, figures, keys, batch=batch.number)
 

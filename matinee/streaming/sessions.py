@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from matinee.operators.joins import having_keys
 from matinee.operators.timelines import event_spans, merge_spans
 from matinee.sources.files import stream_parquet
 from matinee.sources.warehouse import Warehouse
@@ -27,8 +28,7 @@ def update_sessions(
     def merge(batch: Batch) -> None:
         spans = event_spans(batch.first_arrivals("query_id", "asked_at"), "user_id", "asked_at", "query_id", gap)
         if warehouse.exists(table):
-            users = batch.rows.select("user_id").distinct()
-            spans = spans.unionByName(warehouse.read(table).join(users, "user_id", "left_semi"))
+            spans = spans.unionByName(warehouse.read(table, only=having_keys(batch.rows.select("user_id"))))
         warehouse.upsert(table, merge_spans(spans, "user_id", gap), ["user_id"], batch=batch.number)
 
     arriving = stream_parquet(warehouse.spark, inbox, "questions").select("query_id", "user_id", "asked_at")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.components import connected_components
 from matinee.operators.fuzzy import join_within_one_edit
-from matinee.operators.joins import broadcast_if_small, flag_matches, lookup
+from matinee.operators.joins import broadcast_if_small, flag_matches, having_keys, lookup
 from matinee.operators.kmeans import assign_cells, refine_centres, seed_centres
 from matinee.operators.ranking import top_k, with_position
 from matinee.operators.timelines import event_spans, merge_spans, with_total_before
@@ -65,6 +65,14 @@ def test_only_counted_small_tables_are_broadcast(spark, configure):
     assert bag(small) == bag(large)
 
 
+def test_few_keys_are_picked_without_a_shuffle(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(100).select(F.nullif("id", F.lit(0)).alias("key"))
+    picked = rows.transform(having_keys(spark.createDataFrame([(7,), (7,), (None,)], "key bigint")))
+    assert bag(picked) == bag([(7,), (None,)])
+    assert "hashpartitioning" not in executed_plan(picked)
+
+
 def test_totals_count_only_strictly_earlier_changes(spark):
     draw = random.Random(1)
     changes = [(draw.choice("aab"), at(draw.randrange(0, 300, 10)), draw.choice([1, -1])) for _ in range(200)]
