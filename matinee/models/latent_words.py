@@ -19,6 +19,8 @@ from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
 MAX_VOCABULARY = 16_384
+# Each of these tasks proposes a whole vocabulary, and one task picks from their proposals.
+VOCABULARY_TASKS = 8
 DIMENSION = 64
 PASSES = 3
 
@@ -49,7 +51,8 @@ class LatentWordEmbedder:
         multiply it by their share of the corpus, and only the summed result is collected.
         """
         n_texts = counts.select(key).distinct().count()
-        commonest = counts.groupBy("term").count().orderBy(F.desc("count"), "term").limit(MAX_VOCABULARY)
+        usage = counts.groupBy("term").count().repartition(VOCABULARY_TASKS)
+        commonest = usage.orderBy(F.desc("count"), "term").limit(MAX_VOCABULARY)
         vocabulary = commonest.select("term", F.log1p(n_texts / F.col("count")).alias("rarity")).toArrow()
         vocabulary = vocabulary.append_column("slot", pa.array(np.arange(vocabulary.num_rows)))
         bags = materialize(_bags(counts, key, vocabulary))

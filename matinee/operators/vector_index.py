@@ -37,6 +37,8 @@ BLOCK_VALUES = 1 << 23
 LANE_VALUES = 1 << 21
 MAX_UNCLUSTERED_ROWS = 32_768
 MIN_TUNING_HITS = 100
+# Searching one block exactly takes less time than tuning, up to this many queries times items.
+MAX_UNTUNED_PAIRS = 1 << 32
 ANY_COSINE = -2.0
 EXACT = 1.0
 
@@ -161,7 +163,8 @@ class VectorIndex:
         if self.is_small or recall >= 1:
             return EXACT
         n_queries = queries.count()
-        if n_queries * k < MIN_TUNING_HITS:
+        cheap = self.cells.total_blocks == 1 and n_queries * int(self.cells.size.sum()) <= MAX_UNTUNED_PAIRS
+        if cheap or n_queries * k < MIN_TUNING_HITS:
             return EXACT
         sample = materialize(draw_sample(queries, "query_id", n_queries, TUNING_QUERIES))
         truth = self.probe(sample, k, cap=cap)

@@ -10,8 +10,12 @@ from matinee.sources.schemas import PAGE_COLUMNS, SCHEMAS
 
 # A quote inside a quoted cell is doubled (RFC 4180), and every file's header must match the first one's.
 CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
-# A row group is read by one task, so modest ones let the next step use more cores.
-WRITTEN_ROW_GROUP_BYTES = 32 << 20
+PARQUET_OPTIONS = {
+    # A row group is read by one task, so modest ones let the next step use more cores.
+    "parquet.block.size": 32 << 20,
+    # A dictionary of floats takes minutes to fill as it nears the default size, so give up on one sooner.
+    "parquet.dictionary.page.size": 256 << 10,
+}
 
 
 class MissingColumnsError(ValueError):
@@ -43,13 +47,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write `rows` to a new folder.
-
-    Tables with vectors are written without dictionaries, which Parquet is very slow to build for floats.
-    """
-    has_vectors = "array<float>" in rows.schema.simpleString()
-    options = {"parquet.enable.dictionary": not has_vectors, "parquet.block.size": WRITTEN_ROW_GROUP_BYTES}
-    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
+    """Add `rows` to a folder as Parquet files."""
+    rows.write.mode("append").options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(folder)
 
 
 def read_pages(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:

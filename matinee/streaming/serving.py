@@ -16,7 +16,7 @@ from matinee.plans.monitoring.outcomes import place_in_context
 from matinee.session import stateful_session
 from matinee.sources.files import stream_parquet
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming.batches import Batch, append_stream, apply_stream
+from matinee.streaming.batches import Batch, append_stream, apply_stream, thin_copies
 
 UNPACKED_TABLE = "silver.unpacked_exchanges"
 TRAFFIC_TABLE = "gold.hourly_traffic"
@@ -38,6 +38,7 @@ class Memory:
 
     def once_each(self, stream: DataFrame, key: str, moment: str) -> DataFrame:
         """The first row with each `key`. With a `max_delay` it gains the watermarked column `<moment>_utc`."""
+        stream = thin_copies(stream, key)
         if not self.max_delay:
             return stream.dropDuplicates([key])
         instant = f"{moment}_utc"

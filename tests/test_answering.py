@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from matinee.functions.payloads import BLANK_QUESTION_REPLY
@@ -33,6 +34,14 @@ def test_a_failing_prompt_costs_only_its_own_row(spark):
     assert replies == {number: (str(100 // (number - 40)), False) for number in set(range(100)) - {7, 13, 14, 40}}
 
 
+def test_the_number_of_callers_can_be_bounded(spark):
+    def name_task(prompts):
+        return [str(TaskContext.get().partitionId())] * len(prompts)
+
+    replies = ask_model(spark.range(100, numPartitions=8), F.col("id").cast("string"), name_task, n_callers=2)
+    assert {row.reply for row in replies.collect()} == {"0", "1"}
+
+
 def test_every_question_gets_one_answer(data, sql):
     answers = answer_questions(data.spark, data.folder)
     assert_same_rows(answers.drop("answer"), sql, "FROM ${retrieved_films}")

@@ -11,12 +11,14 @@ from pathlib import Path
 import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from matinee.plans.answering.assistant import Assistant
 from matinee.plans.retrieval.documents import film_documents
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming import answers, catalog, serving, sessions
+from matinee.streaming.batches import thin_copies
 from tests.support import assert_same_rows, at, bag, fetch, open_duckdb, table_of
 
 
@@ -42,6 +44,11 @@ def stopping_at(table: str, warehouse: Warehouse) -> Warehouse:
     return Stopping(warehouse.spark, warehouse.root)
 
 
+def test_a_flood_of_copies_is_thinned_where_it_is_read(spark):
+    rows = spark.range(9_000, numPartitions=3).select(F.least("id", F.lit(2)).alias("key"))
+    assert bag(thin_copies(rows, "key")) == bag([(0,), (1,), (2,), (2,), (2,)])
+
+
 def test_answer_log(data, sql, warehouse, tmp_path):
     index = Assistant().index(data.read("movie_vectors"))
     documents = materialize(film_documents(data.catalog_sources()))
