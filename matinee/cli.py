@@ -163,6 +163,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show the first rows of its result."""
     args = build_parser().parse_args(argv)
     try:
         rows = args.action(args)

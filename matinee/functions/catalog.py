@@ -51,6 +51,7 @@ def url_segment(url: ColumnOrName) -> Column:
 
 
 def strip_id_prefix(segment: ColumnOrName) -> Column:
+    """Remove every leading `t`, however many there are."""
     return F.regexp_replace(segment, "^t+", "")
 
 

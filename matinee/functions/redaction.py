@@ -31,6 +31,7 @@ def remove_leaks(answer: ColumnOrName) -> Column:
 
 
 def count_leaks(answer: ColumnOrName) -> Column:
+    """How many lines `remove_leaks` replaces."""
     return F.regexp_count(answer, F.lit(LEAKING_LINE))
 
 

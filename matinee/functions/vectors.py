@@ -24,6 +24,7 @@ def is_usable(vector: ColumnOrName, dimension: int = SERVICE_DIMENSION) -> Colum
 
 
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
+    """The dot product in double precision."""
     products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 

@@ -77,6 +77,7 @@ def rows_per_step(n_centres: int) -> int:
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre and its squared distance to it."""
     half_norms = np.square(centres).sum(axis=1) / 2
     cells = np.empty(len(points), dtype=np.int32)
     step = rows_per_step(len(centres))

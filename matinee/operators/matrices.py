@@ -14,6 +14,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as lists."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(matrix.ravel()))
 

@@ -54,6 +54,7 @@ def grade_answers(
 
 
 def compare_versions(grades: DataFrame) -> DataFrame:
+    """Per model version, how many answers could be graded and their mean grades."""
     return grades.groupBy("model_name", "model_version").agg(
         F.count("*").alias("n_answers"),
         F.count_if("graded").alias("n_graded"),

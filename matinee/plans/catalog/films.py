@@ -63,6 +63,7 @@ def attach_links(movies: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def build_catalog(movies: DataFrame, links: DataFrame) -> DataFrame:
+    """Films with their page number `imdb_id` and their genres as a list."""
     linked = attach_links(movies, links)
     return linked.select("movie_id", "title", split_genres("genres").alias("ml20_genres"), "imdb_id")
 
@@ -88,6 +89,7 @@ def attach_pages(catalog: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def attach_profiles(catalog: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add `genome_tags`, which is null for a film without a relevant tag."""
     return lookup(catalog, profiles, "movie_id", "left")
 
 

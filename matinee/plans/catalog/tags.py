@@ -77,6 +77,7 @@ def tag_weights(scores: DataFrame, tags: DataFrame, threshold: float = RELEVANCE
 
 
 def count_tags(pairs: DataFrame) -> DataFrame:
+    """Count each film's relevant tags, repeats included."""
     return pairs.groupBy("movie_id").agg(F.count("*").alias("n_tags"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot
-from matinee.operators.joins import lookup
+from matinee.operators.joins import broadcast_if_small
 from matinee.operators.vector_index import VectorIndex
 from matinee.plans.monitoring.outcomes import standing_votes
 from matinee.sources.dataset import Dataset
@@ -25,6 +25,7 @@ MAX_BLOCKS = 1_000
 
 
 def cast_before(moment: str) -> Column:
+    """Whether a vote was cast before a date or time, given as text."""
     return F.col("voted_at") < F.lit(moment).cast("timestamp_ntz")
 
 
@@ -91,9 +92,11 @@ def feedback_recommender(
 
 
 def _with_row(votes: DataFrame, key: str, other: str, max_votes: int) -> DataFrame:
+    """Add `<key>_row`, the row of the vote matrix. The few keys with over `max_votes` votes get several."""
     pieces = votes.groupBy(key).agg(F.ceil(F.count("*") / max_votes).alias("pieces")).where(F.col("pieces") > 1)
     piece = F.pmod(F.xxhash64(other), F.coalesce("pieces", F.lit(1)))
-    return lookup(votes, pieces, key, "left").withColumn(f"{key}_row", F.hash(key, piece)).drop("pieces")
+    counted = votes.join(broadcast_if_small(pieces), key, "left")
+    return counted.withColumn(f"{key}_row", F.hash(key, piece)).drop("pieces")
 
 
 def _mean_factors(cells: DataFrame, key: str, rows: DataFrame) -> DataFrame:

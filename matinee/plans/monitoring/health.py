@@ -16,6 +16,7 @@ USER_SKETCH_BITS = 14
 
 
 def is_http_error() -> Column:
+    """Whether the status code is missing or other than 200."""
     return ~F.col("status_code").eqNullSafe(200)
 
 

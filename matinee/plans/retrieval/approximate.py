@@ -33,6 +33,7 @@ NEIGHBOUR_TABLE = "gold.movie_neighbours"
 
 
 def build_search_index(vectors: DataFrame, max_k: int = POOL_SIZE) -> VectorIndex:
+    """Cluster the film vectors into an index that can be searched at any effort."""
     return VectorIndex.build(as_items(vectors), SERVICE_DIMENSION, max_k, always_cluster=True)
 
 

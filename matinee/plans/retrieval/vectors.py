@@ -38,6 +38,7 @@ def as_queries(questions: DataFrame, dimension: int = SERVICE_DIMENSION) -> Data
 
 
 def as_film_hits(hits: DataFrame) -> DataFrame:
+    """Search results as `query_id`, `rank`, `movie_id` and `score`."""
     return hits.select("query_id", "rank", F.col("item_id").alias("movie_id"), "score")
 
 

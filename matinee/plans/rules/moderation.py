@@ -15,6 +15,7 @@ MASKED_LOG_TABLE = "gold.masked_exchanges"
 
 
 def redact_leaks(answers: DataFrame) -> DataFrame:
+    """Each answer without its leaking lines, and how many there were."""
     return answers.select("request_id", count_leaks("answer").alias("n_leaks"), remove_leaks("answer").alias("answer"))
 
 
@@ -26,6 +27,7 @@ def with_blocked_count(answers: DataFrame, lexicon: DataFrame, key: str = "reque
 
 
 def withhold_unsafe(answers: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each answer with its number of blocked words. One such word withholds the whole answer."""
     clean = F.col("n_blocked") == 0
     return with_blocked_count(answers, lexicon).select(
         "request_id",

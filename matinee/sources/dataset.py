@@ -26,6 +26,8 @@ class CatalogSources:
 
 @dataclass(frozen=True)
 class Dataset:
+    """Reads the source tables of one folder against their declared schemas."""
+
     spark: SparkSession
     folder: str
 

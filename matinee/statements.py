@@ -12,8 +12,10 @@ FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
 def expand(sql: str) -> str:
+    """Put each named statement in the place of its `${name}`."""
     return re.sub(r"\$\{(\w+)\}", lambda match: f"(\n{statement(match[1])})", sql)
 
 
 def statement(name: str) -> str:
+    """The complete SQL of the statement in `<name>.sql`."""
     return expand(FILES[name].read_text(encoding="utf-8"))
