@@ -3,65 +3,67 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.joins import lookup
 from matinee.sources.scratch import materialize
 
-MAX_EDGES_PER_TASK = 200_000
 
-
-def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the edges (`a`, `b`) a `component`: one node that stands for all it is linked to.
 
-    Each step merges every node into the neighbour with the lowest hash, which shrinks the graph by a
-    constant factor however long its chains are. A step is made of aggregations and joins, so a hub never
-    gathers its neighbours. One task finishes once the remaining edges are counted to fit.
+    Each step merges every node into the node with the lowest hash that some batch of edges connects it to,
+    which shrinks the graph by a constant factor however long its chains are. Steps repeat until no edge is
+    left. They are made of aggregations and joins that Spark can split, so a hub never gathers its neighbours.
+    Loops and edges with a null end are ignored.
     """
-    merges = []
-    for step in count():
-        edges = materialize(_simple(edges))
-        if edges.count() <= max_edges_per_task:
-            break
-        merges.append(materialize(_choose_leaders(edges, step)))
-        edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1])
-    schema = edges.toDF("node", "component").schema
-    labels = edges.coalesce(1).mapInPandas(_label_remainder, schema)
+    merges: list[DataFrame] = []
+    edges = materialize(_simple(edges))
+    while not edges.isEmpty():
+        merge = materialize(_choose_leaders(edges, step=len(merges)))
+        edges = materialize(_simple(_relabel(_relabel(edges, "a", merge), "b", merge)))
+        merges.append(merge)
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         labels = _relabel(merge, "component", labels)
     return labels
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Add the edges (`a`, `b`) to a forest within a task. `root` holds the lowest position in each one's tree."""
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root[:] = root[root]
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    draws = [F.struct(F.xxhash64(F.lit(step), end).alias("draw"), F.col(end).alias("leader")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("component"))
+    drawn = edges.select("a", "b", *(F.xxhash64(F.lit(step), end).alias(f"{end}_draw") for end in "ab"))
+    offers = drawn.mapInArrow(_offer_leaders, drawn.drop("b_draw").toDF("node", "leader", "draw").schema)
+    return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("component"))
+
+
+def _offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        codes, draws = ends.indices.to_numpy(), np.empty(len(ends.dictionary), np.int64)
+        draws[codes] = np.concatenate([batch["a_draw"], batch["b_draw"]])
+        order = np.argsort(draws)
+        nodes, root = ends.dictionary.take(order), np.arange(len(order))
+        unite(root, *np.argsort(order)[codes].reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "leader": nodes.take(root), "draw": draws[order][root]})
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     joined = lookup(rows, labels.toDF(column, "_label"), column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
-
-
-def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if not frames:
-        return
-    codes, nodes = pd.factorize(pd.concat(frames).to_numpy().ravel())
-    a, b = codes[0::2], codes[1::2]
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.catalog import bare_number, loose_page_id, strict_page_id
 from matinee.functions.text import first_year, title_key, title_year
-from matinee.operators.components import MAX_EDGES_PER_TASK, connected_components
+from matinee.operators.components import connected_components
 from matinee.operators.fuzzy import join_within_one_edit
 from matinee.operators.joins import flag_matches, lookup
 from matinee.sources.dataset import Dataset
@@ -76,7 +76,7 @@ def match_titles(movies: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def group_identities(links: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def group_identities(links: DataFrame) -> DataFrame:
     """Per film, the smallest id and the size of the group that it is tied to through shared outside ids."""
     listed = links.withColumnRenamed("movieid", "movie_id").where(F.isnotnull("movie_id"))
     claims = listed.select("movie_id", F.posexplode(F.array("imdbid", "tmdbid")).alias("site", "outside_id"))
@@ -84,7 +84,7 @@ def group_identities(links: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_T
     # Tying each film to the first film of its outside id connects the same films as all pairs would.
     firsts = claims.groupBy("site", "outside_id").agg(F.min("movie_id").alias("first"), F.count("*").alias("n"))
     edges = lookup(claims, firsts.where(F.col("n") > 1), ["site", "outside_id"]).select("movie_id", "first")
-    components = connected_components(edges.toDF("a", "b"), max_edges_per_task).withColumnRenamed("node", "movie_id")
+    components = connected_components(edges.toDF("a", "b")).withColumnRenamed("node", "movie_id")
     components = materialize(components)
     groups = components.groupBy("component").agg(F.min("movie_id").alias("group_id"), F.count("*").alias("group_size"))
     return (

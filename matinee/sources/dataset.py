@@ -13,6 +13,17 @@ ROW_GROUP_BYTES = 128 << 20
 SINGLE_TASK_BYTES = 1 << 20
 
 
+def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows read from `path` if it has too few Parquet row groups to keep the cores busy.
+
+    A large table is never shuffled for this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_files, n_bytes = SharedPath(rows.sparkSession, path).size()
+    few_groups = n_files < cores and SINGLE_TASK_BYTES < n_bytes < cores * ROW_GROUP_BYTES
+    return rows.repartition(cores) if few_groups else rows
+
+
 @dataclass(frozen=True)
 class CatalogSources:
     """The five raw tables that the film catalog is built from."""
@@ -35,18 +46,9 @@ class Dataset:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
-        """A table as delivered.
-
-        Ask for `spread` ahead of costly work on each row. A Parquet row group is read by one task, so a
-        table of few row groups is then dealt out over the cores. A large table is never shuffled for this.
-        """
+        """A table as delivered. Ask for `spread` ahead of costly work on each row."""
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        if spread:
-            cores = self.spark.sparkContext.defaultParallelism
-            n_files, n_bytes = SharedPath(self.spark, self.path(name)).size()
-            if n_files < cores and SINGLE_TASK_BYTES < n_bytes < cores * ROW_GROUP_BYTES:
-                return rows.repartition(cores)
-        return rows
+        return spread_over_cores(rows, self.path(name)) if spread else rows
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A table that a job can do without."""

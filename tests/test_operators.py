@@ -113,13 +113,14 @@ def test_one_edit_join_equals_brute_force(spark):
     )
 
 
-@pytest.mark.parametrize("max_edges_per_task", [20, 10_000])
-def test_components_follow_long_chains_and_hubs(spark, max_edges_per_task):
+@pytest.mark.parametrize("edges_per_batch", [1, 10_000])
+def test_components_follow_long_chains_and_hubs(spark, configure, edges_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)})
     chain = [f"chain{number}" for number in random.Random(2).sample(range(200), 200)]
     edges = [
         *zip(chain, chain[1:]), *(("hub", f"hub{number}") for number in range(100)), ("x", "y"), ("y", "x"), ("x", "x")
     ]
-    labels = connected_components(spark.createDataFrame(edges, "a string, b string"), max_edges_per_task)
+    labels = connected_components(spark.createDataFrame(edges, "a string, b string"))
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
     assert bag(groups) == bag([(sorted(chain),), (sorted(["hub", *(f"hub{n}" for n in range(100))]),), (["x", "y"],)])
 
