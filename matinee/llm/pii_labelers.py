@@ -30,9 +30,10 @@ GIVEN_NAMES = (
 # Words that make a capitalised phrase the name of a place, body or work, and mailboxes that belong to nobody.
 IMPERSONAL_WORDS = "Airport|Avenue|Bank|College|Company|Foundation|Hospital|Inc|License|Ltd|Museum|Street|University"
 ROLE_MAILBOXES = "admin|contact|info|no-?reply|sales|support|webmaster"
-# Words that stand before a name, and words that introduce a number which is not personal.
+# Words that stand before a name, that introduce a number which is not personal, and that may follow any cue.
 TITLES = "Dear|Dr|Frau|Hello|Herr|Hi|Madame|Miss|Monsieur|Mr|Mrs|Ms|Mx|Prof|Señor|Señora"
 COUNTER_CUES = "build|checksum|commit|ean|hash|invoice|isbn|md5|order|release|serial|sha-?[0-9]*|sku|tracking|version"
+LINKING_WORDS = "address|at|id|is|me|no|number|on|to|us"
 
 # By kind: words that announce it, its usual layout, and the gazetteer entries for and against it.
 CUES = {
@@ -107,6 +108,8 @@ FINDERS = {
         Finder("card", "[0-9](?:[ -]?[0-9])++", 13, _is_card_number),
         Finder("phone", r"\+[0-9][ ().0-9-]+[0-9]", 8, _is_phone_number),
         Finder("phone", r"(?<![0-9][ .-]?)(?:\([0-9]{2,4}\) ?|0?[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![ .-]?[0-9])"),
+        Finder("phone", r"\+[0-9]{1,3} \([0-9]{2,4}\) [0-9]{3,4}-[0-9]{4}(?= [0-9])"),
+        Finder("card", "(?<![0-9])[0-9]{15,16}(?![0-9])"),
         Finder("ssn", "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
         Finder("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),
     ],
@@ -186,12 +189,15 @@ def _weak_votes(match: Column) -> list[Column]:
     def vote(favour: Column, against: Column) -> Column:
         return F.when(against, -1).when(favour, 1).otherwise(0)
 
-    announced = {name: rf"(?i)\b({cues})(\W+(address|at|is|me|no|number|on|to|us))*\W+\z" for name, cues in CUES.items()}
+    def ending_in(cues: str) -> str:
+        return rf"(?i)\b({cues})(\W+({LINKING_WORDS}))*\W+\z"
+
+    announced = {name: ending_in(cues) for name, cues in CUES.items()}
     glued = before.rlike(r"([\p{L}0-9_]|[0-9][.,])\z") | match["after"].rlike(r"^([\p{L}0-9_]|[.,][0-9])")
     return [
-        with_value(matches(value, LAYOUTS), lambda usual: vote(usual, ~usual)),
+        with_value(matches(value, LAYOUTS), lambda usual: vote(usual, ~usual | (usual & glued))),
         vote(matches(value, LISTED), matches(value, UNLISTED)),
-        vote(matches(before, announced), before.rlike(rf"(?i)\b({COUNTER_CUES})(\W+(id|is|no|number))*\W+\z")),
+        vote(matches(before, announced), before.rlike(ending_in(COUNTER_CUES))),
         vote(F.lit(False), glued),
     ]
 
