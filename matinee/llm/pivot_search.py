@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.functions import with_value
 from matinee.llm.vectors import inner_products, is_finite, one_per_id, padded
 from matinee.operators.blocks import search_blocks
 from matinee.operators.kmeans import nearest_centre, rows_per_step
@@ -37,20 +36,13 @@ QUERIES_PER_LANE = 2048
 # Distances are widened by this share of the lengths involved, far more than rounding can have taken from them.
 SLACK = 1e-5
 ROUTES = "query_id bigint, vector array<bigint>, floor bigint, pivot bigint, distance double, low double, high double"
-NO_FLOOR = np.iinfo(np.int64).min + 1
+MAX_SCORE = 2**63 - 1
+NO_FLOOR = -MAX_SCORE
 
 
 def quantise(vector: Column, scale: int = 1024) -> Column:
-    """Each component x as floor(scale * x).
-
-    Null if the vector is null, has a null or non-finite component, or is so long that scores could overflow 64 bits.
-    """
-
-    def to_integers(scaled: Column) -> Column:
-        square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-        return F.when(is_finite(scaled) & (square < 9e18), F.transform(scaled, lambda x: F.floor(x)))
-
-    return with_value(F.transform(vector, lambda x: x.cast("double") * scale), to_integers)
+    """Each component x as floor(scale * x), within 64 bits. Null if any is null or not finite."""
+    return F.when(is_finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 @dataclass(frozen=True)
@@ -90,7 +82,8 @@ class PivotIndex:
         """Each query's `k` highest inner products, or all if there are fewer: `query_id`, `rank`, `id`, `score`.
 
         Ties go to the smaller id, and with `skip_own` a query never finds its own id. Queries are cleaned like
-        indexed rows, other columns are ignored, and an empty side gives an empty result.
+        indexed rows, other columns are ignored, and an empty side gives an empty result. A score beyond the range
+        of 64 bits counts as the end of that range.
 
         A query first searches the ring that it lies in, which gives it a floor under its k-th score. It then goes
         to the rings within reach of that floor. A ring that draws many queries is copied to several tasks.
@@ -187,7 +180,8 @@ def _reachable_pivots(distances: np.ndarray, reach: np.ndarray, radii: np.ndarra
 def _reach(squares: np.ndarray, longest: np.ndarray, floors: np.ndarray, distances: np.ndarray) -> np.ndarray:
     """How far from a query a vector of squared length up to `longest` can be and still score `floors`."""
     lengths = squares + longest
-    return np.sqrt((lengths - 2.0 * floors).clip(0)) + SLACK * (np.sqrt(lengths) + distances)
+    reach = np.sqrt((lengths - 2.0 * floors).clip(0)) + SLACK * (np.sqrt(lengths) + distances)
+    return np.where(floors > NO_FLOOR, reach, np.inf)
 
 
 def _search_ring(k: int, skip_own: bool, routes: pa.Table, ring: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -201,7 +195,8 @@ def _search_ring(k: int, skip_own: bool, routes: pa.Table, ring: pa.Table) -> tu
     query_ids, distances = routes["query_id"].to_numpy(), routes["distance"].to_numpy()
     squares = np.square(padded(routes["vector"])).sum(axis=1)
     # Doubles multiply far faster than integers, and are exact while no partial sum reaches 2^53.
-    exact = np.float64 if squares.max() * longest < 2.0**104 else np.int64
+    largest_sum = math.sqrt(squares.max() * longest)
+    exact = np.float64 if largest_sum < 2**52 else np.int64 if largest_sum < 2**62 else object
     queries, items = padded(routes["vector"], exact), padded(ring["vector"], exact)
 
     annuli = np.array_split(np.arange(len(ids)), min(ANNULI_PER_RING, len(ids)))
@@ -214,7 +209,7 @@ def _search_ring(k: int, skip_own: bool, routes: pa.Table, ring: pa.Table) -> tu
         for number in np.unique(next_annulus[going]):
             asking = np.flatnonzero(going & (next_annulus == number))
             members = annuli[number][np.argsort(ids[annuli[number]])]
-            scores = inner_products(queries[asking], items[members]).astype(np.int64)
+            scores = inner_products(queries[asking], items[members]).clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
             if skip_own:
                 scores[query_ids[asking, None] == ids[members]] = NO_FLOOR - 1
             best[asking] = np.partition(np.hstack([best[asking], scores]), -k, axis=1)[:, -k:]

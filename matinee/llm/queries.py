@@ -88,8 +88,10 @@ def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.95 or more, its group, and whether it is the one that the group keeps."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95).groups
+    """Each vector's links at a cosine of 0.95 or more, its group, whether it is kept, and the recall of the audits."""
+    result = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+    recall = result.audits.agg(F.try_divide(F.sum("n_found"), F.sum("n_true"))).first()[0]
+    return result.groups.withColumn("audited_recall", F.lit(recall).cast("double"))
 
 
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

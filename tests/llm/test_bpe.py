@@ -88,7 +88,8 @@ def test_odd_long_and_repeated_texts_beside_clashing_columns(spark, vocabulary,
     assert [row.text for row in rows] == texts
     for row in rows:
         ids = expected(row.text or "")
-        assert (row.token_ids, row.n_tokens, row.decoded.decode(), row.encoded) == (ids, len(ids), row.text or "", "clash")
+        assert (row.token_ids, row.n_tokens, row.encoded) == (ids, len(ids), "clash")
+        assert row.decoded.decode() == (row.text or "")
 
 
 def test_ids_that_cannot_be_decoded_give_null(spark, vocabulary):

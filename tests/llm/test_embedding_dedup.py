@@ -64,8 +64,9 @@ def test_odd_vectors_ids_and_clashing_columns(spark, tmp_path):
     unusable = list(enumerate([None, [], [0.0, 0.0], [0.0, 0.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]], 10))
     table = spark.createDataFrame([*chain, *unusable, chain[0], (4, None), (None, turned(1))], EMBEDDINGS)
     with_clashes(table, "id", "node", "vector", "n_links", "kept").write.parquet(f"{tmp_path}/embeddings.parquet")
-    expected = [(3, 3, -1), (2, 4, -1), (-1, 1, -1), (4, 0, 4), (5, 3, -1), (6, 3, -1), *((i, 0, i) for i, _ in unusable)]
-    assert bag(embedding_groups(spark, str(tmp_path))) == bag((*row, row[0] == row[2]) for row in expected)
+    expected = [(3, 3, -1), (2, 4, -1), (-1, 1, -1), (4, 0, 4), (5, 3, -1), (6, 3, -1)]
+    expected += [(i, 0, i) for i, _ in unusable]
+    assert bag(embedding_groups(spark, str(tmp_path))) == bag((*row, row[0] == row[2], 1.0) for row in expected)
 
 
 def test_one_vector_many_times_and_no_vector(spark):

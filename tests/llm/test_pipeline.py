@@ -37,7 +37,8 @@ def test_every_stage_takes_effect(spark):
 
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark):
-    rows = [(None,) * 5, (1, "", "en", "a", 0), (2, prose(100_000, 0), "en", None, None), *[(3, "Hi", None, "a", 2)] * 2]
+    rows = [(None,) * 5, (1, "", "en", "a", 0), (2, prose(100_000, 0), "en", None, None)]
+    rows += [(3, "Hi", None, "a", 2)] * 2
     docs = with_clashes(spark.createDataFrame(rows, DOCUMENTS), "score", "lang_pred", "fingerprint", "copy", "n_tokens")
     results = [stage(spark, docs, "unused") for _, stage in corpus_pipeline.STAGES]
     assert all(result.columns == DOCUMENT_COLUMNS for result in results[:-1])

@@ -23,7 +23,8 @@ def search(rows, queries, k=10, ring_size=16_384):
 def brute_force(vectors, query_ids, k):
     whole = {i: [math.floor(1024 * float(np.float32(x))) for x in vector] for i, vector in vectors.items()}
     for query in query_ids:
-        scores = sorted((-sum(a * b for a, b in zip(whole[query], whole[i])), i) for i in whole if i != query)
+        products = {i: sum(a * b for a, b in zip(whole[query], whole[i])) for i in whole if i != query}
+        scores = sorted((max(min(-product, 2**63 - 1), 1 - 2**63), i) for i, product in products.items())
         yield from ((query, rank, i, -score) for rank, (score, i) in enumerate(scores[:k], 1))
 
 
@@ -56,9 +57,10 @@ def test_bounds_skip_most_rings_of_clustered_vectors(spark, monkeypatch):
     assert sum(visits) / 50 < 0.2
 
 
-def test_odd_vectors_ids_and_clashing_columns(spark):
-    usable = {0: [1.0, 2.0], -5: [0.0, 0.0], 2: [], 3: [-1.0, 0.5, 9.0], 4: [2e6, 0.37], 5: [2e6, -0.11]}
-    unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [3e38, 1.0]]
+@pytest.mark.parametrize("large", [1e6, 1e12])
+def test_odd_vectors_ids_and_clashing_columns(spark, large):
+    usable = {0: [1.0, 2.0], -5: [0.0, 0.0], 2: [], 3: [-1.0, 0.5, 9.0], 4: [large, 0.37], 5: [large, -0.11]}
+    unusable = [None, [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [*usable.items(), *enumerate(unusable, 10), (0, [1.0, 2.0]), (0, [7.0, 7.0]), (0, None), (None, [5.0, 5.0])]
     table = with_clashes(spark.createDataFrame(rows, EMBEDDINGS), "id", "vector", "rank", "score", "pivot")
     assert bag(search(table, table)) == bag(brute_force(usable, usable, 10))

@@ -61,7 +61,7 @@ def test_pairs_split_at_their_first_difference(spark, turns_per_row):
 
 
 def test_nulls_ties_repeats_and_missing_sides(spark):
-    both = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (2, 0, "user", "same"), (None, 0, "x", "x")]
+    both = [(1, None, None, None), (1, 0, "user", "b"), (1, 0, "user", "a"), (2, 0, "user", "same"), (None, 0, "", "")]
     chosen = spark.createDataFrame([*both, *both, (1, 1, "assistant", "good"), (3, 0, "user", "alone")], TURNS)
     rejected = with_clashes(spark.createDataFrame(both, TURNS), "side", "part", "message", "chosen", "prompt")
     assert bag(format_preferences(chosen, rejected).select("conv_id", "status", "prompt", "chosen", "rejected")) == bag(
