@@ -18,7 +18,7 @@ RESPONSE_ERRORS = {
 
 REQUEST = "dataframe_split struct<columns: array<string>, data: array<array<string>>>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-END_MARK = "end of the matinee payload"
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def is_json(text: ColumnOrName) -> Column:
@@ -26,10 +26,11 @@ def is_json(text: ColumnOrName) -> Column:
 
     Spark stops reading after the first value, and keeps the fields it read before an error. So the text is
     read as the first of two list elements: the second is reached only if nothing is missing or left over.
+    That one is the text's own hash, which the text cannot hold.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))
-    elements = F.from_json(wrapped, "array<string>", STRICT_JSON)
-    return F.get(elements, 1).eqNullSafe(END_MARK)
+    mark = F.md5(text)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.get(elements, 1).eqNullSafe(F.coalesce(mark, F.lit("")))
 
 
 def parse_object(text: ColumnOrName, schema: str) -> Column:
@@ -59,10 +60,19 @@ def request_questions(request: ColumnOrName) -> Column:
     return with_value(parse_object(request, REQUEST)["dataframe_split"], query_cells)
 
 
+def response_values(response: ColumnOrName) -> Column:
+    """The predictions of a response in order, with the JSON text of each one that is not a string."""
+    return parse_object(response, "predictions array<string>")["predictions"]
+
+
 def response_answers(response: ColumnOrName) -> Column:
-    """The predictions of a response in order, with null for each one that is not a string."""
-    predictions = parse_object(response, "predictions array<variant>")["predictions"]
-    return F.transform(predictions, lambda item: F.when(F.schema_of_variant(item) == "STRING", item.cast("string")))
+    """The predictions of a response in order, with null for each one that is not a string.
+
+    Read as a string, any other value gives its JSON text. So the list is read again with all strings emptied.
+    """
+    listed = F.from_json(response, "predictions string", STRICT_JSON)["predictions"]
+    shapes = F.from_json(F.regexp_replace(listed, JSON_STRING, '""'), "array<string>", STRICT_JSON)
+    return F.zip_with(response_values(response), shapes, lambda value, shape: F.when(shape == "", value))
 
 
 def decode_response(response: ColumnOrName) -> Column:

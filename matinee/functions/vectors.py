@@ -15,12 +15,13 @@ SERVICE_DIMENSION = 32
 SCORE_DECIMALS = 6
 
 
-def is_usable(vector: ColumnOrName, dimension: int = SERVICE_DIMENSION) -> Column:
-    """Whether a vector has `dimension` finite elements that are not all zero."""
+def is_usable(vector: ColumnOrName, dimension: int = SERVICE_DIMENSION, allow_zero: bool = False) -> Column:
+    """Whether a vector has `dimension` finite elements that are not all zero, unless that is allowed."""
     peak = F.greatest(F.array_max(vector), -F.array_min(vector))
     # `array_contains` is null for an array with a null element, so this rules out both NaN and null.
     all_numbers = ~F.array_contains(vector, F.lit(math.nan).cast("float"))
-    return F.coalesce((F.size(vector) == dimension) & all_numbers & (peak > 0) & (peak < math.inf), F.lit(False))
+    in_range = (peak >= 0 if allow_zero else peak > 0) & (peak < math.inf)
+    return F.coalesce((F.size(vector) == dimension) & all_numbers & in_range, F.lit(False))
 
 
 def dot(left: ColumnOrName, right: ColumnOrName) -> Column:
