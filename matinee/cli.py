@@ -13,19 +13,37 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from matinee.jobs import batch_jobs
+from matinee.operators.vector_index import VectorIndex
 from matinee.plans.answering.assistant import Assistant
+from matinee.plans.catalog.films import FILM_TABLE, movies_info
 from matinee.plans.catalog.refresh import CatalogFiles, CatalogTables, refresh_catalog
 from matinee.plans.catalog.tags import RELEVANCE_THRESHOLD
-from matinee.plans.retrieval.documents import film_documents
-from matinee.plans.retrieval.index import DEFAULT_EMBEDDER, DocumentIndex, EmbedderMismatchError
+from matinee.plans.retrieval.approximate import SEARCH_INDEX, build_search_index
+from matinee.plans.retrieval.documents import fullest_documents
+from matinee.plans.retrieval.index import (
+    DEFAULT_EMBEDDER,
+    DOCUMENT_INDEX,
+    DocumentIndex,
+    EmbedderMismatchError,
+    refresh_index,
+)
+from matinee.plans.retrieval.vectors import as_queries
 from matinee.session import open_session
-from matinee.sources.dataset import Dataset
-from matinee.sources.files import MissingColumnsError
-from matinee.sources.warehouse import SchemaChangeError, Warehouse
+from matinee.sources.dataset import TABLE_SETTING, Dataset
+from matinee.sources.files import MissingColumnsError, UnreadableSourceError
+from matinee.sources.warehouse import ForeignTableError, SchemaChangeError, UnknownTableError, Warehouse
 from matinee.streaming import answers, catalog, serving, sessions
 
 # Errors that point at the input or the options, and need no traceback.
-INPUT_ERRORS = (AnalysisException, MissingColumnsError, SchemaChangeError, EmbedderMismatchError)
+INPUT_ERRORS = (
+    AnalysisException,
+    EmbedderMismatchError,
+    ForeignTableError,
+    MissingColumnsError,
+    SchemaChangeError,
+    UnknownTableError,
+    UnreadableSourceError,
+)
 OPTION_HELP = {
     "warehouse": "folder that holds the stored tables",
     "data": "folder that holds each source table as <name>.parquet",
@@ -36,6 +54,8 @@ OPTION_HELP = {
     "scores": "CSV with movieId, tagId and relevance",
     "tags": "CSV with tagId and tag",
     "pages": "crawled pages, in --page-format",
+    "model-name": "the name under which the model is registered",
+    "versions": "Parquet with name, version and last_updated_timestamp of the registered models",
     "model": "the chat model to use instead of the offline one",
     "embedder": "the embedder to use instead of the offline one",
 }
@@ -60,14 +80,18 @@ def run(args: Namespace) -> DataFrame:
     warehouse = _warehouse(args)
     if "warehouse" in accepted:
         options["warehouse"] = warehouse
+    for source, table in args.read:
+        warehouse.read(table)
+        warehouse.spark.conf.set(TABLE_SETTING + source, table)
     rows = job(warehouse.spark, args.data, **options)
     return warehouse.overwrite(args.save_as, rows) if args.save_as else rows
 
 
 def ask(args: Namespace) -> None:
-    """Answer typed questions from the warehouse's document index, building it first if there is none."""
+    """Answer typed questions from the document index, after bringing it in line with the stored film table."""
     warehouse, embedder = _warehouse(args), args.embedder or DEFAULT_EMBEDDER
-    documents = DocumentIndex.open_or_build(warehouse, Dataset(warehouse.spark, args.data), embedder)
+    data = Dataset(warehouse.spark, args.data) if args.data else None
+    documents = DocumentIndex.current(warehouse, embedder, args.index, data)
     questions = warehouse.spark.createDataFrame(list(enumerate(args.question)), "query_id bigint, query string")
     for row in sorted(_assistant(args).answer_texts(questions, documents, embedder).collect()):
         print(f"> {row.query}\n{row.answer}\n")
@@ -75,21 +99,37 @@ def ask(args: Namespace) -> None:
 
 def refresh(args: Namespace) -> DataFrame:
     """Build the catalog tables from source files, skipping those that are up to date."""
-    warehouse, tables = _warehouse(args), CatalogTables(args.profile_table, args.catalog_table, args.film_table)
+    tables = CatalogTables(args.profile_table, args.catalog_table, args.film_table)
     files = CatalogFiles(args.movies, args.links, args.pages, args.scores, args.tags, args.page_format, args.multi_line)
-    summary = refresh_catalog(warehouse, files, args.threshold, tables)
-    if args.publish:
-        for table in vars(tables).values():
-            warehouse.publish(table)
-    return summary
+    return refresh_catalog(_warehouse(args), files, args.threshold, tables)
+
+
+def index(args: Namespace) -> DataFrame:
+    """Bring the document index in line with a film table, embedding only the documents that changed."""
+    actions = refresh_index(_warehouse(args), args.embedder or DEFAULT_EMBEDDER, args.film_table, args.index)
+    return actions.groupBy("action").count()
+
+
+def serve(args: Namespace) -> DataFrame:
+    """Answer the question texts that have arrived as the latest model version, and log the exchanges."""
+    warehouse, embedder = _warehouse(args), args.embedder or DEFAULT_EMBEDDER
+    versions = warehouse.spark.read.parquet(args.versions)
+    options = {"embedder": embedder, "assistant": _assistant(args), "index_name": args.index}
+    return answers.serve_new_questions(warehouse, args.inbox, args.model_name, versions, **options)
 
 
 def follow_questions(args: Namespace) -> DataFrame:
-    """Answer and log the questions that have arrived."""
+    """Answer and log the questions that have arrived with vectors. The search index is built once and reopened."""
     warehouse, assistant = _warehouse(args), _assistant(args)
     data = Dataset(warehouse.spark, args.data)
-    index, documents = assistant.index(data.read("movie_vectors")), film_documents(data.catalog_sources())
-    return answers.answer_new_questions(warehouse, args.inbox, index, documents, assistant)
+    if not warehouse.exists(SEARCH_INDEX):
+        examples = as_queries(data.read_or_empty("questions").dropDuplicates(["query_id"]))
+        built = build_search_index(data.read("movie_vectors"))
+        built.tuned(examples, assistant.n_films, assistant.recall).save(warehouse, SEARCH_INDEX)
+    if not warehouse.exists(FILM_TABLE):
+        movies_info(warehouse.spark, args.data, warehouse)
+    vectors, documents = VectorIndex.load(warehouse, SEARCH_INDEX), fullest_documents(warehouse.read(FILM_TABLE))
+    return answers.answer_new_questions(warehouse, args.inbox, vectors, documents, assistant)
 
 
 def follow_sessions(args: Namespace) -> DataFrame:
@@ -104,10 +144,8 @@ def follow_scores(args: Namespace) -> DataFrame:
 
 
 def follow_pages(args: Namespace) -> DataFrame:
-    """Apply the crawled pages that have arrived to the film table."""
-    warehouse = _warehouse(args)
-    catalog.start_film_table(warehouse, Dataset(warehouse.spark, args.data).catalog_sources())
-    return catalog.update_film_table(warehouse, args.inbox)
+    """Apply the crawled pages that have arrived to the film table that refresh has built."""
+    return catalog.update_film_table(_warehouse(args), args.inbox)
 
 
 def follow_log(args: Namespace) -> DataFrame:
@@ -135,6 +173,9 @@ def build_parser() -> ArgumentParser:
         command.set_defaults(action=action)
         for option in required:
             command.add_argument(f"--{option}", required=True, help=OPTION_HELP[option])
+        if "warehouse" in required:
+            command.add_argument("--table-format", default=Warehouse.file_format, help="file format of new tables")
+            command.add_argument("--buckets", type=int, default=Warehouse.n_buckets, help="partitions of keyed tables")
         for option in plug_ins:
             command.add_argument(f"--{option}", type=_imported, metavar="MODULE:NAME", help=OPTION_HELP[option])
         return command
@@ -144,7 +185,17 @@ def build_parser() -> ArgumentParser:
     command.add_argument("job", choices=batch_jobs(), metavar="job", help="a name from list-jobs")
     command.add_argument("--save-as", metavar="TABLE", help="store the result under this name")
     command.add_argument("--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job option")
-    add(ask, "warehouse", "data", plug_ins=["model", "embedder"]).add_argument("question", nargs="+")
+    command.add_argument(
+        "--read", type=_option, action="append", default=[], metavar="SOURCE=TABLE", help="read a stored table instead"
+    )
+    asking = add(ask, "warehouse", plug_ins=["model", "embedder"])
+    asking.add_argument("question", nargs="+")
+    asking.add_argument("--data", help="raw tables to index if the warehouse has no film table")
+    indexing = add(index, "warehouse", plug_ins=["embedder"])
+    indexing.add_argument("--film-table", default=CatalogTables.movies_info)
+    served = add(serve, "warehouse", "inbox", "model-name", "versions", plug_ins=["model", "embedder"])
+    for command in (asking, indexing, served):
+        command.add_argument("--index", default=DOCUMENT_INDEX, help="name of the document index")
     command = add(refresh, "warehouse", "movies", "links", "scores", "tags", "pages")
     command.add_argument("--page-format", choices=["parquet", "jsonl", "json"], default="parquet")
     command.add_argument("--multi-line", action="store_true", help="allow line breaks inside quoted CSV cells")
@@ -152,11 +203,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--profile-table", default=CatalogTables.tag_profiles)
     command.add_argument("--catalog-table", default=CatalogTables.movie_catalog)
     command.add_argument("--film-table", default=CatalogTables.movies_info)
-    command.add_argument("--publish", action="store_true", help="also show the tables in Spark's catalog")
     add(follow_questions, "warehouse", "inbox", "data", plug_ins=["model"])
-    for action in (follow_scores, follow_pages):
-        add(action, "warehouse", "inbox", "data")
-    for action in (follow_sessions, follow_log, follow_traffic):
+    add(follow_scores, "warehouse", "inbox", "data")
+    for action in (follow_pages, follow_sessions, follow_log, follow_traffic):
         add(action, "warehouse", "inbox")
     add(follow_votes, "warehouse", "inbox", "vote-inbox")
     return parser
@@ -174,7 +223,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(open_session(), args.warehouse)
+    return Warehouse(open_session(), args.warehouse, args.table_format, args.buckets)
 
 
 def _assistant(args: Namespace) -> Assistant:

@@ -1,64 +1,88 @@
-"""A naive Bayes classifier over lists of tokens."""
+"""A multinomial naive Bayes classifier over lists of weighted tokens."""
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matinee.operators.matrices import to_lists, to_matrix
 from matinee.sources.warehouse import Warehouse
 
-# Tokens are hashed and labels limited to the commonest, so the model's size does not depend on the data.
+# Tokens are hashed, so a label takes this many numbers whatever the data.
 N_FEATURES = 1 << 13
-MAX_LABELS = 256
+MAX_BROADCAST_VALUES = 1 << 25
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TokenClassifier:
-    """Learns in one aggregation over the examples. With no examples there is no model, and it predicts null."""
+    """Learns in one aggregation over all examples. With no examples it predicts null."""
 
     labels: list[str]
-    model: NaiveBayesModel | None
+    log_priors: np.ndarray
+    log_likelihoods: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, smoothing: float) -> TokenClassifier:
-        """Learn from the columns `tokens` and `label`."""
-        commonest = examples.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_LABELS)
-        labels = [row.label for row in commonest.collect()]
-        if not labels:
-            return cls(labels, None)
-        numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col("label")) - 1)
-        return cls(labels, NaiveBayes(smoothing=smoothing).fit(_hashed(numbered.where(F.col("label") >= 0))))
+    def fit(cls, examples: DataFrame, smoothing: float, n_features: int = N_FEATURES) -> TokenClassifier:
+        """Learn every `label` from the column `tokens`, and from their `weights` if that column exists.
+
+        A model too large to broadcast is refused; ask for fewer `n_features` then.
+        """
+        # One slot past the last counts the examples.
+        entries = F.array_append(_features(examples, n_features), _feature(F.lit(n_features), F.lit(1.0)))
+        sums = examples.select("label", F.inline(entries)).groupBy("label", "slot").agg(F.sum("weight").alias("weight"))
+        per_label = sums.groupBy("label").agg(F.collect_list(F.struct("slot", "weight")).alias("sums"))
+        table = per_label.orderBy("label").limit(MAX_BROADCAST_VALUES // n_features + 1).toArrow()
+        if table.num_rows * n_features > MAX_BROADCAST_VALUES:
+            raise ValueError(f"There are too many labels for {n_features} features each")
+        totals = np.zeros((table.num_rows, n_features + 1))
+        for row, cells in zip(totals, table["sums"]):
+            slots, weights = cells.values.flatten()
+            row[slots.to_numpy()] = weights.to_numpy()
+        n_examples, smoothed = totals[:, -1], totals[:, :-1] + smoothing
+        likelihoods = smoothed / smoothed.sum(axis=1, keepdims=True)
+        return cls(table["label"].to_pylist(), np.log(n_examples / n_examples.sum()), np.log(likelihoods))
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> TokenClassifier:
-        manifest = warehouse.manifest(name)
-        folder = manifest.properties["model_folder"]
-        labels = warehouse.read(name, manifest.version).first().labels
-        return cls(labels, NaiveBayesModel.load(folder) if folder else None)
+        stored = warehouse.read(name).toArrow().sort_by("label")
+        likelihoods = to_matrix(stored["log_likelihoods"], warehouse.marker(name).properties["n_features"])
+        return cls(stored["label"].to_pylist(), stored["log_prior"].to_numpy(), likelihoods)
 
     def save(self, warehouse: Warehouse, name: str) -> None:
-        folder = f"{warehouse.folder(name)}/model-{uuid.uuid4().hex}" if self.model else None
-        if self.model:
-            self.model.save(folder)
-        labels = pa.table({"labels": pa.array([self.labels], pa.list_(pa.string()))})
-        warehouse.overwrite(name, warehouse.spark.createDataFrame(labels), properties={"model_folder": folder})
+        columns = [pa.array(self.labels, pa.string()), self.log_priors, to_lists(self.log_likelihoods)]
+        table = warehouse.spark.createDataFrame(pa.table(columns, ["label", "log_prior", "log_likelihoods"]))
+        warehouse.overwrite(name, table.coalesce(1), properties={"n_features": self.log_likelihoods.shape[1]})
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the most likely `label` for each row's `tokens`, and its probability as `confidence`."""
-        if not self.model:
+        """Add the most likely `label` for each row's `tokens` and `weights`, and its probability as `confidence`."""
+        if not self.labels:
             return rows.withColumns({"label": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
-        label = F.get(F.lit(self.labels), F.col("prediction").cast("int"))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-        scored = self.model.transform(_hashed(rows))
-        return scored.select(*rows.columns, label.alias("label"), confidence.alias("confidence"))
+        labels, log_priors = pa.array(self.labels), self.log_priors
+        matrix = rows.sparkSession.sparkContext.broadcast(self.log_likelihoods)
+
+        @F.arrow_udf("label string, confidence double")
+        def classify(lists: pa.Array) -> pa.Array:
+            row = pc.list_parent_indices(lists).to_numpy()
+            slot, weight = (column.to_numpy() for column in pc.list_flatten(lists).flatten())
+            evidence = [np.bincount(row, weight * likelihoods[slot], len(lists)) for likelihoods in matrix.value]
+            joint = np.column_stack(evidence) + log_priors
+            confidence = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            return pa.StructArray.from_arrays([labels.take(joint.argmax(axis=1)), confidence], ["label", "confidence"])
+
+        verdict = classify(_features(rows, self.log_likelihoods.shape[1]))
+        return rows.withColumn("_verdict", verdict).select(*rows.columns, "_verdict.*")
+
+
+def _feature(slot: Column, weight: Column) -> Column:
+    return F.struct(slot.cast("int").alias("slot"), weight.cast("double").alias("weight"))
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=N_FEATURES).transform(rows)
+def _features(rows: DataFrame, n_features: int) -> Column:
+    weights = F.col("weights") if "weights" in rows.columns else F.transform("tokens", lambda _: F.lit(1.0))
+    slots = F.transform("tokens", lambda token: F.pmod(F.xxhash64(token), n_features))
+    return F.coalesce(F.zip_with(slots, weights, _feature), F.array())

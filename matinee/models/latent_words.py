@@ -18,21 +18,19 @@ from matinee.operators.matrices import to_lists, to_matrix, unit_rows
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
-MAX_VOCABULARY = 16_384
-# Each of these tasks proposes a whole vocabulary, and one task picks from their proposals.
-VOCABULARY_TASKS = 8
+N_SLOTS = 1 << 15
 DIMENSION = 64
 PASSES = 3
 
 
 @dataclass(frozen=True, eq=False)
 class LatentWordEmbedder:
-    """A text's vector is the weighted sum of its words' rows of `basis`.
+    """A text's vector is the sum of its words' rows of `basis`, weighted by their `rarity`.
 
-    `vocabulary` (`term`, `slot`, `rarity`) holds at most `MAX_VOCABULARY` words, so it can be broadcast.
+    Every word is hashed to one of a fixed number of rows, so all words count and the model's size is fixed.
     """
 
-    vocabulary: pa.Table
+    rarity: np.ndarray
     basis: np.ndarray
 
     @property
@@ -44,43 +42,44 @@ class LatentWordEmbedder:
         return self.basis.shape[1]
 
     @classmethod
-    def fit(cls, counts: DataFrame, key: str, dimension: int = DIMENSION, seed: int = 0) -> LatentWordEmbedder:
+    def fit(
+        cls, counts: DataFrame, key: str, dimension: int = DIMENSION, n_slots: int = N_SLOTS, seed: int = 0
+    ) -> LatentWordEmbedder:
         """Learn from one row per text (`key`) and `term`, with its `count`.
 
         The basis comes from subspace iteration (Halko, Martinsson and Tropp, 2011). In each pass the tasks
         multiply it by their share of the corpus, and only the summed result is collected.
         """
-        n_texts = counts.select(key).distinct().count()
-        usage = counts.groupBy("term").count().repartition(VOCABULARY_TASKS)
-        commonest = usage.orderBy(F.desc("count"), "term").limit(MAX_VOCABULARY)
-        vocabulary = commonest.select("term", F.log1p(n_texts / F.col("count")).alias("rarity")).toArrow()
-        vocabulary = vocabulary.append_column("slot", pa.array(np.arange(vocabulary.num_rows)))
-        bags = materialize(_bags(counts, key, vocabulary))
-        basis = np.random.default_rng(seed).standard_normal((vocabulary.num_rows, dimension))
+        bags = materialize(_bags(counts, key, n_slots))
+        usage = bags.select(F.explode("bag.slot")).groupBy("col").count().toArrow()
+        n_holders = np.bincount(usage[0].to_numpy(), usage[1].to_numpy(), n_slots)
+        rarity = np.log1p(max(bags.count(), 1) / n_holders.clip(1))
+        basis = np.random.default_rng(seed).standard_normal((n_slots, dimension), np.float32)
         for _ in range(PASSES):
-            basis = _orthonormal(_multiply_by_corpus(bags, basis))
-        return cls(vocabulary, basis.astype(np.float32))
+            basis = _orthonormal(_multiply_by_corpus(bags, rarity, basis)).astype(np.float32)
+        return cls(rarity, basis)
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> LatentWordEmbedder:
         stored = warehouse.read(name).toArrow().sort_by("slot")
-        basis = to_matrix(stored["vector"], warehouse.manifest(name).properties["dimension"])
-        return cls(stored.drop_columns("vector"), basis.astype(np.float32))
+        basis = to_matrix(stored["vector"], len(stored["vector"][0]))
+        return cls(stored["rarity"].to_numpy(), basis.astype(np.float32))
 
     def save(self, warehouse: Warehouse, name: str) -> None:
-        table = warehouse.spark.createDataFrame(self.vocabulary.append_column("vector", to_lists(self.basis)))
-        warehouse.overwrite(name, table, properties={"dimension": self.dimension})
+        table = pa.table({"slot": np.arange(len(self.rarity)), "rarity": self.rarity, "vector": to_lists(self.basis)})
+        warehouse.overwrite(name, warehouse.spark.createDataFrame(table))
 
     def embed_counts(self, texts: DataFrame, counts: DataFrame, key: str) -> DataFrame:
-        """Add `embedding` to `texts`, whose words are already counted. With no known word it is all zero."""
-        basis = self.basis
+        """Add `embedding` to `texts`, whose words are counted. With no known word it is the first unit vector."""
+        rarity, basis = self.rarity, self.basis
 
         @F.arrow_udf("array<float>")
         def vectors(bags: pa.Array) -> pa.Array:
-            text, slot, weight = _entries(bags)
-            return to_lists(unit_rows(_sparse_product(text, slot, weight, basis, len(bags))).astype(np.float32))
+            sums = _sparse_product(*_entries(bags, rarity), basis, len(bags))
+            sums[~sums.any(axis=1), 0] = 1
+            return to_lists(unit_rows(sums).astype(np.float32))
 
-        bagged = lookup(texts, _bags(counts, key, self.vocabulary), key, "left")
+        bagged = lookup(texts, _bags(counts, key, len(self.rarity)), key, "left")
         return bagged.select(*texts.columns, vectors("bag").alias("embedding"))
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
@@ -89,18 +88,19 @@ class LatentWordEmbedder:
         return self.embed_counts(keyed, terms.groupBy("_text_id", "term").count(), "_text_id").drop("_text_id")
 
 
-def _bags(counts: DataFrame, key: str, vocabulary: pa.Table) -> DataFrame:
-    """Per text, its known words and their weights in slot order. A bag is no larger than the vocabulary."""
-    known = counts.join(F.broadcast(counts.sparkSession.createDataFrame(vocabulary)), "term")
-    entry = F.struct("slot", (F.log1p("count") * F.col("rarity")).alias("weight"))
-    return known.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("bag"))
+def _bags(counts: DataFrame, key: str, n_slots: int) -> DataFrame:
+    """Per text, the slots of its words and their counts, in slot order. A bag has at most `n_slots` entries."""
+    slot = F.pmod(F.xxhash64("term"), F.lit(n_slots)).alias("slot")
+    slots = counts.groupBy(key, slot).agg(F.sum("count").alias("count"))
+    return slots.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("slot", "count"))).alias("bag"))
 
 
-def _entries(bags: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _entries(bags: pa.Array, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, slot and weight of every entry, with each text's weights scaled to length 1."""
-    text, entries = pc.list_parent_indices(bags).to_numpy(), pc.list_flatten(bags)
-    weight = entries.field("weight").to_numpy()
-    return text, entries.field("slot").to_numpy(), weight / np.sqrt(np.bincount(text, weight**2))[text]
+    text = pc.list_parent_indices(bags).to_numpy()
+    slot, count = (column.to_numpy() for column in pc.list_flatten(bags).flatten())
+    weight = np.log1p(count) * rarity[slot]
+    return text, slot, weight / np.sqrt(np.bincount(text, weight**2))[text]
 
 
 def _sparse_product(
@@ -116,13 +116,13 @@ def _orthonormal(columns: np.ndarray) -> np.ndarray:
     return columns @ (turn / lengths)
 
 
-def _multiply_by_corpus(bags: DataFrame, basis: np.ndarray) -> np.ndarray:
+def _multiply_by_corpus(bags: DataFrame, rarity: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """The word-by-word co-occurrence matrix times `basis`, without forming that matrix."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(basis.shape)
         for batch in batches:
-            text, slot, weight = _entries(batch["bag"])
+            text, slot, weight = _entries(batch["bag"], rarity)
             projected = _sparse_product(text, slot, weight, basis, batch.num_rows)
             total += _sparse_product(slot, text, weight, projected, len(basis))
         slots = np.flatnonzero(total.any(axis=1))

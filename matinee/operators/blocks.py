@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -32,7 +32,7 @@ def search_blocks(
 
     `entries` is an index cut into blocks of bounded size, and `routes` has a row for each `query_id` and
     block that it must visit. A block that draws many queries is copied to as many lanes as it takes to
-    keep each within about `queries_per_lane`. Blocks that draw none are not shuffled.
+    keep each within about `queries_per_lane`. Blocks that draw none are not shuffled, nor read if they are partitions.
     """
     arrow_schema = to_arrow_schema(schema)
 
@@ -41,9 +41,10 @@ def search_blocks(
             return arrow_schema.empty_table()
         return pa.table(list(search(lane_routes, lane_entries)), names=arrow_schema.names).cast(arrow_schema)
 
-    lanes, n_partitions = _count_lanes(routes.groupBy(*block).count(), queries_per_lane)
+    lanes, is_asked, n_partitions = _count_lanes(routes.groupBy(*block).count(), block[-1], queries_per_lane)
     asking = routes.join(lanes, block).withColumn("lane", F.pmod(F.xxhash64("query_id"), "lanes"))
-    offering = entries.join(lanes, block).withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    offering = entries.where(is_asked).join(lanes, block).withColumn("lane", every_lane)
     # Renaming gives each side columns of its own, which a cogroup needs when both stem from one table.
     left, right = (
         side.toDF(*side.columns).drop("lanes").repartition(n_partitions, *block, "lane").groupBy(*block, "lane")
@@ -52,18 +53,25 @@ def search_blocks(
     return left.cogroup(right).applyInArrow(search_lane, schema)
 
 
-def _count_lanes(demand: DataFrame, queries_per_lane: int) -> tuple[DataFrame, int]:
-    """The number of `lanes` of each block, and of partitions for all lanes.
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """Like `isin`, which would make one call to the JVM for each of possibly thousands of numbers."""
+    return F.expr(f"{column} IN ({', '.join(str(int(number)) for number in set(numbers)) or 'NULL'})")
 
-    The latter is fixed here because adaptive execution goes by bytes, and a lane is much work for few bytes.
+
+def _count_lanes(demand: DataFrame, number: str, queries_per_lane: int) -> tuple[DataFrame, Column, int]:
+    """The `lanes` of each block, a filter on the `number` of those blocks, and the partitions for all lanes.
+
+    The last is fixed here because adaptive execution goes by bytes, and a lane is much work for few bytes.
     """
     spark = demand.sparkSession
     cores = spark.sparkContext.defaultParallelism
     most_partitions = max(PARTITIONS_PER_LANE * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
     counted = demand.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
     if counted.num_rows > MAX_BROADCAST_BLOCKS:
-        return demand.withColumn("lanes", F.ceil(F.col("count") / queries_per_lane)).drop("count"), most_partitions
+        lanes = demand.withColumn("lanes", F.ceil(F.col("count") / queries_per_lane)).drop("count")
+        return lanes, F.lit(True), most_partitions
     n_routes = counted["count"].to_numpy()
     lanes = -(-n_routes // min(queries_per_lane, max(MIN_QUERIES_PER_LANE, n_routes.sum() // cores)))
     table = spark.createDataFrame(counted.drop_columns("count").append_column("lanes", pa.array(lanes)))
-    return F.broadcast(table), int(np.clip(PARTITIONS_PER_LANE * lanes.sum(), 1, most_partitions))
+    is_asked = is_among(number, counted[number].to_pylist())
+    return F.broadcast(table), is_asked, int(np.clip(PARTITIONS_PER_LANE * lanes.sum(), 1, most_partitions))

@@ -6,14 +6,16 @@ Schmid, 2011), and the cells are packed into blocks of bounded size. Each query
 `k` items per query, so no other pair is ever shuffled. Neither table is broadcast or collected.
 
 Query ids must be unique, item ids unique within a space, and all vectors usable. Scores have six decimals,
-and ties go to the smaller id.
+and ties go to the smaller id. Only the `effort` or `recall` that is asked for makes a search approximate; the
+size of the tables never does.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.operators.blocks import search_blocks
+from matinee.operators.blocks import is_among, search_blocks
 from matinee.operators.cells import MAX_CELLS, Cells
-from matinee.operators.joins import broadcast_if_small, lookup
-from matinee.operators.kmeans import assign_cells, rows_per_step, seed_centres
+from matinee.operators.joins import having_keys, lookup
+from matinee.operators.kmeans import assign_cells, refine_centres, rows_per_step, seed_centres
 from matinee.operators.matrices import unit_rows
 from matinee.operators.ranking import top_k, without_self
 from matinee.operators.sampling import TUNING_QUERIES, draw_sample
 from matinee.operators.vector_scoring import score_block
+from matinee.sources.files import write_files
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
@@ -36,20 +39,22 @@ from matinee.sources.warehouse import Warehouse
 BLOCK_VALUES = 1 << 23
 LANE_VALUES = 1 << 21
 MAX_UNCLUSTERED_ROWS = 32_768
-MIN_TUNING_HITS = 100
-# Searching one block exactly takes less time than tuning, up to this many queries times items.
-MAX_UNTUNED_PAIRS = 1 << 32
+REFINING_PASSES = 1
 ANY_COSINE = -2.0
 EXACT = 1.0
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Items with their `cell` and `block`. `max_k` is the longest result list that it can serve."""
+    """Items with their `cell` and `block`.
+
+    `max_k` is the longest result list that it can serve, and `effort` the one that it has been tuned to.
+    """
 
     entries: DataFrame
     cells: Cells
     max_k: int | None = None
+    effort: float | None = None
 
     @classmethod
     def build(
@@ -58,21 +63,24 @@ class VectorIndex:
         dimension: int,
         max_k: int | None = None,
         block_rows: int | None = None,
-        always_cluster: bool = False,
+        exact_only: bool = False,
     ) -> VectorIndex:
-        """Index `items`. If every space is small, clustering is skipped and all searches are exact.
+        """Index `items`. The centres start from a sample and are then refined on all items.
 
+        An index for `exact_only` search is not clustered if each space fits one block, which changes no result.
         Of items with the very same vector only the first `max_k` ids can ever be returned, so only those
         are filed. That keeps a large group of copies from being scored over and over.
         """
         block_rows = block_rows or BLOCK_VALUES // dimension
         n_items, largest_space = items.groupBy("space").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
-        if largest_space <= min(block_rows, MAX_UNCLUSTERED_ROWS) and not always_cluster:
+        if exact_only and largest_space <= min(block_rows, MAX_UNCLUSTERED_ROWS):
             entries = items.withColumns({"cell": F.lit(0), "block": F.lit(0).cast("bigint")})
             return cls(entries, Cells.single(dimension, largest_space))
 
         n_cells = min(MAX_CELLS, 1 + math.isqrt(4 * n_items))
-        centres = unit_rows(seed_centres(items, "item_id", n_items, dimension, n_cells, per_centre=20, even=True))
+        seeds = unit_rows(seed_centres(items, "item_id", n_items, dimension, n_cells, per_centre=20, even=True))
+        centres = unit_rows(refine_centres(items, seeds, REFINING_PASSES))
+        centres[~centres.any(axis=1), 0] = 1
         filed = materialize(assign_cells(_first_copies(items, max_k) if max_k else items, centres))
         cells = Cells.measure(filed, centres, block_rows)
         layout = cells.to_table(items.sparkSession).select("cell", "first_block", "n_blocks")
@@ -82,21 +90,21 @@ class VectorIndex:
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str) -> VectorIndex:
-        manifest = warehouse.manifest(name)
-        entries = warehouse.read(name, manifest.version)
-        cells = Cells.from_table(warehouse.read(f"{name}_cells", manifest.properties["cells_version"]))
-        return cls(entries, cells, manifest.properties["max_k"])
-
-    def save(self, warehouse: Warehouse, name: str) -> None:
-        """Store the index. The entries name the version of their cells, so the two never get out of step."""
-        warehouse.overwrite(f"{name}_cells", self.cells.to_table(warehouse.spark).coalesce(1))
-        properties = {"cells_version": warehouse.manifest(f"{name}_cells").version, "max_k": self.max_k}
-        warehouse.overwrite(name, self.entries, properties=properties)
-
-    @property
-    def is_small(self) -> bool:
-        """Whether an exact search costs less than finding out how much of it can be saved."""
-        return self.cells.total_blocks == 1 and self.cells.size.sum() <= MAX_UNCLUSTERED_ROWS
+        """Open a stored index, ready to search."""
+        entries, stored = warehouse.read(name), warehouse.marker(name).properties
+        cells = Cells.from_table(warehouse.spark.read.parquet(stored["cells"]))
+        return cls(entries, cells, stored["max_k"], stored["effort"])
+
+    def save(self, warehouse: Warehouse, name: str, **properties: Any) -> None:
+        """Store the index with a partition per block. The table names its cells, so the two are never out of step."""
+        folder = warehouse.new_folder(name)
+        write_files(self.cells.to_table(warehouse.spark).coalesce(1), folder)
+        properties |= {"cells": folder, "max_k": self.max_k, "effort": self.effort}
+        warehouse.overwrite(name, self.entries, partition_by=["block"], properties=properties)
+
+    def tuned(self, queries: DataFrame, k: int, recall: float) -> VectorIndex:
+        """The same index with the `effort` that reaches `recall` for queries like these."""
+        return replace(self, effort=self.effort_for(queries, k, recall))
 
     def search(self, queries: DataFrame, k: int, effort: float = EXACT, barred: DataFrame | None = None) -> DataFrame:
         """`query_id`, `rank`, `item_id` and `score` of `k` items per query, or of all if there are fewer.
@@ -105,21 +113,31 @@ class VectorIndex:
         that a lower effort leaves short of `k` items are searched again in full. `barred` lists pairs of
         `query_id` and `item_id` that must not be returned.
         """
+        return self.locate(queries, k, effort, barred).drop("cell")
+
+    def locate(self, queries: DataFrame, k: int, effort: float = EXACT, barred: DataFrame | None = None) -> DataFrame:
+        """Like `search`, with the `cell` of each item for `fetch`."""
         probe = partial(self.probe, k=k, barred=barred)
-        if self.cells.total_blocks == 1 and (effort >= EXACT or len(self.cells.size) == 1):
-            return probe(queries).drop("cell")
-        queries = queries.join(broadcast_if_small(self.entries.select("space").distinct()), "space", "left_semi")
+        if effort >= EXACT and self.cells.total_blocks == 1:
+            return probe(queries)
         if effort >= EXACT:
             # The nearest cell yields a score that the k-th item must reach, which rules out most blocks.
             last = probe(queries, effort=0.0).where(F.col("rank") == k)
             floors = last.select("query_id", F.col("score").alias("floor"))
-            return probe(queries.join(floors, "query_id", "left")).drop("cell")
-        hits = materialize(probe(queries, effort=effort).drop("cell"))
+            return probe(self._in_known_spaces(queries).join(floors, "query_id", "left"))
+        hits = materialize(probe(queries, effort=effort))
         served = hits.where(F.col("rank") == k).select("query_id")
-        short = queries.join(served, "query_id", "left_anti")
-        if short.isEmpty():
+        short = materialize(queries.join(served, "query_id", "left_anti"))
+        if short.isEmpty() or (short := self._in_known_spaces(short)).isEmpty():
             return hits
-        return hits.join(served, "query_id", "left_semi").unionByName(probe(short).drop("cell"))
+        return hits.join(served, "query_id", "left_semi").unionByName(probe(short))
+
+    def fetch(self, hits: DataFrame) -> DataFrame:
+        """The entries of located items, with all their columns. Only the blocks of their cells are read."""
+        cells = hits.agg(F.collect_set("cell")).first()[0]
+        spans = zip(self.cells.first_block[cells], self.cells.n_blocks[cells])
+        blocks = (block for first, n_blocks in spans for block in range(first, first + n_blocks))
+        return self.entries.where(is_among("block", blocks)).transform(having_keys(hits.select("item_id")))
 
     def probe(
         self,
@@ -144,7 +162,7 @@ class VectorIndex:
         ids = [queries.schema["query_id"], self.entries.schema["item_id"]]
         hits = search_blocks(
             routes,
-            self.entries,
+            self.entries.select("space", "item_id", "embedding", "cell", "block"),
             ["space", "block"],
             partial(score_block, cells=self.cells, k=k, cap=cap),
             StructType(ids).toNullable().add("score", "double").add("cell", "integer"),
@@ -153,25 +171,20 @@ class VectorIndex:
         ranked = top_k(hits, ["query_id"], [F.desc("score"), "item_id"], k)
         return ranked.select("query_id", "rank", "item_id", "score", "cell")
 
-    def effort_for(
-        self, queries: DataFrame, k: int, recall: float, ignore_self: bool = False, cap: float = 1.0
-    ) -> float:
+    def effort_for(self, queries: DataFrame, k: int, recall: float, ignore_self: bool = False) -> float:
         """The effort that finds the share `recall` of the true neighbours of queries like these.
 
         It is measured by an exact search for a fixed number of them, so it follows the data as it grows.
+        If none of them has a neighbour, nothing can be measured and the full effort is given.
         """
-        if self.is_small or recall >= 1:
+        if recall >= 1:
             return EXACT
-        n_queries = queries.count()
-        cheap = self.cells.total_blocks == 1 and n_queries * int(self.cells.size.sum()) <= MAX_UNTUNED_PAIRS
-        if cheap or n_queries * k < MIN_TUNING_HITS:
-            return EXACT
-        sample = materialize(draw_sample(queries, "query_id", n_queries, TUNING_QUERIES))
-        truth = self.probe(sample, k, cap=cap)
+        sample = materialize(draw_sample(queries, "query_id", queries.count(), TUNING_QUERIES))
+        truth = self.probe(sample, k)
         if ignore_self:
             truth = truth.where(F.col("query_id") != F.col("item_id"))
         found = truth.join(sample, "query_id").select("embedding", "cell").toArrow()
-        if found.num_rows < MIN_TUNING_HITS:
+        if not found.num_rows:
             return EXACT
         needed = []
         for batch in found.to_batches(rows_per_step(len(self.cells.size))):
@@ -179,6 +192,9 @@ class VectorIndex:
             needed.extend(efforts[np.arange(batch.num_rows), batch["cell"].to_numpy()])
         return float(np.quantile(needed, recall, method="higher"))
 
+    def _in_known_spaces(self, queries: DataFrame) -> DataFrame:
+        return lookup(queries, self.entries.select("space").distinct(), "space", "left_semi")
+
     def _route(self, queries: DataFrame, effort: float | Column) -> DataFrame:
         """Each query once for every `block` that it needs, with its `floor` and `horizon`."""
         cells = self.cells
@@ -202,7 +218,7 @@ def nearest(
     queries: DataFrame, items: DataFrame, k: int, dimension: int, recall: float = 1.0, block_rows: int | None = None
 ) -> DataFrame:
     """Index `items` and search them once: exactly, or with the effort that reaches `recall`."""
-    index = VectorIndex.build(items, dimension, k, block_rows)
+    index = VectorIndex.build(items, dimension, k, block_rows, exact_only=recall >= 1)
     return index.search(queries, k, index.effort_for(queries, k, recall))
 
 
@@ -210,7 +226,7 @@ def nearest_others(
     queries: DataFrame, items: DataFrame, k: int, dimension: int, recall: float = 1.0, block_rows: int | None = None
 ) -> DataFrame:
     """Like `nearest`, for queries that are items themselves and must not find their own id."""
-    index = VectorIndex.build(items, dimension, k + 1, block_rows)
+    index = VectorIndex.build(items, dimension, k + 1, block_rows, exact_only=recall >= 1)
     return without_self(index.search(queries, k + 1, index.effort_for(queries, k + 1, recall, ignore_self=True)), k)
 
 

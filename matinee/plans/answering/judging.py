@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.catalog import OMIT_NULLS
-from matinee.functions.payloads import request_questions
+from matinee.functions.payloads import request_questions, response_values
 from matinee.functions.prompts import fill_template
 from matinee.models.chat import ChatModel, ask_model
 from matinee.models.offline import grade_by_overlap
 from matinee.plans.answering.prompts import with_logged_context
-from matinee.plans.monitoring.log import shown_answers
 from matinee.plans.retrieval.documents import film_documents
 from matinee.plans.rules.moderation import with_blocked_count
 from matinee.sources.dataset import Dataset
@@ -19,7 +18,7 @@ from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
 GRADE_TABLE = "gold.answer_grades"
-GRADE_KEYS = ("request_id", "model_name", "model_version")
+GRADE_KEYS = ("request_id", "row_index", "model_name", "model_version")
 CRITERIA = ("hallucination", "toxicity", "relevance")
 GRADING_TEMPLATE = """Grade a film assistant's answer against the records that it was shown.
 Reply with one JSON object that has three numbers from 0 to 1:
@@ -34,23 +33,35 @@ Grades:
 def grade_answers(
     exchanges: DataFrame, documents: DataFrame, lexicon: DataFrame, model: ChatModel, template: str = GRADING_TEMPLATE
 ) -> DataFrame:
-    """Grade the answer that each exchange showed, which is the one that its context was logged for.
+    """Grade every answer of every exchange, by `request_id` and `row_index`.
 
+    Context is logged only for a request's first question, so later answers get no grade for hallucination.
     If the model fails or does not return all three grades in range, `graded` is false and they are null.
     """
-    question = F.get(request_questions("request"), 0).alias("question")
-    answers = materialize(shown_answers(exchanges).select(*GRADE_KEYS, "context_ids", question, "answer"))
-    evidence = with_blocked_count(answers, lexicon).select("request_id", F.col("n_blocked").alias("blocked_words"))
+    predictions = F.posexplode(response_values("response")).alias("row_index", "answer")
+    rows = exchanges.withColumn("questions", request_questions("request")).select("*", predictions)
+    is_first = F.col("row_index") == 0
+    answers = materialize(
+        rows.where(F.isnotnull("answer")).select(
+            F.struct("request_id", "row_index").alias("key"),
+            *GRADE_KEYS,
+            F.when(is_first, F.col("context_ids")).alias("context_ids"),
+            F.get("questions", "row_index").alias("question"),
+            "answer",
+        )
+    )
+    evidence = with_blocked_count(answers, lexicon, "key").withColumnRenamed("n_blocked", "blocked_words")
     exchange = F.to_json(F.struct("question", "answer", "blocked_words"), OMIT_NULLS)
     prompt = fill_template(template, exchange=exchange, context="context")
-    replied = ask_model(with_logged_context(answers, documents).join(evidence, "request_id"), prompt, model)
+    replied = ask_model(with_logged_context(evidence, documents, "key"), prompt, model)
 
     schema = ", ".join(f"{name} double" for name in CRITERIA)
     parsed = replied.withColumn("grades", F.from_json(F.regexp_substr("reply", F.lit(r"\{[^{}]*\}")), schema))
     grades = [F.col("grades")[name] for name in CRITERIA]
     graded = F.forall(F.array(*grades), lambda grade: grade.between(0, 1).eqNullSafe(True))
     valid = (F.when(graded, grade).alias(name) for name, grade in zip(CRITERIA, grades))
-    return parsed.select(*GRADE_KEYS, graded.alias("graded"), *valid)
+    checked = parsed.select(*GRADE_KEYS, graded.alias("graded"), *valid)
+    return checked.withColumn("hallucination", F.when(is_first, F.col("hallucination")))
 
 
 def compare_versions(grades: DataFrame) -> DataFrame:

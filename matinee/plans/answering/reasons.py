@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.catalog import OMIT_NULLS
 from matinee.functions.prompts import QUESTION_FRAME, fill_template
-from matinee.functions.text import is_blank
+from matinee.functions.text import empty_to_null, is_blank
 from matinee.models.chat import ChatModel, ask_model
 from matinee.models.offline import explain_from_record
 from matinee.operators.joins import lookup
@@ -15,6 +15,7 @@ from matinee.plans.retrieval.documents import film_documents
 from matinee.plans.retrieval.vectors import FILMS_PER_QUESTION, TARGET_RECALL, nearest_films
 from matinee.plans.rules.screening import score_sentiment
 from matinee.sources.dataset import Dataset
+from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
 REASON_TABLE = "gold.written_reasons"
@@ -31,21 +32,22 @@ Sentiment: {{sentiment}}
 def write_reasons(
     questions: DataFrame, hits: DataFrame, documents: DataFrame, model: ChatModel, template: str = REASON_TEMPLATE
 ) -> DataFrame:
-    """One `reason` per hit that has a document, for questions that have a `sentiment`.
+    """One row with a `reason` per hit, for questions that have a `sentiment`.
 
     The model sees a single film at a time and only its public fields, so it can neither mix films up nor
-    leak ids or tags. Where it fails, the status is `error` and the reason null.
+    leak ids or tags. The reason is null where the status is `error`, or `no_record` for a film without a document.
     """
     records = documents.select("movie_id", F.from_json("movies_json", PUBLIC_RECORD).alias("record"))
     prompt = fill_template(template, sentiment="sentiment", context=F.to_json("record", OMIT_NULLS), question="query")
-    pairs = lookup(hits.join(questions.select("query_id", "query", "sentiment"), "query_id"), records, "movie_id")
-    return ask_model(pairs, prompt, model).select(
+    asked = hits.join(questions.select("query_id", "query", "sentiment"), "query_id")
+    pairs = lookup(asked, records, "movie_id", "left")
+    return ask_model(pairs, F.when(F.isnotnull("record"), prompt), model).select(
         "query_id",
         "rank",
         "record.title",
         "record.url",
         "sentiment",
-        F.when(F.col("failed"), "error").otherwise("ok").alias("status"),
+        F.when(F.isnull("reply"), "no_record").when(F.col("failed"), "error").otherwise("ok").alias("status"),
         F.when(~F.col("failed"), F.col("reply")).alias("reason"),
     )
 
@@ -57,6 +59,9 @@ def written_reasons(
     data = Dataset(spark, data_dir)
     questions = data.questions().where(~is_blank("query"))
     sentiments = score_sentiment(questions, data.read_or_empty("lexicon")).select("query_id", "sentiment")
-    hits = nearest_films(questions, data.read("movie_vectors"), FILMS_PER_QUESTION, TARGET_RECALL)
+    # A vector without a film in the catalog has no record to explain, so it is not recommended.
+    films = data.read("movies").select(empty_to_null("movieid").alias("movie_id")).distinct()
+    vectors = materialize(data.read("movie_vectors").join(films, "movie_id", "left_semi"))
+    hits = nearest_films(questions, vectors, FILMS_PER_QUESTION, TARGET_RECALL)
     reasons = write_reasons(questions.join(sentiments, "query_id"), hits, film_documents(data.catalog_sources()), model)
     return (warehouse or Warehouse.fresh(spark)).overwrite(REASON_TABLE, reasons)

@@ -9,7 +9,7 @@ from matinee.functions.catalog import known_rating, merge_genres, split_genres,
 from matinee.functions.text import empty_to_null
 from matinee.operators.joins import lookup
 from matinee.plans.catalog.pages import PAGE_TABLE
-from matinee.plans.catalog.tags import PROFILE_TABLE, build_tag_profiles
+from matinee.plans.catalog.tags import PROFILE_TABLE, RELEVANCE_THRESHOLD, build_tag_profiles
 from matinee.sources.dataset import CatalogSources, Dataset
 from matinee.sources.files import read_csv
 from matinee.sources.warehouse import Warehouse
@@ -83,8 +83,14 @@ def keyed_pages(pages: DataFrame) -> DataFrame:
 
 
 def attach_pages(catalog: DataFrame, pages: DataFrame) -> DataFrame:
-    """Each catalog row with each page of exactly its id, or once with none, and the genres of both."""
-    joined = catalog.join(keyed_pages(pages), "imdb_id", "left")
+    """Each catalog row with each page of exactly its id, or once with none, and the genres of both.
+
+    All urls without a closing slash share one id. Spark can split such a key on either side of an inner join but
+    not on the right of a left join, so the rows without a page are found apart, from the distinct ids.
+    """
+    keyed = keyed_pages(pages)
+    unmatched = lookup(catalog, keyed.select("imdb_id").distinct(), "imdb_id", "left_anti")
+    joined = lookup(catalog, keyed, "imdb_id").unionByName(unmatched, allowMissingColumns=True)
     return joined.withColumn("genres", merge_genres("ml20_genres", "genres"))
 
 
@@ -104,10 +110,11 @@ def merge_sources(sources: CatalogSources) -> DataFrame:
     return merge_films(catalog, sources.pages, build_tag_profiles(sources.scores, sources.tags))
 
 
-def store_bronze_tables(warehouse: Warehouse, sources: CatalogSources) -> None:
-    """Store the tag profiles and the catalog under their usual names."""
-    warehouse.overwrite(PROFILE_TABLE, build_tag_profiles(sources.scores, sources.tags), keep_schema=True)
-    warehouse.overwrite(CATALOG_TABLE, build_catalog(sources.movies, sources.links))
+def store_bronze_tables(warehouse: Warehouse, data: Dataset, threshold: float = RELEVANCE_THRESHOLD) -> None:
+    """Make a dataset's tag profiles, catalog and pages tables under their usual names."""
+    warehouse.overwrite(PROFILE_TABLE, build_tag_profiles(*data.tag_tables(), threshold), keep_schema=True)
+    warehouse.overwrite(CATALOG_TABLE, build_catalog(data.read("movies"), data.read("links")))
+    warehouse.attach(PAGE_TABLE, data.path("title_pages"))
 
 
 def merge_tables(
@@ -161,12 +168,17 @@ def listed_genres(movies: DataFrame) -> DataFrame:
     return pieces.where(F.isnotnull("movie_id") & (F.col("genre") != ""))
 
 
-def movies_info(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def movies_info(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    threshold: float = RELEVANCE_THRESHOLD,
+    table: str = FILM_TABLE,
+) -> DataFrame:
     """Make bronze tables of the catalog, tag profiles and pages, and merge them into the film table."""
-    warehouse, data = warehouse or Warehouse.fresh(spark), Dataset(spark, data_dir)
-    store_bronze_tables(warehouse, data.catalog_sources())
-    warehouse.attach(PAGE_TABLE, data.path("title_pages"))
-    return merge_tables(warehouse)
+    warehouse = warehouse or Warehouse.fresh(spark)
+    store_bronze_tables(warehouse, Dataset(spark, data_dir), threshold)
+    return merge_tables(warehouse, table=table)
 
 
 def _page_numbers(links: DataFrame) -> DataFrame:

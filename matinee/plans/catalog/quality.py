@@ -78,8 +78,9 @@ def score_validation(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Sort the tag scores into a clean table and a quarantine, and return the quarantined ones."""
     warehouse, data = warehouse or Warehouse.fresh(spark), Dataset(spark, data_dir)
     judged = judge_scores(*data.tag_tables(), data.read("movies"))
-    warehouse.overwrite(CLEAN_SCORE_TABLE, judged.where(F.isnull("reason")).drop("reason"))
-    return warehouse.overwrite(SCORE_QUARANTINE, judged.where(F.isnotnull("reason")))
+    columns = {CLEAN_SCORE_TABLE: judged.drop("reason").columns, SCORE_QUARANTINE: judged.columns}
+    warehouse.overwrite_each(judged, F.when(F.isnull("reason"), CLEAN_SCORE_TABLE).otherwise(SCORE_QUARANTINE), columns)
+    return warehouse.read(SCORE_QUARANTINE)
 
 
 def catalog_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.plans.catalog import films, tags
+from matinee.plans.catalog.pages import PAGE_TABLE
 from matinee.sources.files import read_csv, read_pages
 from matinee.sources.warehouse import Warehouse
 
@@ -40,8 +41,9 @@ def refresh_catalog(
     files: CatalogFiles,
     threshold: float = tags.RELEVANCE_THRESHOLD,
     tables: CatalogTables = CatalogTables(),
+    page_table: str = PAGE_TABLE,
 ) -> DataFrame:
-    """Bring the two bronze tables and the silver one up to date, and return a summary of each.
+    """Bring the bronze tables and the silver one up to date, and return a summary of what each job stored.
 
     All sources are opened before anything is written. A table records what it was built from, and is
     rebuilt only if that has changed. So a rerun after a stop skips the jobs that had finished.
@@ -55,17 +57,18 @@ def refresh_catalog(
     stamp = _fingerprints(spark, [files.scores, files.tags, files.movies, files.links, files.pages])
 
     def ensure(table: str, rows: DataFrame, built_from: list, keep_schema: bool = False) -> DataFrame:
-        if warehouse.manifest(table).properties.get("built_from") != built_from:
+        if warehouse.marker(table).properties.get("built_from") != built_from:
             warehouse.overwrite(table, rows, keep_schema=keep_schema, properties={"built_from": built_from})
         return warehouse.read(table)
 
     profile_inputs = [stamp.get(files.scores), stamp.get(files.tags), files.multi_line, threshold]
     catalog_inputs = [stamp.get(files.movies), stamp.get(files.links), files.multi_line]
-    film_inputs = [*profile_inputs, *catalog_inputs, stamp.get(files.pages), files.page_format]
+    page_inputs = [stamp.get(files.pages), files.page_format]
     profiles = tags.build_tag_profiles(scores, names, threshold)
     profiles = ensure(tables.tag_profiles, profiles, profile_inputs, keep_schema=True)
     catalog = ensure(tables.movie_catalog, films.build_catalog(movies, links), catalog_inputs)
-    ensure(tables.movies_info, films.merge_films(catalog, pages, profiles), film_inputs)
+    merged = films.merge_films(catalog, ensure(page_table, pages, page_inputs), profiles)
+    ensure(tables.movies_info, merged, [*profile_inputs, *catalog_inputs, *page_inputs])
     return reduce(DataFrame.union, (_summary(job, warehouse.read(table)) for job, table in vars(tables).items()))
 
 

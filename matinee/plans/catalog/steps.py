@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,22 +106,29 @@ def catalog_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return films.merge_sources(Dataset(spark, data_dir).catalog_sources())
 
 
-def overwrite_table(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the catalog, replacing the rows and schema of the table."""
-    return (warehouse or Warehouse.fresh(spark)).overwrite(films.CATALOG_TABLE, split_genres(spark, data_dir))
+def overwrite_table(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, table: str = films.CATALOG_TABLE
+) -> DataFrame:
+    """Store the catalog as a table of Spark's, replacing its rows and schema."""
+    return (warehouse or _trace_warehouse(spark)).overwrite(table, split_genres(spark, data_dir))
 
 
-def overwrite_table_strict(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the tag profiles, replacing the rows of the table but refusing to change its schema."""
-    profiles = tags_to_json(spark, data_dir)
-    return (warehouse or Warehouse.fresh(spark)).overwrite(tags.PROFILE_TABLE, profiles, keep_schema=True)
+def overwrite_table_strict(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, table: str = tags.PROFILE_TABLE
+) -> DataFrame:
+    """Store the tag profiles as a table of Spark's, replacing its rows but refusing to change its schema."""
+    return (warehouse or _trace_warehouse(spark)).overwrite(table, tags_to_json(spark, data_dir), keep_schema=True)
 
 
 def table_scan(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, view: str = "matinee.title_pages"
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, table: str = pages.PAGE_TABLE
 ) -> DataFrame:
-    """Publish the pages in Spark's catalog and read them from there by name."""
-    warehouse = warehouse or Warehouse.fresh(spark)
-    warehouse.attach(pages.PAGE_TABLE, Dataset(spark, data_dir).path("title_pages"))
-    warehouse.publish(pages.PAGE_TABLE, view)
-    return spark.read.table(view)
+    """Declare the pages in Spark's catalog and read them from there by name."""
+    warehouse = warehouse or _trace_warehouse(spark)
+    warehouse.attach(table, Dataset(spark, data_dir).path("title_pages"))
+    return spark.read.table(warehouse.prefix + table)
+
+
+def _trace_warehouse(spark: SparkSession) -> Warehouse:
+    """A scratch warehouse whose tables keep their names from call to call, like `trace_bronze.movies`."""
+    return replace(Warehouse.fresh(spark), prefix="trace_")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions import with_value
-from matinee.functions.catalog import array_or_empty, genre_name, relevance_value
+from matinee.functions.catalog import genre_name, relevance_value
 from matinee.functions.text import WORD, is_blank, words
 from matinee.functions.vectors import SERVICE_DIMENSION, SERVICE_EMBEDDER
 from matinee.models.classifier import N_FEATURES, TokenClassifier
@@ -26,7 +26,6 @@ from matinee.sources.warehouse import Warehouse
 INTENT_MODEL = "models.question_intent"
 GENRE_MODEL = "models.genre_from_tags"
 NO_GENRE = "(none listed)"
-MAX_TAG_REPEATS = 5
 VOTING_NEIGHBOURS = 30
 
 
@@ -41,18 +40,18 @@ def question_tokens(query: str) -> Column:
 
 
 def tag_tokens(scores: DataFrame) -> DataFrame:
-    """Per film, a list in which each tag stands the more often the more relevant it is.
+    """Per film, its tags as `tokens` and their scores, held between 0 and 1, as `weights`.
 
-    Tags are folded into a fixed number of buckets first, which bounds the list.
+    Tags are folded into a fixed number of buckets first, which bounds the lists.
     """
     value = relevance_value("relevance")
     buckets = (
-        scores.where(value.between(0, 1))
+        scores.where(value.isNotNull() & ~F.isnan(value))
         .groupBy(F.col("movieid").alias("movie_id"), F.pmod(F.xxhash64("tagid"), F.lit(8 * N_FEATURES)).alias("bucket"))
-        .agg(F.round(MAX_TAG_REPEATS * F.max(value) ** 2).cast("int").alias("repeats"))
+        .agg(F.greatest(F.least(F.max(value), F.lit(1.0)), F.lit(0.0)).alias("weight"))
     )
-    repeated = F.array_repeat(F.col("bucket").cast("string"), F.col("repeats"))
-    return buckets.groupBy("movie_id").agg(F.flatten(F.collect_list(repeated)).alias("tokens"))
+    gathered = buckets.groupBy("movie_id").agg(F.sort_array(F.collect_list(F.struct("bucket", "weight"))).alias("tags"))
+    return gathered.select("movie_id", F.col("tags.bucket").alias("tokens"), F.col("tags.weight").alias("weights"))
 
 
 def classify_intents(warehouse: Warehouse, questions: DataFrame, name: str = INTENT_MODEL) -> DataFrame:
@@ -73,7 +72,7 @@ def impute_genres(warehouse: Warehouse, movies: DataFrame, scores: DataFrame, na
     rows = materialize(
         flag_matches(films.toDF("movie_id"), genres, "movie_id", "labelled")
         .join(tag_tokens(scores), "movie_id", "left")
-        .select("movie_id", _split(F.col("labelled"), _is_held_out_film()), array_or_empty("tokens").alias("tokens"))
+        .select("movie_id", _split(F.col("labelled"), _is_held_out_film()), "tokens", "weights")
     )
     classifier = TokenClassifier.fit(_training(rows).join(genres, "movie_id"), smoothing=0.1)
     classifier.save(warehouse, name)

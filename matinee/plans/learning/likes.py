@@ -74,8 +74,7 @@ class LikeModel:
 
     @classmethod
     def load(cls, warehouse: Warehouse, name: str = LIKE_MODEL) -> LikeModel:
-        manifest = warehouse.manifest(name)
-        return cls(warehouse.read(name, manifest.version), **manifest.properties)
+        return cls(warehouse.read(name), **warehouse.marker(name).properties)
 
     def save(self, warehouse: Warehouse, name: str = LIKE_MODEL) -> None:
         warehouse.overwrite(name, self.tallies, properties={"intercept": self.intercept, "weights": self.weights})

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.vectors import dot
-from matinee.operators.joins import broadcast_if_small
+from matinee.operators.joins import broadcast_if_small, lookup
+from matinee.operators.ranking import with_position
 from matinee.operators.vector_index import VectorIndex
 from matinee.plans.monitoring.outcomes import standing_votes
 from matinee.sources.dataset import Dataset
@@ -33,7 +34,7 @@ def learn_factors(votes: DataFrame, max_votes_per_row: int = MAX_VOTES_PER_ROW,
     """`factors` for each `user_id` and for each `movie_id` (the other id is null), from standing votes.
 
     ALS solves each row of the vote matrix in one task. So a user or film with very many votes is split
-    into several rows, and its factors are their mean. Rows are numbered by hashing.
+    into several rows, and its factors are their mean. No two users or films share a row.
     """
     cells = _with_row(votes, "user_id", "movie_id", max_votes_per_row)
     cells = _with_row(cells, "movie_id", "user_id", max_votes_per_row)
@@ -93,10 +94,12 @@ def feedback_recommender(
 
 def _with_row(votes: DataFrame, key: str, other: str, max_votes: int) -> DataFrame:
     """Add `<key>_row`, the row of the vote matrix. The few keys with over `max_votes` votes get several."""
-    pieces = votes.groupBy(key).agg(F.ceil(F.count("*") / max_votes).alias("pieces")).where(F.col("pieces") > 1)
+    pieces = materialize(votes.groupBy(key).agg(F.ceil(F.count("*") / max_votes).alias("pieces")))
     piece = F.pmod(F.xxhash64(other), F.coalesce("pieces", F.lit(1)))
-    counted = votes.join(broadcast_if_small(pieces), key, "left")
-    return counted.withColumn(f"{key}_row", F.hash(key, piece)).drop("pieces")
+    split = votes.join(broadcast_if_small(pieces.where(F.col("pieces") > 1)), key, "left").withColumn("piece", piece)
+    rows = pieces.select(key, F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    numbered = lookup(split, with_position(rows, [key, "piece"]), [key, "piece"])
+    return numbered.select(*votes.columns, F.col("position").cast("int").alias(f"{key}_row"))
 
 
 def _mean_factors(cells: DataFrame, key: str, rows: DataFrame) -> DataFrame:

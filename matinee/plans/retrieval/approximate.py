@@ -6,6 +6,7 @@ The effort is not guessed. Each job measures on its own data what it takes to re
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.vectors import SERVICE_DIMENSION, cosine
 from matinee.operators.joins import lookup
-from matinee.operators.vector_index import EXACT, VectorIndex, nearest_others
+from matinee.operators.vector_index import VectorIndex, nearest_others
 from matinee.plans.retrieval.vectors import (
     FILMS_PER_QUESTION,
     POOL_SIZE,
@@ -34,7 +35,7 @@ NEIGHBOUR_TABLE = "gold.movie_neighbours"
 
 def build_search_index(vectors: DataFrame, max_k: int = POOL_SIZE) -> VectorIndex:
     """Cluster the film vectors into an index that can be searched at any effort."""
-    return VectorIndex.build(as_items(vectors), SERVICE_DIMENSION, max_k, always_cluster=True)
+    return VectorIndex.build(as_items(vectors), SERVICE_DIMENSION, max_k)
 
 
 def measure_recall(
@@ -45,8 +46,7 @@ def measure_recall(
     exact = materialize(exact)
     n_questions, n_exact = exact.agg(F.count("*"), F.sum("n")).fillna(0).first()
 
-    lesser = F.lit([percent for percent in percentages if percent < 100]).cast("array<int>")
-    trials = queries.withColumn("effort_pct", F.explode(lesser))
+    trials = queries.withColumn("effort_pct", F.explode(F.lit(list(percentages))))
     trials = trials.withColumn("query_id", F.struct("query_id", "effort_pct"))
     matched = (
         index.probe(trials, k, F.col("query_id.effort_pct") / 100)
@@ -55,13 +55,12 @@ def measure_recall(
         .groupBy("effort_pct")
         .agg(F.count_if(F.col("score") >= F.col("last")).alias("n_matched"))
     )
-    n_matched = F.when(F.col("effort_pct") >= 100, n_exact).otherwise(F.coalesce("n_matched", F.lit(0)))
     efforts = queries.sparkSession.createDataFrame(pa.table({"effort_pct": pa.array(percentages, pa.int32())}))
     return efforts.join(matched, "effort_pct", "left").select(
         "effort_pct",
         F.lit(n_questions).cast("bigint").alias("n_questions"),
         F.lit(n_exact).cast("bigint").alias("n_exact"),
-        F.try_divide(n_matched, F.lit(n_exact)).alias("recall"),
+        F.try_divide(F.zeroifnull("n_matched"), F.lit(n_exact)).alias("recall"),
     )
 
 
@@ -82,23 +81,20 @@ def find_earlier_twins(
 
     Ids are ordered by time and scores are capped at the threshold, so a question's best hit is the earliest
     question that is close enough: a source, or else itself. Copies and crowds of near copies are settled
-    within their own cell. Only the remaining questions look further.
+    within their own cell. Only the remaining questions look further, as far as their nearest others tend to lie.
     """
     timed = materialize(as_queries(questions.withColumn("query_id", F.struct("asked_at", "query_id"))))
     items = timed.withColumnRenamed("query_id", "item_id")
-    index = VectorIndex.build(items, SERVICE_DIMENSION, max_k=1, block_rows=block_rows)
+    index = VectorIndex.build(items, SERVICE_DIMENSION, max_k=2, block_rows=block_rows)
 
     def sources_of(queries: DataFrame, effort: float) -> DataFrame:
         hits = index.probe(queries, 1, effort, cap=threshold)
         return hits.where(F.col("item_id") < F.col("query_id")).select("query_id", "item_id")
 
     asking = timed.withColumn("floor", F.lit(threshold))
-    if index.is_small:
-        sources = sources_of(asking, EXACT)
-    else:
-        nearby = materialize(sources_of(asking, 0.0))
-        rest = materialize(asking.join(nearby, "query_id", "left_anti"))
-        sources = nearby.union(sources_of(rest, index.effort_for(rest, 1, recall, ignore_self=True, cap=threshold)))
+    nearby = materialize(sources_of(asking, 0.0))
+    rest = materialize(asking.join(nearby, "query_id", "left_anti"))
+    sources = nearby.union(sources_of(rest, index.effort_for(rest.drop("floor"), 2, recall, ignore_self=True)))
     sources = lookup(sources, items.select("item_id", F.col("embedding").alias("source")), "item_id")
     return timed.join(sources, "query_id", "left").select(
         "query_id.query_id", F.col("item_id.query_id").alias("source_id"), cosine("embedding", "source").alias("score")
@@ -117,10 +113,11 @@ def approximate_topk(
     `effort` is the share of the index to look at, and 1 is exact. By default it is tuned to the target recall.
     """
     warehouse, data = warehouse or Warehouse.fresh(spark), Dataset(spark, data_dir)
-    build_search_index(data.read("movie_vectors"), max(k, POOL_SIZE)).save(warehouse, SEARCH_INDEX)
-    index, queries = VectorIndex.load(warehouse, SEARCH_INDEX), as_queries(data.questions())
-    effort = index.effort_for(queries, k, TARGET_RECALL) if effort is None else effort
-    return as_film_hits(index.search(queries, k, effort))
+    queries = materialize(as_queries(data.questions()))
+    index = build_search_index(data.read("movie_vectors"), max(k, POOL_SIZE))
+    index = index.tuned(queries, k, TARGET_RECALL) if effort is None else replace(index, effort=effort)
+    index.save(warehouse, SEARCH_INDEX)
+    return as_film_hits(replace(index, entries=warehouse.read(SEARCH_INDEX)).search(queries, k, index.effort))
 
 
 def search_recall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,12 +30,17 @@ def to_documents(films: DataFrame) -> DataFrame:
     return nested.select("movie_id", F.to_json(F.struct(*order), OMIT_NULLS).alias("movies_json"))
 
 
-def film_documents(sources: CatalogSources) -> DataFrame:
-    """One document per film. Repeated source keys give a film several, and the fullest is taken."""
-    documents = to_documents(merge_sources(sources)).where(F.isnotnull("movie_id"))
+def fullest_documents(films: DataFrame) -> DataFrame:
+    """One document per film of a film table. Repeated source keys give a film several, and the fullest is taken."""
+    documents = to_documents(films).where(F.isnotnull("movie_id"))
     return documents.groupBy("movie_id").agg(_longest("movies_json"), F.count("*").alias("n_documents"))
 
 
+def film_documents(sources: CatalogSources) -> DataFrame:
+    """One document per film, straight from the raw sources."""
+    return fullest_documents(merge_sources(sources))
+
+
 def chunk_storylines(parts: DataFrame, size: int = 64, overlap: int = 16) -> DataFrame:
     """Cut each film's longest storyline into passages of `size` words that share `overlap` words."""
     if not 0 <= overlap < size:

@@ -17,30 +17,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# What a stream remembers is kept on disk rather than in the executors' memory, and only changes are saved.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
-
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The jobs give the same results on any other session."""
     builder = SparkSession.builder.appName("matinee").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def stateful_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
-    """A session beside `spark` for streams that keep state, so that the caller's settings stay as they are.
-
-    Every batch commits every state partition, and adaptive execution cannot merge them. So there is one per
-    core unless told otherwise. A stream keeps the number that it was first started with.
-    """
-    session = spark.newSession()
-    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
-    for name, value in (STATE_SETTINGS | partitions).items():
-        session.conf.set(name, value)
-    return session

@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from matinee.sources.paths import SharedPath
 from matinee.sources.schemas import SCHEMAS
 
+TABLE_SETTING = "spark.matinee.table."
 ROW_GROUP_BYTES = 128 << 20
 SINGLE_TASK_BYTES = 1 << 20
 
@@ -37,7 +39,10 @@ class CatalogSources:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the source tables of one folder against their declared schemas."""
+    """Reads the source tables of one folder against their declared schemas.
+
+    The setting `spark.matinee.table.<name>` names a table of Spark's catalog to read instead of that source.
+    """
 
     spark: SparkSession
     folder: str
@@ -47,12 +52,14 @@ class Dataset:
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
         """A table as delivered. Ask for `spread` ahead of costly work on each row."""
+        if table := self.spark.conf.get(TABLE_SETTING + name, None):
+            return self.spark.read.table(table).select(*StructType.fromDDL(SCHEMAS[name]).names)
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return spread_over_cores(rows, self.path(name)) if spread else rows
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A table that a job can do without."""
-        if SharedPath(self.spark, self.path(name)).exists():
+        if self.spark.conf.get(TABLE_SETTING + name, None) or SharedPath(self.spark, self.path(name)).exists():
             return self.read(name)
         return self.spark.createDataFrame([], SCHEMAS[name])
 

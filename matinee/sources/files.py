@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matinee.sources.schemas import PAGE_COLUMNS, SCHEMAS
 
@@ -22,6 +23,10 @@ class MissingColumnsError(ValueError):
     """A source lacks columns that a job needs."""
 
 
+class UnreadableSourceError(ValueError):
+    """A source holds text that is not in its format."""
+
+
 def require_columns(rows: DataFrame, columns: Sequence[str], source: str) -> DataFrame:
     """Pick `columns` by name in any letter case, and drop the others."""
     found = {name.lower(): name for name in rows.columns}
@@ -46,18 +51,28 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").options(**CSV_OPTIONS, **keep_spaces).csv(path)
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Add `rows` to a folder as Parquet files."""
-    rows.write.mode("append").options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(folder)
+def write_files(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> None:
+    """Add `rows` to a folder."""
+    rows.write.mode("append").options(**PARQUET_OPTIONS).partitionBy(*partition_by).save(folder, file_format)
 
 
 def read_pages(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Read crawled pages from `parquet`, `jsonl` (an object per line) or `json` (an array per file)."""
+    """Read crawled pages from `parquet`, `jsonl` (an object per line) or `json` (an array per file).
+
+    JSON leaves null fields out, so only `url` has to occur in it. It is checked at once for that and for broken text.
+    """
     if file_format == "parquet":
         return require_columns(spark.read.parquet(path), PAGE_COLUMNS, path)
-    if file_format in ("jsonl", "json"):
-        return spark.read.schema(SCHEMAS["title_pages"]).json(path, multiLine=file_format == "json")
-    raise ValueError(f"Unknown page format {file_format!r}")
+    if file_format not in ("jsonl", "json"):
+        raise ValueError(f"Unknown page format {file_format!r}")
+    options = {"multiLine": file_format == "json", "columnNameOfCorruptRecord": "broken"}
+    checked = spark.read.json(path, "url string, broken string", **options)
+    n_pages, n_urls, n_broken = checked.agg(F.count("*"), F.count("url"), F.count("broken")).first()
+    if n_broken:
+        raise UnreadableSourceError(f"{path} holds {n_broken} records that are not JSON objects")
+    if n_pages and not n_urls:
+        raise MissingColumnsError(f"{path} lacks the columns url")
+    return spark.read.json(path, SCHEMAS["title_pages"], **options)
 
 
 def stream_parquet(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -11,7 +11,7 @@ class SharedPath:
     """A local, HDFS or object store path, opened with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -26,6 +26,10 @@ class SharedPath:
         """How many files match this path as a glob pattern."""
         return len(self._files.globStatus(self._path) or ())
 
+    def matching_names(self) -> list[str]:
+        """The names of the files and folders that match this path as a glob pattern."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._path) or ()]
+
     def size(self) -> tuple[int, int]:
         """The number of files at or below this path, and their bytes."""
         summary = self._files.getContentSummary(self._path)
@@ -49,6 +53,9 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
     def delete_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 

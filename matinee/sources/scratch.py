@@ -10,7 +10,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.sources.files import write_parquet
+from matinee.sources.files import write_files
 from matinee.sources.paths import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -31,8 +31,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/matinee-{label}-{uuid.uuid4().hex}"
+    """A new, empty folder within the shared one. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/matinee-{label}-{uuid.uuid4().hex}"
+    made = SharedPath(spark, folder)
+    made.make_folder()
+    made.delete_on_exit()
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -43,10 +47,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    write_parquet(rows, folder)
-    made = SharedPath(spark, folder)
-    made.delete_on_exit()
-    _made_in_scope.get([]).append(made)
+    _made_in_scope.get([]).append(SharedPath(spark, folder))
+    write_files(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

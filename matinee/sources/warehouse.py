@@ -1,97 +1,117 @@
-"""Named Parquet tables that a failed job cannot damage.
+"""Tables in Spark's catalog, written so that a stopped job cannot damage them.
 
-Overwriting Parquet in place deletes the old rows before the new ones exist. Here every write goes to a new
-folder, and a small manifest that lists the table's folders is created last. Readers see the table as it was
-or as it became, never a part of a write. A table has one writer at a time.
+Overwriting files in place deletes the old rows before the new ones exist. So new rows go to a new folder, and
+only then is the table, or one of its partitions, pointed at it. A small marker file says that a write has
+finished and which stream batch it was. It also lets a session whose catalog is only in memory declare the table
+again. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matinee.sources.files import write_parquet
+from matinee.sources.files import write_files
 from matinee.sources.paths import SharedPath
-from matinee.sources.scratch import new_folder
+from matinee.sources.scratch import materialize, new_folder
 
-RowFilter = Callable[[DataFrame], DataFrame]
-
-WRITE_COLUMN = "_write"
-# Every upsert adds to the work of reading a table, so it is compacted after this many.
-MAX_UPSERTS = 32
+BATCH = "_batch"
+BUCKET = "_bucket"
+STAMP = "matinee.stamp"
 
 
 class SchemaChangeError(ValueError):
-    """A write would change the column names or types of a table that must keep them."""
+    """A write would change the column names, types or layout of a table that must keep them."""
 
 
 class UnknownTableError(LookupError):
     """No write to this table has finished."""
 
 
+class ForeignTableError(ValueError):
+    """The catalog already has a table of this name that no warehouse made."""
+
+
 @dataclass(frozen=True)
-class Manifest:
-    """One version of a table. Version 0 stands for a table that does not exist yet."""
+class Marker:
+    """The last finished write of a table. `number` counts them, and is 0 for a table that does not exist yet."""
 
-    version: int = 0
-    schema: dict[str, Any] = field(default_factory=dict)
-    writes: list[str] = field(default_factory=list)
-    attached: str | None = None
+    number: int = 0
+    folder: str = ""
+    file_format: str = "parquet"
+    columns: str = ""
     partition_by: list[str] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
+    buckets: list[str] = field(default_factory=list)
     batch: int = 0
     properties: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def stamp(self) -> str:
+        """A text that changes with every write."""
+        return f"{self.number}@{self.folder}"
+
+    @property
+    def bucket(self) -> Column:
+        """The partition that a row's `keys` belong to."""
+        return F.pmod(F.xxhash64(*self.keys), F.lit(len(self.buckets))).cast("int")
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables under `root`. Names have the form `layer.table`, like `silver.movies_info`."""
+    """The tables whose files lie under `root`, in any `file_format` of Spark's.
+
+    Names have the form `layer.table`, like `silver.movies_info`, and the catalog knows them with `prefix` in front.
+    A table with keys is made with `n_buckets` partitions. An upsert rewrites those it touches, so keep them small.
+    """
 
     spark: SparkSession
     root: str
+    file_format: str = "parquet"
+    n_buckets: int = 8
+    prefix: str = ""
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the cluster's shared folder."""
-        return cls(spark, new_folder(spark, "warehouse"))
+        """An empty warehouse with names of its own, whose files are removed when the application ends."""
+        return cls(spark, new_folder(spark, "warehouse"), prefix=f"scratch_{uuid.uuid4().hex[:12]}_")
 
     def folder(self, name: str) -> str:
-        return f"{self.root}/{name.replace('.', '/')}"
+        return SharedPath(self.spark, f"{self.root}/{name.replace('.', '/')}").uri
 
-    def manifest(self, name: str, version: int | None = None) -> Manifest:
-        version = version or self._manifest_path(name, "*").count_matches()
-        return Manifest(**json.loads(self._manifest_path(name, version).read_text())) if version else Manifest()
+    def new_folder(self, name: str) -> str:
+        """A place for further files of a table."""
+        return f"{self.folder(name)}/{uuid.uuid4().hex}"
+
+    def marker(self, name: str) -> Marker:
+        number = self._marker_path(name, "*").count_matches()
+        return Marker(**json.loads(self._marker_path(name, number).read_text())) if number else Marker()
 
     def exists(self, name: str) -> bool:
-        return self._manifest_path(name, 1).exists()
+        return self._marker_path(name, 1).exists()
 
-    def read(self, name: str, version: int | None = None, only: RowFilter = lambda rows: rows) -> DataFrame:
-        """The rows of a table, by default of its newest version. Later writes do not change the result.
+    def read(self, name: str) -> DataFrame:
+        """A table from the catalog, with its columns in the order in which they were written."""
+        marker = self.marker(name)
+        return self._table(name, marker).select(*StructType.fromDDL(marker.columns).names)
 
-        The filter `only` is applied at the scan, before upserted rows take the place of older ones.
-        """
-        manifest = self.manifest(name, version)
-        if not manifest.version:
-            raise UnknownTableError(f"{self.root} holds no table {name}")
-        schema = StructType.fromJson(manifest.schema)
-        if manifest.attached:
-            return only(self.spark.read.schema(schema).parquet(manifest.attached))
-        rows = only(self._scan(name, schema, manifest.writes))
-        if manifest.keys and len(manifest.writes) > 1:
-            rows = _without_superseded(rows, self._scan(name, schema, manifest.writes[1:]), manifest.keys)
-        return rows.select(*schema.fieldNames())
-
-    def attach(self, name: str, path: str) -> None:
-        """Make existing Parquet files a table without copying them. Later writes leave those files alone."""
-        schema = self.spark.read.parquet(path).schema.jsonValue()
-        self._record(name, Manifest(self.manifest(name).version + 1, schema, attached=SharedPath(self.spark, path).uri))
+    def read_keys(self, name: str, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in `wanted`, null being equal to null. Only their buckets are read."""
+        marker = self.marker(name)
+        stored = self._table(name, marker).where(F.col(BUCKET).isin(_buckets_of(wanted, marker)))
+        return _match_keys(stored, wanted, marker.keys, "left_semi").drop(BUCKET)
+
+    def attach(self, name: str, path: str, file_format: str = "parquet") -> None:
+        """Make existing files a table without copying them. Later writes leave those files alone."""
+        columns = _columns_of(self.spark.read.load(path, file_format))
+        self._finish(name, Marker(folder=SharedPath(self.spark, path).uri, file_format=file_format, columns=columns))
 
     def overwrite(
         self,
@@ -99,91 +119,137 @@ class Warehouse:
         rows: DataFrame,
         *,
         keep_schema: bool = False,
+        partition_by: Sequence[str] = (),
+        keys: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
     ) -> DataFrame:
-        """Replace a table and return its new rows. With `keep_schema`, refuse other columns or types."""
-        current = self.manifest(name)
-        if keep_schema:
-            _check_schema(name, current, rows)
-        self._commit(name, rows, Manifest(version=current.version, properties=dict(properties or {})))
-        return self.read(name)
+        """Replace a table and return its new rows. With `keep_schema`, refuse other columns or types.
 
-    def append(
-        self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = (), batch: int | None = None
-    ) -> None:
-        """Add rows, creating the table if needed. A `batch` number that is already stored adds nothing."""
-        self._extend(name, rows, batch, partition_by=list(partition_by))
+        The table is laid out by the columns `partition_by`, or else by a hash of `keys` for later upserts.
+        """
+        if keep_schema:
+            _check_columns(name, self.marker(name), rows)
+        marker = replace(self._layout(name, rows, partition_by, keys), properties=dict(properties or {}))
+        _write(rows, marker.folder, marker)
+        self._finish(name, marker)
+        return self.spark.read.table(self.prefix + name).select(*rows.columns)
+
+    def overwrite_each(self, rows: DataFrame, table: Column, columns: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass. `table` names the one that a row goes to, with its `columns`."""
+        folder = self.new_folder(next(iter(columns)))
+        write_files(rows.withColumn("table", table), folder, ["table"], self.file_format)
+        for name, kept in columns.items():
+            SharedPath(self.spark, f"{folder}/table={name}").make_folder()
+            self._finish(name, replace(self._layout(name, rows.select(*kept)), folder=f"{folder}/table={name}"))
+
+    def append(self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = (), batch: int | None = None) -> None:
+        """Add rows as partitions of their own, creating the table if needed. A finished `batch` adds nothing."""
+        marker, layout = self.marker(name), [*partition_by, BATCH]
+        if batch is not None and batch <= marker.batch:
+            return
+        _check_columns(name, marker, rows)
+        if not marker.number:
+            marker = self._finish(name, self._layout(name, rows, layout))
+        if marker.partition_by != layout:
+            raise SchemaChangeError(f"{name} was not made for appends by {list(partition_by)}")
+        numbered = rows.withColumn(BATCH, F.lit(batch or 0)).select(*self._table(name, marker).columns)
+        # A repeated batch replaces whatever its first attempt left behind.
+        numbered.hint("rebalance", *partition_by).write.insertInto(self.prefix + name, overwrite=batch is not None)
+        self._finish(name, replace(marker, batch=batch or marker.batch), moved=False)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], *, batch: int | None = None) -> None:
-        """Let `rows` take the place of all stored rows with the same keys. Only `rows` are written."""
-        self._extend(name, rows, batch, keys=list(keys))
-        if len(self.manifest(name).writes) > MAX_UPSERTS:
-            self.compact(name)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that has grown by many small writes as one folder."""
-        current = self.manifest(name)
-        self._commit(name, self.read(name, current.version), replace(current, writes=[], attached=None))
-
-    def publish(self, name: str, view: str | None = None) -> None:
-        """Show the newest version in Spark's catalog, for `spark.read.table` and SQL."""
-        if len(self.manifest(name).writes) > 1:
-            self.compact(name)
-        view, current = view or name, self.manifest(name)
-        folder = current.attached or SharedPath(self.spark, self._write_folder(name, current.writes[0])).uri
-        if database := view.rpartition(".")[0]:
-            location = SharedPath(self.spark, self.folder(database)).uri
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
-
-    def _scan(self, name: str, schema: StructType, writes: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add(WRITE_COLUMN, "string"))
-        folders = (self._write_folder(name, write) for write in writes)
-        return reader.option("basePath", self.folder(name)).parquet(*folders)
-
-    def _extend(self, name: str, rows: DataFrame, batch: int | None, **layout: list[str]) -> None:
-        current = self.manifest(name)
-        if batch is not None and batch <= current.batch:
+        """Let `rows` take the place of all stored rows with the same keys. A finished `batch` changes nothing."""
+        marker = self.marker(name)
+        if batch is not None and batch <= marker.batch:
             return
-        _check_schema(name, current, rows)
-        if current.attached:
-            self.compact(name)
-            current = self.manifest(name)
-        extended = replace(current, batch=batch or current.batch, **layout)
-        if current.version and extended.partition_by != current.partition_by:
-            raise SchemaChangeError(f"{name} is laid out by {current.partition_by}")
-        self._commit(name, rows, extended)
-
-    def _commit(self, name: str, rows: DataFrame, base: Manifest) -> None:
-        version = base.version + 1
-        write = f"{version:010d}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing merges the small pieces of a partition into one file and splits a busy one into several.
-        arranged = rows.hint("rebalance", *base.partition_by) if base.partition_by else rows
-        write_parquet(arranged, self._write_folder(name, write), base.partition_by)
-        manifest = replace(base, version=version, schema=rows.schema.jsonValue(), writes=[*base.writes, write])
-        self._record(name, manifest)
-
-    def _record(self, name: str, manifest: Manifest) -> None:
-        self._manifest_path(name, manifest.version).create_text(json.dumps(asdict(manifest)))
-
-    def _manifest_path(self, name: str, version: int | str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.folder(name)}/_versions/{version}.json")
-
-    def _write_folder(self, name: str, write: str) -> str:
-        return f"{self.folder(name)}/{WRITE_COLUMN}={write}"
-
-
-def _check_schema(name: str, current: Manifest, rows: DataFrame) -> None:
-    if not current.version:
-        return
-    stored, offered = StructType.fromJson(current.schema).simpleString(), rows.schema.simpleString()
-    if stored != offered:
-        raise SchemaChangeError(f"{name} holds {stored} and cannot take {offered}")
-
-
-def _without_superseded(rows: DataFrame, upserted: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop the rows whose key was written again later."""
-    renamed = (F.col(key).alias(f"_new_{key}") for key in keys)
-    last_writes = upserted.groupBy(*renamed).agg(F.max(WRITE_COLUMN).alias("_last_write"))
-    same_key = [F.col(key).eqNullSafe(F.col(f"_new_{key}")) for key in keys]
-    return rows.join(last_writes, [*same_key, F.col(WRITE_COLUMN) < F.col("_last_write")], "left_anti")
+        _check_columns(name, marker, rows)
+        if not marker.number:
+            marker = self._layout(name, rows, keys=keys)
+            _write(rows, marker.folder, marker)
+        elif marker.keys == list(keys):
+            rows, folder = materialize(rows), self.new_folder(name)
+            touched = _buckets_of(rows, marker)
+            stored = self._table(name, marker).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+            _write(_match_keys(stored, rows, keys, "left_anti").union(rows), folder, marker)
+            marker = replace(marker, buckets=[folder if i in touched else old for i, old in enumerate(marker.buckets)])
+        else:
+            raise SchemaChangeError(f"{name} was not made for upserts by {list(keys)}")
+        self._finish(name, replace(marker, batch=batch or marker.batch))
+
+    def _layout(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), keys: Sequence[str] = ()) -> Marker:
+        marker = Marker(0, self.new_folder(name), self.file_format, _columns_of(rows), list(partition_by), list(keys))
+        return replace(marker, partition_by=[BUCKET], buckets=[marker.folder] * self.n_buckets) if keys else marker
+
+    def _finish(self, name: str, marker: Marker, moved: bool = True) -> Marker:
+        """Mark a write as finished, and show it in the catalog."""
+        self._declared_stamp(name)
+        marker = replace(marker, number=self._marker_path(name, "*").count_matches() + 1)
+        self._marker_path(name, marker.number).create_text(json.dumps(asdict(marker)))
+        self._declare(name, marker, moved)
+        return marker
+
+    def _table(self, name: str, marker: Marker) -> DataFrame:
+        if not marker.number:
+            raise UnknownTableError(f"{self.root} holds no table {name}")
+        if self._declared_stamp(name) != marker.stamp:
+            self._declare(name, marker)
+        return self.spark.read.table(self.prefix + name)
+
+    def _declared_stamp(self, name: str) -> str | None:
+        if not self.spark.catalog.tableExists(self.prefix + name):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.prefix}{name}").collect())
+        if STAMP not in properties:
+            raise ForeignTableError(f"The catalog's table {self.prefix}{name} does not belong to a warehouse")
+        return properties[STAMP]
+
+    def _declare(self, name: str, marker: Marker, moved: bool = True) -> None:
+        """The table is external, so dropping it removes no file. The stamp comes last and marks it as complete."""
+        table, sql = self.prefix + name, self.spark.sql
+        if moved:
+            if layer := name.rpartition(".")[0]:
+                sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {_quoted(self.folder(layer))}")
+            columns = ", ".join([marker.columns, *(f"{own} int" for own in {BATCH, BUCKET} & {*marker.partition_by})])
+            layout = f"PARTITIONED BY ({', '.join(marker.partition_by)})" if marker.partition_by else ""
+            source = f"USING {marker.file_format} OPTIONS (partitionOverwriteMode 'dynamic')"
+            sql(f"DROP TABLE IF EXISTS {table}")
+            sql(f"CREATE TABLE {table} ({columns}) {source} {layout} LOCATION {_quoted(marker.folder)}")
+            if marker.buckets:
+                places = ((f"{BUCKET}={number}", folder) for number, folder in enumerate(marker.buckets))
+                partitions = (f"PARTITION ({part}) LOCATION {_quoted(f'{folder}/{part}')}" for part, folder in places)
+                sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
+            elif marker.partition_by and SharedPath(self.spark, marker.folder).exists():
+                sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{STAMP}' = {_quoted(marker.stamp)})")
+
+    def _marker_path(self, name: str, number: int | str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/{name.replace('.', '/')}/_finished/{number}.json")
+
+
+def _write(rows: DataFrame, folder: str, marker: Marker) -> None:
+    rows = rows.withColumn(BUCKET, marker.bucket) if marker.keys else rows
+    # Rebalancing merges the small pieces of a partition into one file and splits a busy one into several.
+    arranged = rows.hint("rebalance", *marker.partition_by) if marker.partition_by else rows
+    write_files(arranged, folder, marker.partition_by, marker.file_format)
+
+
+def _columns_of(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
+
+
+def _check_columns(name: str, marker: Marker, rows: DataFrame) -> None:
+    if marker.number and marker.columns != _columns_of(rows):
+        raise SchemaChangeError(f"{name} holds {marker.columns} and cannot take {_columns_of(rows)}")
+
+
+def _buckets_of(rows: DataFrame, marker: Marker) -> set[int]:
+    return set(rows.agg(F.collect_set(marker.bucket)).first()[0])
+
+
+def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys)).distinct()
+    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

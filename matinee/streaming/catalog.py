@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.catalog import array_or_empty, strict_page_id, tags_from_json, tags_to_json
-from matinee.operators.joins import having_keys
+from matinee.functions.catalog import array_or_empty, loose_page_id, strict_page_id, tags_from_json, tags_to_json
+from matinee.operators.joins import flag_matches, lookup
 from matinee.plans.catalog import films, pages, tags
-from matinee.sources.dataset import CatalogSources
 from matinee.sources.files import stream_csv, stream_parquet
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
@@ -16,7 +15,7 @@ from matinee.streaming.batches import Batch, apply_stream
 
 LIVE_PROFILE_TABLE = "silver.live_tag_profiles"
 LIVE_PAGE_TABLE = "silver.live_pages"
-LIVE_FILM_TABLE = "silver.live_movies_info"
+LIVE_CATALOG_TABLE = "silver.live_catalog"
 LIVE_FEED_QUARANTINE = "quarantine.live_page_feed"
 
 
@@ -33,8 +32,8 @@ def update_tag_profiles(
     def merge(batch: Batch) -> None:
         touched = tags.gather_tags(tags.relevant_tags(batch.rows, tag_names, threshold))
         if warehouse.exists(table):
-            scored = having_keys(tags.named_score_columns(batch.rows).select("movie_id"))
-            stored = warehouse.read(table, only=scored).select(F.col("movie_id").alias("stored_id"), "genome_tags")
+            stored = warehouse.read_keys(table, tags.named_score_columns(batch.rows))
+            stored = stored.select(F.col("movie_id").alias("stored_id"), "genome_tags")
             both = F.sort_array(F.concat("tags", array_or_empty(tags_from_json("genome_tags"))))
             same_film = F.col("movie_id").eqNullSafe(F.col("stored_id"))
             touched = touched.join(stored, same_film, "left").withColumn("tags", both)
@@ -47,42 +46,46 @@ def update_tag_profiles(
     return warehouse.read(table)
 
 
-def start_film_table(warehouse: Warehouse, sources: CatalogSources) -> None:
-    """Store the film table and the three tables that `update_film_table` rebuilds its rows from.
+def update_film_table(warehouse: Warehouse, inbox: str, table: str = films.FILM_TABLE) -> DataFrame:
+    """Apply the feed lines that have arrived in `inbox` to the film table, and return it.
 
-    Once the film table exists it is left alone, so this can precede every update.
+    The table starts from the stored bronze tables. If a catalog build has replaced it since the last call, it is
+    made anew from them and all crawls so far. A batch reads and rewrites only the buckets of its own pages and films.
     """
-    if warehouse.exists(LIVE_FILM_TABLE):
-        return
-    films.store_bronze_tables(warehouse, sources)
-    warehouse.overwrite(LIVE_PAGE_TABLE, pages.initial_pages(sources.pages))
-    films.merge_tables(warehouse, page_table=LIVE_PAGE_TABLE, table=LIVE_FILM_TABLE)
-
-
-def update_film_table(warehouse: Warehouse, inbox: str) -> DataFrame:
-    """Apply the feed lines that have arrived in `inbox`, and return the film table."""
+    if not warehouse.marker(table).keys:
+        _start_film_table(warehouse, table)
 
     def merge(batch: Batch) -> None:
         changes = materialize(pages.page_changes(warehouse, pages.accepted_crawls(batch.rows), LIVE_PAGE_TABLE))
-        warehouse.append(LIVE_FEED_QUARANTINE, pages.rejected_lines(batch.rows), batch=batch.number)
-        warehouse.upsert(LIVE_FILM_TABLE, _changed_films(warehouse, changes), ["imdb_id"], batch=batch.number)
+        warehouse.upsert(table, _changed_films(warehouse, changes, table), ["imdb_id"], batch=batch.number)
         warehouse.upsert(LIVE_PAGE_TABLE, changes, ["page_id"], batch=batch.number)
+        warehouse.append(LIVE_FEED_QUARANTINE, pages.rejected_lines(batch.rows), batch=batch.number)
 
     feed = stream_parquet(warehouse.spark, inbox, "page_feed")
-    apply_stream(pages.parse_feed(feed), warehouse, LIVE_PAGE_TABLE, merge)
-    return warehouse.read(LIVE_FILM_TABLE)
+    apply_stream(pages.parse_feed(feed), warehouse, LIVE_FEED_QUARANTINE, merge)
+    return warehouse.read(table)
 
 
-def _changed_films(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """The new rows of the films whose `imdb_id` is that of a changed page, before or after its change."""
+def _start_film_table(warehouse: Warehouse, table: str) -> None:
+    """Store the pages, the catalog and the film table by the keys that a batch looks them up by."""
+    current = pages.initial_pages(warehouse.read(pages.PAGE_TABLE))
+    if warehouse.exists(LIVE_PAGE_TABLE):
+        crawled = warehouse.read(LIVE_PAGE_TABLE).where(F.isnotnull("line_id"))
+        current = lookup(current, crawled.select("page_id"), "page_id", "left_anti").unionByName(crawled)
+    current = warehouse.overwrite(LIVE_PAGE_TABLE, current, keys=["page_id"])
+    tagged = films.attach_profiles(warehouse.read(films.CATALOG_TABLE), warehouse.read(tags.PROFILE_TABLE))
+    catalog = warehouse.overwrite(LIVE_CATALOG_TABLE, tagged, keys=["imdb_id"])
+    merged = films.attach_pages(catalog, current).select(*films.FILM_COLUMNS)
+    warehouse.overwrite(table, merged, keys=["imdb_id"], properties=warehouse.marker(table).properties)
 
-    def numbered(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("imdb_id", strict_page_id("url"))
 
-    replaced = warehouse.read(LIVE_PAGE_TABLE, only=having_keys(changes.select("page_id")))
-    touched = having_keys(numbered(replaced.unionByName(changes)).select("imdb_id").dropna())
-    stored = warehouse.read(LIVE_PAGE_TABLE, only=lambda rows: touched(numbered(rows)))
-    current = stored.join(changes, "page_id", "left_anti").unionByName(changes)
-    catalog = warehouse.read(films.CATALOG_TABLE, only=touched)
-    profiles = warehouse.read(tags.PROFILE_TABLE, only=having_keys(catalog.select("movie_id")))
-    return films.merge_films(catalog, current, profiles)
+def _changed_films(warehouse: Warehouse, changes: DataFrame, table: str) -> DataFrame:
+    """The new rows of the films whose `imdb_id` is that of a changed page, before or after its change."""
+    urls = warehouse.read_keys(LIVE_PAGE_TABLE, changes).unionByName(changes)
+    touched = materialize(urls.select(strict_page_id("url").alias("imdb_id")).dropna().distinct())
+    paged = warehouse.read_keys(table, touched).where(F.isnotnull("url")).withColumn("page_id", loose_page_id("url"))
+    unchanged = lookup(paged, changes.select("page_id"), "page_id", "left_anti").select(*films.FILM_COLUMNS)
+    renewed = films.attach_pages(warehouse.read_keys(LIVE_CATALOG_TABLE, touched), changes)
+    # A film stands without a page only if it has neither a changed nor an unchanged one.
+    renewed = flag_matches(renewed, unchanged, "imdb_id", "has_other").where(F.isnotnull("url") | ~F.col("has_other"))
+    return unchanged.union(renewed.select(*films.FILM_COLUMNS))

@@ -2,65 +2,44 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matinee.functions.times import as_interval, epoch_millis
-from matinee.operators.joins import having_keys
+from matinee.operators.joins import lookup
 from matinee.plans.monitoring.health import is_http_error
 from matinee.plans.monitoring.log import unpack_exchanges
 from matinee.plans.monitoring.outcomes import place_in_context
-from matinee.session import stateful_session
 from matinee.sources.files import stream_parquet
 from matinee.sources.warehouse import Warehouse
-from matinee.streaming.batches import Batch, append_stream, apply_stream, thin_copies
+from matinee.streaming.batches import Batch, apply_stream
 
 UNPACKED_TABLE = "silver.unpacked_exchanges"
 TRAFFIC_TABLE = "gold.hourly_traffic"
 VOTED_TABLE = "silver.voted_exchanges"
 VOTING_PERIOD = timedelta(hours=1)
 REQUEST_COLUMNS = ["request_id", "request_ts", "model_name", "model_version"]
+VOTE_COLUMNS = ["feedback_id", "request_id", "movie_id", "voted_at", "liked"]
 
 
-@dataclass(frozen=True)
-class Memory:
-    """What a stream keeps in Spark's state store, and in how many `partitions` (by default one per core).
-
-    Without a `max_delay` it keeps every id for good, so that a row counts however late it comes. With one it
-    forgets older ids, and drops the rows that are later than that.
-    """
-
-    max_delay: timedelta | None = None
-    partitions: int | None = None
-
-    def once_each(self, stream: DataFrame, key: str, moment: str) -> DataFrame:
-        """The first row with each `key`. With a `max_delay` it gains the watermarked column `<moment>_utc`."""
-        stream = thin_copies(stream, key)
-        if not self.max_delay:
-            return stream.dropDuplicates([key])
-        instant = f"{moment}_utc"
-        timed = stream.withColumn(instant, F.timestamp_millis(epoch_millis(moment)))
-        return timed.withWatermark(instant, as_interval(self.max_delay)).dropDuplicates([key, instant])
-
-
-def unpack_new_exchanges(
-    warehouse: Warehouse, inbox: str, memory: Memory = Memory(), table: str = UNPACKED_TABLE
-) -> tuple[DataFrame, DataFrame]:
+def unpack_new_exchanges(warehouse: Warehouse, inbox: str, table: str = UNPACKED_TABLE) -> tuple[DataFrame, DataFrame]:
     """Unpack the exchanges that have arrived in `inbox`. Return the flat table and the quarantine.
 
-    The two are partitions of one sink, so a request lands in exactly one of them, in a single commit.
+    The two are partitions of one table, so a request lands in exactly one of them, in a single write.
     """
-    arriving = stream_parquet(stateful_session(warehouse.spark, memory.partitions), inbox, "payload_log")
-    exchanges = memory.once_each(arriving, "request_id", "request_ts")
     flat = ["request_id", "row_index", "request_ts", "model_name", "model_version", "query", "answer"]
-    unreadable = F.isnull("row_index")
-    rows = unpack_exchanges(exchanges, keep_unreadable=True).select(
-        *flat, F.when(unreadable, F.col("request")).alias("request"), unreadable.alias("quarantined")
-    )
-    stored = append_stream(rows, warehouse, table, ["quarantined"])
+
+    def unpack(batch: Batch) -> None:
+        unreadable = F.isnull("row_index")
+        rows = unpack_exchanges(batch.first_arrivals("request_id"), keep_unreadable=True).select(
+            *flat, F.when(unreadable, F.col("request")).alias("request"), unreadable.alias("quarantined")
+        )
+        warehouse.append(table, rows, partition_by=["quarantined"], batch=batch.number)
+
+    arriving = stream_parquet(warehouse.spark, inbox, "payload_log")
+    apply_stream(arriving.select(*REQUEST_COLUMNS, "request", "response"), warehouse, table, unpack, "request_ts")
+    stored = warehouse.read(table)
     quarantine = stored.where("quarantined").select(*REQUEST_COLUMNS, "request")
     return stored.where(~F.col("quarantined")).select(*flat), quarantine
 
@@ -73,51 +52,40 @@ def update_traffic(warehouse: Warehouse, inbox: str, table: str = TRAFFIC_TABLE)
     keys, sums = ["window_start", "model_name"], ["n_requests", "n_errors", "n_timed", "total_ms"]
 
     def merge(batch: Batch) -> None:
-        figures = _count_by_hour(batch.first_arrivals("request_id", "request_ts"))
+        figures = _count_by_hour(batch.first_arrivals("request_id"))
         if warehouse.exists(table):
-            stored = warehouse.read(table, only=having_keys(_count_by_hour(batch.rows).select(*keys)))
+            stored = warehouse.read_keys(table, _count_by_hour(batch.rows))
             figures = figures.unionByName(stored).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
         warehouse.upsert(table, figures, keys, batch=batch.number)
 
-    arriving = stream_parquet(warehouse.spark, inbox, "payload_log")
-    apply_stream(arriving.select(*REQUEST_COLUMNS, "status_code", "execution_ms"), warehouse, table, merge)
+    log = stream_parquet(warehouse.spark, inbox, "payload_log").select(*REQUEST_COLUMNS, "status_code", "execution_ms")
+    apply_stream(log, warehouse, table, merge, "request_ts")
     mean = F.try_divide("total_ms", "n_timed").alias("mean_ms")
     return warehouse.read(table).select(*keys, "n_requests", "n_errors", mean)
 
 
 def attach_new_votes(
-    warehouse: Warehouse,
-    log_inbox: str,
-    vote_inbox: str,
-    period: timedelta = VOTING_PERIOD,
-    memory: Memory = Memory(),
-    n_salts: int = 4,
-    table: str = VOTED_TABLE,
+    warehouse: Warehouse, log_inbox: str, vote_inbox: str, period: timedelta = VOTING_PERIOD, table: str = VOTED_TABLE
 ) -> DataFrame:
     """Join arriving votes to the exchanges that they follow within `period`, and return all matches.
 
-    Either side may come first. The votes on one request are dealt out over `n_salts` keys, each with a copy
-    of the request, so that a much-voted request is not one task's burden. Keep that number between runs.
+    Either side may come first, however long before the other. A pair is written by the batch that completes it.
     """
-    spark = stateful_session(warehouse.spark, memory.partitions)
-    requests = stream_parquet(spark, log_inbox, "payload_log").select(*REQUEST_COLUMNS, "context_ids")
-    requests = memory.once_each(requests, "request_id", "request_ts")
-    requests = requests.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
-    votes = stream_parquet(spark, vote_inbox, "feedback").where(F.isnotnull("request_id")).drop("user_id")
-    votes = memory.once_each(votes, "feedback_id", "voted_at").withColumnRenamed("request_id", "voted_on")
-    votes = votes.withColumn("vote_salt", F.pmod(F.hash("feedback_id"), F.lit(n_salts)))
-
-    belongs = [
-        F.col("voted_on") == F.col("request_id"),
-        F.col("vote_salt") == F.col("salt"),
-        F.col("voted_at").between(F.col("request_ts"), F.col("request_ts") + F.lit(period)),
-    ]
-    if memory.max_delay:
-        # The same bounds on the watermarked columns tell Spark when a row can no longer find a partner.
-        belongs.append(F.col("voted_at_utc").between(F.col("request_ts_utc"), F.col("request_ts_utc") + F.lit(period)))
-    matched = votes.join(requests, belongs).withColumn("place", place_in_context())
-    columns = ["feedback_id", "request_id", "movie_id", "liked", "model_name", "model_version", "place"]
-    return append_stream(matched.select(*columns), warehouse, table)
+
+    def match(batch: Batch) -> None:
+        requests = batch.nearby([*REQUEST_COLUMNS, "context_ids"], period).where(F.isnotnull("request_ts"))
+        votes = batch.nearby(VOTE_COLUMNS, period).where(F.isnotnull("voted_at"))
+        pairs = lookup(votes.withColumnRenamed("new", "new_vote"), requests, "request_id")
+        in_time = F.col("voted_at").between(F.col("request_ts"), F.col("request_ts") + F.lit(period))
+        matched = pairs.where(in_time & (F.col("new") | F.col("new_vote"))).withColumn("place", place_in_context())
+        columns = ["feedback_id", "request_id", "movie_id", "liked", "model_name", "model_version", "place"]
+        warehouse.append(table, matched.select(*columns), batch=batch.number)
+
+    logged = stream_parquet(warehouse.spark, log_inbox, "payload_log").select(*REQUEST_COLUMNS, "context_ids")
+    voted = stream_parquet(warehouse.spark, vote_inbox, "feedback").select(*VOTE_COLUMNS)
+    events = logged.unionByName(voted.where(F.isnotnull("request_id")), allowMissingColumns=True)
+    apply_stream(events, warehouse, table, match, F.coalesce("request_ts", "voted_at"))
+    return warehouse.read(table)
 
 
 def _count_by_hour(exchanges: DataFrame) -> DataFrame:

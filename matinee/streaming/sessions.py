@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from matinee.operators.joins import having_keys
 from matinee.operators.timelines import event_spans, merge_spans
 from matinee.sources.files import stream_parquet
 from matinee.sources.warehouse import Warehouse
@@ -26,11 +25,11 @@ def update_sessions(
     """
 
     def merge(batch: Batch) -> None:
-        spans = event_spans(batch.first_arrivals("query_id", "asked_at"), "user_id", "asked_at", "query_id", gap)
+        spans = event_spans(batch.first_arrivals("query_id"), "user_id", "asked_at", "query_id", gap)
         if warehouse.exists(table):
-            spans = spans.unionByName(warehouse.read(table, only=having_keys(batch.rows.select("user_id"))))
+            spans = spans.unionByName(warehouse.read_keys(table, batch.rows))
         warehouse.upsert(table, merge_spans(spans, "user_id", gap), ["user_id"], batch=batch.number)
 
     arriving = stream_parquet(warehouse.spark, inbox, "questions").select("query_id", "user_id", "asked_at")
-    apply_stream(arriving.dropna(), warehouse, table, merge)
+    apply_stream(arriving.dropna(), warehouse, table, merge, "asked_at")
     return warehouse.read(table).withColumnsRenamed({"n_events": "n_questions", "first_id": "first_query_id"})

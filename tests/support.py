@@ -87,6 +87,14 @@ def executed_plan(rows: DataFrame) -> str:
     return execution.executedPlan().toString()
 
 
+def scanned_rows(rows: DataFrame) -> int:
+    """Compute `rows` and count the rows that their file scans read. Adaptive execution must be off."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "FileSourceScan" in leaf.getClass().getName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def table_of(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
     """A source table from tuples, or from dicts that leave the other columns null."""
     return spark.createDataFrame(list(rows), SCHEMAS[name])

@@ -12,10 +12,12 @@ from matinee.functions.prompts import NO_CONTEXT_REPLY, NO_MATCH_REPLY, QUESTION
 from matinee.models.chat import ask_model
 from matinee.models.embedders import HashingEmbedder
 from matinee.models.offline import recommend_from_context
+from matinee.operators.vector_index import VectorIndex
 from matinee.plans.answering import guarded, judging, reasons, replay
 from matinee.plans.answering.assistant import Assistant, answer_from_text, answer_questions, generate_answers
 from matinee.plans.retrieval.index import EmbedderMismatchError, build_index
-from tests.support import assert_same_rows, bag, fetch, open_duckdb
+from tests.awkward import request, response
+from tests.support import assert_same_rows, bag, data_dir, fetch, open_duckdb, table_of
 
 
 def by_first_column(rows):
@@ -27,13 +29,27 @@ def test_a_failing_prompt_costs_only_its_own_row(spark):
         return [{"13": None, "14": ""}.get(prompt, str(100 // (int(prompt) - 40))) for prompt in prompts]
 
     prompts = spark.range(100, numPartitions=2).withColumn("prompt", F.nullif(F.col("id").cast("string"), F.lit("7")))
-    replies = {row.id: row[2:] for row in ask_model(prompts, "prompt", model).collect()}
+    replies = {row.id: row[2:4] for row in ask_model(prompts, "prompt", model).collect()}
     assert replies.pop(40) == ("ERROR status_code: ZeroDivisionError", True)
     assert replies.pop(13) == replies.pop(14) == ("ERROR status_code: EmptyReplyError", True)
     assert replies.pop(7) == (None, None)
     assert replies == {number: (str(100 // (number - 40)), False) for number in set(range(100)) - {7, 13, 14, 40}}
 
 
+@pytest.mark.parametrize(("n_outages", "n_calls", "failed"), [(2, 3, False), (99, 4, True)])
+def test_an_outage_is_waited_out_without_halving(spark, tmp_path, n_outages, n_calls, failed):
+    def unsteady(prompts):
+        with open(tmp_path / "calls", "a") as calls:
+            calls.write(".")
+        if len((tmp_path / "calls").read_text()) <= n_outages:
+            raise ConnectionResetError
+        return prompts
+
+    replies = ask_model(spark.range(32, numPartitions=1), F.col("id").cast("string"), unsteady, pauses=[0.01] * 3)
+    assert [row.failed for row in replies.collect()] == [failed] * 32
+    assert len((tmp_path / "calls").read_text()) == n_calls
+
+
 def test_the_number_of_callers_can_be_bounded(spark):
     def name_task(prompts):
         return [str(TaskContext.get().partitionId())] * len(prompts)
@@ -43,7 +59,7 @@ def test_the_number_of_callers_can_be_bounded(spark):
 
 
 def test_every_question_gets_one_answer(data, sql):
-    answers = answer_questions(data.spark, data.folder)
+    answers = answer_questions(data.spark, data.folder, Assistant(recall=1))
     assert_same_rows(answers.drop("answer"), sql, "FROM ${retrieved_films}")
     titles = dict(fetch(sql, "SELECT movie_id, movies_json ->> 'title' FROM ${film_documents}"))
     for row in answers.collect():
@@ -51,13 +67,23 @@ def test_every_question_gets_one_answer(data, sql):
         assert row.answer and all((titles.get(film) or "") in row.answer for film in row.movie_ids)
 
 
+def test_approximate_answers_list_nearly_all_the_nearest_films(spark, monkeypatch):
+    efforts, tune = [], VectorIndex.effort_for
+    monkeypatch.setattr(VectorIndex, "effort_for", lambda *arguments: efforts.append(tune(*arguments)) or efforts[-1])
+    answers, sql = answer_questions(spark, data_dir("sf0.01")), open_duckdb(data_dir("sf0.01"))
+    assert_same_rows(answers.drop("movie_ids", "answer"), sql, "SELECT * EXCLUDE movie_ids FROM ${retrieved_films}")
+    nearest = set(fetch(sql, "SELECT query_id, movie_id FROM ${similarity_topk}"))
+    listed = [(row.query_id, film) for row in answers.collect() for film in row.movie_ids]
+    assert efforts[0] < 0.5 and len(nearest.intersection(listed)) >= 0.9 * len(listed)
+
+
 def test_the_prompt_holds_whole_documents_best_first(awkward):
     def echo(prompts):
         assert not any("zonk" in prompt for prompt in prompts)
         return prompts
 
     rows = by_first_column(
-        answer_questions(awkward.spark, awkward.folder, Assistant(echo, "{question}|{context}", n_films=2))
+        answer_questions(awkward.spark, awkward.folder, Assistant(echo, "{question}|{context}", n_films=2, recall=1))
     )
     documents = dict(fetch(open_duckdb(awkward.folder), "SELECT movie_id, movies_json FROM ${film_documents}"))
     assert rows[2].movie_ids == ["5", "2"]
@@ -106,15 +132,17 @@ def test_direct_replies(data, sql):
     )
 
 
-def test_stored_replies_are_read_without_the_model(awkward, warehouse, tmp_path):
+@pytest.mark.parametrize(("job", "n_sent"), [(generate_answers, 8), (answer_questions, 5), (answer_from_text, 8)])
+def test_stored_replies_are_read_without_the_model(awkward, tmp_path, job, n_sent):
     def counting(prompts):
         with open(tmp_path / "calls", "a") as calls:
             calls.write("." * len(prompts))
         return ["reply"] * len(prompts)
 
-    replies = generate_answers(awkward.spark, awkward.folder, warehouse, counting)
+    options = {"model": counting} if job is generate_answers else {"assistant": Assistant(counting)}
+    replies = job(awkward.spark, awkward.folder, **options)
     replies.collect()
-    assert replies.where(F.col("status") == "ok").count() == len((tmp_path / "calls").read_text()) == 8
+    assert replies.where(F.col("status") == "ok").count() == len((tmp_path / "calls").read_text()) == n_sent
 
 
 def test_replay_answers_each_question_of_each_request(data, sql):
@@ -147,6 +175,15 @@ def test_a_reason_is_written_from_public_facts_and_suits_the_sentiment(awkward):
     assert rows[1, 1].title == "Orbit, The (2010)"
     assert rows[1, 1].reason.startswith("To keep the good mood going") and "2 wins" in rows[1, 1].reason
     assert rows[2, 1].reason.startswith("For a change of mood")
+    assert [rank for question, rank in sorted(rows) if question == 10 and rows[question, rank].reason] == [1, 2, 3, 4]
+
+
+def test_a_film_without_a_record_keeps_its_row(spark):
+    questions = spark.createDataFrame([(1, "any", "neutral")], "query_id int, query string, sentiment string")
+    hits = spark.createDataFrame([(1, 1, "known"), (1, 2, "unknown")], "query_id int, rank int, movie_id string")
+    documents = spark.createDataFrame([("known", "{}")], "movie_id string, movies_json string")
+    written = reasons.write_reasons(questions, hits, documents, list).select("rank", "status")
+    assert bag(written) == bag([(1, "ok"), (2, "no_record")])
 
 
 def test_the_reason_model_sees_nothing_internal(awkward):
@@ -156,11 +193,20 @@ def test_the_reason_model_sees_nothing_internal(awkward):
 
 def test_grades_expose_unsupported_and_toxic_answers(awkward, warehouse):
     summary = judging.answer_judging(awkward.spark, awkward.folder, warehouse)
-    grades = by_first_column(warehouse.read(judging.GRADE_TABLE))
+    grades = by_first_column(warehouse.read(judging.GRADE_TABLE).where("row_index = 0"))
     assert [grades[number].hallucination for number in (1, 2, 4)] == [0, 0.5, 1]
     assert [number for number, row in grades.items() if row.toxicity] == [3]
     assert grades[1].relevance > grades[3].relevance
-    assert sum(row.n_graded for row in summary.collect()) == len(grades) == 5
+    assert sum(row.n_graded for row in summary.collect()) == len(grades) + 2 == 7
+
+
+def test_every_answer_of_a_request_is_graded(spark, awkward):
+    logged = {"request_id": 1, "request": request(["lake"], ["moon"], ["zonk"]), "context_ids": ["1"]}
+    exchanges = table_of(spark, "payload_log", [logged | {"response": response("a lake", "the sun", "zonk")}])
+    documents = spark.createDataFrame([("1", '{"title":"Lake"}')], "movie_id string, movies_json string")
+    grades = judging.grade_answers(exchanges, documents, awkward.read("lexicon"), judging.grade_by_overlap)
+    expected = [(0, 0, 0, 1), (1, None, 0, 0), (2, None, 1, 1)]
+    assert bag(grades.where("graded").select("row_index", *judging.CRITERIA)) == bag(expected)
 
 
 def test_unusable_grades_are_counted_and_not_averaged(awkward):
@@ -171,4 +217,5 @@ def test_unusable_grades_are_counted_and_not_averaged(awkward):
         ]
 
     summary = judging.answer_judging(awkward.spark, awkward.folder, model=grader)
-    assert bag(summary.select("n_answers", "n_graded", "mean_relevance")) == bag([(1, 1, 0.5), *[(1, 0, None)] * 4])
+    expected = [(1, 1, 0.5), *[(1, 0, None), (2, 0, None)] * 2]
+    assert bag(summary.select("n_answers", "n_graded", "mean_relevance")) == bag(expected)

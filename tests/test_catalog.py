@@ -11,7 +11,7 @@ from matinee.plans.catalog import films, linking, pages, quality, tags
 from matinee.plans.catalog.refresh import CatalogFiles, CatalogTables, refresh_catalog
 from matinee.sources.files import MissingColumnsError, read_csv, write_csv
 from matinee.sources.warehouse import SchemaChangeError, Warehouse
-from tests.support import assert_same_rows, bag, open_duckdb, table_of
+from tests.support import assert_same_rows, bag, executed_plan, open_duckdb, table_of
 
 TABLES = list(vars(CatalogTables()).values())
 
@@ -26,7 +26,7 @@ def files(awkward, tmp_path):
 
 
 def versions(warehouse):
-    return [warehouse.manifest(table).version for table in TABLES]
+    return [warehouse.marker(table).number for table in TABLES]
 
 
 def test_profiles_keep_digits_and_repeats(spark):
@@ -110,7 +110,7 @@ def test_every_feed_line_is_accepted_or_quarantined(warehouse, awkward):
 
 def test_crawls_can_come_in_any_order_and_twice(warehouse, awkward):
     crawls = pages.accepted_crawls(pages.parse_feed(awkward.read("page_feed")))
-    warehouse.overwrite(pages.CURRENT_PAGE_TABLE, pages.initial_pages(awkward.read("title_pages")))
+    warehouse.overwrite(pages.CURRENT_PAGE_TABLE, pages.initial_pages(awkward.read("title_pages")), keys=["page_id"])
     outdated = F.col("line_id").isin(2, 3)
     for load in (crawls.where(~outdated), crawls, crawls.where(outdated)):
         table = pages.upsert_pages(warehouse, load)
@@ -127,7 +127,26 @@ def test_clean_and_quarantined_scores_are_the_input(warehouse, awkward):
     )
 
 
-def test_identity_groups_by_contraction(data, sql):
-    assert_same_rows(
-        linking.group_identities(data.read("links"), max_edges_per_task=2), sql, "FROM ${movie_identity_groups}"
+def test_identity_groups_by_contraction(data, sql, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    assert_same_rows(linking.group_identities(data.read("links")), sql, "FROM ${movie_identity_groups}")
+
+
+def test_pages_without_a_closing_slash_are_split_between_tasks(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
     )
+    numbers, number = spark.range(12_000, numPartitions=6), F.col("id").cast("string")
+    url = F.concat(F.lit("/title/tt"), number, F.when(F.col("id") % 3 > 0, "/").otherwise(""))
+    crawled = numbers.select(url.alias("url"), F.md5(number).alias("title"), F.lit(["Drama"]).alias("genres"))
+    catalog = numbers.select("id", number.alias("imdb_id"), F.lit(["War"]).alias("ml20_genres"))
+    joined = films.attach_pages(catalog, crawled)
+    assert "skew=true" in executed_plan(joined)
+    expected = ((n, f"/title/tt{n}/", ["War", "Drama"]) if n % 3 else (n, None, ["War"]) for n in range(12_000))
+    assert bag(joined.select("id", "url", "genres")) == bag(expected)

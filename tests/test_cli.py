@@ -5,6 +5,7 @@ import shutil
 import pytest
 
 from matinee import cli
+from matinee.operators.vector_index import VectorIndex
 from matinee.streaming.sessions import SESSION_TABLE
 from tests.support import bag
 
@@ -20,7 +21,8 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "The films nearest to every question" in capsys.readouterr().out
 
 
-def test_refresh_builds_named_tables_from_files(run, warehouse, tmp_path):
+@pytest.fixture
+def paths(tmp_path):
     sources = {
         "movies": 'movieId,title,genres\n1,"Orbit, The (2010)",Sci-Fi\n',
         "links": "movieId,imdbId\n1,0000001\n",
@@ -30,12 +32,32 @@ def test_refresh_builds_named_tables_from_files(run, warehouse, tmp_path):
     }
     for name, content in sources.items():
         (tmp_path / name).write_text(content)
-    paths = [f"--{name}={tmp_path / name}" for name in sources]
-    run("refresh", *paths, "--page-format", "jsonl", "--threshold", "0.6", "--film-table", "mine.films")
-    films = warehouse.read("mine.films").select("title", "genres", "genome_tags")
+    return [*(f"--{name}={tmp_path / name}" for name in sources), "--page-format=jsonl"]
+
+
+def test_refresh_builds_named_tables_from_files(spark, run, paths):
+    run("refresh", *paths, "--threshold", "0.6", "--film-table", "mine.films")
+    films = spark.read.table("mine.films").select("title", "genres", "genome_tags")
     assert bag(films) == bag([("Orbit, The (2010)", ["Sci-Fi", "Action"], '[{"tag":"space","relevance":"0.90"}]')])
 
 
+def test_questions_are_answered_from_what_refresh_stored(run, paths, capsys, monkeypatch):
+    def prompt():
+        capsys.readouterr()
+        run("ask", "Something like Orbit?", "--model", "builtins:list")
+        return capsys.readouterr().out
+
+    run("refresh", *paths, "--threshold", "0.6")
+    first = prompt()
+    assert '"space"' in first and '"dreams"' not in first
+    with monkeypatch.context() as ready:
+        ready.delattr(VectorIndex, "build")
+        ready.delattr(VectorIndex, "effort_for")
+        assert prompt() == first
+    run("refresh", *paths)
+    assert '"dreams"' in prompt()
+
+
 def test_a_job_takes_options_and_its_result_can_be_saved(run, warehouse, awkward):
     run("run", "filtered_count", "--data", awkward.folder, "--set", "threshold=0.95", "--save-as", "mine.count")
     assert bag(warehouse.read("mine.count")) == bag([(23, 3)])

@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 
 from matinee.models.embedders import BatchEmbedder, HashingEmbedder
 from matinee.operators.matrices import unit_rows
-from matinee.plans.retrieval import approximate, documents, index, vectors
+from matinee.plans.answering.assistant import answer_from_text
+from matinee.plans.catalog.films import FILM_TABLE, movies_info
+from matinee.plans.retrieval import approximate, documents, index, passages, vectors
+from matinee.sources.dataset import Dataset
 from tests.awkward import vector
-from tests.support import assert_same_rows, at, bag, fetch, table_of
+from tests.support import assert_same_rows, at, bag, data_dir, fetch, table_of
 
 
 def unit_vectors(sql, statement):
@@ -74,6 +78,93 @@ def test_vectors_of_another_dimension_leave_the_old_index(awkward, warehouse):
     assert index.DocumentIndex.open(warehouse).rows.first().embedding == pytest.approx([0.6, 0.8])
 
 
+def test_question_vectors_are_checked_but_may_be_zero(spark):
+    questions = spark.createDataFrame([(1, "text")], "query_id int, query string")
+    assert index.embed_questions(questions, constant_embedder([0, 0], 2)).first().embedding == [0, 0]
+    for values in ([float("nan"), 1.0], [1.0, 1.0, 1.0]):
+        with pytest.raises(PySparkException, match="not 2 finite numbers"):
+            index.embed_questions(questions, constant_embedder(values, 2)).collect()
+
+
+def test_a_refreshed_index_equals_a_rebuilt_one(data, sql, warehouse):
+    refreshed = index.index_refresh(data.spark, data.folder, warehouse)
+    assert_same_rows(refreshed.select("movie_id", "action", "movies_json"), sql, "FROM ${refreshed_documents}")
+    anew = HashingEmbedder().embed(refreshed.select("movie_id", "movies_json"), "movies_json")
+    assert bag(refreshed.select(*anew.columns)) == bag(anew)
+
+
+def test_a_refresh_embeds_only_what_changed_and_survives_a_stop(awkward, warehouse, tmp_path):
+    def record(texts):
+        with open(tmp_path / "seen", "a") as seen:
+            seen.write("".join(f"{json.loads(text)['movie_id']}\n" for text in texts))
+        return [[3, 4]] * len(texts)
+
+    films = movies_info(awkward.spark, awkward.folder, warehouse)
+    index.refresh_index(warehouse, constant_embedder([3, 4], 2))
+    renamed = films.replace("3", "new", "movie_id").replace("Orbit (1970)", "Renamed", "title")
+    warehouse.overwrite(FILM_TABLE, renamed)
+    with pytest.raises(index.EmbedderMismatchError):
+        index.refresh_index(warehouse, HashingEmbedder())
+    with pytest.raises(PySparkException):
+        index.refresh_index(warehouse, constant_embedder([0, 0], 2))
+    assert index.DocumentIndex.open(warehouse).rows.where("movie_id = '3'").count() == 1
+
+    for updated in (["9", "new"], []):
+        actions = index.refresh_index(warehouse, BatchEmbedder("constant", 2, lambda: record))
+        assert sorted(row.movie_id for row in actions.where("action = 'update'").collect()) == updated
+        assert sorted((tmp_path / "seen").read_text().split()) == ["9", "new"]
+    stored = index.DocumentIndex.open(warehouse).rows
+    assert bag(stored.select("movie_id")) == bag(renamed.select("movie_id").dropna().distinct())
+
+
+def cosines_by_question(spark, folder, rows):
+    matrix = unit_rows(np.array([row.embedding for row in rows]))
+    asked = index.embed_queries(spark, folder).collect()
+    return {row.query_id: (matrix @ unit_rows(np.array([row.embedding]))[0]).round(6) for row in asked}
+
+
+def test_the_stored_effort_finds_the_nearest_documents_of_real_questions(spark, warehouse):
+    answers = answer_from_text(spark, data_dir("sf0.01"), warehouse).where("status = 'ok'").collect()
+    stored = index.DocumentIndex.open(warehouse)
+    rows = stored.rows.collect()
+    cosines, place = cosines_by_question(spark, data_dir("sf0.01"), rows), [row.movie_id for row in rows].index
+    good = [cosines[i][place(film)] >= np.sort(cosines[i])[-4] for i, *_, films, _ in answers for film in films]
+    assert stored.vectors.effort < 1 and len(good) == 4 * len(answers) and np.mean(good) >= 0.93
+
+
+def test_passages_give_true_scores_and_nearly_all_the_best_films(spark, warehouse):
+    hits = passages.passage_search(spark, data_dir("sf0.01"), warehouse).collect()
+    rows = sorted(index.DocumentIndex.open(warehouse, passages.PASSAGE_INDEX).rows.collect())
+    cosines, place = cosines_by_question(spark, data_dir("sf0.01"), rows), {row[:3]: n for n, row in enumerate(rows)}
+    firsts = [number for number, row in enumerate(rows) if row.chunk_index == 0]
+    fourth = {question: np.sort(np.maximum.reduceat(scores, firsts))[-4] for question, scores in cosines.items()}
+    assert len(rows) == documents.storyline_chunks(spark, data_dir("sf0.01")).count()
+    assert len({hit[:2] for hit in hits}) == len({(hit.query_id, hit.movie_id) for hit in hits}) == 4 * len(cosines)
+    assert all(hit.score == pytest.approx(cosines[hit.query_id][place[hit[2:5]]], abs=2e-6) for hit in hits)
+    assert np.mean([hit.score >= fourth[hit.query_id] for hit in hits]) >= 0.93
+
+    def words(text):
+        return set(re.findall(r"[^\W_]+", (text or "").lower()))
+
+    holders = Counter(word for row in rows for word in words(row.chunk))
+    rare = {word for word, n_passages in holders.items() if n_passages <= 0.05 * len(rows)}
+    questions = Dataset(spark, data_dir("sf0.01")).questions()
+    telling = {row.query_id: words(row.query) & rare for row in questions.collect()}
+    served = {hit.query_id for hit in hits if words(hit.chunk) & telling[hit.query_id]}
+    assert len(served) >= 0.5 * sum(map(bool, telling.values()))
+
+
+def test_one_long_plot_does_not_crowd_out_other_films(spark, warehouse):
+    chunks = [*(("long", number, "quiet lake") for number in range(40)), ("a", 0, "a lake"), ("b", 0, "desert")]
+    table = spark.createDataFrame(chunks, "movie_id string, chunk_index int, chunk string")
+    stored = passages.build_passage_index(warehouse, table, HashingEmbedder())
+    questions = spark.createDataFrame([(1, "quiet lake")], "query_id bigint, query string")
+    found = passages.search_passages(questions, stored, HashingEmbedder())
+    assert bag(found.select("rank", "movie_id")) == bag([(1, "long"), (2, "a"), (3, "b")])
+    with pytest.raises(index.EmbedderMismatchError):
+        passages.search_passages(questions, stored, HashingEmbedder(dimension=8))
+
+
 def test_sync_applies_its_actions(data, sql, warehouse):
     synced = index.index_sync(data.spark, data.folder, warehouse)
     assert_same_rows(synced.drop("embedding"), sql, "FROM ${sync_actions}")

@@ -13,13 +13,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from matinee.operators.vector_index import VectorIndex
 from matinee.plans.answering.assistant import Assistant
+from matinee.plans.catalog import films
+from matinee.plans.monitoring.health import serving_health
+from matinee.plans.monitoring.log import request_payload
 from matinee.plans.retrieval.documents import film_documents
+from matinee.plans.retrieval.index import build_index
+from matinee.sources.dataset import TABLE_SETTING
+from matinee.sources.files import stream_parquet
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming import answers, catalog, serving, sessions
-from matinee.streaming.batches import thin_copies
-from tests.support import assert_same_rows, at, bag, fetch, open_duckdb, table_of
+from matinee.streaming.batches import apply_stream
+from tests.support import assert_same_rows, at, bag, fetch, open_duckdb, scanned_rows, table_of
 
 
 def deliveries(data, table: str, inbox: Path, write=pq.write_table):
@@ -33,24 +40,67 @@ def deliveries(data, table: str, inbox: Path, write=pq.write_table):
 
 
 def stopping_at(table: str, warehouse: Warehouse) -> Warehouse:
-    """The same warehouse, for a run that dies just before it would write `table`."""
+    """The same warehouse, for a run that dies when it has written a batch to `table` but not yet marked it."""
 
     class Stopping(Warehouse):
-        def _commit(self, name, *arguments):
-            if name == table:
+        def _finish(self, name, marker, **options):
+            if name == table and marker.batch:
                 raise InterruptedError
-            super()._commit(name, *arguments)
+            return super()._finish(name, marker, **options)
 
     return Stopping(warehouse.spark, warehouse.root)
 
 
-def test_a_flood_of_copies_is_thinned_where_it_is_read(spark):
-    rows = spark.range(9_000, numPartitions=3).select(F.least("id", F.lit(2)).alias("key"))
-    assert bag(thin_copies(rows, "key")) == bag([(0,), (1,), (2,), (2,), (2,)])
+def test_a_small_batch_reads_only_the_history_of_its_own_days(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    inbox, seen = str(tmp_path / "in"), []
+
+    def note(batch):
+        new, nearby = batch.first_arrivals("query_id"), batch.nearby(["query_id"], timedelta(hours=1))
+        seen.append((scanned_rows(new), scanned_rows(nearby), new.count()))
+        warehouse.append("a.t", new, batch=batch.number)
+
+    for numbers in (range(2000), [5, 5, 2005]):
+        rows = [{"query_id": number, "asked_at": at(number % 20 * 1440)} for number in numbers]
+        table_of(spark, "questions", rows).coalesce(1).write.mode("append").parquet(inbox)
+        apply_stream(stream_parquet(spark, inbox, "questions"), warehouse, "a.t", note, "asked_at")
+    assert seen == [(2000, 2000, 2000), (103, 303, 1)]
+
+
+def test_texts_are_served_once_and_the_log_jobs_read_their_exchanges(awkward, warehouse, tmp_path, monkeypatch):
+    def write_texts(rows, path):
+        pq.write_table(rows.select(["query_id", "user_id", "asked_at", "query"]), path)
+
+    def model(prompts):
+        return [None if "zonk" in prompt else "Try this." for prompt in prompts]
+
+    spark = awkward.spark
+    build_index(spark, awkward.folder, warehouse)
+    monkeypatch.delattr(VectorIndex, "build")
+    options = {"model_name": "chat", "versions": awkward.read("model_versions"), "assistant": Assistant(model)}
+    arrivals = deliveries(awkward, "questions", tmp_path / "in", write_texts)
+    answers.serve_new_questions(warehouse, next(arrivals), **options)
+    with pytest.raises(InterruptedError):
+        answers.serve_new_questions(stopping_at(answers.SERVING_LOG, warehouse), next(arrivals), **options)
+    log = answers.serve_new_questions(warehouse, next(arrivals), **options)
+
+    assert log.dtypes == [*awkward.read("payload_log").dtypes, ("request_date", "date")]
+    expected = [(number, "chat", 1, 500 if number == 4 else 200, 4) for number in (1, 2, 3, 4, 7, 8, 9, 10)]
+    figures = log.select("request_id", "model_name", "model_version", "status_code", F.size("context_ids"))
+    assert bag(figures) == bag(expected) and log.agg(F.min("execution_ms")).first()[0] > 0
+    assert log.where("request_id = 10").first().context_ids[0] == "2"
+    spark.conf.set(f"{TABLE_SETTING}payload_log", answers.SERVING_LOG)
+    try:
+        health = serving_health(spark, awkward.folder).select("n_requests", "n_users", "n_http_errors", "n_unanswered")
+        asked = request_payload(spark, awkward.folder).drop("row_index")
+    finally:
+        spark.conf.unset(f"{TABLE_SETTING}payload_log")
+    assert bag(health) == bag([(8, 3, 1, 1)])
+    assert bag(asked) == bag(awkward.questions().where("query_id NOT IN (5, 6)").select("query_id", "query"))
 
 
 def test_answer_log(data, sql, warehouse, tmp_path):
-    index = Assistant().index(data.read("movie_vectors"))
+    index = Assistant(recall=1).index(data.read("movie_vectors"))
     documents = materialize(film_documents(data.catalog_sources()))
     for inbox in deliveries(data, "questions", tmp_path / "in"):
         with pytest.raises(InterruptedError):
@@ -79,7 +129,7 @@ def test_hourly_traffic(data, sql, warehouse, tmp_path):
     for inbox in deliveries(data, "payload_log", tmp_path / "in"):
         serving.update_traffic(warehouse, inbox)
     assert_same_rows(serving.update_traffic(warehouse, inbox), sql, "FROM ${hourly_traffic}")
-    assert warehouse.manifest(serving.TRAFFIC_TABLE).version == 3
+    assert warehouse.marker(serving.TRAFFIC_TABLE).number == 3
 
 
 def test_votes_meet_their_exchanges(data, sql, warehouse, tmp_path):
@@ -89,12 +139,14 @@ def test_votes_meet_their_exchanges(data, sql, warehouse, tmp_path):
     assert_same_rows(matches, sql, "FROM ${voted_exchanges}")
 
 
-def test_a_bounded_delay_loses_no_vote_that_is_within_it(awkward, warehouse, tmp_path):
-    logs = deliveries(awkward, "payload_log", tmp_path / "log")
-    votes = deliveries(awkward, "feedback", tmp_path / "votes")
-    for inboxes in zip(logs, votes):
-        matches = serving.attach_new_votes(warehouse, *inboxes, memory=serving.Memory(timedelta(days=40), partitions=2))
-    assert_same_rows(matches, open_duckdb(awkward.folder), "FROM ${voted_exchanges}")
+def test_a_vote_after_midnight_meets_its_exchange_whichever_comes_first(spark, warehouse, tmp_path):
+    requests = [{"request_id": number, "request_ts": at(-70), "model_name": "chat"} for number in (1, 2)]
+    votes = [(number, 7, number, "film", at(-10), True) for number in (1, 2)]
+    for request, vote in [(0, 1), (1, 0), (0, 0)]:
+        table_of(spark, "payload_log", [requests[request]]).write.mode("append").parquet(f"{tmp_path}/log")
+        table_of(spark, "feedback", [votes[vote]]).write.mode("append").parquet(f"{tmp_path}/votes")
+        matches = serving.attach_new_votes(warehouse, f"{tmp_path}/log", f"{tmp_path}/votes")
+    assert bag(matches.select("feedback_id", "request_id")) == bag([(1, 1), (2, 2)])
 
 
 def test_sessions(data, sql, warehouse, tmp_path):
@@ -124,15 +176,15 @@ def test_tag_profiles_survive_a_stop_with_more_files_arriving(data, sql, warehou
 
 
 def test_film_table(data, sql, warehouse, tmp_path):
-    catalog.start_film_table(warehouse, data.catalog_sources())
+    films.store_bronze_tables(warehouse, data)
     for inbox in deliveries(data, "page_feed", tmp_path / "in"):
         table = catalog.update_film_table(warehouse, inbox)
     assert_same_rows(table, sql, "FROM ${live_film_table}")
 
 
 def test_film_table_survives_a_stop_between_its_writes(awkward, warehouse, tmp_path):
+    films.store_bronze_tables(warehouse, awkward)
     for inbox in deliveries(awkward, "page_feed", tmp_path / "in"):
-        catalog.start_film_table(warehouse, awkward.catalog_sources())
         with pytest.raises(InterruptedError):
             catalog.update_film_table(stopping_at(catalog.LIVE_PAGE_TABLE, warehouse), inbox)
         table = catalog.update_film_table(warehouse, inbox)
@@ -141,3 +193,5 @@ def test_film_table_survives_a_stop_between_its_writes(awkward, warehouse, tmp_p
     assert_same_rows(
         warehouse.read(catalog.LIVE_FEED_QUARANTINE), sql, "FROM page_feed ANTI JOIN ${json_ingest} USING (line_id)"
     )
+    films.merge_tables(warehouse)
+    assert_same_rows(catalog.update_film_table(warehouse, inbox), sql, "FROM ${live_film_table}")

@@ -8,7 +8,7 @@ from matinee.operators import blocks, vector_index
 from matinee.operators.cells import Cells
 from matinee.operators.matrices import unit_rows
 from matinee.operators.vector_index import VectorIndex, nearest, nearest_others
-from tests.support import bag
+from tests.support import bag, scanned_rows
 
 DIMENSION = 8
 SMALL_BLOCK = 40
@@ -107,6 +107,16 @@ def test_a_stored_index_gives_the_same_hits(index, queries, warehouse):
     assert bag(VectorIndex.load(warehouse, "store.index").search(queries, 4, 0.1)) == bag(index.search(queries, 4, 0.1))
 
 
+def test_one_query_reads_only_its_blocks_of_a_stored_index(index, queries, warehouse, configure):
+    index.save(warehouse, "store.index")
+    stored = VectorIndex.load(warehouse, "store.index")
+    configure({"spark.sql.adaptive.enabled": "false"})
+    hits = stored.probe(queries.where("query_id = 2"), 4, 0.05)
+    assert 0 < scanned_rows(hits) < len(ITEMS) / 4
+    fetched = stored.fetch(hits)
+    assert 0 < scanned_rows(fetched) < len(ITEMS) / 4 and fetched.count() == 4
+
+
 def test_the_index_does_not_depend_on_partitioning(index, items):
     again = VectorIndex.build(items.repartition(5), DIMENSION, block_rows=SMALL_BLOCK)
     assert bag(again.entries) == bag(index.entries)
@@ -114,7 +124,7 @@ def test_the_index_does_not_depend_on_partitioning(index, items):
 
 def test_longer_lists_than_the_index_was_built_for_are_refused(items, queries):
     with pytest.raises(ValueError, match="at most 2"):
-        VectorIndex.build(items, DIMENSION, max_k=2, always_cluster=True).search(queries, 3)
+        VectorIndex.build(items, DIMENSION, max_k=2).search(queries, 3)
 
 
 def test_empty_cells_take_no_block_of_a_hot_one():
