@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import operator
+import string
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -99,23 +102,27 @@ def _is_card_number(value: Column) -> Column:
 MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 HOST = "[A-Za-z0-9-]++"
 CAPITALISED = r"\p{Lu}\p{Ll}++(?![\p{L}0-9])"
-# The finders, grouped by a pattern that is cheap to look for and that every match of theirs contains.
+# A scan is fastest if a pattern tests a character before it looks behind.
+FIRST_DIGIT = "[0-9](?<![0-9].)"
+FIRST_NAME = rf"\p{{Lu}}(?<![\p{{L}}0-9].)\p{{Ll}}++(?= \p{{Lu}})(?<!\b(?:{TITLES}))"
+AREA_CODE = r"(?=[0-9(])(?<![0-9][ .-]?)(?:\([0-9]{2,4}\) ?|0?[0-9]{3}[ .-])"
+# The finders, grouped by the strings of which every match holds one. Looking for those costs far less than a scan.
 FINDERS = {
-    "@": [Finder("email", rf"{MAILBOX}@{HOST}(?:\.{HOST})++", valid=lambda value: F.lit(True))],
-    r"[\[(]at[\])]": [Finder("email", rf"{MAILBOX} ?[\[(]at[\])] ?{HOST}(?:(?:\.| ?[\[(]dot[\])] ?){HOST})++")],
-    "[0-9]": [
-        Finder("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", valid=_is_ip_address),
-        Finder("card", "[0-9](?:[ -]?[0-9])++", 13, _is_card_number),
+    ("@",): [Finder("email", rf"{MAILBOX}@{HOST}(?:\.{HOST})++", valid=lambda value: F.lit(True))],
+    ("[at]", "(at)"): [Finder("email", rf"{MAILBOX} ?(?:\[at]|\(at\)) ?{HOST}(?:(?:\.| ?[\[(]dot[\])] ?){HOST})++")],
+    ("+",): [
         Finder("phone", r"\+[0-9][ ().0-9-]+[0-9]", 8, _is_phone_number),
-        Finder("phone", r"(?<![0-9][ .-]?)(?:\([0-9]{2,4}\) ?|0?[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{4}(?![ .-]?[0-9])"),
         Finder("phone", r"\+[0-9]{1,3} \([0-9]{2,4}\) [0-9]{3,4}-[0-9]{4}(?= [0-9])"),
-        Finder("card", "(?<![0-9])[0-9]{15,16}(?![0-9])"),
-        Finder("ssn", "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
-        Finder("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),
     ],
-    r"\p{Lu}": [
-        Finder("name", rf"(?=\p{{Lu}})(?<![\p{{L}}0-9])(?!(?:{TITLES}) ){CAPITALISED}(?: {CAPITALISED}){{1,3}}")
+    tuple(string.digits): [
+        Finder("ip", rf"{FIRST_DIGIT}[0-9]*+(?:\.[0-9]++){{3}}", valid=_is_ip_address),
+        Finder("card", "[0-9](?:[ -]?[0-9])++", 13, _is_card_number),
+        Finder("card", f"{FIRST_DIGIT}[0-9]{{14,15}}(?![0-9])"),
+        Finder("phone", f"{AREA_CODE}[0-9]{{3,4}}[ .-][0-9]{{4}}(?![ .-]?[0-9])"),
+        Finder("ssn", "[0-9](?<![0-9-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
+        Finder("secret", r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+"),
     ],
+    (" ",): [Finder("name", f"{FIRST_NAME}(?: {CAPITALISED}){{1,3}}")],
 }
 
 
@@ -151,7 +158,8 @@ def candidates(text: Column) -> Column:
             ),
         )
 
-    gated = (F.when(text.rlike(gate), F.array(*map(search, group))) for gate, group in FINDERS.items())
+    gates = (reduce(operator.or_, map(text.contains, needed)) for needed in FINDERS)
+    gated = (F.when(gate, F.array(*map(search, group))) for gate, group in zip(gates, FINDERS.values()))
     found = F.filter(F.flatten(F.array_compact(F.array(*gated))), lambda result: F.size(result["values"]) > 0)
     return F.transform(F.flatten(F.transform(found, _locate)), describe)
 

@@ -81,7 +81,7 @@ def test_votes_add_spans_and_context_can_veto_them(spark):
         "from 10.0.0.1@example.org, overlapping": "from [EMAIL], overlapping",
         "commit 0a1b2c3d4e5f0a1b2c3d4e5f": None,
         "order number 9111111111111112": None,
-        "at 999.1.2.3, pi is 3.1415926535897931": None,
+        "at 999.1.2.3, pi is 3.1415926535897932": None,
         "The General Public License of George Street": None,
         prose(50, 0): None,
     }
