@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matinee.llm.batches import text_bytes
 from matinee.llm.bpe import BytePairVocabulary, encode_documents
 from matinee.llm.language import LanguageIdentifier
 from matinee.llm.mixing import mix_sources
@@ -51,9 +52,10 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's byte-level BPE `token_ids` and `n_tokens` in place of its text. A null text has none."""
-    encoded = encode_documents(docs, BytePairVocabulary.read(tokenizer_file(RANK_FILE)))
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids")
+    """Each row's byte-level BPE ids in place of its text, and whether they decode to it. A null text is empty."""
+    encoded = encode_documents(docs, BytePairVocabulary.read(tokenizer_file(RANK_FILE)), round_trip=True)
+    lossless = (F.col("decoded") == text_bytes("text")).alias("lossless")
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", lossless)
 
 
 STAGES = [

@@ -33,7 +33,7 @@ def test_every_stage_takes_effect(spark):
     texts = {row[0]: row[1].replace("ann@example.org", "[EMAIL]") for row in [*clean, private]}
     assert bag((row.doc_id, row.text, row.n_chars) for row in masked) == bag((i, t, len(t)) for i, t in texts.items())
     assert set(mixed) < set(masked) and len(set(mixed)) < len(mixed)
-    assert bag(decoded(encoded)) == bag(row[:2] for row in mixed)
+    assert bag(decoded(encoded)) == bag(row[:2] for row in mixed) and all(row.lossless for row in encoded)
 
 
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark):
