@@ -32,7 +32,6 @@ def open_test_session(folder: str) -> SparkSession:
         # Small inputs finish before optimised machine code would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": f"{folder}/shared",
         "spark.sql.warehouse.dir": f"{folder}/catalog",
