@@ -32,7 +32,8 @@ def seed_centres(
         parts = [to_matrix(batch["embedding"], dimension) for batch in batches]
         points = unit_rows(np.concatenate(parts or [np.eye(1, dimension)]))
         if even:
-            points = points[np.sort(np.unique(points.round(5), axis=0, return_index=True)[1])]
+            checksums = (points.round(5) * np.random.default_rng(seed).random(dimension)).sum(axis=1)
+            points = points[np.sort(np.unique(checksums, return_index=True)[1])]
         centres = points[:k] if even else _spread_out(points, k, np.random.default_rng(seed))
         for _ in range(SEED_PASSES):
             cells, _ = nearest_centre(points, centres)

@@ -27,4 +27,6 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def sum_rows_by(groups: np.ndarray, matrix: np.ndarray, n_groups: int) -> np.ndarray:
     """Row `g` of the result is the sum of the rows whose group is `g`."""
-    return np.stack([np.bincount(groups, column, n_groups) for column in matrix.T], axis=1)
+    width = matrix.shape[1]
+    slots = groups.astype(np.int64)[:, None] * width + np.arange(width)
+    return np.bincount(slots.ravel(), matrix.ravel(), n_groups * width).reshape(n_groups, width)
