@@ -81,9 +81,14 @@ def run(args: Namespace) -> DataFrame:
     if "warehouse" in accepted:
         options["warehouse"] = warehouse
     for source, table in args.read:
+        # Reading a table declares it in this session's catalog.
         warehouse.read(table)
         warehouse.spark.conf.set(TABLE_SETTING + source, table)
-    rows = job(warehouse.spark, args.data, **options)
+    try:
+        rows = job(warehouse.spark, args.data, **options)
+    finally:
+        for source, _ in args.read:
+            warehouse.spark.conf.unset(TABLE_SETTING + source)
     return warehouse.overwrite(args.save_as, rows) if args.save_as else rows
 
 

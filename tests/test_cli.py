@@ -6,6 +6,7 @@ import pytest
 
 from matinee import cli
 from matinee.operators.vector_index import VectorIndex
+from matinee.streaming.answers import ANSWER_LOG, SERVING_LOG
 from matinee.streaming.sessions import SESSION_TABLE
 from tests.support import bag
 
@@ -78,3 +79,19 @@ def test_a_stream_is_followed(run, warehouse, awkward, tmp_path):
     shutil.copy(awkward.path("questions"), tmp_path / "in")
     run("follow-sessions", "--inbox", tmp_path / "in")
     assert warehouse.read(SESSION_TABLE).count() == 5
+
+
+def test_crawls_reach_the_served_answers_and_their_log_can_be_monitored(run, warehouse, awkward, tmp_path):
+    for table in ("page_feed", "questions"):
+        (tmp_path / table).mkdir()
+        shutil.copy(awkward.path(table), tmp_path / table)
+    data, questions = f"--data={awkward.folder}", f"--inbox={tmp_path / 'questions'}"
+    run("run", "movies_info", data)
+    run("follow-pages", "--inbox", tmp_path / "page_feed")
+    run("index")
+    run("serve", questions, "--model-name=chat", "--versions", awkward.path("model_versions"), "--model=builtins:list")
+    run("follow-questions", questions, data, "--model=builtins:list")
+    for log in (SERVING_LOG, ANSWER_LOG):
+        assert any("Newest" in row.response for row in warehouse.read(log).collect())
+    run("run", "serving_health", data, f"--read=payload_log={SERVING_LOG}", "--save-as=mine.health")
+    assert bag(warehouse.read("mine.health").select("model_version", "n_requests")) == bag([(1, 8)])
