@@ -76,7 +76,9 @@ def drop_near_duplicates(
     keyed = documents.withColumn(key, identity)
     groups = near_duplicate_groups(keyed, key, text_col, shingle_words, max_bits)
     keepers = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return keyed.dropDuplicates([key]).join(keepers, key).drop(key)
+    # With keys of the very same type, down to nullability, both steps share one shuffle of the texts.
+    alike = keyed.withColumn(key, F.col(key).cast(keepers.schema[key].dataType))
+    return alike.dropDuplicates([key]).join(keepers, key).drop(key)
 
 
 def simhash(text_col: str, shingle_words: int = 3) -> Column:

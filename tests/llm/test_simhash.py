@@ -11,7 +11,7 @@ import xxhash
 from matinee.llm.queries import simhash_groups
 from matinee.llm.simhash import PivotTable, drop_near_duplicates, link_fingerprints, near_duplicate_groups
 from tests.llm.support import ODD_TEXTS, documents_of, open_corpus, prose, smallest_reachable, with_clashes
-from tests.support import bag, data_dir
+from tests.support import bag, data_dir, executed_plan
 
 
 def plain_fingerprint(text):
@@ -77,5 +77,11 @@ def test_null_and_repeated_ids_keep_their_rows(spark):
     assert bag(kept.select("doc_id", "text", "row_key")) == bag([(7, a, "clash"), (7, b, "clash"), (None, c, "clash")])
 
 
+def test_dropping_shuffles_the_texts_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    plan = executed_plan(drop_near_duplicates(documents_of(spark, ["some text"])))
+    assert plan.partition("Scan ExistingRDD")[0].count("Exchange") == 1
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents_of(spark, [])).count() == 0
