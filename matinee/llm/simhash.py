@@ -33,6 +33,7 @@ HASH_SEED = 42
 WHITESPACE = re.compile(rb"\s")
 STRETCH_BYTES = 1 << 18
 ROWS_PER_SWEEP = 1 << 14
+MAX_SLICES = 4
 
 
 def near_duplicate_groups(
@@ -98,7 +99,8 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 2, tile_rows: int = 1
     """Edges (`a`, `b`) that connect the same values of `fingerprint` as all pairs within `max_bits` would.
 
     A cell of more than `tile_rows` rows is cut into slices, and each two slices are a tile of their own, so no
-    task holds a crowded cell. A tile returns a spanning forest rather than its pairs.
+    task holds a crowded cell. A tile returns a spanning forest rather than its pairs. Tiles grow with the square
+    of the slices, so a cell that would need more than `MAX_SLICES` is first divided into smaller cells.
     """
     pivots = PivotTable(max_bits)
 
@@ -114,9 +116,8 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 2, tile_rows: int = 1
                 yield pa.record_batch(pivots.forest(batch["prints"][run].flatten().to_numpy(), tile), ["a", "b"])
 
     placed = distinct.select("fingerprint", F.explode(cells_of("fingerprint")).alias("cell"))
-    shared = placed.groupBy("cell").count().where(F.col("count") > 1)
     n_slices = F.ceil(F.col("count") / tile_rows)
-    sliced = lookup(placed, shared, "cell").select(
+    sliced = shared_cells(placed, max_bits, MAX_SLICES * tile_rows).select(
         "cell",
         "fingerprint",
         F.pmod(F.xxhash64("fingerprint"), n_slices).alias("own"),
@@ -127,6 +128,28 @@ def link_fingerprints(distinct: DataFrame, max_bits: int = 2, tile_rows: int = 1
     return packed.mapInArrow(link_tiles, "a bigint, b bigint")
 
 
+def shared_cells(placed: DataFrame, max_bits: int, max_rows: int) -> DataFrame:
+    """Each `fingerprint` that has company in its `cell`, with the `count` there, after dividing crowded cells.
+
+    The bits that vary within a cell of more than `max_rows` are dealt to `max_bits + 1` zones, and rows that agree
+    on a zone form a new cell. Linked fingerprints agree on at least one, so they still meet. Fewer bits vary each
+    time, which ends the division: for 2 bits and 4,096 rows after three times at most, whatever the corpus.
+    """
+    n_zones = max_bits + 1
+    # A cell with fewer rows than this power may have more pairs after the division than before.
+    crowded = F.col("count") > max(max_rows, n_zones**n_zones)
+    sizes = materialize(placed.groupBy("cell").count().where(F.col("count") > 1))
+    settled = lookup(placed, sizes.where(~crowded), "cell")
+    if sizes.where(crowded).isEmpty():
+        return settled
+    rows = materialize(lookup(placed, sizes.where(crowded), "cell").drop("count").distinct())
+    varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
+    zones = rows.groupBy("cell").agg(varying).withColumn("zone", F.explode(_deal_bits(F.col("varying"), n_zones)))
+    part = F.xxhash64("cell", "zone", F.col("fingerprint").bitwiseAND(F.col("zone")))
+    divided = lookup(rows, zones, "cell").select("fingerprint", part.alias("cell"))
+    return settled.unionByName(shared_cells(divided, max_bits, max_rows))
+
+
 class PivotTable:
     """The pivots for one bit distance, and what the distances to them tell."""
 
@@ -173,6 +196,18 @@ class PivotTable:
         return [prints[linked], prints[root][linked]]
 
 
+def _deal_bits(mask: Column, n_zones: int) -> Column:
+    """An array of `n_zones` masks, to which the set bits of `mask` go in turn."""
+    every_bit = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
+    bits = F.filter(every_bit, lambda bit: bit.bitwiseAND(mask) != 0)
+
+    def zone(number: int) -> Column:
+        own = F.filter(bits, lambda bit, turn: turn % n_zones == number)
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda dealt, bit: dealt.bitwiseOR(bit))
+
+    return F.array(*map(zone, range(n_zones)))
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     votes, n_shingles, words = np.zeros(64, np.int64), 0, []
     for stretch in _stretches(text):

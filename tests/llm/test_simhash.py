@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 import xxhash
 
 from matinee.llm.queries import simhash_groups
-from matinee.llm.simhash import PivotTable, drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from matinee.llm.simhash import PivotTable, drop_near_duplicates, link_fingerprints, near_duplicate_groups, shared_cells
 from tests.llm.support import ODD_TEXTS, documents_of, open_corpus, prose, smallest_reachable, with_clashes
 from tests.support import bag, data_dir, executed_plan
 
@@ -59,6 +60,18 @@ def test_links_connect_what_all_pairs_would(spark, max_bits, tile_rows):
     assert smallest_reachable(nodes, edges) == smallest_reachable(nodes, close)
 
 
+def test_a_crowded_cell_is_divided_and_all_close_pairs_still_meet(spark):
+    flips = [bits for n_bits in range(4) for bits in combinations(range(6, 64, 3), n_bits)]
+    prints = [sum(1 << bit for bit in bits) for bits in flips]
+    placed = spark.createDataFrame([(signed(number), 0) for number in prints], "fingerprint bigint, cell bigint")
+    rows, cells = shared_cells(placed, max_bits=2, max_rows=200).collect(), defaultdict(set)
+    for row in rows:
+        cells[row.fingerprint % 2**64].add(row.cell)
+    sizes = Counter(row.cell for row in rows)
+    assert all(row["count"] == sizes[row.cell] <= 200 for row in rows) and len(rows) < 9 * len(prints)
+    assert all(cells[a] & cells[b] for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= 2)
+
+
 def test_the_table_bounds_distances_and_keeps_strangers_apart():
     prints = np.random.default_rng(0).integers(-(2**63), 2**63, 20_000)
     table = PivotTable(2).distances(prints)
