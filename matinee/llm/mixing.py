@@ -28,22 +28,26 @@ def mix_sources(
     size_col: str | None = "n_chars",
     key_cols: tuple[str, ...] = ("doc_id", "text"),
     seed: int = 0,
+    range_size: int = 1 << 28,
 ) -> DataFrame:
     """Repeat and thin the documents so that each source has its target share, and put them in random order.
 
     `repetition_rates` explains the shares. A document's number of copies is Poisson distributed around the rate of
     its source. It comes from a hash of `seed` and `key_cols`, so reruns, retries and other partitionings agree.
     Each copy has all columns, a `copy` number from 0 and the `shuffle_key` that the whole result is sorted by.
-    That key is uniform, so a dominant source is spread evenly, and so are the copies of one document.
+    That key is uniform, so a dominant source is spread evenly, and so are the copies of one document. A task sorts
+    one range of keys. There are as many as shuffle partitions, or more to keep each within about `range_size`,
+    counted in the units of `size_col`.
 
     A null source is a source of its own. Nulls in other columns and texts of any length pass through. Rows that
     are equal in `key_cols` each get the same number of copies, side by side. Columns named `copy` or `shuffle_key`
     are replaced, and an empty table gives an empty result.
     """
     rates = repetition_rates(documents, weights, temperature, epochs, source_col, size_col)
-    tables = materialize(rates.where(F.col("rate") > 0).select("source", "rate", *_poisson_table(F.col("rate"))))
+    tables = materialize(rates.where(F.col("rate") > 0).select("*", *_poisson_table(F.col("rate"))))
     row_bytes = 8 * F.size("cumulative") + F.zeroifnull(F.octet_length("source"))
-    n_bytes, top_rate = tables.agg(F.zeroifnull(F.sum(row_bytes)), F.zeroifnull(F.max("rate"))).first()
+    totals = [F.sum(row_bytes), F.max("rate"), F.sum(F.col("rate") * F.col("size"))]
+    n_bytes, top_rate, mixed_size = tables.agg(*map(F.zeroifnull, totals)).first()
 
     table, draw, n_copies = (unused_name(documents, name) for name in ("poisson", "draw", "n_copies"))
     by_source = tables.select(F.struct("source", "fewest", "cumulative").alias(table))
@@ -54,7 +58,8 @@ def mix_sources(
     copies = _replicate(counted, n_copies, spread=top_rate > COPIES_PER_RUN)
     keyed = copies.withColumn("shuffle_key", _unit_interval(F.xxhash64(draw, "copy"))).drop(draw, n_copies)
     # Equal ranges of a uniform key are balanced, so the pass by which a sort samples its ranges is not needed.
-    n_ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = max(configured, math.ceil(mixed_size / range_size))
     ranged = keyed.repartitionById(n_ranges, (F.col("shuffle_key") * n_ranges).cast("int"))
     return ranged.sortWithinPartitions("shuffle_key")
 

@@ -53,6 +53,15 @@ def test_the_order_is_global_even_and_repeatable(corpus, configure, monkeypatch)
     assert mix_sources(corpus.repartition(5)).collect() == rows
 
 
+def test_a_larger_mix_is_sorted_in_more_ranges(corpus):
+    mixed = mix_sources(corpus, epochs=2, range_size=12_000)
+    rows, sizes = mixed.withColumn("range", F.spark_partition_id()).collect(), Counter()
+    for row in rows:
+        sizes[row.range] += row.n_chars
+    assert len(sizes) == 25 and max(sizes.values()) < 1.15 * 12_000
+    assert [row.shuffle_key for row in rows] == sorted(row.shuffle_key for row in rows)
+
+
 def test_temperature_flattens_shares(corpus):
     total = sum(map(math.sqrt, (8000, 1500, 500)))
     expected = [(size, math.sqrt(size) / total) for size in (8000, 1500, 500)]
