@@ -25,6 +25,7 @@ from matinee.sources.scratch import materialize, new_folder
 BATCH = "_batch"
 BUCKET = "_bucket"
 STAMP = "matinee.stamp"
+SHAPE = "matinee.shape"
 
 
 class SchemaChangeError(ValueError):
@@ -58,6 +59,13 @@ class Marker:
         """A text that changes with every write."""
         return f"{self.number}@{self.folder}"
 
+    @property
+    def shape(self) -> str:
+        """The table's columns, format and partitioning, as `CREATE TABLE` takes them."""
+        columns = ", ".join([self.columns, *(f"{own} int" for own in (BATCH, BUCKET) if own in self.partition_by)])
+        layout = f" PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+        return f"({columns}) USING {self.file_format} OPTIONS (partitionOverwriteMode 'dynamic'){layout}"
+
     @property
     def bucket(self) -> Column:
         """The partition that a row's `keys` belong to."""
@@ -182,7 +190,7 @@ class Warehouse:
 
     def _finish(self, name: str, marker: Marker, moved: bool = True) -> Marker:
         """Mark a write as finished, and show it in the catalog."""
-        self._declared_stamp(name)
+        self._declared(name)
         marker = replace(marker, number=self._marker_path(name, "*").count_matches() + 1)
         self._marker_path(name, marker.number).create_text(json.dumps(asdict(marker)))
         self._declare(name, marker, moved)
@@ -191,36 +199,41 @@ class Warehouse:
     def _table(self, name: str, marker: Marker) -> DataFrame:
         if not marker.number:
             raise UnknownTableError(f"{self.root} holds no table {name}")
-        if self._declared_stamp(name) != marker.stamp:
+        if self._declared(name).get(STAMP) != marker.stamp:
             self._declare(name, marker)
         return self.spark.read.table(self.prefix + name)
 
-    def _declared_stamp(self, name: str) -> str | None:
+    def _declared(self, name: str) -> dict[str, str]:
+        """The properties of the catalog's table, if there is one. A table that no warehouse made is refused."""
         if not self.spark.catalog.tableExists(self.prefix + name):
-            return None
+            return {}
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.prefix}{name}").collect())
         if STAMP not in properties:
             raise ForeignTableError(f"The catalog's table {self.prefix}{name} does not belong to a warehouse")
-        return properties[STAMP]
+        return properties
 
     def _declare(self, name: str, marker: Marker, moved: bool = True) -> None:
-        """The table is external, so dropping it removes no file. The stamp comes last and marks it as complete."""
+        """Point the catalog at the marker's files. The stamp comes last and marks that as complete.
+
+        A plain table that keeps its shape moves in one step, so readers never miss it. Any other is declared anew;
+        it is external, so dropping it removes no file.
+        """
         table, sql = self.prefix + name, self.spark.sql
-        if moved:
+        if moved and not marker.partition_by and self._declared(name).get(SHAPE) == marker.shape:
+            sql(f"ALTER TABLE {table} SET LOCATION {_quoted(marker.folder)}")
+        elif moved:
             if layer := name.rpartition(".")[0]:
                 sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {_quoted(self.folder(layer))}")
-            columns = ", ".join([marker.columns, *(f"{own} int" for own in {BATCH, BUCKET} & {*marker.partition_by})])
-            layout = f"PARTITIONED BY ({', '.join(marker.partition_by)})" if marker.partition_by else ""
-            source = f"USING {marker.file_format} OPTIONS (partitionOverwriteMode 'dynamic')"
             sql(f"DROP TABLE IF EXISTS {table}")
-            sql(f"CREATE TABLE {table} ({columns}) {source} {layout} LOCATION {_quoted(marker.folder)}")
+            sql(f"CREATE TABLE {table} {marker.shape} LOCATION {_quoted(marker.folder)}")
             if marker.buckets:
                 places = ((f"{BUCKET}={number}", folder) for number, folder in enumerate(marker.buckets))
                 partitions = (f"PARTITION ({part}) LOCATION {_quoted(f'{folder}/{part}')}" for part, folder in places)
                 sql(f"ALTER TABLE {table} ADD {' '.join(partitions)}")
             elif marker.partition_by and SharedPath(self.spark, marker.folder).exists():
                 sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{STAMP}' = {_quoted(marker.stamp)})")
+        marks = f"'{STAMP}' = {_quoted(marker.stamp)}, '{SHAPE}' = {_quoted(marker.shape)}"
+        sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({marks})")
 
     def _marker_path(self, name: str, number: int | str) -> SharedPath:
         return SharedPath(self.spark, f"{self.root}/{name.replace('.', '/')}/_finished/{number}.json")
