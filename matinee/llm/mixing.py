@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.functions import with_value
@@ -15,6 +15,7 @@ from matinee.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 COPIES_PER_RUN = 1024
+REPEATS_PER_SLICE = 4096
 # This many standard deviations, and as many counts again, leave a Poisson tail that no 53-bit draw can reach.
 TAIL_WIDTH = 12
 
@@ -40,8 +41,9 @@ def mix_sources(
     counted in the units of `size_col`.
 
     A null source is a source of its own. Nulls in other columns and texts of any length pass through. Rows that
-    are equal in `key_cols` each get the same number of copies, side by side. Columns named `copy` or `shuffle_key`
-    are replaced, and an empty table gives an empty result.
+    are equal in `key_cols` draw their counts and places independently, so even a row that makes up most of a source
+    neither skews its share nor crowds a task. Columns named `copy` or `shuffle_key` are replaced, and an empty table
+    gives an empty result.
     """
     rates = repetition_rates(documents, weights, temperature, epochs, source_col, size_col)
     tables = materialize(rates.where(F.col("rate") > 0).select("*", *_poisson_table(F.col("rate"))))
@@ -52,8 +54,8 @@ def mix_sources(
     table, draw, n_copies = (unused_name(documents, name) for name in ("poisson", "draw", "n_copies"))
     by_source = tables.select(F.struct("source", "fewest", "cumulative").alias(table))
     by_source = F.broadcast(by_source) if n_bytes <= MAX_BROADCAST_BYTES else by_source
-    drawn = documents.join(by_source, F.col(source_col).cast("string").eqNullSafe(F.col(table)["source"]))
-    drawn = drawn.withColumn(draw, F.xxhash64(F.lit(seed), *key_cols))
+    drawn = _separate_repeats(documents.withColumn(draw, F.xxhash64(F.lit(seed), *key_cols)), draw)
+    drawn = drawn.join(by_source, F.col(source_col).cast("string").eqNullSafe(F.col(table)["source"]))
     counted = drawn.withColumn(n_copies, _invert(F.col(table), _unit_interval(F.col(draw)))).drop(table)
     copies = _replicate(counted, n_copies, spread=top_rate > COPIES_PER_RUN)
     keyed = copies.withColumn("shuffle_key", _unit_interval(F.xxhash64(draw, "copy"))).drop(draw, n_copies)
@@ -94,6 +96,26 @@ def repetition_rates(
     return shares.withColumn("rate", F.col("target_share") * float(epochs * (total_size or 0)) / F.col("size"))
 
 
+def _separate_repeats(drawn: DataFrame, draw: str) -> DataFrame:
+    """Give rows that share a `draw` one each: a hash of all their columns and of their number among equal rows.
+
+    Equal rows are interchangeable, so it does not matter which gets which number. They are numbered in slices of
+    bounded size, and only the sizes of the slices meet.
+    """
+    shared = materialize(drawn.groupBy(draw).count().where(F.col("count") > 1).drop("count"))
+    if shared.isEmpty():
+        return drawn
+    part, end = (unused_name(drawn, name) for name in ("slice", "slice_end"))
+    whole_row = F.xxhash64(draw, F.to_json(F.struct("*")))
+    own_slice = F.expr(f"monotonically_increasing_id() div {REPEATS_PER_SLICE}")
+    repeats = materialize(drawn.join(shared, draw, "left_semi").withColumns({draw: whole_row, part: own_slice}))
+    up_to_here = F.sum("count").over(Window.partitionBy(draw).orderBy(part))
+    ends = repeats.groupBy(draw, part).count().select(draw, part, up_to_here.alias(end))
+    number = F.col(end) - F.row_number().over(Window.partitionBy(draw, part).orderBy(end))
+    redrawn = repeats.join(ends, [draw, part]).withColumn(draw, F.xxhash64(draw, number)).drop(part, end)
+    return drawn.join(shared, draw, "left_anti").unionByName(redrawn)
+
+
 def _poisson_table(rate: Column) -> list[Column]:
     """The `fewest` copies worth considering, and the `cumulative` probabilities of the counts from there.
 

@@ -62,6 +62,26 @@ def test_a_larger_mix_is_sorted_in_more_ranges(corpus):
     assert [row.shuffle_key for row in rows] == sorted(row.shuffle_key for row in rows)
 
 
+@pytest.mark.parametrize("n_notes", [1, 6000])
+def test_a_row_that_fills_its_source_keeps_the_share_and_is_spread(spark, configure, monkeypatch, n_notes):
+    hot = F.col("id") < 6000
+    documents = spark.range(12_000).select(
+        F.when(~hot, F.col("id")).alias("doc_id"),
+        F.lit("text").alias("text"),
+        F.when(hot, "mirror").otherwise("web").alias("source"),
+        F.create_map(F.lit("note"), F.col("id") % n_notes).alias("notes"),
+    )
+    rows = mix_sources(documents, size_col=None).withColumn("range", F.spark_partition_id()).collect()
+    mirrored = [row for row in rows if row.source == "mirror"]
+    assert len(mirrored) == pytest.approx(6000, rel=0.05)
+    assert sum(row["copy"] == 0 for row in mirrored) == pytest.approx(6000 * (1 - math.exp(-1)), rel=0.05)
+    assert len({row.shuffle_key for row in rows}) == len(rows)
+    assert max(Counter(row.range for row in mirrored).values()) < 1.2 * len(mirrored) / 8
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(mixing, "REPEATS_PER_SLICE", 100)
+    assert mix_sources(documents.repartition(5), size_col=None).collect() == [row[:-1] for row in rows]
+
+
 def test_temperature_flattens_shares(corpus):
     total = sum(map(math.sqrt, (8000, 1500, 500)))
     expected = [(size, math.sqrt(size) / total) for size in (8000, 1500, 500)]
@@ -77,11 +97,13 @@ def test_one_document_can_have_very_many_copies(spark):
 
 def test_nulls_long_texts_repeats_and_clashing_columns(spark):
     rows = [(None,) * 5, (1, "", None, "a", 0), (2, "x" * 500_000, "en", "a", -1), *[(3, "twice", "en", "b", 5)] * 2]
-    extra = ["rate", "poisson", "draw", "n_copies", "first_copy"]
+    extra = ["rate", "poisson", "draw", "n_copies", "first_copy", "slice", "slice_end", "count"]
     documents = with_clashes(spark.createDataFrame([*rows, (4, "no weight", "en", "c", 9)], DOCUMENTS), *extra, "copy")
     mixed = mix_sources(documents, {None: 1, "a": 2, "b": 10}, epochs=8).collect()
-    assert {tuple(row[:10]) for row in mixed} == {(*row, *["clash"] * 5) for row in rows}
-    assert set(Counter(row["copy"] for row in mixed if row.doc_id == 3).values()) == {2}
+    assert {tuple(row[:13]) for row in mixed} == {(*row, *["clash"] * 8) for row in rows}
+    numbers = sorted(row["copy"] for row in mixed if row.doc_id == 3)
+    more, fewer = numbers[-1] + 1, len(numbers) - numbers[-1] - 1
+    assert fewer > 0 and numbers == sorted([*range(more), *range(fewer)])
     assert mix_sources(documents, {"absent": 1}).collect() == mix_sources(documents.limit(0)).collect() == []
 
 
