@@ -17,7 +17,8 @@ def join_within_one_edit(
     between two. Texts are within one edit exactly if they share such a cut, so the equi-join on cuts finds
     true pairs only, however many texts begin alike.
     """
-    matches = _cuts(left, left_text).join(_cuts(right, right_text), [*keys, "_cut"])
+    # Spark takes the cuts to be as small as their texts, and would broadcast dozens of times what it expects.
+    matches = _cuts(left, left_text).join(_cuts(right, right_text).hint("merge"), [*keys, "_cut"])
     pairs = matches.drop("_cut").distinct()
     return pairs.withColumn("distance", F.levenshtein(left_text, right_text, 1)).where(F.col("distance") >= 0)
 

@@ -135,3 +135,10 @@ def test_kmeans_finds_clusters_whatever_the_partitioning(spark):
     )
     assert np.array_equal(first, second)
     assert assign_cells(rows, first).select(F.col("id") % 4, "cell").distinct().count() == len(first) == 4
+
+
+def test_the_cuts_of_texts_are_never_broadcast(spark):
+    texts = spark.range(50).select(F.md5(F.col("id").cast("string")))
+    pairs = join_within_one_edit(texts.toDF("a"), "a", texts.toDF("b"), "b")
+    assert "BroadcastExchange" not in executed_plan(pairs)
+    assert bag(pairs) == bag((text, text, 0) for (text,) in texts.collect())
