@@ -30,7 +30,10 @@ def configure(spark):
 
     yield change
     for name, value in previous.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -94,6 +95,23 @@ def scanned_rows(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def stage_totals(spark: SparkSession, action: Callable[[], Any]) -> tuple[Any, Counter]:
+    """What `action` returns, and the rows and bytes that its stages shuffled and wrote."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, totals = context.statusTracker(), Counter()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        totals.update(shuffled_rows=stage.shuffleWriteRecords(), shuffled_bytes=stage.shuffleWriteBytes())
+        totals.update(written_rows=stage.outputRecords(), written_bytes=stage.outputBytes())
+    return result, totals
+
+
 def table_of(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
     """A source table from tuples, or from dicts that leave the other columns null."""
     return spark.createDataFrame(list(rows), SCHEMAS[name])

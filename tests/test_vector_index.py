@@ -8,7 +8,7 @@ from matinee.operators import blocks, vector_index
 from matinee.operators.cells import Cells
 from matinee.operators.matrices import unit_rows
 from matinee.operators.vector_index import VectorIndex, nearest, nearest_others
-from tests.support import bag, scanned_rows
+from tests.support import bag, scanned_rows, stage_totals
 
 DIMENSION = 8
 SMALL_BLOCK = 40
@@ -131,3 +131,17 @@ def test_empty_cells_take_no_block_of_a_hot_one():
     cells = Cells.pack(np.eye(4), np.array([25, 0, 4, 6]), np.zeros(4), 10)
     assert cells.n_blocks.tolist() == [3, 1, 1, 1]
     assert cells.first_block.tolist() == [0, 3, 3, 3]
+
+
+def test_queries_that_need_every_block_are_not_copied_to_each(spark, monkeypatch, configure):
+    vectors = np.random.default_rng(3).normal(size=(900, 64)).astype(np.float32).tolist()
+    vectors[:5] = [vectors[5]] * 5
+    rows = [("main", number, vector) for number, vector in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "space string, item_id int, embedding array<float>")
+    unclustered = VectorIndex.build(table.where("item_id >= 300"), 64, block_rows=20)
+    asking = table.where("item_id < 300").withColumnRenamed("item_id", "query_id")
+    monkeypatch.setattr(vector_index, "LANE_VALUES", 50 * 64)
+    configure({"spark.sql.files.minPartitionNum": "3"})
+    hits, totals = stage_totals(spark, lambda: bag(unclustered.probe(asking, 2).drop("cell")))
+    assert hits == bag(brute_force(rows[:300], rows[300:], 2))
+    assert totals["shuffled_bytes"] < 4 * np.float32(vectors).nbytes
