@@ -114,7 +114,9 @@ class Cells:
 
     def _blocks_of(self, wanted: np.ndarray) -> pa.ListArray:
         query, cell = np.nonzero(wanted)
-        _, once = np.unique(query * self.total_blocks + self.first_block[cell], return_index=True)
-        query, first, pieces = query[once], self.first_block[cell[once]], self.n_blocks[cell[once]]
+        n_pieces = np.zeros((len(wanted), self.total_blocks), dtype=np.int64)
+        n_pieces[query, self.first_block[cell]] = self.n_blocks[cell]
+        query, first = np.nonzero(n_pieces)
+        pieces = n_pieces[query, first]
         blocks = (first + pieces - pieces.cumsum()).repeat(pieces) + np.arange(pieces.sum())
         return pa.ListArray.from_arrays(np.searchsorted(query.repeat(pieces), np.arange(len(wanted) + 1)), blocks)

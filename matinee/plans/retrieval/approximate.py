@@ -46,7 +46,9 @@ def measure_recall(
     exact = materialize(exact)
     n_questions, n_exact = exact.agg(F.count("*"), F.sum("n")).fillna(0).first()
 
-    trials = queries.withColumn("effort_pct", F.explode(F.lit(list(percentages))))
+    # Only hits that reach a question's last exact score count, so no trial needs to keep any other.
+    floored = queries.drop("floor").join(exact.select("query_id", F.col("last").alias("floor")), "query_id")
+    trials = floored.withColumn("effort_pct", F.explode(F.lit(list(percentages))))
     trials = trials.withColumn("query_id", F.struct("query_id", "effort_pct"))
     matched = (
         index.probe(trials, k, F.col("query_id.effort_pct") / 100)

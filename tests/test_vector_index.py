@@ -8,6 +8,7 @@ from matinee.operators import blocks, vector_index
 from matinee.operators.cells import Cells
 from matinee.operators.matrices import unit_rows
 from matinee.operators.vector_index import VectorIndex, nearest, nearest_others
+from matinee.plans.retrieval.approximate import measure_recall
 from tests.support import bag, scanned_rows, stage_totals
 
 DIMENSION = 8
@@ -145,3 +146,16 @@ def test_queries_that_need_every_block_are_not_copied_to_each(spark, monkeypatch
     hits, totals = stage_totals(spark, lambda: bag(unclustered.probe(asking, 2).drop("cell")))
     assert hits == bag(brute_force(rows[:300], rows[300:], 2))
     assert totals["shuffled_bytes"] < 4 * np.float32(vectors).nbytes
+
+
+def test_recall_trials_keep_only_hits_that_count(index, queries, monkeypatch):
+    probe, passes = VectorIndex.probe, []
+
+    def recorded(*arguments, **named):
+        passes.append(probe(*arguments, **named))
+        return passes[-1]
+
+    monkeypatch.setattr(VectorIndex, "probe", recorded)
+    low, full = measure_recall(index, queries, [1, 100]).orderBy("effort_pct").collect()
+    assert low.recall < full.recall == 1
+    assert passes[-1].count() == round((low.recall + 1) * full.n_exact)
