@@ -18,6 +18,20 @@ SPARSE_SHARE = 1 / 24
 SCALE = 10**SCORE_DECIMALS
 
 
+class _UnitVectors:
+    """Some `order` of stored vectors. Only those that are asked for are copied, at length 1 in double precision."""
+
+    def __init__(self, vectors: pa.ChunkedArray, order: np.ndarray, dimension: int):
+        self._stored = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), dimension)
+        self._order = order
+
+    def __len__(self) -> int:
+        return len(self._order)
+
+    def __getitem__(self, places: np.ndarray) -> np.ndarray:
+        return unit_rows(self._stored[self._order[places]].astype(np.float64))
+
+
 class _Leaders:
     """The `k` best items of each query so far, and the score that it takes to join them.
 
@@ -25,7 +39,7 @@ class _Leaders:
     the greatest entries are the best scores with ties going to the smallest id.
     """
 
-    def __init__(self, queries: np.ndarray, vectors: np.ndarray, floors: np.ndarray, k: int, cap: float):
+    def __init__(self, queries: np.ndarray, vectors: _UnitVectors, floors: np.ndarray, k: int, cap: float):
         self.queries, self.vectors, self.floors, self.k, self.cap = queries, vectors, floors - SLACK, k, cap
         self.entries = np.full((len(queries), k), -np.inf)
         self._rough_queries = queries.astype(np.float32)
@@ -90,8 +104,10 @@ def score_block(routes: pa.Table, block: pa.Table, cells: Cells, k: int, cap: fl
     A route visits the cells whose centre is at least as close as its `horizon`. Its nearest cell comes
     first, and any cell that can no longer reach its k-th score or its `floor` is passed over.
     """
-    block = block.combine_chunks().sort_by("item_id")
-    queries, vectors = (unit_rows(to_matrix(side["embedding"], cells.dimension)) for side in (routes, block))
+    order = pc.sort_indices(block.select(["item_id"]).combine_chunks(), [("item_id", "ascending")]).to_numpy()
+    vectors = _UnitVectors(block["embedding"], order, cells.dimension)
+    block = block.select(["item_id", "cell"]).take(order)
+    queries = unit_rows(to_matrix(routes["embedding"], cells.dimension))
     leaders = _Leaders(queries, vectors, routes["floor"].to_numpy(), k, cap)
     cell_of, horizon = block["cell"].to_numpy(), routes["horizon"].to_numpy() - SLACK
     present, barred = np.unique(cell_of), _barred_pairs(routes, block)

@@ -1,13 +1,17 @@
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from matinee.operators import blocks, vector_index
 from matinee.operators.cells import Cells
-from matinee.operators.matrices import unit_rows
+from matinee.operators.matrices import to_lists, unit_rows
 from matinee.operators.vector_index import VectorIndex, nearest, nearest_others
+from matinee.operators.vector_scoring import score_block
 from matinee.plans.retrieval.approximate import measure_recall
 from tests.support import bag, scanned_rows, stage_totals
 
@@ -159,3 +163,17 @@ def test_recall_trials_keep_only_hits_that_count(index, queries, monkeypatch):
     low, full = measure_recall(index, queries, [1, 100]).orderBy("effort_pct").collect()
     assert low.recall < full.recall == 1
     assert passes[-1].count() == round((low.recall + 1) * full.n_exact)
+
+
+def test_scoring_makes_no_double_precision_copy_of_a_block():
+    vectors = np.random.default_rng(4).standard_normal((20_000, 128), dtype=np.float32)
+    block = pa.table({"item_id": np.arange(20_000)[::-1], "embedding": to_lists(vectors), "cell": [0] * 20_000})
+    routes = pa.table({"query_id": [0], "embedding": to_lists(vectors[:1]), "floor": [-2.0], "horizon": [-2.0]})
+    tracemalloc.start()
+    try:
+        hits = score_block(routes, block, Cells.single(128, 20_000), 1, 1.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert [column.to_pylist() for column in hits] == [[0], [19_999], [1.0], [0]]
+    assert peak < vectors.nbytes
