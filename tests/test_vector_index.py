@@ -177,3 +177,13 @@ def test_scoring_makes_no_double_precision_copy_of_a_block():
         tracemalloc.stop()
     assert [column.to_pylist() for column in hits] == [[0], [19_999], [1.0], [0]]
     assert peak < vectors.nbytes
+
+
+def test_an_index_to_save_is_built_and_tuned_without_copying_its_items(spark, index, items, queries):
+    built, building = stage_totals(
+        spark, lambda: VectorIndex.build(items, DIMENSION, block_rows=SMALL_BLOCK, to_save=True)
+    )
+    few = queries.where("query_id < 6")
+    effort, tuning = stage_totals(spark, lambda: built.effort_for(few, 4, 0.95))
+    assert building["written_rows"] == 0 and tuning["shuffled_rows"] < len(ITEMS)
+    assert bag(built.entries) == bag(index.entries) and effort == index.effort_for(few, 4, 0.95)
