@@ -26,6 +26,7 @@ BATCH = "_batch"
 BUCKET = "_bucket"
 STAMP = "matinee.stamp"
 SHAPE = "matinee.shape"
+MAX_BROADCAST_KEYS = 500_000
 
 
 class SchemaChangeError(ValueError):
@@ -112,9 +113,7 @@ class Warehouse:
 
     def read_keys(self, name: str, wanted: DataFrame) -> DataFrame:
         """The rows whose keys occur in `wanted`, null being equal to null. Only their buckets are read."""
-        marker = self.marker(name)
-        stored = self._table(name, marker).where(F.col(BUCKET).isin(_buckets_of(wanted, marker)))
-        return _match_keys(stored, wanted, marker.keys, "left_semi").drop(BUCKET)
+        return self._match_keys(name, self.marker(name), wanted, "left_semi")[1]
 
     def attach(self, name: str, path: str, file_format: str = "parquet") -> None:
         """Make existing files a table without copying them. Later writes leave those files alone."""
@@ -176,14 +175,24 @@ class Warehouse:
             _write(rows, marker.folder, marker)
         elif marker.keys == list(keys):
             rows, folder = materialize(rows), self.new_folder(name)
-            touched = _buckets_of(rows, marker)
-            stored = self._table(name, marker).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-            _write(_match_keys(stored, rows, keys, "left_anti").union(rows), folder, marker)
+            touched, kept = self._match_keys(name, marker, rows, "left_anti")
+            _write(kept.union(rows), folder, marker)
             marker = replace(marker, buckets=[folder if i in touched else old for i, old in enumerate(marker.buckets)])
         else:
             raise SchemaChangeError(f"{name} was not made for upserts by {list(keys)}")
         self._finish(name, replace(marker, batch=batch or marker.batch))
 
+    def _match_keys(self, name: str, marker: Marker, others: DataFrame, how: str) -> tuple[set[int], DataFrame]:
+        """The buckets of the keys of `others`, and a semi or anti join of those buckets' rows with the keys.
+
+        Few keys are broadcast outright. Spark would find out that they are few only after shuffling the stored rows.
+        """
+        buckets, n_keys = others.agg(F.collect_set(marker.bucket), F.count("*")).first()
+        stored = self._table(name, marker).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+        wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in marker.keys)).distinct()
+        same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in marker.keys]
+        return set(buckets), stored.join(F.broadcast(wanted) if n_keys <= MAX_BROADCAST_KEYS else wanted, same, how)
+
     def _layout(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), keys: Sequence[str] = ()) -> Marker:
         marker = Marker(0, self.new_folder(name), self.file_format, _columns_of(rows), list(partition_by), list(keys))
         return replace(marker, partition_by=[BUCKET], buckets=[marker.folder] * self.n_buckets) if keys else marker
@@ -255,14 +264,5 @@ def _check_columns(name: str, marker: Marker, rows: DataFrame) -> None:
         raise SchemaChangeError(f"{name} holds {marker.columns} and cannot take {_columns_of(rows)}")
 
 
-def _buckets_of(rows: DataFrame, marker: Marker) -> set[int]:
-    return set(rows.agg(F.collect_set(marker.bucket)).first()[0])
-
-
-def _match_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    wanted = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys)).distinct()
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
-
-
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
