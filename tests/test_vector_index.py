@@ -187,3 +187,29 @@ def test_an_index_to_save_is_built_and_tuned_without_copying_its_items(spark, in
     effort, tuning = stage_totals(spark, lambda: built.effort_for(few, 4, 0.95))
     assert building["written_rows"] == 0 and tuning["shuffled_rows"] < len(ITEMS)
     assert bag(built.entries) == bag(index.entries) and effort == index.effort_for(few, 4, 0.95)
+
+
+def scattered(spark, n_queries, n_items):
+    """Queries and items that form no clusters, as tables, and the two best hits of each query."""
+    vectors = np.random.default_rng(6).normal(size=(n_queries + n_items, 64)).astype(np.float32).tolist()
+    rows = [("main" if number % 9 else "rare", number, vector) for number, vector in enumerate(vectors)]
+    asking = spark.createDataFrame(rows[:n_queries], "space string, query_id int, embedding array<float>")
+    offered = spark.createDataFrame(rows[n_queries:], "space string, item_id int, embedding array<float>")
+    return asking, offered, bag(brute_force(rows[:n_queries], rows[n_queries:], 2))
+
+
+def test_sweeping_a_stored_index_does_not_shuffle_its_vectors(spark, warehouse, configure):
+    asking, offered, expected = scattered(spark, 200, 3000)
+    VectorIndex.build(offered, 64, block_rows=150).save(warehouse, "store.index")
+    stored = VectorIndex.load(warehouse, "store.index")
+    configure({"spark.sql.files.minPartitionNum": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    hits, totals = stage_totals(spark, lambda: bag(stored.probe(asking, 2).drop("cell")))
+    assert hits == expected
+    assert totals["shuffled_bytes"] < 3000 * 64 * 4
+
+
+def test_a_piece_of_a_block_gives_no_hits_beyond_the_horizon():
+    cells = Cells.pack(np.eye(2), np.array([1, 1]), np.zeros(2), 10)
+    piece = pa.table({"item_id": [1], "embedding": [[0.0, 1.0]], "cell": [1]})
+    routes = pa.table({"query_id": [0, 1], "embedding": [[1.0, 0.0]] * 2, "floor": [-2.0] * 2, "horizon": [1.0, 0.0]})
+    assert score_block(routes, piece, cells, 1, 1.0, is_piece=True)[0].to_pylist() == [1]
