@@ -213,3 +213,13 @@ def test_a_piece_of_a_block_gives_no_hits_beyond_the_horizon():
     piece = pa.table({"item_id": [1], "embedding": [[0.0, 1.0]], "cell": [1]})
     routes = pa.table({"query_id": [0, 1], "embedding": [[1.0, 0.0]] * 2, "floor": [-2.0] * 2, "horizon": [1.0, 0.0]})
     assert score_block(routes, piece, cells, 1, 1.0, is_piece=True)[0].to_pylist() == [1]
+
+
+def test_the_hits_of_a_sweep_do_not_grow_with_the_files_of_the_index(spark, monkeypatch, configure):
+    asking, offered, expected = scattered(spark, 300, 600)
+    unclustered = VectorIndex.build(offered, 64, block_rows=20)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    hits, totals = stage_totals(spark, lambda: bag(unclustered.probe(asking, 2).drop("cell")))
+    assert hits == expected
+    assert totals["shuffled_rows"] < 10 * len(expected)
