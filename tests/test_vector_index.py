@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -223,3 +224,19 @@ def test_the_hits_of_a_sweep_do_not_grow_with_the_files_of_the_index(spark, monk
     hits, totals = stage_totals(spark, lambda: bag(unclustered.probe(asking, 2).drop("cell")))
     assert hits == expected
     assert totals["shuffled_rows"] < 10 * len(expected)
+
+
+def test_a_stored_index_is_packed_once_until_it_changes(spark, warehouse):
+    asking, offered, expected = scattered(spark, 100, 600)
+
+    def search():
+        return bag(VectorIndex.load(warehouse, "store.index", "store.blocks").probe(asking, 2).drop("cell"))
+
+    built = VectorIndex.build(offered, 64, block_rows=50)
+    replace(built, entries=built.entries.where("item_id % 2 = 0")).save(warehouse, "store.index")
+    assert search() != expected
+    built.save(warehouse, "store.index")
+    assert search() == expected
+    hits, totals = stage_totals(spark, search)
+    assert hits == expected and warehouse.marker("store.blocks").number == 2
+    assert totals["written_bytes"] < 600 * 64 * 4
