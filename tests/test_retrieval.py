@@ -9,14 +9,15 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from matinee.models.embedders import BatchEmbedder, HashingEmbedder
+from matinee.models.embedders import BatchEmbedder, HashingEmbedder, embed_checked
+from matinee.operators import joins, vector_index
 from matinee.operators.matrices import unit_rows
 from matinee.plans.answering.assistant import answer_from_text
-from matinee.plans.catalog.films import FILM_TABLE, movies_info
+from matinee.plans.catalog.films import FILM_TABLE, merge_sources, movies_info
 from matinee.plans.retrieval import approximate, documents, index, passages, vectors
 from matinee.sources.dataset import Dataset
 from tests.awkward import vector
-from tests.support import assert_same_rows, at, bag, data_dir, fetch, table_of
+from tests.support import assert_same_rows, at, bag, data_dir, fetch, stage_totals, table_of
 
 
 def unit_vectors(sql, statement):
@@ -264,3 +265,26 @@ def test_reused_answers_come_from_close_earlier_questions(spark, block_rows):
     assert all(is_source[query, source] and score == cosines[query, source] for query, source, score in reported)
     assert len(reported) >= 0.9 * is_source.any(axis=1).sum()
     assert sum(row.query_id % 3 == 0 for row in reported) >= 199
+
+
+@pytest.mark.parametrize("few_changes", [True, False])
+def test_a_refresh_with_few_changes_moves_the_other_vectors_once(awkward, warehouse, monkeypatch, few_changes):
+    def noise(texts):
+        return [np.random.default_rng(list(text.encode())).normal(size=1024) for text in texts]
+
+    def store_films(titles):
+        films = awkward.spark.createDataFrame([(str(film), title) for film, title in titles], ["movie_id", "title"])
+        return warehouse.overwrite(FILM_TABLE, no_films.unionByName(films, allowMissingColumns=True).coalesce(1))
+
+    no_films = awkward.spark.createDataFrame([], merge_sources(awkward.catalog_sources()).schema.toNullable())
+    embedder, unchanged = BatchEmbedder("noise", 1024, lambda: noise), [(film, "Same") for film in range(3, 1000)]
+    store_films([(0, "Gone"), (1, "Old"), *unchanged])
+    monkeypatch.setattr(vector_index, "REFINING_PASSES", 0)
+    index.refresh_index(warehouse, embedder)
+    films = store_films([(1, "Changed"), (2, "New"), (3, "Same"), *unchanged])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10 if few_changes else 1)
+    actions, totals = stage_totals(awkward.spark, lambda: index.refresh_index(warehouse, embedder))
+    assert bag(actions) == bag((str(film), "update" if film < 3 else "keep") for film in range(1, 1000))
+    rebuilt = embed_checked(documents.fullest_documents(films), "movies_json", embedder)
+    assert sorted(index.DocumentIndex.open(warehouse).rows.collect()) == sorted(rebuilt.collect())
+    assert totals["shuffled_bytes"] + totals["written_bytes"] < (4 if few_changes else 6) * 1000 * 1024 * 4
