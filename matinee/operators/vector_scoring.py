@@ -8,11 +8,13 @@ import pyarrow.compute as pc
 
 from matinee.functions.vectors import SCORE_DECIMALS
 from matinee.operators.cells import SLACK, Cells
-from matinee.operators.matrices import to_matrix, unit_rows
+from matinee.operators.matrices import unit_rows
 
 # Scores are computed in tiles that stay in the processor's cache.
 TILE_ITEMS = 256
 TILE_QUERIES = 512
+# A lane is scored in steps of neighbouring queries, so that its working copies stay small however full it is.
+QUERIES_PER_STEP = 8_192
 # If at most this share of a tile's pairs may be hits, they are scored one by one.
 SPARSE_SHARE = 1 / 24
 SCALE = 10**SCORE_DECIMALS
@@ -112,34 +114,44 @@ def score_block(
     order = pc.sort_indices(block.select(["item_id"]).combine_chunks(), [("item_id", "ascending")]).to_numpy()
     vectors = _UnitVectors(block["embedding"], order, cells.dimension)
     block = block.select(["item_id", "cell"]).take(order)
-    queries = unit_rows(to_matrix(routes["embedding"], cells.dimension))
-    leaders = _Leaders(queries, vectors, routes["floor"].to_numpy(), k, cap)
-    cell_of, horizon = block["cell"].to_numpy(), routes["horizon"].to_numpy() - SLACK
-    present, barred = np.unique(cell_of), _barred_pairs(routes, block)
-    members, barred_in = _positions_of(present, cell_of), _positions_of(present, cell_of[barred[1]])
-    centres = cells.centre[present]
-    home = np.concatenate([present[(tile @ centres.T).argmax(axis=1)] for tile in _tiles(queries, TILE_QUERIES)])
-
-    def visit(cell: int, rows: np.ndarray, closeness: np.ndarray) -> None:
-        rows = rows[cells.ceilings(closeness, cell) >= leaders.floors[rows]]
-        if not len(rows):
-            return
-        barred_here = barred[:, barred_in[cell]]
-        for items in _tiles(members[cell], TILE_ITEMS):
-            pairs = barred_here[:, (barred_here[1] >= items[0]) & (barred_here[1] <= items[-1])]
-            leaders.offer(rows, items, pairs)
-
-    for cell, rows in _positions_of(present, home).items():
-        closeness = queries[rows] @ cells.centre[cell]
-        within = (closeness >= horizon[rows]) | (not is_piece)
-        visit(cell, rows[within], closeness[within])
-    for cell in present:
-        closeness = queries @ cells.centre[cell]
-        rows = np.flatnonzero((closeness >= horizon) & (home != cell))
-        visit(cell, rows, closeness[rows])
-
-    query, item, score = leaders.result()
-    return [routes["query_id"].take(query), block["item_id"].take(item), pa.array(score), block["cell"].take(item)]
+    cell_of = block["cell"].to_numpy()
+    present = np.unique(cell_of)
+    members, centres = _positions_of(present, cell_of), cells.centre[present]
+    asking = _UnitVectors(routes["embedding"], np.arange(len(routes)), cells.dimension)
+    tiles = _tiles(np.arange(len(routes)), TILE_QUERIES)
+    homes = np.concatenate([present[(asking[tile] @ centres.T).argmax(axis=1)] for tile in tiles])
+    routes = routes.drop_columns("embedding").combine_chunks()
+
+    def score_step(places: np.ndarray) -> list[pa.Array]:
+        step, queries, home = routes.take(places), asking[places], homes[places]
+        leaders = _Leaders(queries, vectors, step["floor"].to_numpy(), k, cap)
+        horizon, barred = step["horizon"].to_numpy() - SLACK, _barred_pairs(step, block)
+        barred_in = _positions_of(present, cell_of[barred[1]])
+
+        def visit(cell: int, rows: np.ndarray, closeness: np.ndarray) -> None:
+            rows = rows[cells.ceilings(closeness, cell) >= leaders.floors[rows]]
+            if not len(rows):
+                return
+            barred_here = barred[:, barred_in[cell]]
+            for items in _tiles(members[cell], TILE_ITEMS):
+                pairs = barred_here[:, (barred_here[1] >= items[0]) & (barred_here[1] <= items[-1])]
+                leaders.offer(rows, items, pairs)
+
+        for cell, rows in _positions_of(present, home).items():
+            closeness = queries[rows] @ cells.centre[cell]
+            within = (closeness >= horizon[rows]) | (not is_piece)
+            visit(cell, rows[within], closeness[within])
+        for cell in present:
+            closeness = queries @ cells.centre[cell]
+            rows = np.flatnonzero((closeness >= horizon) & (home != cell))
+            visit(cell, rows, closeness[rows])
+
+        query, item, score = leaders.result()
+        ids = (step["query_id"].take(query), block["item_id"].take(item))
+        return [*(column.combine_chunks() for column in ids), pa.array(score), pa.array(cell_of[item])]
+
+    steps = _tiles(np.argsort(homes, kind="stable"), QUERIES_PER_STEP)
+    return [pa.chunked_array(parts) for parts in zip(*map(score_step, steps))]
 
 
 def score_visitors(

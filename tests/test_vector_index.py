@@ -240,3 +240,20 @@ def test_a_stored_index_is_packed_once_until_it_changes(spark, warehouse):
     hits, totals = stage_totals(spark, search)
     assert hits == expected and warehouse.marker("store.blocks").number == 2
     assert totals["written_bytes"] < 600 * 64 * 4
+
+
+def test_a_full_lane_is_scored_without_copying_all_its_queries():
+    vectors = np.random.default_rng(8).standard_normal((65_536, 32), dtype=np.float32)
+    block = pa.table({"item_id": np.arange(50), "embedding": to_lists(vectors[:50]), "cell": [0] * 50})
+    limits = {name: np.full(len(vectors), -2.0) for name in ("floor", "horizon")}
+    routes = pa.table({"query_id": np.arange(len(vectors)), "embedding": to_lists(vectors), **limits})
+    tracemalloc.start()
+    try:
+        query, item, _, _ = score_block(routes, block, Cells.single(32, 50), 1, 1.0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    units = unit_rows(vectors.astype(np.float64))
+    best = (units @ units[:50].T).round(6).argmax(axis=1)
+    assert sorted(zip(query.to_pylist(), item.to_pylist())) == list(enumerate(best))
+    assert peak < 1.5 * vectors.nbytes
