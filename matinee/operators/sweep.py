@@ -27,6 +27,7 @@ from matinee.sources.warehouse import Warehouse
 FlooredSearch = Callable[[pa.Table, pa.Table, np.ndarray], Sequence[pa.Array]]
 
 TASKS_PER_CORE = 2
+ROWS_PER_FRAME = 8_192
 
 
 def pack_blocks(entries: DataFrame, block: list[str], in_place: bool = False) -> DataFrame:
@@ -79,9 +80,8 @@ def sweep_blocks(
     def search_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (pair for batch in batches for pair in zip(*batch.columns))
         for _, run in groupby(pairs, lambda pair: pair[0].as_py()):
-            _, lane, first = next(run)
-            its_blocks = map(_unpack, chain([first], (pair[2] for pair in run)))
-            hits = _best_of_lane(_unpack(lane), its_blocks, search, arrow_schema.names, k, criteria)
+            tables = _lane_then_blocks(run)
+            hits = _best_of_lane(next(tables), tables, search, arrow_schema.names, k, criteria)
             yield from hits.cast(arrow_schema).to_batches()
 
     n_lanes = 1 + queries.count() // queries_per_lane
@@ -108,6 +108,14 @@ def scan_entries(
     return entries.mapInArrow(search_batches, schema)
 
 
+def _lane_then_blocks(pairs: Iterable[tuple[pa.Scalar, ...]]) -> Iterator[pa.Table]:
+    """Unpack the pairs of one lane without holding on to any, since each pins the whole batch that it came in."""
+    for number, (_, lane, block) in enumerate(pairs):
+        if not number:
+            yield _unpack(lane)
+        yield _unpack(block)
+
+
 def _best_of_lane(
     lane: pa.Table, blocks: Iterable[pa.Table], search: FlooredSearch, names: list[str], k: int, criteria: Sequence[str]
 ) -> pa.Table:
@@ -158,11 +166,14 @@ def _split(rows: pa.Table, keys: list[str]) -> Iterator[pa.Table]:
 
 
 def _pack(rows: pa.Table) -> pa.Array:
+    """The rows as one binary value. They are compressed frame by frame, and the result is not copied again."""
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
-        writer.write_table(rows.combine_chunks())
-    return pa.array([sink.getvalue().to_pybytes()])
+        for start in range(0, len(rows), ROWS_PER_FRAME):
+            writer.write_table(rows.slice(start, ROWS_PER_FRAME).combine_chunks())
+    packed = sink.getvalue()
+    return pa.Array.from_buffers(pa.binary(), 1, [None, pa.py_buffer(np.int32([0, packed.size])), packed])
 
 
 def _unpack(packed: pa.BinaryScalar) -> pa.Table:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matinee.operators import blocks, vector_index
+from matinee.operators import blocks, sweep, vector_index
 from matinee.operators.cells import Cells
 from matinee.operators.matrices import to_lists, unit_rows
 from matinee.operators.vector_index import VectorIndex, nearest, nearest_others
@@ -18,6 +18,8 @@ from tests.support import bag, scanned_rows, stage_totals
 
 DIMENSION = 8
 SMALL_BLOCK = 40
+# Arrow's buffers must not outlive their pool.
+WATCHED_POOLS = []
 
 
 def clustered(n: int, seed: int) -> np.ndarray:
@@ -257,3 +259,22 @@ def test_a_full_lane_is_scored_without_copying_all_its_queries():
     best = (units @ units[:50].T).round(6).argmax(axis=1)
     assert sorted(zip(query.to_pylist(), item.to_pylist())) == list(enumerate(best))
     assert peak < 1.5 * vectors.nbytes
+
+
+def arrow_peak(action):
+    """What `action` returns, and the most memory that Arrow held for it at once."""
+    usual = pa.default_memory_pool()
+    WATCHED_POOLS.append(pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(WATCHED_POOLS[-1])
+    try:
+        return action(), WATCHED_POOLS[-1].max_memory()
+    finally:
+        pa.set_memory_pool(usual)
+
+
+def test_packing_makes_no_whole_copy_of_a_block():
+    vectors = np.random.default_rng(9).integers(4, size=(100_000, 32)).astype(np.float32)
+    block = pa.concat_tables(pa.table({"embedding": to_lists(part)}) for part in np.split(vectors, 10))
+    packed, peak = arrow_peak(lambda: sweep._pack(block))
+    assert sweep._unpack(packed[0]) == block
+    assert peak < vectors.nbytes
