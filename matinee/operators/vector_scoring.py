@@ -192,5 +192,8 @@ def _barred_pairs(routes: pa.Table, block: pa.Table) -> np.ndarray:
     if "barred" not in routes.column_names:
         return np.empty((2, 0), dtype=np.int64)
     lists = routes["barred"].combine_chunks()
-    items = pc.index_in(pc.list_flatten(lists), block["item_id"])
-    return np.stack([pc.list_parent_indices(lists).to_numpy(), items.to_numpy()])
+    # Only the barred ids are hashed, since a table of all ids takes several times their memory.
+    ids = pc.list_flatten(lists)
+    places = np.flatnonzero(pc.is_in(block["item_id"], ids))
+    items = places[pc.index_in(ids, block["item_id"].take(places)).to_numpy()]
+    return np.stack([pc.list_parent_indices(lists).to_numpy(), items])

@@ -12,7 +12,7 @@ from matinee.operators import blocks, sweep, vector_index
 from matinee.operators.cells import Cells
 from matinee.operators.matrices import to_lists, unit_rows
 from matinee.operators.vector_index import VectorIndex, nearest, nearest_others
-from matinee.operators.vector_scoring import score_block
+from matinee.operators.vector_scoring import _barred_pairs, score_block
 from matinee.plans.retrieval.approximate import measure_recall
 from tests.support import bag, scanned_rows, stage_totals
 
@@ -278,3 +278,11 @@ def test_packing_makes_no_whole_copy_of_a_block():
     packed, peak = arrow_peak(lambda: sweep._pack(block))
     assert sweep._unpack(packed[0]) == block
     assert peak < vectors.nbytes
+
+
+def test_barred_items_are_found_without_hashing_a_whole_block():
+    block = pa.table({"item_id": [str(item) for item in range(200_000)]})
+    routes = pa.table({"barred": [["7", "199999"], None, ["7"]]})
+    pairs, peak = arrow_peak(lambda: _barred_pairs(routes, block))
+    assert pairs.tolist() == [[0, 0, 2], [7, 199_999, 7]]
+    assert peak < block.nbytes / 4
